@@ -1,0 +1,35 @@
+"""Shaping DataFrames as they enter and leave the library."""
+
+import json
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, so that it drops joins and unions with it."""
+    return spark.range(0).select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*").limit(0)
+
+
+def few_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A handful of rows as a literal in the plan. Unlike ``createDataFrame``, it starts no Python workers."""
+    record = StructType.fromDDL(schema)
+    text = json.dumps([dict(zip(record.names, row, strict=True)) for row in rows], default=str)
+    return spark.range(0, 1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(record))))
+
+
+def conform(rows: DataFrame, schema: str) -> DataFrame:
+    """Exactly the columns of a declared schema, in its order and with its types."""
+    return rows.select(*[F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)])
+
+
+def recast(rows: DataFrame, old_type: str, new_type: str) -> DataFrame:
+    """Cast every column of one type to another."""
+    return rows.withColumns({name: rows[f"`{name}`"].cast(new_type) for name, kind in rows.dtypes if kind == old_type})
+
+
+def in_utc(rows: DataFrame) -> DataFrame:
+    """Turn zone-less timestamps, which mean UTC in the store's systems, into instants."""
+    return recast(rows, "timestamp_ntz", "timestamp")
