@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans.bronze import ingest_topic
 from tallyhouse.plans.lake import Lake
+from tallyhouse.plans.live import LiveTables
 from tallyhouse.plans.silver import merge_users
-from tallyhouse.streaming import events, orders
 
 
 def ingest_clickstream(spark: SparkSession, data_dir: str, batch_limit: int | None = None) -> DataFrame:
@@ -43,43 +43,35 @@ def ingest_users(spark: SparkSession, data_dir: str, batch_limit: int | None = N
 
 def stream_clean_clickstream(spark: SparkSession, data_dir: str, batch_limit: int | None = None) -> DataFrame:
     """Each valid event once, as it first arrived."""
-    lake = Lake.over(spark, data_dir)
-    table = lake.table("live/clickstream", "date_partition")
-    events.pass_on_first_arrivals(lake.archive.stream("bronze_clickstream", batch_limit), table, lake.stream_run("clean"))
-    return table.read().select("event_id", "session_id", "user_id", "event_type", "device", "event_ts", "arrived_at", "date_partition")
+    passed_on = _replay(spark, data_dir, batch_limit).clean_events().read()
+    return passed_on.select(
+        "event_id", "session_id", "user_id", "event_type", "device", "event_ts", "arrived_at", "date_partition"
+    )
 
 
 def stream_gap_sessions(spark: SparkSession, data_dir: str, batch_limit: int | None = None) -> DataFrame:
     """Each browser's sessions with a 30-minute timeout, open ones included."""
-    lake = Lake.over(spark, data_dir)
-    table = lake.table("live/sessions", "end_date")
-    events.track_sessions(lake.archive.stream("bronze_clickstream", batch_limit), table, lake.stream_run("sessions"))
-    return table.read().drop("end_date")
+    return _replay(spark, data_dir, batch_limit).sessions().read().drop("end_date")
 
 
 def stream_traffic_windows(spark: SparkSession, data_dir: str, batch_limit: int | None = None) -> DataFrame:
     """Events per type in one-hour windows that slide every 15 minutes."""
-    lake = Lake.over(spark, data_dir)
-    table = lake.table("live/traffic")
-    events.count_traffic(lake.archive.stream("bronze_clickstream", batch_limit), table, lake.stream_run("traffic"))
-    return table.read()
+    return _replay(spark, data_dir, batch_limit).traffic().read()
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str, batch_limit: int | None = None) -> DataFrame:
     """Daily revenue kept from the stream of order versions."""
-    lake = Lake.over(spark, data_dir)
-    revenue, completed = lake.table("live/daily_revenue"), lake.table("live/completed_orders", "date_partition")
-    orders.track_daily_revenue(lake.archive.stream("bronze_orders", batch_limit), revenue, completed, lake.stream_run("revenue"))
-    return revenue.read().select("order_date", "order_count", "gross_revenue", "unique_customers")
+    revenue = _replay(spark, data_dir, batch_limit).daily_revenue().read()
+    return revenue.select("order_date", "order_count", "gross_revenue", "unique_customers")
 
 
 def stream_purchase_order_match(spark: SparkSession, data_dir: str, batch_limit: int | None = None) -> DataFrame:
     """Purchase events paired with the orders placed around them, or with none."""
-    lake = Lake.over(spark, data_dir)
-    matches, signals = lake.table("live/purchase_matches", "day"), lake.table("live/purchase_signals", "day")
-    streams = [lake.archive.stream(name, batch_limit) for name in ("bronze_clickstream", "bronze_orders")]
-    orders.track_purchase_matches(*streams, matches, signals, lake.stream_run("matches"))
-    return matches.read().drop("day")
+    return _replay(spark, data_dir, batch_limit).purchase_matches().read().drop("day")
+
+
+def _replay(spark: SparkSession, data_dir: str, batch_limit: int | None) -> LiveTables:
+    return LiveTables(Lake.over(spark, data_dir), batch_limit=batch_limit)
 
 
 def _flat_columns(landed: DataFrame) -> list[str]:
