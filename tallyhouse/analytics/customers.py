@@ -6,11 +6,12 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import stack
 from tallyhouse.functions.business import days_since
 from tallyhouse.functions.money import exact_sum, to_cents
 from tallyhouse.functions.times import period_start
 from tallyhouse.operators.components import component_roots
-from tallyhouse.operators.groups import stack, with_group_figures
+from tallyhouse.operators.groups import with_group_figures
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.sources.scratch import materialize
 

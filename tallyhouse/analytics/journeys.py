@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import stack
 from tallyhouse.functions.money import to_cents
 from tallyhouse.functions.text import label, search_term, url_page
-from tallyhouse.operators.groups import stack, with_group_figures
+from tallyhouse.operators.groups import with_group_figures
 from tallyhouse.operators.timeline import steps_reached, with_previous
 from tallyhouse.sources.scratch import materialize
 

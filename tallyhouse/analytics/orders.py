@@ -6,12 +6,12 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import stack
 from tallyhouse.functions.business import STORE_HOST
 from tallyhouse.functions.jsontext import parse_json
 from tallyhouse.functions.text import url_host
 from tallyhouse.functions.times import days_between, period_start
 from tallyhouse.operators.dedup import keep_last
-from tallyhouse.operators.groups import stack
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.operators.timeline import with_previous
 from tallyhouse.schemas import ARRIVAL_ORDER

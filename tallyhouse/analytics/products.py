@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import few_rows, stack
 from tallyhouse.functions.business import stock_status
 from tallyhouse.functions.money import exact_sum, to_cents
 from tallyhouse.models.lines import order_lines, with_product
 from tallyhouse.operators.baskets import frequent_pairs
 from tallyhouse.operators.dedup import top_per_key
-from tallyhouse.operators.groups import stack
-from tallyhouse.sources.frames import few_rows
 
 
 def category_revenue(completed_orders: DataFrame, staged_products: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Shaping DataFrames as they enter and leave the library."""
+"""Small helpers for making, shaping and combining DataFrames."""
 
 import json
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,3 +34,8 @@ def recast(rows: DataFrame, old_type: str, new_type: str) -> DataFrame:
 def in_utc(rows: DataFrame) -> DataFrame:
     """Turn zone-less timestamps, which mean UTC in the store's systems, into instants."""
     return recast(rows, "timestamp_ntz", "timestamp")
+
+
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, by column name; a column that a frame lacks is null there."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -9,3 +9,11 @@ ColumnOrName = Column | str
 def column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def once(expression: Column) -> Column:
+    """A costly expression as a column that is computed once per row.
+
+    Spark copies an ordinary column's expression into every filter on it. It can't copy a generator's.
+    """
+    return F.explode(F.array(expression))

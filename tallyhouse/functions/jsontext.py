@@ -9,6 +9,9 @@ from tallyhouse.functions import ColumnOrName, column
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end of document"
 
+# A quick test that spares most documents the rewriting below.
+_MAY_HAVE_FRACTION = r":\s*+(?:-0|-?\d++[.eE])"
+
 # Everything up to the next fraction, exponent or negative zero outside a string, and then that number.
 _NEXT_FRACTION = (
     r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!-0)-?\d++(?![.eE]))*+)'
@@ -32,5 +35,8 @@ def parse_json(text: ColumnOrName, schema: DataType | str, fractions_as_text: bo
     With ``fractions_as_text``, numbers that land in text fields keep their spelling (``12.50`` does not
     become ``12.5``). It suits schemas without floating-point fields.
     """
-    source = F.regexp_replace(text, _NEXT_FRACTION, '$1"$2"') if fractions_as_text else column(text)
+    source = column(text)
+    if fractions_as_text:
+        quoted = F.regexp_replace(source, _NEXT_FRACTION, '$1"$2"')
+        source = F.when(source.rlike(_MAY_HAVE_FRACTION), quoted).otherwise(source)
     return F.when(is_json(text), F.from_json(source, schema, _STRICT))

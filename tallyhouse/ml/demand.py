@@ -12,10 +12,9 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import few_rows, stack
 from tallyhouse.ml.training import save_report
 from tallyhouse.models.lines import order_lines
-from tallyhouse.operators.groups import stack
-from tallyhouse.sources.frames import few_rows
 from tallyhouse.sources.scratch import materialize_with
 
 PERIOD_DAYS = 28

@@ -18,9 +18,13 @@ def score(profiles: DataFrame, model_dir: str) -> DataFrame:
 
 
 def train(profiles: DataFrame, model_dir: str, clusters: int = 5, seed: int = 1) -> DataFrame:
-    """Cluster buying profiles with k-means, save the scaling and the centres, and label every buyer."""
-    profiles, buyers = materialize_with(profiles, F.count("*"))
-    if not buyers:
+    """Cluster buying profiles with k-means, save the scaling and the centres, and label every buyer.
+
+    Unless at least two buyers differ there is nothing to learn: all get cluster 0, and no model is saved.
+    """
+    profile = F.struct("recency_days", "frequency", "monetary")
+    profiles, buyers_differ = materialize_with(profiles, F.min(profile) != F.max(profile))
+    if not buyers_differ:
         return profiles.withColumn("cluster", F.lit(0))
     stages = [
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
@@ -29,7 +33,7 @@ def train(profiles: DataFrame, model_dir: str, clusters: int = 5, seed: int = 1)
     model = Pipeline(stages=stages).fit(_as_points(profiles))
     model.save(f"{model_dir}/model")
     fit = model.stages[-1].summary
-    quality = {"rows": buyers, "iterations": fit.numIter, "mean_squared_distance": fit.trainingCost / buyers}
+    quality = {"iterations": fit.numIter, "squared_distances": fit.trainingCost}
     save_report(profiles.sparkSession, model_dir, quality)
     return score(profiles, model_dir)
 

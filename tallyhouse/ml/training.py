@@ -10,9 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.groups import stack
+from tallyhouse.frames import few_rows, stack
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.frames import few_rows
 
 log = logging.getLogger(__name__)
 

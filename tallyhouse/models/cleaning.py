@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions import once
 from tallyhouse.functions.text import labels
 from tallyhouse.functions.times import read_time
 from tallyhouse.operators.dedup import keep_last
@@ -46,8 +47,9 @@ class Admission:
 
 
 def _typed_events(messages: DataFrame) -> DataFrame:
-    tidied = {**labels("device"), "browser": F.trim("browser"), "os": F.trim("os"), "event_ts": read_time("timestamp")}
-    return messages.drop("raw_json").withColumns(tidied).withColumn("date_partition", F.to_date("event_ts"))
+    timed = messages.drop("raw_json").withColumn("event_ts", once(read_time("timestamp")))
+    tidied = {**labels("device"), "browser": F.trim("browser"), "os": F.trim("os")}
+    return timed.withColumns({**tidied, "date_partition": F.to_date("event_ts")})
 
 
 def _typed_orders(messages: DataFrame) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import conform
 from tallyhouse.functions.text import is_email, labels
 from tallyhouse.functions.times import read_time
-from tallyhouse.sources.frames import conform
 
 STAGED_EVENTS = """
     event_id string, session_id string, user_id bigint, anonymous_id string, event_type string, page_type string,

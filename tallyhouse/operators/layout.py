@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.frames import few_rows
+from tallyhouse.frames import few_rows
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.table import Table
 
@@ -17,10 +17,11 @@ RANK_BITS = 10
 SAMPLE_ROWS = 20_000
 
 
-def file_summary(stored: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """``(partition, files, bytes)`` of rows read from Parquet, counting the files that hold any. No column is read."""
-    files = stored.select(_as_text(partition_by).alias("partition"), "_metadata.file_path", "_metadata.file_size").distinct()
-    return files.groupBy("partition").agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+def file_summary(table: Table) -> DataFrame:
+    """``(partition, files, bytes)`` for each partition, counting the files that hold rows. No column is read."""
+    if not table.partitions():
+        return few_rows(table.spark, [], "partition string, files bigint, bytes bigint")
+    return _files_per_partition(table.read(), table.partition_by)
 
 
 def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
@@ -30,7 +31,7 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
     target size becomes exactly one file. Partitions that are already compact are not touched.
     """
     plan, tasks = [], 0
-    for partition, files, size in file_summary(table.read(), table.partition_by).collect():
+    for partition, files, size in file_summary(table).collect():
         wanted = math.ceil(size / target_file_bytes)
         if files > wanted:
             plan.append((partition, tasks, wanted))
@@ -59,8 +60,10 @@ def cluster(
     A partitioned table is clustered within its partitions. With ``source``, rows read from other Parquet
     files replace the table's own. Returns the rows written.
     """
+    if source is None and not table.partitions():
+        return 0
     rows = table.read() if source is None else source
-    size = sum(part["bytes"] for part in file_summary(rows).collect())
+    size = sum(part["bytes"] for part in _files_per_partition(rows, None).collect())
     files = max(min_files, math.ceil(size / target_file_bytes))
     leading = [table.partition_by] if table.partition_by else []
     return table.overwrite(z_ordered(rows, columns, files, leading), arranged=True)
@@ -102,6 +105,11 @@ def _range_bounds(rows: DataFrame, columns: Sequence[str], ranges: int) -> DataF
     return in_order.select(*[bounds_of(F.col(name)).alias(name) for name in columns])
 
 
+def _files_per_partition(stored: DataFrame, partition_by: str | None) -> DataFrame:
+    files = stored.select(_as_text(partition_by).alias("partition"), "_metadata.file_path", "_metadata.file_size")
+    return files.distinct().groupBy("partition").agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+
+
 def _as_text(partition_by: str | None) -> Column:
     return (F.col(partition_by) if partition_by else F.lit(None)).cast("string")
 

@@ -83,9 +83,22 @@ def upsert(
         source.unpersist()
 
 
-def lookback_cutoff(day: ColumnOrName, lookback_days: int = LOOKBACK_DAYS) -> Column:
-    """An aggregate giving the date from which an incremental run must reprocess a table."""
-    return F.coalesce(F.date_sub(F.max(day), lookback_days), F.lit(EARLIEST_DATE))
+def lookback_cutoff(latest_date: ColumnOrName, lookback_days: int = LOOKBACK_DAYS) -> Column:
+    """The date from which an incremental run must reprocess a table, given its latest date if it has one."""
+    return F.coalesce(F.date_sub(latest_date, lookback_days), F.lit(EARLIEST_DATE))
+
+
+def lookback_summary(rows: DataFrame, time: str, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """One row with a table's ``latest_date``, its ``cutoff_date`` and the ``rows_from_cutoff``.
+
+    The table is read once, into a count per day. The calendar bounds how many of those meet in one task.
+    """
+    per_day = rows.groupBy(F.to_date(time).alias("day")).agg(F.count("*").alias("rows"))
+    summary = per_day.agg(F.max("day").alias("latest_date"), F.collect_list(F.struct("day", "rows")).alias("days"))
+    cutoff = lookback_cutoff("latest_date", lookback_days)
+    covered = F.filter("days", lambda counted: counted["day"] >= cutoff)
+    row_count = F.aggregate(covered, F.lit(0).cast("bigint"), lambda total, counted: total + counted["rows"])
+    return summary.select("latest_date", cutoff.alias("cutoff_date"), row_count.alias("rows_from_cutoff"))
 
 
 def refresh_recent(

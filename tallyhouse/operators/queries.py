@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import stack
 from tallyhouse.operators import layout, merge
 from tallyhouse.operators.dedup import keep_last
 from tallyhouse.operators.history import extracts_in_order
@@ -22,10 +23,21 @@ def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A price list after merging every product extract into it, where only price, stock and their time change."""
     price_list = Table(spark, scratch_folder(spark, "price-list"))
     changing = ["price", "stock_qty", "updated_at"]
+    columns = ["product_id", "name", "review_count", *changing]
     extracts = Dataset(spark, data_dir).read("product_extracts")
     for _, extract in extracts_in_order(extracts):
-        merge.upsert(price_list, extract.select("product_id", "name", "review_count", *changing), ["product_id"], changing)
-    return price_list.read()
+        merge.upsert(price_list, extract.select(*columns), ["product_id"], update=changing)
+    return price_list.read(if_absent=extracts.select(*columns).schema)
+
+
+def lookback_cutoff(spark: SparkSession, data_dir: str, lookback_days: int = merge.LOOKBACK_DAYS) -> DataFrame:
+    """The date from which an incremental run must reprocess each fact table, and how many rows that covers."""
+    dataset = Dataset(spark, data_dir)
+    dated_by = {"db_orders": "created_at", "bronze_orders": "arrived_at", "bronze_clickstream": "arrived_at"}
+    return stack(
+        merge.lookback_summary(dataset.read(name), time, lookback_days).select(F.lit(name).alias("table_name"), "*")
+        for name, time in dated_by.items()
+    )
 
 
 def cluster_table(

@@ -6,9 +6,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import stack
 from tallyhouse.models import cleaning, gold
 from tallyhouse.models.sessions import build_sessions
-from tallyhouse.operators.groups import stack
 from tallyhouse.plans.gold import processed, write_customer_metrics
 from tallyhouse.plans.lake import Lake
 from tallyhouse.plans.silver import merge_users

@@ -57,21 +57,21 @@ def extract_tables(
 def ingest_files(lake: Lake, path: str, table_name: str, schema: str | None = None) -> int:
     """Append a CSV or JSON file, or a folder of them, to a bronze table, and return the rows added.
 
-    Without a schema, columns and types are inferred. Files with other suffixes are refused: that is an error
-    if there is nothing else to load, and otherwise a warning, so that a stray file doesn't hold up a folder.
+    Without a schema, columns and types are inferred. Other suffixes are refused: with an error for a single
+    file, and with a warning in a folder, so that a stray file doesn't hold up the others.
     """
     location = Folder(lake.spark, path)
     if not location.exists():
         raise FileNotFoundError(f"there is no file or folder at {path}")
     found = {PurePosixPath(path).suffix.lower(): 1} if location.is_file() else files.count_by_suffix(lake.spark, path)
 
-    readers = [FILE_READERS[suffix] for suffix in FILE_READERS if suffix in found]
-    refused = ", ".join(f"{suffix or 'none'} ({found[suffix]})" for suffix in sorted(found) if suffix not in FILE_READERS)
-    if refused and not readers:
-        raise ValueError(f"files at {path} have unsupported suffixes: {refused}")
+    refused = ", ".join(f"{suffix or 'none'} ({found[suffix]})" for suffix in sorted(found.keys() - FILE_READERS))
+    if refused and location.is_file():
+        raise ValueError(f"{path} has an unsupported suffix: {refused}")
     if refused:
-        log.warning("files at %s were not loaded because of their suffixes: %s", path, refused)
+        log.warning("files in %s were not loaded because of their suffixes: %s", path, refused)
 
+    readers = [FILE_READERS[suffix] for suffix in FILE_READERS if suffix in found]
     parts = [
         declared(lake.spark, path, schema) if schema else inferred(lake.spark, path)
         for declared, inferred in readers or [FILE_READERS[".csv"]]

@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import stack
 from tallyhouse.models import gold
-from tallyhouse.operators.groups import stack
 from tallyhouse.plans.lake import Lake
 from tallyhouse.session import run_together
 from tallyhouse.sources.table import Table

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.groups import stack
+from tallyhouse.frames import stack
 from tallyhouse.session import prepare
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.scratch import scratch_folder

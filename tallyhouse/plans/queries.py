@@ -9,9 +9,9 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import stack
 from tallyhouse.models import lines, staging
 from tallyhouse.models.views import Views
-from tallyhouse.operators.groups import stack
 from tallyhouse.operators.history import extracts_in_order, start_history
 from tallyhouse.plans import gold, silver
 from tallyhouse.plans.lake import Lake

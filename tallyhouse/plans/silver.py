@@ -5,9 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import stack
 from tallyhouse.models import cleaning
 from tallyhouse.models.sessions import build_sessions
-from tallyhouse.operators.groups import stack
 from tallyhouse.operators.merge import upsert
 from tallyhouse.plans.lake import Lake
 from tallyhouse.session import run_together

@@ -4,8 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.frames import stack
 from tallyhouse.models.cleaning import EVENTS, ORDERS, Admission
-from tallyhouse.operators.groups import stack
 from tallyhouse.plans.lake import Lake
 from tallyhouse.quality import suites
 from tallyhouse.quality.audits import rejected_messages

@@ -8,8 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import stack
 from tallyhouse.models import dimensions, marts, staging
-from tallyhouse.operators.groups import stack
 from tallyhouse.operators.history import record_snapshot
 from tallyhouse.operators.merge import LOOKBACK_DAYS, refresh_recent
 from tallyhouse.quality.mart_tests import all_tests

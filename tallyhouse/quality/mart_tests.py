@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import stack
 from tallyhouse.functions.business import ORDER_STATUSES
-from tallyhouse.operators.groups import stack
 from tallyhouse.quality.rules import check, in_set, not_null, primary_key
 
 COLUMN_TESTS = {

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import stack
 from tallyhouse.models import dimensions, marts
 from tallyhouse.models.views import Views
-from tallyhouse.operators.groups import stack
 from tallyhouse.quality import audits, mart_tests, suites
 from tallyhouse.sources.dataset import SNAPSHOT_DAY, Dataset
 

@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.groups import stack
+from tallyhouse.frames import stack
 
 Bound = int | float | Decimal | None
 

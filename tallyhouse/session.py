@@ -12,10 +12,34 @@ log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
+LAUNCH_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording a Python call site for every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job generates more classes than the default 100, and would compile them again for each batch or pass.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+TUNING = {
+    # The default encoding, INT96, has no statistics, so scans could not skip files by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Split a hot join key even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+# Stream state grows with the number of ids. What fits on one machine is faster on the heap; more needs RocksDB.
+CLUSTER_TUNING = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Without ``master``, the one given to ``spark-submit`` is used."""
-    builder = SparkSession.builder.appName("tallyhouse").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName("tallyhouse").config(map={**LAUNCH_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return prepare(builder.getOrCreate())
@@ -24,25 +48,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def prepare(spark: SparkSession) -> SparkSession:
     """Put an existing session in UTC, which defines every date here, and fill in tuning it leaves unset."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    tuning = {
-        # The default encoding, INT96, has no statistics, so scans could not skip files by time.
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-        # Split a hot join key even where that costs the next step a shuffle.
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # List date folders with one task per core, not one per folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(8, spark.sparkContext.defaultParallelism)),
-        # Stream state grows with the number of ids, so it must not live on the heap.
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
-    for key, value in tuning.items():
+    # Date folders are listed with one task per core, not one per folder.
+    listing_tasks = max(8, spark.sparkContext.defaultParallelism)
+    tuning = TUNING | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks)}
+    for key, value in (tuning if is_single_process(spark) else tuning | CLUSTER_TUNING).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether the session is in local mode, where all tasks run in its own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def run_together(spark: SparkSession, tasks: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
     """Submit independent Spark jobs at once, so that one job's tail doesn't leave the cluster idle.
 

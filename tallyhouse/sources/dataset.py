@@ -8,8 +8,8 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tallyhouse.frames import in_utc
 from tallyhouse.session import prepare
-from tallyhouse.sources.frames import in_utc
 
 # The day at whose start the copy was taken. The ready-made queries use it as today unless told otherwise.
 SNAPSHOT_DAY = date(2025, 7, 1)

@@ -4,15 +4,28 @@ Each takes one file or a folder, reads the files that have its suffix in any cas
 As everywhere in Spark, files whose names start with ``_`` or ``.`` are hidden.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegralType, LongType, NumericType, StringType, StructType
-
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DoubleType,
+    IntegralType,
+    LongType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from tallyhouse.frames import few_rows, stack
+from tallyhouse.functions import once
 from tallyhouse.functions.jsontext import parse_json
 from tallyhouse.schemas import COUNTRY_LOOKUP
 
@@ -30,16 +43,17 @@ def read_csv(spark: SparkSession, path: str, schema: str, as_text: bool = False)
     return _csv_reader(spark).csv(path, schema=schema, enforceSchema=False).select(_source_file(), "*")
 
 
-def read_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """JSON files that each hold one object or one array of objects, over any number of lines.
 
     A value that doesn't fit its type is null. A malformed file gives one row with only ``source_file``, so
     that it can be traced and none of its records is half loaded.
     """
-    record = StructType.fromDDL(schema)
-    documents = spark.read.text(path, wholetext=True, pathGlobFilter=JSON_FILES).where(F.col("value").rlike(r"\S"))
+    record = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = F.coalesce(F.array_compact(parse_json("value", ArrayType(record))), F.array(F.lit(None).cast(record)))
-    return documents.select(_source_file(), F.inline(records))
+    return _json_documents(spark, path).select(_source_file(), F.explode(records).alias("record")).select(
+        "source_file", "record.*"
+    )
 
 
 def infer_csv(spark: SparkSession, path: str, infer_types: bool = True) -> DataFrame:
@@ -48,13 +62,23 @@ def infer_csv(spark: SparkSession, path: str, infer_types: bool = True) -> DataF
         _csv_reader(spark).csv(paths, inferSchema=infer_types).select(_source_file(), "*")
         for paths in _paths_by_header(spark, path)
     ]
-    return combine(layouts or [spark.range(0).select(F.lit("").alias("source_file"))])
+    return combine(layouts or [few_rows(spark, [], "source_file string")])
 
 
 def infer_json(spark: SparkSession, path: str) -> DataFrame:
-    """Whole-file JSON of unknown layout. A malformed file gives one row, with its text in ``malformed_json``."""
-    reader = spark.read.options(multiLine=True, pathGlobFilter=JSON_FILES, columnNameOfCorruptRecord="malformed_json")
-    return reader.json(path).select(_source_file(), "*")
+    """``read_json`` with the fields and types found in all the well-formed files; mixed types become text.
+
+    The schema is one aggregate over the records. Spark's own inference for multi-line JSON puts all small
+    files in one task, and takes time quadratic in their number.
+    """
+    documents = _json_documents(spark, path).select(once(F.try_parse_json("value")).alias("document"))
+    as_array = F.coalesce(F.try_variant_get("document", "$", "array<variant>"), F.array("document"))
+    records = documents.select(F.explode(as_array).alias("record"))
+    objects = records.where(F.schema_of_variant("record").startswith("OBJECT"))
+    found = objects.agg(F.schema_of_variant_agg("record")).first()[0]
+    as_ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", found)
+    schema = _storable(DataType.fromDDL(as_ddl))
+    return read_json(spark, path, schema if isinstance(schema, StructType) else StructType())
 
 
 def read_country_lookup(spark: SparkSession, path: str) -> DataFrame:
@@ -80,7 +104,7 @@ def combine(layouts: Sequence[DataFrame]) -> DataFrame:
         layout.withColumns({name: layout[f"`{name}`"].cast(_common_type(seen[name.lower()])) for name in layout.columns})
         for layout in layouts
     ]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), aligned)
+    return stack(aligned)
 
 
 def _common_type(types: set[DataType]) -> DataType:
@@ -91,17 +115,36 @@ def _common_type(types: set[DataType]) -> DataType:
     return DoubleType() if all(isinstance(kind, NumericType) for kind in types) else StringType()
 
 
+def _storable(inferred: DataType) -> DataType:
+    """An inferred JSON type with fractions as doubles, and text wherever no single type was found."""
+    if isinstance(inferred, StructType) and inferred.fields:
+        return StructType([StructField(field.name, _storable(field.dataType)) for field in inferred])
+    if isinstance(inferred, ArrayType):
+        return ArrayType(_storable(inferred.elementType))
+    if isinstance(inferred, IntegralType | BooleanType):
+        return inferred
+    return DoubleType() if isinstance(inferred, NumericType) else StringType()
+
+
 def _paths_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """Group CSV files by their first line. Only one path and one header per file leave the executors."""
+    """Group CSV files by their first line. Their names are fetched only if there is more than one header."""
     lines = spark.read.text(path, pathGlobFilter=CSV_FILES)
     lines = lines.where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
     numbered = lines.select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("position"))
+    headers = numbered.groupBy("file_path").agg(F.min_by("value", "position").alias("header"))
+    layout_count = headers.select("header").distinct().count()
+    if layout_count <= 1:
+        return [[path]] * layout_count
     layouts = defaultdict(list)
-    for file_path, header in numbered.groupBy("file_path").agg(F.min_by("value", "position")).collect():
-        layouts[header].append("".join(f"\\{c}" if c in "*?[]{}\\" else c for c in unquote(file_path)))
+    for file_path, header in headers.collect():
+        layouts[header].append(re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(file_path)))
     return [layouts[header] for header in sorted(layouts)]
 
 
+def _json_documents(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, wholetext=True, pathGlobFilter=JSON_FILES).where(F.col("value").rlike(r"\S"))
+
+
 def _csv_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(header=True, escape='"', pathGlobFilter=CSV_FILES)
 

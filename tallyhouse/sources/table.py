@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.frames import no_rows
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.frames import no_rows
 
 log = logging.getLogger(__name__)
 
@@ -65,17 +65,15 @@ class Table:
 
     def partitions(self) -> set[str | None]:
         """The partition values that have rows, as text."""
-        return {_partition_of(folder) for folder in self._current().folders}
+        return {_partition_of(folder) for folder in self._existing().folders}
 
     def read(self, partitions: Iterable | None = None, if_absent: StructType | None = None) -> DataFrame:
         """The current rows, of all partitions or of those given. Later writes don't change the result.
 
         A table that was never written is an error, or is empty with the schema ``if_absent``.
         """
-        version = self._current()
+        version = self._existing() if if_absent is None else self._current()
         if not version.number:
-            if if_absent is None:
-                raise FileNotFoundError(f"no table has been written at {self.path}")
             return no_rows(self.spark, if_absent)
         schema, folders = StructType.fromJson(version.schema), version.folders
         if partitions is not None:
@@ -103,7 +101,7 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """The write folders that the current version doesn't need. Removing them is left to a retention job."""
-        used = {folder.partition("/")[0] for folder in self._current().folders}
+        used = {folder.partition("/")[0] for folder in self._existing().folders}
         names = Folder(self.spark, f"{self.path}/data").names()
         return [f"{self.path}/data/{name}" for name in names if name not in used]
 
@@ -112,10 +110,18 @@ class Table:
         newest = versions.last_name("*.json")
         return _Version(**json.loads(versions.read_text(newest))) if newest else _Version()
 
+    def _existing(self) -> _Version:
+        version = self._current()
+        if not version.number:
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        return version
+
     def _write(self, rows: DataFrame, replaced: Callable[[set], set] | None, batch: Batch | None, arranged: bool) -> int:
         """Write and publish. ``replaced`` maps the partitions written to those to drop; None drops everything."""
         before = self._current()
         if batch and before.batches.get(batch.stream, -1) >= batch.number:
+            # The rows are still computed, since a stateful stream saves its state only as they are consumed.
+            rows.write.format("noop").mode("append").save()
             return 0
         schema, partition_by = rows.schema.toNullable(), self._partition_by or before.partition_by
         if replaced and before.number:

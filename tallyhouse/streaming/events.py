@@ -2,19 +2,20 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import stack
 from tallyhouse.functions.text import label
 from tallyhouse.models.cleaning import EVENTS
 from tallyhouse.models.sessions import SESSION_TIMEOUT
-from tallyhouse.operators.dedup import keep_first
-from tallyhouse.operators.groups import stack
+from tallyhouse.operators.dedup import top_per_key
 from tallyhouse.operators.merge import merge
 from tallyhouse.operators.timeline import activity_spans, merge_spans
 from tallyhouse.schemas import ARRIVAL_ORDER
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.table import Batch, Table
-from tallyhouse.streaming.runner import StreamRun, computed_once
+from tallyhouse.streaming.runner import StreamRun, computed_once, first_seen
 
 # Live figures leave out an event whose own time is further than this from its arrival.
 CLOCK_TOLERANCE = timedelta(days=3)
@@ -23,38 +24,38 @@ CLOCK_TOLERANCE = timedelta(days=3)
 def pass_on_first_arrivals(landed: DataFrame, table: Table, run: StreamRun) -> None:
     """Append each event's first valid delivery to a table, and none of its later copies.
 
-    A copy may come any time later, so the state keeps every id and there is no watermark. Spark's
-    deduplication would pick any one of the copies that share a batch, so it only says which ids are new,
-    and the batch picks their earliest rows.
+    A copy may come any time later, so the state keeps every id and there is no watermark. To stay small it
+    keeps nothing else: it says which ids are new, and the batch picks their earliest rows.
     """
     valid = EVENTS.valid(landed)
-    new_ids = valid.select("event_id").dropDuplicates().withColumn("is_new_id", F.lit(True))
+    new_ids = first_seen(valid.select("event_id")).withColumn("is_new_id", F.lit(True))
 
-    @computed_once
     def write(rows: DataFrame, batch: Batch) -> None:
-        deliveries = rows.where(F.col("is_new_id").isNull()).drop("is_new_id")
-        earliest = keep_first(deliveries, ["event_id"], ARRIVAL_ORDER)
-        table.append(earliest.join(rows.where("is_new_id"), "event_id", "left_semi"), batch)
+        # A new id's marker has no arrival time, so it sorts just before the id's earliest delivery.
+        in_order = [F.asc_nulls_first(name) for name in ARRIVAL_ORDER]
+        leading = top_per_key(rows, ["event_id"], in_order, 2, rank="place")
+        follows_marker = F.lag("is_new_id").over(Window.partitionBy("event_id").orderBy(*in_order))
+        table.append(leading.withColumn("is_new_id", follows_marker).where("is_new_id").select(*valid.columns), batch)
 
-    run.consume(stack([valid, new_ids]), write)
+    run.consume(stack([valid, new_ids]), write, output_mode="update")
 
 
 def count_traffic(
     landed: DataFrame, table: Table, run: StreamRun, length: str = "1 hour", slide: str = "15 minutes"
 ) -> None:
     """Keep a table of events per type and sliding window, windows that are still open included."""
-    counts = (
-        _timely_events(landed, label("event_type").alias("event_type"))
-        .groupBy(F.window("event_ts", length, slide), "event_type")
-        .agg(F.count("*").alias("event_count"))
-        .selectExpr("window.start AS window_start", "window.end AS window_end", "event_type", "event_count")
-    )
+    added_up = {"event_count": F.col("target.event_count") + F.col("source.event_count")}
 
-    @computed_once
-    def write(changed: DataFrame, batch: Batch) -> None:
-        table.overwrite(merge(table.read(if_absent=changed.schema), changed, ["window_start", "event_type"]), batch)
+    def write(new_events: DataFrame, batch: Batch) -> None:
+        counts = materialize(
+            new_events.groupBy(F.window("event_ts", length, slide), "event_type")
+            .agg(F.count("*").alias("event_count"))
+            .selectExpr("window.start AS window_start", "window.end AS window_end", "event_type", "event_count")
+        )
+        stored = table.read(if_absent=counts.schema)
+        table.overwrite(merge(stored, counts, ["window_start", "event_type"], update=added_up), batch)
 
-    run.consume(counts, write, output_mode="update")
+    run.consume(_timely_events(landed, label("event_type").alias("event_type")), write, output_mode="update")
 
 
 def track_sessions(landed: DataFrame, table: Table, run: StreamRun, timeout: timedelta = SESSION_TIMEOUT) -> None:
@@ -83,7 +84,7 @@ def track_sessions(landed: DataFrame, table: Table, run: StreamRun, timeout: tim
         )
         table.replace_partitions(sessions, within_reach, batch)
 
-    run.consume(events, write)
+    run.consume(events, write, output_mode="update")
 
 
 def _timely_events(landed: DataFrame, detail: Column) -> DataFrame:
@@ -95,4 +96,4 @@ def _timely_events(landed: DataFrame, detail: Column) -> DataFrame:
     is_timely = F.col("event_ts").between(F.col("arrived_at") - CLOCK_TOLERANCE, F.col("arrived_at") + CLOCK_TOLERANCE)
     delay = 2 * CLOCK_TOLERANCE + timedelta(hours=1)
     events = EVENTS.valid(landed).where(is_timely).select("event_id", "event_ts", detail)
-    return events.withWatermark("event_ts", f"{int(delay.total_seconds())} seconds").dropDuplicates()
+    return first_seen(events.withWatermark("event_ts", f"{int(delay.total_seconds())} seconds"))

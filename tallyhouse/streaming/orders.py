@@ -5,12 +5,12 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import stack
 from tallyhouse.functions.business import is_completed
 from tallyhouse.functions.text import label
 from tallyhouse.functions.times import read_time, time_slice
 from tallyhouse.models.cleaning import ORDERS
 from tallyhouse.models.gold import daily_revenue
-from tallyhouse.operators.groups import stack
 from tallyhouse.sources.table import Batch, Table
 from tallyhouse.streaming.runner import StreamRun, computed_once
 

@@ -1,17 +1,22 @@
 """Running a stream into stored tables."""
 
 import json
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.frames import no_rows
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.frames import no_rows
 from tallyhouse.sources.table import Batch
 
 BatchWriter = Callable[[DataFrame, Batch], object]
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -35,13 +40,26 @@ class StreamRun:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
-        query = writer.start(checkpointLocation=self.checkpoint)
+        with _no_idle_batches(spark):
+            query = writer.start(checkpointLocation=self.checkpoint)
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
 
+def first_seen(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch that first holds it. Needs the ``update`` output mode.
+
+    On a stream, ``dropDuplicates`` shuffles every copy to one task. An aggregate combines copies before the
+    shuffle. It tells a new row by the batch's time, which is constant within a batch and kept for a replay.
+    A watermark on one of the columns bounds the state.
+    """
+    timed = stream.withColumn("_batch_time", F.current_timestamp())
+    seen = timed.groupBy(*stream.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+    return seen.where("_is_new").drop("_is_new")
+
+
 def computed_once(write: BatchWriter) -> BatchWriter:
     """Make a writer safe to use its batch any number of times, and skip empty batches after the first.
 
@@ -57,3 +75,16 @@ def computed_once(write: BatchWriter) -> BatchWriter:
             rows.unpersist()
 
     return write_cached
+
+
+@contextmanager
+def _no_idle_batches(spark: SparkSession) -> Iterator[None]:
+    """Start a stream that runs no extra batch just to move its watermark. No writer here waits for one."""
+    setting = "spark.sql.streaming.noDataMicroBatches.enabled"
+    with _STARTING:
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, "false")
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, before)
