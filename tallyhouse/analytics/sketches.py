@@ -14,6 +14,9 @@ VISITOR_SKETCH_BITS = 14
 # A frequent-items sketch that tracks k items misjudges a count by at most this many n / k, for n rows.
 FREQUENT_ITEMS_ERROR = 3.5
 
+# The partitions' URL sketches are first merged in this many tasks, so that no single task reads them all.
+MERGING_TASKS = 256
+
 
 def daily_visitor_sketches(events: DataFrame) -> DataFrame:
     """One sketch of each day's browsers. Repeats don't change a sketch, so the events need no deduplication."""
@@ -50,9 +53,13 @@ def heavy_urls(events: DataFrame, always_from: float = 0.002, never_below: float
     """
     most_reported = math.ceil(1 / never_below)
     tracked = max(most_reported, math.ceil(2 * FREQUENT_ITEMS_ERROR / (always_from - never_below)))
-    summary = events.where(F.col("url").isNotNull()).agg(
-        F.call_function("approx_top_k", F.col("url"), F.lit(most_reported), F.lit(tracked)).alias("top"),
-        F.count("*").alias("total_events"),
+    partial = (
+        events.where(F.col("url").isNotNull())
+        .groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGING_TASKS)))
+        .agg(F.expr(f"approx_top_k_accumulate(url, {tracked})").alias("sketch"), F.count("*").alias("events"))
     )
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_reported})")
+    # Grouped by a constant, so that no events give no row instead of an empty sketch to decode.
+    summary = partial.groupBy(F.lit("all")).agg(top.alias("top"), F.sum("events").alias("total_events"))
     listed = summary.select(F.inline("top").alias("url", "estimated_events"), "total_events")
     return listed.where(F.col("estimated_events") >= F.col("total_events") * ((always_from + never_below) / 2))

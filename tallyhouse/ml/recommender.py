@@ -43,16 +43,14 @@ def fit_best_sellers(purchases: DataFrame) -> DataFrame:
     return _shares(purchases.withColumn("say", F.array(F.lit(1.0))), 1)
 
 
-def recommend(purchases: DataFrame, model: DataFrame | str, count: int = 10) -> DataFrame:
-    """Each buyer's best ``count`` products not yet bought, by a model or by the one saved in a folder.
+def recommend(purchases: DataFrame, model: DataFrame, count: int = 10) -> DataFrame:
+    """Each buyer's best ``count`` products not yet bought.
 
     A product's score is its best, over the tastes, of its share times the buyer's leaning. The result is the
     exact top of the whole catalogue, without scoring all of it. A buyer of n products has ``count`` new ones
     among any taste's first n + ``count``. That puts a floor under their scores, and only the bands of products
     that can reach the floor are looked at.
     """
-    if isinstance(model, str):
-        model = purchases.sparkSession.read.parquet(f"{model}/model")
     first = model.select(F.size("shares")).first()
     tastes = first[0] if first else 1
     catalogue = model.select("product_id", F.posexplode("shares").alias("taste", "share"))
@@ -85,6 +83,11 @@ def recommend(purchases: DataFrame, model: DataFrame | str, count: int = 10) ->
     return best.select("user_id", "rec_rank", "product_id", "score")
 
 
+def score(purchases: DataFrame, model_dir: str) -> DataFrame:
+    """``recommend`` by the model saved in a folder."""
+    return recommend(purchases, purchases.sparkSession.read.parquet(f"{model_dir}/model"))
+
+
 def train(completed_orders: DataFrame, cutoff: date, model_dir: str) -> DataFrame:
     """Learn from the purchases before the cutoff, save the model, recommend, and judge by the later purchases.
 
@@ -92,32 +95,34 @@ def train(completed_orders: DataFrame, cutoff: date, model_dir: str) -> DataFram
     """
     spark = completed_orders.sparkSession
     lines = order_lines(completed_orders).dropna(subset=["product_id", "order_date"])
-    first_bought = materialize(lines.groupBy("user_id", "product_id").agg((F.min("order_date") < cutoff).alias("is_past")))
-    history = first_bought.where("is_past").drop("is_past")
+    is_past = (F.min("order_date") < cutoff).alias("is_past")
+    first_bought = materialize(lines.groupBy("user_id", "product_id").agg(is_past))
+    history, later = first_bought.where("is_past").drop("is_past"), first_bought.where("NOT is_past")
+
+    def hits(suggestions: DataFrame) -> int:
+        return _users(later.join(suggestions, ["user_id", "product_id"])).count()
 
-    def learned() -> DataFrame:
+    def learn() -> DataFrame:
         fit_tastes(history).write.parquet(f"{model_dir}/model")
-        return materialize(recommend(history, model_dir))
+        return materialize(score(history, model_dir))
+
+    def measure_baseline() -> tuple[int, int]:
+        best_sellers = fit_best_sellers(history)
+        judged = _users(later.join(best_sellers, "product_id")).join(_users(history), "user_id")
+        return judged.count(), hits(recommend(history, best_sellers))
+
+    done = run_together(spark, {"learn": learn, "baseline": measure_baseline})
+    suggestions, (judged_users, best_seller_hits) = done["learn"], done["baseline"]
+    own_hits = hits(suggestions)
+    quality = {"judged_users": judged_users, "hits": own_hits, "best_seller_hits": best_seller_hits}
+    if judged_users:
+        quality |= {"hit_rate": own_hits / judged_users, "best_seller_hit_rate": best_seller_hits / judged_users}
+    save_report(spark, model_dir, quality)
+    return suggestions
 
-    later = first_bought.where(~F.col("is_past")).join(history.select("user_id").distinct(), "user_id")
-    later = materialize(later.join(history.select("product_id").distinct(), "product_id"))
 
-    def hits(suggestions: DataFrame) -> int:
-        return later.join(suggestions, ["user_id", "product_id"]).select("user_id").distinct().count()
-
-    found = run_together(
-        spark,
-        {
-            "suggestions": learned,
-            "judged_users": later.select("user_id").distinct().count,
-            "best_seller_hits": lambda: hits(recommend(history, fit_best_sellers(history))),
-        },
-    )
-    suggestions = found.pop("suggestions")
-    quality = {**found, "hits": hits(suggestions)}
-    rates = {f"{name}_rate": quality[f"{name}s"] / (quality["judged_users"] or 1) for name in ("hit", "best_seller_hit")}
-    save_report(spark, model_dir, quality | rates)
-    return suggestions
+def _users(rows: DataFrame) -> DataFrame:
+    return rows.select("user_id").distinct()
 
 
 def _with_affinity(purchases: DataFrame, model: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def fit_classifier(
     cases = examples.groupBy(*examples.columns).agg(F.count("*").cast("double").alias("weight"))
     prior = few_rows(examples.sparkSession, [(False, 0.5), (True, 0.5)], f"{label} boolean, weight double")
     training = vectorize(stack([cases, prior])).select("features", F.col(label).cast("double").alias("label"), "weight")
-    return LogisticRegression(weightCol="weight", regParam=penalty, family="binomial", maxIter=50).fit(training)
+    return LogisticRegression(weightCol="weight", regParam=penalty, family="binomial", tol=1e-4).fit(training)
 
 
 def with_probability(model: LogisticRegressionModel, vectorized: DataFrame) -> DataFrame:

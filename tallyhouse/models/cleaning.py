@@ -40,6 +40,12 @@ class Admission:
         """One valid message per key."""
         return keep_last(self.valid(messages), [self.key], self.order)
 
+    def kept_where(self, messages: DataFrame, condition: Column) -> DataFrame:
+        """``kept`` followed by a selective filter, shuffling only the key and order of the rows that fail it."""
+        winners = self.kept(messages).where(condition).select(self.key)
+        contenders = keep_last(self.valid(messages).where(condition), [self.key], self.order)
+        return contenders.join(winners, self.key, "left_semi").select(*contenders.columns)
+
     def first_fault(self) -> Column:
         """The first requirement that a typed message breaks, or null."""
         checks = self.requirements.items()

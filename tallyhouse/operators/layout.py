@@ -18,9 +18,9 @@ SAMPLE_ROWS = 20_000
 
 
 def file_summary(table: Table) -> DataFrame:
-    """``(partition, files, bytes)`` for each partition, counting the files that hold rows. No column is read."""
+    """``(partition, files, bytes, rows)`` per partition, over the files that hold rows. No column is read."""
     if not table.partitions():
-        return few_rows(table.spark, [], "partition string, files bigint, bytes bigint")
+        return few_rows(table.spark, [], "partition string, files bigint, bytes bigint, rows bigint")
     return _files_per_partition(table.read(), table.partition_by)
 
 
@@ -31,7 +31,7 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
     target size becomes exactly one file. Partitions that are already compact are not touched.
     """
     plan, tasks = [], 0
-    for partition, files, size in file_summary(table).collect():
+    for partition, files, size, _ in file_summary(table).collect():
         wanted = math.ceil(size / target_file_bytes)
         if files > wanted:
             plan.append((partition, tasks, wanted))
@@ -60,54 +60,53 @@ def cluster(
     A partitioned table is clustered within its partitions. With ``source``, rows read from other Parquet
     files replace the table's own. Returns the rows written.
     """
+    if not columns:
+        raise ValueError("name at least one column to cluster by")
     if source is None and not table.partitions():
         return 0
     rows = table.read() if source is None else source
-    size = sum(part["bytes"] for part in _files_per_partition(rows, None).collect())
-    files = max(min_files, math.ceil(size / target_file_bytes))
-    leading = [table.partition_by] if table.partition_by else []
-    return table.overwrite(z_ordered(rows, columns, files, leading), arranged=True)
+    size, count = _files_per_partition(rows, None).select("bytes", "rows").first() or (0, 0)
+    positioned = _with_curve_position(rows.withColumn("_hash", _row_hash()), columns, count)
 
+    # The row hash comes last so that equal rows, however many, can be cut between files.
+    order = [*filter(None, [table.partition_by]), "_position", *columns, "_hash"]
+    placed = positioned.repartitionByRange(max(min_files, math.ceil(size / target_file_bytes)), *order)
+    return table.overwrite(placed.sortWithinPartitions(*order).select(*rows.columns), arranged=True)
 
-def z_ordered(rows: DataFrame, columns: Sequence[str], files: int, leading: Sequence[str] = ()) -> DataFrame:
-    """Rows read from Parquet, cut into ``files`` equal parts along the Z-order curve of ``columns``."""
-    if not columns:
-        raise ValueError("name at least one column to cluster by")
+
+def _with_curve_position(rows: DataFrame, columns: Sequence[str], row_count: int) -> DataFrame:
+    """Add ``_position``, which interleaves the bits of the columns' ranks."""
     bits = min(RANK_BITS, 62 // len(columns))
-    ranked = rows.withColumn("_hash", _row_hash())
-    bounds = materialize(_range_bounds(ranked, columns, 2**bits))
+    sample = rows.select(*columns).sample(SAMPLE_ROWS / max(row_count, SAMPLE_ROWS), seed=0)
+    bounds = materialize(_range_bounds(sample, 2**bits))
 
-    # A binary search among the bounds finds a rank's bits from the top down, the order in which they interleave.
-    ranked = ranked.withColumns({"_z": F.lit(0).cast("bigint")})
+    ranked = rows.withColumn("_position", F.lit(0).cast("bigint"))
     for name in columns:
         ranked = ranked.withColumns({f"_bounds_{name}": bounds.select(name).scalar(), f"_rank_{name}": F.lit(0)})
+    # A binary search among the bounds finds a rank's bits from the top down, the order in which they interleave.
     for bit in reversed(range(bits)):
         for name in columns:
-            rank = F.col(f"_rank_{name}")
-            is_above = F.when(F.col(name) >= F.get(f"_bounds_{name}", rank + 2**bit), 1).otherwise(0)
-            ranked = ranked.withColumns({f"_rank_{name}": rank + is_above * 2**bit, "_z": F.col("_z") * 2 + is_above})
-
-    # The row hash comes last so that equal rows, however many, can be cut between files.
-    order = [*leading, "_z", *columns, "_hash"]
-    placed = ranked.select(*rows.columns, "_z", "_hash").repartitionByRange(files, *order)
-    return placed.sortWithinPartitions(*order).select(*rows.columns)
+            rank, position = F.col(f"_rank_{name}"), F.col("_position")
+            is_set = F.when(F.col(name) >= F.get(f"_bounds_{name}", rank + 2**bit), 1).otherwise(0)
+            ranked = ranked.withColumns({f"_rank_{name}": rank + is_set * 2**bit, "_position": position * 2 + is_set})
+    return ranked.select(*rows.columns, "_position")
 
 
-def _range_bounds(rows: DataFrame, columns: Sequence[str], ranges: int) -> DataFrame:
+def _range_bounds(sample: DataFrame, ranges: int) -> DataFrame:
     """One row holding, for each column, the lower bounds of ranges with about equally many rows."""
-    sample = rows.select("_hash", *columns).orderBy("_hash").limit(SAMPLE_ROWS)
-    in_order = sample.agg(*[F.sort_array(F.collect_list(name)).alias(name) for name in columns])
+    in_order = sample.agg(*[F.sort_array(F.collect_list(name)).alias(name) for name in sample.columns])
 
     def bounds_of(values: Column) -> Column:
         steps = F.sequence(F.lit(0), F.lit(ranges - 1))
         return F.transform(steps, lambda step: F.get(values, F.floor(step * F.size(values) / ranges).cast("int")))
 
-    return in_order.select(*[bounds_of(F.col(name)).alias(name) for name in columns])
+    return in_order.select(*[bounds_of(F.col(name)).alias(name) for name in sample.columns])
 
 
 def _files_per_partition(stored: DataFrame, partition_by: str | None) -> DataFrame:
-    files = stored.select(_as_text(partition_by).alias("partition"), "_metadata.file_path", "_metadata.file_size")
-    return files.distinct().groupBy("partition").agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+    files = stored.groupBy(_as_text(partition_by).alias("partition"), "_metadata.file_path", "_metadata.file_size")
+    totals = [F.count("*").alias("files"), F.sum("file_size").alias("bytes"), F.sum("count").alias("rows")]
+    return files.count().groupBy("partition").agg(*totals)
 
 
 def _as_text(partition_by: str | None) -> Column:

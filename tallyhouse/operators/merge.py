@@ -69,15 +69,19 @@ def upsert(
 ) -> int:
     """``merge`` a source into a stored table, creating it if absent, and return the source's row count.
 
-    A source that holds a key twice is refused before anything is written.
+    A source that holds a key twice is refused before anything is written. If the table is partitioned by one
+    of the keys, only the partitions that the source falls in are rewritten.
     """
     source = source.persist()
     try:
         merged_rows = _count_unique(source, keys)
-        if table.exists():
-            table.overwrite(merge(table.read(), source, keys, update, insert, update_if), batch)
-        else:
+        if not table.exists():
             table.overwrite(merge(_first_layout(source, update, insert), source, keys, (), insert), batch)
+        elif table.partition_by in keys:
+            touched = [value for (value,) in source.select(table.partition_by).distinct().collect()]
+            table.replace_partitions(merge(table.read(touched), source, keys, update, insert, update_if), batch=batch)
+        else:
+            table.overwrite(merge(table.read(), source, keys, update, insert, update_if), batch)
         return merged_rows
     finally:
         source.unpersist()

@@ -15,7 +15,7 @@ def exact_quantiles(
     value: str,
     quantiles: Mapping[str, Fraction],
     also: Mapping[str, Column] | None = None,
-    accuracy: int = 10_000,
+    accuracy: int = 2000,
 ) -> DataFrame:
     """Per group, ``value_count``, each named quantile and the further aggregates in ``also``.
 

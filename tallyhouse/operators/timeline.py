@@ -9,7 +9,7 @@ Narrow the slices if one key's traffic within a slice is too much for a task.
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import micros_between, time_slice
@@ -30,11 +30,11 @@ def with_previous(
     local = sliced.withColumns({name: _last_before(value, in_slice) for name, value in values.items()})
 
     last_rows = local.withColumn("_is_last", F.lead("_slice").over(in_slice).isNull()).where("_is_last")
-    at_slice_end = last_rows.select(key, "_slice", *[F.coalesce(value, name).alias(name) for name, value in values.items()])
-    across = Window.partitionBy(key).orderBy("_slice")
-    carried = at_slice_end.select(key, "_slice", *[_last_before(F.col(name), across).alias(f"_{name}") for name in values])
+    across_slices = Window.partitionBy(key).orderBy("_slice")
+    from_before = {f"_{name}": _last_before(F.coalesce(value, name), across_slices) for name, value in values.items()}
+    carried = last_rows.withColumns(from_before).select(key, "_slice", *from_before)
 
-    filled = local.join(carried, [key, "_slice"], "left")
+    filled = local.join(carried.dropna("all", subset=list(from_before)), [key, "_slice"], "left")
     return filled.select(*rows.columns, *[F.coalesce(name, f"_{name}").alias(name) for name in values])
 
 
@@ -121,5 +121,5 @@ def _sliced(rows: DataFrame, key: str, time: str, width: timedelta) -> DataFrame
     return rows.withColumn("_slice", time_slice(time, width)).where(F.col(key).isNotNull() & F.col("_slice").isNotNull())
 
 
-def _last_before(value: Column, window) -> Column:
+def _last_before(value: Column, window: WindowSpec) -> Column:
     return F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import stack
-from tallyhouse.models import cleaning, gold
+from tallyhouse.models.cleaning import EVENTS, ORDERS
+from tallyhouse.models.gold import conversion_funnel, daily_revenue
 from tallyhouse.models.sessions import build_sessions
 from tallyhouse.plans.gold import processed, write_customer_metrics
 from tallyhouse.plans.lake import Lake
@@ -31,26 +32,24 @@ def backfill(lake: Lake, start: date, end: date) -> dict[str, int]:
     if start > end:
         raise ValueError(f"the range starts on {start}, after its end on {end}")
     days = [start + timedelta(days=offset) for offset in range((end - start).days + 1)]
-    events = cleaning.clean_events(lake.landed_events())
+    in_range = F.col("date_partition").between(start, end)
+    events, orders = lake.landed_events(), lake.landed_orders()
 
-    def replace_partitions(table: Table, rows: DataFrame) -> int:
-        return table.replace_partitions(rows.where(F.col("date_partition").between(start, end)), days)
-
-    def replace_rows(table: Table, day: str, rows: DataFrame) -> int:
+    def replace_days(table: Table, day: str, rows: DataFrame) -> int:
         rows = processed(rows)
         outside = table.read(if_absent=rows.schema).where(F.col(day).isNull() | ~F.col(day).between(start, end))
         return table.overwrite(stack([outside, rows]))
 
     silver_tasks = {
-        "clickstream": lambda: replace_partitions(lake.events, events),
-        "sessions": lambda: replace_partitions(lake.sessions, build_sessions(events)),
-        "orders": lambda: replace_partitions(lake.orders, cleaning.clean_orders(lake.landed_orders())),
+        "clickstream": lambda: lake.events.replace_partitions(EVENTS.kept_where(events, in_range), days),
+        "orders": lambda: lake.orders.replace_partitions(ORDERS.kept_where(orders, in_range), days),
+        "sessions": lambda: lake.sessions.replace_partitions(build_sessions(EVENTS.kept(events)).where(in_range), days),
         "users": lambda: merge_users(lake),
     }
     gold_tasks = {
-        "daily_revenue": lambda: replace_rows(lake.daily_revenue, "order_date", gold.daily_revenue(lake.orders.read(days))),
-        "conversion_funnel": lambda: replace_rows(
-            lake.conversion_funnel, "date_partition", gold.conversion_funnel(lake.sessions.read(days))
+        "daily_revenue": lambda: replace_days(lake.daily_revenue, "order_date", daily_revenue(lake.orders.read(days))),
+        "conversion_funnel": lambda: replace_days(
+            lake.conversion_funnel, "date_partition", conversion_funnel(lake.sessions.read(days))
         ),
         "customer_metrics": lambda: write_customer_metrics(lake),
     }

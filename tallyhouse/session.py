@@ -20,21 +20,7 @@ LAUNCH_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-TUNING = {
-    # The default encoding, INT96, has no statistics, so scans could not skip files by time.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Split a hot join key even where that costs the next step a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
-
-# Stream state grows with the number of ids. What fits on one machine is faster on the heap; more needs RocksDB.
-CLUSTER_TUNING = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -48,15 +34,38 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def prepare(spark: SparkSession) -> SparkSession:
     """Put an existing session in UTC, which defines every date here, and fill in tuning it leaves unset."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    # Date folders are listed with one task per core, not one per folder.
-    listing_tasks = max(8, spark.sparkContext.defaultParallelism)
-    tuning = TUNING | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks)}
-    for key, value in (tuning if is_single_process(spark) else tuning | CLUSTER_TUNING).items():
+    for key, value in tuning(spark.sparkContext.defaultParallelism, is_single_process(spark)).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def tuning(cores: int, single_process: bool) -> dict[str, str]:
+    """Defaults that suit the jobs better than Spark's own. None of them changes a result."""
+    everywhere = {
+        # The default encoding, INT96, has no statistics, so scans could not skip files by time.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # Split a hot join key even where that costs the next step a shuffle.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # List date folders with one task per core, not one per folder.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(8, cores)),
+    }
+    if single_process:
+        return everywhere | {
+            "spark.sql.shuffle.partitions": str(2 * cores),
+            # Writing one small file per date is slow enough to be worth spreading over the cores.
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        }
+    return everywhere | {
+        # Adaptive execution merges partitions that turn out small, but can't split those of an aggregate.
+        "spark.sql.shuffle.partitions": str(max(200, 8 * cores)),
+        # Stream state grows with the number of ids, beyond what a heap can hold.
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    }
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether the session is in local mode, where all tasks run in its own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A location on a local disk, HDFS or an object store. It offers no way to delete or overwrite."""
+    """A location on a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark.sparkContext._jvm
@@ -27,6 +27,13 @@ class Folder:
         matches = self._storage.globStatus(self._to_path(self._path, pattern))
         return matches[-1].getPath().getName() if matches else None
 
+    def create_temporary(self) -> None:
+        """Create this folder, which must be new, and have it removed when the application ends."""
+        if self.exists():
+            raise FileExistsError(f"{self._path.toString()} already exists")
+        self._storage.mkdirs(self._path)
+        self._storage.deleteOnExit(self._path)
+
     def read_text(self, name: str) -> str:
         stream = self._storage.open(self._to_path(self._path, name))
         try:

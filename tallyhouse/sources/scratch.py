@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tallyhouse.sources.folders import Folder
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path under the folder that ``spark.checkpoint.dir`` names."""
@@ -17,9 +19,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into shared storage and read them from there.
 
     This cuts the lineage, and gives later joins true sizes. A lost executor loses none of the result.
+    The files are removed when the application ends.
     """
     path = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    Folder(rows.sparkSession, path).create_temporary()
+    rows.write.parquet(path, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -132,6 +132,14 @@ def test_a_first_upsert_makes_room_for_columns_that_are_only_updated(table, keye
     assert_rows(table.read(), [(1, 1)])
 
 
+def test_an_upsert_on_the_partition_column_rewrites_only_the_partitions_it_touches(daily, dated):
+    upsert(daily, dated((MONDAY, 1), (TUESDAY, 2), (None, 0)), ["day"])
+    untouched = daily.read([MONDAY]).inputFiles()
+    upsert(daily, dated((TUESDAY, 20), (WEDNESDAY, 3), (None, 9)), ["day"])
+    assert_rows(daily.read(), [(MONDAY, 1), (TUESDAY, 20), (WEDNESDAY, 3), (None, 0), (None, 9)])
+    assert daily.read([MONDAY]).inputFiles() == untouched
+
+
 def test_null_keys_match_nothing(table, keyed):
     for _ in range(2):
         upsert(table, keyed((None, "a", 1), (None, "a", 2)), ["id", "name"])
@@ -204,7 +212,7 @@ def test_compaction_sizes_each_partition_and_skips_compact_ones(spark, daily):
     assert layout.compact(Table(spark, daily.path), target_file_bytes=largest // 3 + 1) == 20_000
 
     files = [(str(MONDAY), 1), (str(TUESDAY), 3), (str(WEDNESDAY), 1), (None, 1)]
-    assert_rows(layout.file_summary(daily).drop("bytes"), files)
+    assert_rows(layout.file_summary(daily).select("partition", "files"), files)
     assert_rows(daily.read(), before)
     assert daily.read([WEDNESDAY]).inputFiles() == compact_files
 
