@@ -62,9 +62,10 @@ def rfm_scores(profiles: DataFrame, levels: int = 5) -> DataFrame:
     """
     profiles = materialize(profiles)
     measures = {"r_score": -F.col("recency_days"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}
-    values = profiles.unpivot([], [to_cents(measure).alias(score) for score, measure in measures.items()], "score", "value")
+    alike = [to_cents(measure).alias(score) for score, measure in measures.items()]
     cuts = {f"cut_{k}": Fraction(k, levels) for k in range(1, levels)}
-    found = {row["score"]: [row[cut] for cut in cuts] for row in exact_quantiles(values, ["score"], "value", cuts).collect()}
+    quantiles = exact_quantiles(profiles.unpivot([], alike, "score", "value"), ["score"], "value", cuts)
+    found = {row["score"]: [row[cut] for cut in cuts] for row in quantiles.collect()}
     return profiles.withColumns(
         {
             score: sum(((measure > F.lit(cut)).cast("int") for cut in found.get(score, [])), F.lit(1))
@@ -106,12 +107,13 @@ def stitch_identities(events: DataFrame) -> DataFrame:
     The identity is named by its smallest user id. Each browser is first folded into its smallest user, so the
     graph that is iterated over holds only the few users who share a browser.
     """
-    sightings = materialize(events.where(F.col("anonymous_id").isNotNull()).select("anonymous_id", "user_id").distinct())
+    sightings = materialize(events.select("anonymous_id", "user_id").dropna(subset="anonymous_id").distinct())
     anchored = with_group_figures(sightings.dropna(), "anonymous_id", "user_id", anchor=(F.min, "user_id"))
     roots = component_roots(anchored, "user_id", "anchor")
 
     browsers = sightings.groupBy("anonymous_id").agg(F.min("user_id").alias("node"))
-    placed = browsers.dropna().join(roots, "node", "left").select("anonymous_id", F.coalesce("root", "node").alias("identity_id"))
+    identity = F.coalesce("root", "node").alias("identity_id")
+    placed = browsers.dropna().join(roots, "node", "left").select("anonymous_id", identity)
     members = materialize(stack([placed, roots.select("node", F.col("root").alias("identity_id"))]))
     is_browser = F.col("anonymous_id").isNotNull()
     counted = with_group_figures(

@@ -125,5 +125,6 @@ def _with_last_purchase(events: DataFrame, event_type: str, *columns: Column) ->
     relevant = events.where(kind.isin(event_type, "purchase")).select(
         "session_id", *EVENT_ORDER, F.when(kind == "purchase", F.col("event_ts")).alias("purchased_at"), *columns
     )
-    known = with_group_figures(materialize(relevant), "session_id", "event_id", last_purchase_at=(F.max, "purchased_at"))
+    stored = materialize(relevant)
+    known = with_group_figures(stored, "session_id", "event_id", last_purchase_at=(F.max, "purchased_at"))
     return known.where(F.col("purchased_at").isNull())

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import stack
+from tallyhouse.functions import once
 from tallyhouse.functions.business import STORE_HOST
 from tallyhouse.functions.jsontext import parse_json
 from tallyhouse.functions.text import url_host
@@ -81,7 +82,8 @@ def orders_by_country(order_messages: DataFrame, countries: DataFrame) -> DataFr
 
     Every country of the lookup has a row, and orders with a missing or unknown code share one more.
     """
-    decoded = order_messages.select(*ARRIVAL_ORDER, F.inline(F.array(parse_json(F.col("msg_value").cast("string"), SHIPMENT))))
+    shipment = once(parse_json(F.col("msg_value").cast("string"), SHIPMENT))
+    decoded = order_messages.withColumn("shipment", shipment).select(*ARRIVAL_ORDER, "shipment.*")
     latest = keep_last(decoded.where(F.col("order_id").isNotNull()), ["order_id"], ARRIVAL_ORDER)
     per_code = latest.groupBy(F.upper(F.trim("shipping_address.country")).alias("code")).agg(
         F.count("*").alias("order_count"), F.sum("total_amt").alias("order_total")

@@ -34,7 +34,8 @@ def category_revenue(completed_orders: DataFrame, staged_products: DataFrame) ->
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("line_count", "units", "revenue", "order_count")]
     per_customer = per_order.groupBy(*group, "user_id").agg(*sums)
     total_even_without_sales = few_rows(lines.sparkSession, [["total"]], "level string")
-    return stack([per_customer, total_even_without_sales]).groupBy(*group).agg(*sums, F.count("user_id").alias("customer_count"))
+    groups = stack([per_customer, total_even_without_sales]).groupBy(*group)
+    return groups.agg(*sums, F.count("user_id").alias("customer_count"))
 
 
 def top_products_by_category(completed_orders: DataFrame, staged_products: DataFrame, limit: int = 5) -> DataFrame:

@@ -112,7 +112,8 @@ def fulfillment_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders waiting in their topic, totalled by shipping country and region."""
     dataset = Dataset(spark, data_dir)
-    return orders.orders_by_country(dataset.topics.read("orders"), read_country_lookup(spark, dataset.path("country_codes")))
+    countries = read_country_lookup(spark, dataset.path("country_codes"))
+    return orders.orders_by_country(dataset.topics.read("orders"), countries)
 
 
 def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

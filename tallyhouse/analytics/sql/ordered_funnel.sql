@@ -1,5 +1,6 @@
 WITH viewed AS (
-    SELECT *, min(step) FILTER (kind = 'page_view' AND page_kind = 'product') OVER (PARTITION BY session_id) AS viewed_at
+    SELECT *,
+        min(step) FILTER (kind = 'page_view' AND page_kind = 'product') OVER (PARTITION BY session_id) AS viewed_at
     FROM ${session_steps}
 ),
 carted AS (
@@ -7,7 +8,8 @@ carted AS (
     FROM viewed
 ),
 checked AS (
-    SELECT *, min(step) FILTER (page_kind = 'checkout' AND step > carted_at) OVER (PARTITION BY session_id) AS checked_at
+    SELECT *,
+        min(step) FILTER (page_kind = 'checkout' AND step > carted_at) OVER (PARTITION BY session_id) AS checked_at
     FROM carted
 )
 SELECT session_date, count(*) AS total_sessions, count(viewed_at) AS viewed, count(carted_at) AS carted,

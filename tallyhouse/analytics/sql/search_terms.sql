@@ -4,7 +4,8 @@ searches AS (
         properties['results_count'] = '0' AS found_nothing,
         EXISTS (
             FROM clean later
-            WHERE later.session_id = s.session_id AND ${label(later.event_type)} = 'purchase' AND later.event_ts >= s.event_ts
+            WHERE later.session_id = s.session_id AND later.event_ts >= s.event_ts
+                AND ${label(later.event_type)} = 'purchase'
         ) AS converted
     FROM clean s
     WHERE ${label(event_type)} = 'search'

@@ -184,8 +184,8 @@ def build_parser() -> argparse.ArgumentParser:
         *lake,
     )
     add(Commands.extract, _argument("tables", "TABLE or TABLE:PARTITION_COLUMN", nargs="*"), *lake, *database)
-    add(Commands.silver, _argument("task", "one table", nargs="?", default="all", choices=[*silver.TASKS, "all"]), *lake)
-    add(Commands.gold, _argument("task", "one table", nargs="?", default="all", choices=[*gold.TASKS, "all"]), *lake)
+    for stage, tasks in [(Commands.silver, silver.TASKS), (Commands.gold, gold.TASKS)]:
+        add(stage, _argument("task", "one table", nargs="?", default="all", choices=[*tasks, "all"]), *lake)
     add(
         Commands.validate,
         _argument("layer", "the layer", nargs="?", default="all", choices=[*LAYERS, "all"]),

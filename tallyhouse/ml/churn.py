@@ -52,4 +52,5 @@ def train(completed_orders: DataFrame, cutoff: date, model_dir: str, periods: in
 
 def _vectorize(snapshots: DataFrame) -> DataFrame:
     # Logarithms keep an account with a huge number of orders from dominating the fit.
-    return snapshots.withColumn("features", array_to_vector(F.array(*[F.log1p(F.zeroifnull(name)) for name in FEATURES])))
+    logarithms = F.array(*[F.log1p(F.zeroifnull(name)) for name in FEATURES])
+    return snapshots.withColumn("features", array_to_vector(logarithms))

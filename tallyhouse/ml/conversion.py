@@ -43,7 +43,7 @@ def session_openings(events: DataFrame) -> DataFrame:
         "session_id",
         opening[0]["event_ts"].alias("started_at"),
         "converted",
-        *[F.concat_ws(" on ", step["kind"], step["page"]).alias(f"step_{number}") for number, step in enumerate(opening)],
+        *[F.concat_ws(" on ", step["kind"], step["page"]).alias(f"step_{n}") for n, step in enumerate(opening)],
         F.array_contains("opening.kind", "add_to_cart").alias("has_cart"),
         opening[0]["device"].alias("device"),
         opening[0]["source"].alias("source"),
@@ -61,7 +61,8 @@ def train(events: DataFrame, cutoff: date, model_dir: str) -> DataFrame:
     """Learn from the sessions that start before the cutoff, save the model, and score and judge the others."""
     openings = materialize(session_openings(events))
     is_past = F.col("started_at") < cutoff
-    model = fit_classifier(openings.where(is_past).select("converted", *FEATURES), "converted", _vectorize, penalty=0.01)
+    examples = openings.where(is_past).select("converted", *FEATURES)
+    model = fit_classifier(examples, "converted", _vectorize, penalty=0.01)
     model.save(f"{model_dir}/model")
     held_out = score(openings.where(~is_past), model_dir)
     save_report(events.sparkSession, model_dir, classifier_quality(held_out, "converted"))

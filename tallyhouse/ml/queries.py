@@ -47,7 +47,8 @@ def product_recommendations(
 ) -> DataFrame:
     """Ten new products for each buyer, from the purchases up to 30 days ago."""
     cutoff = today - timedelta(days=HELD_OUT_PURCHASE_DAYS)
-    return recommender.train(Views(spark, data_dir).completed_orders, cutoff, model_dir or scratch_folder(spark, "tastes"))
+    orders = Views(spark, data_dir).completed_orders
+    return recommender.train(orders, cutoff, model_dir or scratch_folder(spark, "tastes"))
 
 
 def product_demand_forecast(

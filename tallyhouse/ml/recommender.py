@@ -28,7 +28,8 @@ def fit_tastes(purchases: DataFrame, tastes: int = 12, passes: int = 2) -> DataF
     """The model for distinct ``(user_id, product_id)``: each product with its ``shares`` of every taste."""
     best_sellers = purchases.groupBy("product_id").count().orderBy(F.desc("count"), "product_id").limit(tastes)
     seeds = [row.product_id for row in best_sellers.collect()] or [None]
-    evidence = purchases.withColumn("affinity", F.array(*[(F.col("product_id") == seed).cast("double") for seed in seeds]))
+    is_seed = F.array(*[F.col("product_id") == seed for seed in seeds])
+    evidence = purchases.withColumn("affinity", is_seed.cast("array<double>"))
     for _ in range(passes):
         # A buyer's say grows only with the root of their purchases, so shared accounts don't blur the tastes.
         say = F.transform("leaning", lambda weight: weight / F.sqrt("bought"))
@@ -57,7 +58,9 @@ def recommend(purchases: DataFrame, model: DataFrame, count: int = 10) -> DataFr
     catalogue = catalogue.withColumn("band", F.floor(-F.log("share") * BANDS_PER_LOG))
 
     # A positive double below 1 has a logarithm above -745, which bounds the bands per taste and so the broadcast.
-    bands = catalogue.groupBy("taste", "band").agg(F.count("*").alias("size"), F.min("share").alias("low"), F.max("share").alias("high"))
+    bands = catalogue.groupBy("taste", "band").agg(
+        F.count("*").alias("size"), F.min("share").alias("low"), F.max("share").alias("high")
+    )
     bands = bands.withColumn("reach", F.sum("size").over(Window.partitionBy("taste").orderBy("band")))
     ladders = bands.groupBy("taste").agg(F.collect_list(F.struct("band", "low", "high", "reach")).alias("ladder"))
 

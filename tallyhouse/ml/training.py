@@ -42,7 +42,8 @@ def classifier_quality(scored: DataFrame, label: str) -> dict:
     """How well ``probability`` ranks and matches a boolean label. The area is None without both outcomes."""
     labelled = scored.select(F.col(label).cast("double").alias("label"), "probability")
     rows, share, mean = labelled.agg(F.count("*"), F.avg("label"), F.avg("probability")).first()
-    area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled) if share and share < 1 else None
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
+    area = evaluator.evaluate(labelled) if share and share < 1 else None
     return {"rows": rows, "actual_share": share, "mean_probability": mean, "area_under_roc": area}
 
 

@@ -33,8 +33,8 @@ def with_list_price(lines: DataFrame, history: DataFrame) -> DataFrame:
 
     ``price_gap`` is the price paid minus that list price. A line meets only the versions of its own product.
     """
-    versions = history.select(
-        F.col("product_id").alias("listed_id"), "version_no", F.col("price").alias("list_price"), "valid_from", "valid_to"
+    versions = history.selectExpr(
+        "product_id AS listed_id", "version_no", "price AS list_price", "valid_from", "valid_to"
     )
     placed_at, starts, ends = F.col("created_at"), F.col("valid_from"), F.col("valid_to")
     in_force = placed_at.isNotNull() & (starts.isNull() | (starts <= placed_at)) & (ends.isNull() | (ends > placed_at))

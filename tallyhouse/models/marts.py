@@ -64,6 +64,7 @@ def user_activity(staged_users: DataFrame, orders: DataFrame, sessions: DataFram
     )
     browsing = sessions.groupBy("user_id").agg(F.count("*").alias("sessions"), *_duration_totals())
     users = staged_users.join(buying, "user_id", "left").join(browsing, "user_id", "left")
+    total_minutes = F.col("session_micros").cast("double") / MICROS_PER_MINUTE
     return users.select(
         "user_id",
         "email",
@@ -76,7 +77,7 @@ def user_activity(staged_users: DataFrame, orders: DataFrame, sessions: DataFram
         "first_order_at",
         "last_order_at",
         F.zeroifnull("sessions").alias("total_sessions"),
-        F.try_divide(F.col("session_micros").cast("double") / MICROS_PER_MINUTE, "timed_sessions").alias("avg_session_min"),
+        F.try_divide(total_minutes, "timed_sessions").alias("avg_session_min"),
         "session_micros",
         "timed_sessions",
     )

@@ -59,7 +59,7 @@ def _pairs_of_large(lines: DataFrame, block_size: int) -> DataFrame:
     """Pair each item that doesn't rest with its basket, block by block so that one basket spreads over tasks."""
     lines = lines.withColumn("rests", F.array_contains("rests_in", F.col("basket_id")))
     every_block = F.explode(F.sequence(F.lit(0), F.floor((F.col("size") - 1) / block_size)))
-    seekers = lines.where(~F.col("rests")).select("basket_id", F.col("item").alias("seeker"), every_block.alias("block"))
+    seekers = lines.where("NOT rests").select("basket_id", F.col("item").alias("seeker"), every_block.alias("block"))
     partners = lines.select("basket_id", "item", "rests", F.floor(F.col("position") / block_size).alias("block"))
     return (
         seekers.join(partners, ["basket_id", "block"])

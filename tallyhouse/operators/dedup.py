@@ -16,7 +16,9 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return top_per_key(rows, keys, [F.asc_nulls_first(name) for name in order], 1).drop("_rank")
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int, rank: str = "_rank") -> DataFrame:
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int, rank: str = "_rank"
+) -> DataFrame:
     """Each key's first ``n`` rows, numbered from 1 in the column ``rank``.
 
     Spark applies the limit on both sides of the shuffle (``WindowGroupLimit``), so a key with any number

@@ -20,6 +20,7 @@ def with_group_figures(
     shards' partial results meet in one task, and the rows join back shard by shard. ``rows`` is read twice.
     """
     sharded = rows.withColumn("_shard", F.pmod(F.xxhash64(spread_by), F.lit(SHARDS)))
-    partial = sharded.groupBy(key, "_shard").agg(*[merge(value).alias(name) for name, (merge, value) in figures.items()])
-    whole = partial.withColumns({name: merge(name).over(Window.partitionBy(key)) for name, (merge, _) in figures.items()})
+    of_shard = [merge(value).alias(name) for name, (merge, value) in figures.items()]
+    of_key = {name: merge(name).over(Window.partitionBy(key)) for name, (merge, _) in figures.items()}
+    whole = sharded.groupBy(key, "_shard").agg(*of_shard).withColumns(of_key)
     return sharded.join(whole, [key, "_shard"], "left").drop("_shard")

@@ -40,13 +40,16 @@ def advance_history(
     moment = F.when(new.isNull(), F.lit(run_at.replace(tzinfo=run_at.tzinfo or UTC))).otherwise(new[changed_at])
     boundary = F.greatest(moment, old["valid_from"], old["valid_to"])
 
-    earlier = old.withField("valid_to", F.when(closes, boundary).otherwise(old["valid_to"])).withField("is_latest", ~opens)
+    valid_to = F.when(closes, boundary).otherwise(old["valid_to"])
+    earlier = old.withField("valid_to", valid_to).withField("is_latest", ~opens)
     later = F.when(opens, _version(new, key, F.coalesce(old["version_no"], F.lit(0)) + 1, boundary))
     touched = latest.join(seen, key, "full").select(F.explode(F.array(earlier, later)).alias("version"))
-    return touched.where(F.col("version").isNotNull()).select("version.*").unionByName(history.where(~F.col("is_latest")))
+    return touched.dropna().select("version.*").unionByName(history.where("NOT is_latest"))
 
 
-def record_snapshot(table: Table, extract: DataFrame, key: str, run_at: datetime, changed_at: str = "updated_at") -> int:
+def record_snapshot(
+    table: Table, extract: DataFrame, key: str, run_at: datetime, changed_at: str = "updated_at"
+) -> int:
     """Apply an extract to a stored history, creating it on the first run; return the versions it now holds.
 
     A ``run_at`` without a zone means UTC.

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import few_rows
+from tallyhouse.session import SKIPPABLE_TIMESTAMPS, temporarily
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.table import Table
 
@@ -71,7 +72,8 @@ def cluster(
     # The row hash comes last so that equal rows, however many, can be cut between files.
     order = [*filter(None, [table.partition_by]), "_position", *columns, "_hash"]
     placed = positioned.repartitionByRange(max(min_files, math.ceil(size / target_file_bytes)), *order)
-    return table.overwrite(placed.sortWithinPartitions(*order).select(*rows.columns), arranged=True)
+    with temporarily(table.spark, SKIPPABLE_TIMESTAMPS):
+        return table.overwrite(placed.sortWithinPartitions(*order).select(*rows.columns), arranged=True)
 
 
 def _with_curve_position(rows: DataFrame, columns: Sequence[str], row_count: int) -> DataFrame:

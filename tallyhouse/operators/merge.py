@@ -55,7 +55,8 @@ def merge(
             value = F.when(changes, updates[field.name].cast(field.dataType)).otherwise(value)
         kept.append(value.alias(field.name))
         added.append(inserts.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name))
-    return stored.join(batch, same_key, "left").select(*kept).union(batch.join(stored, same_key, "left_anti").select(*added))
+    stored_rows = stored.join(batch, same_key, "left").select(*kept)
+    return stored_rows.union(batch.join(stored, same_key, "left_anti").select(*added))
 
 
 def upsert(

@@ -68,5 +68,6 @@ def exact_quantiles(
 
 
 def _position(quantile: Fraction, count: Column) -> Column:
-    rounded_up = F.call_function("div", count * quantile.numerator + (quantile.denominator - 1), F.lit(quantile.denominator))
+    top, bottom = quantile.as_integer_ratio()
+    rounded_up = F.call_function("div", count * top + (bottom - 1), F.lit(bottom))
     return F.greatest(rounded_up, F.lit(1))

@@ -47,4 +47,5 @@ def cluster_table(
     clustered = Table(spark, scratch_folder(spark, "clustered-events"))
     layout.cluster(clustered, columns, min_files=min_files, source=Dataset(spark, data_dir).read("bronze_clickstream"))
     file_no = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int")
-    return clustered.read().select("event_id", "user_id", "arrived_at", "msg_partition", "msg_offset", file_no.alias("file_no"))
+    shown = ["event_id", "user_id", "arrived_at", "msg_partition", "msg_offset"]
+    return clustered.read().select(*shown, file_no.alias("file_no"))

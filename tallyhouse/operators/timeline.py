@@ -111,14 +111,13 @@ def steps_reached(
         F.array(*[result_from(start) for start in range(total)], F.lit(total)).alias("results"),
     )
     in_time_order = F.sort_array(F.collect_list(F.struct("_slice", "results")))
-    return slices.groupBy(key).agg(
-        F.min("started_at").alias("started_at"),
-        F.aggregate(in_time_order, F.lit(0), lambda reached, part: F.get(part["results"], reached)).alias("steps_reached"),
-    )
+    reached = F.aggregate(in_time_order, F.lit(0), lambda so_far, part: F.get(part["results"], so_far))
+    return slices.groupBy(key).agg(F.min("started_at").alias("started_at"), reached.alias("steps_reached"))
 
 
 def _sliced(rows: DataFrame, key: str, time: str, width: timedelta) -> DataFrame:
-    return rows.withColumn("_slice", time_slice(time, width)).where(F.col(key).isNotNull() & F.col("_slice").isNotNull())
+    sliced = rows.withColumn("_slice", time_slice(time, width))
+    return sliced.where(F.col(key).isNotNull() & F.col("_slice").isNotNull())
 
 
 def _last_before(value: Column, window: WindowSpec) -> Column:

@@ -69,6 +69,9 @@ def control_totals(lake: Lake) -> DataFrame:
 def daily_overview(lake: Lake) -> DataFrame:
     """The two daily gold tables side by side, for every day found in either."""
     revenue = lake.daily_revenue.read().select("order_date", "order_count", "gross_revenue", "unique_customers")
-    funnel = lake.conversion_funnel.read().select("date_partition", "total_sessions", "sessions_with_cart", "converted_sessions")
+    funnel = lake.conversion_funnel.read().select(
+        "date_partition", "total_sessions", "sessions_with_cart", "converted_sessions"
+    )
     both = revenue.join(funnel, F.col("order_date") == F.col("date_partition"), "full")
-    return both.select(F.coalesce("order_date", "date_partition").alias("day"), *revenue.columns[1:], *funnel.columns[1:])
+    day = F.coalesce("order_date", "date_partition")
+    return both.select(day.alias("day"), *revenue.columns[1:], *funnel.columns[1:])

@@ -51,7 +51,8 @@ class LiveTables:
 
     def purchase_matches(self) -> Table:
         """Purchase events with their orders, or with none."""
-        table, signals = self.lake.table("live/purchase_matches", "day"), self.lake.table("live/purchase_signals", "day")
+        table = self.lake.table("live/purchase_matches", "day")
+        signals = self.lake.table("live/purchase_signals", "day")
         orders.track_purchase_matches(self._events(), self._orders(), table, signals, self._run("purchase_matches"))
         return table
 

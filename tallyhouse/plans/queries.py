@@ -112,7 +112,7 @@ def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(
         lake.table(f"quarantine/{name}")
         .read()
-        .select(F.lit(f"bronze_{name}").alias("source_table"), "msg_partition", "msg_offset", F.col(key).alias("record_id"), "reason")
+        .selectExpr(f"'bronze_{name}' AS source_table", "msg_partition", "msg_offset", f"{key} AS record_id", "reason")
         for name, key in [("clickstream", "event_id"), ("orders", "order_id")]
     )
 
@@ -155,7 +155,8 @@ def scd2_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_lines_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order line's price beside the list price that the product history held when it was ordered."""
-    sold = lines.order_lines(Views(spark, data_dir).orders).select("order_id", "line_no", "product_id", "created_at", "unit_price")
+    unnested = lines.order_lines(Views(spark, data_dir).orders)
+    sold = unnested.select("order_id", "line_no", "product_id", "created_at", "unit_price")
     return lines.with_list_price(sold, _product_history(spark, data_dir))
 
 

@@ -53,7 +53,10 @@ def run_silver(lake: Lake, task: str = "all") -> dict[str, int]:
 def silver_summary(lake: Lake) -> DataFrame:
     """The stored rows and distinct users per silver table and date, to account for a run."""
     dated = {"clickstream": lake.events, "orders": lake.orders, "sessions": lake.sessions}
-    parts = [table.read().select(F.lit(name).alias("table_name"), "date_partition", "user_id") for name, table in dated.items()]
+    parts = [
+        table.read().select(F.lit(name).alias("table_name"), "date_partition", "user_id")
+        for name, table in dated.items()
+    ]
     users = lake.users.read().select(F.lit("users").alias("table_name"), "user_id")
     return (
         stack([*parts, users])

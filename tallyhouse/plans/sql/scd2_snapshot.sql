@@ -19,7 +19,9 @@ states (product_id, run, version_no, opened_in, changed_at, valid_from, closed_a
         LEFT JOIN seen n ON n.run = r.run AND n.product_id = s.product_id
     )
 ),
-versions AS (SELECT product_id, version_no, opened_in AS run, valid_from, max(closed_at) AS closed_at FROM states GROUP BY ALL)
+versions AS (
+    SELECT product_id, version_no, opened_in AS run, valid_from, max(closed_at) AS closed_at FROM states GROUP BY ALL
+)
 SELECT product_id, version_no, name AS product_name, ${label(category)} AS category, price, final_price, stock_qty,
     updated_at, valid_from,
     coalesce(closed_at, lead(valid_from) OVER (PARTITION BY product_id ORDER BY version_no)) AS valid_to

@@ -119,7 +119,8 @@ def _stamped(rows: DataFrame) -> DataFrame:
 
 
 def _summary(models: dict[str, DataFrame], test_results: DataFrame) -> DataFrame:
-    sizes = stack(rows.agg(F.lit(name).alias("model"), F.count("*").alias("row_count")) for name, rows in models.items())
+    row_count = F.count("*").alias("row_count")
+    sizes = stack(rows.agg(F.lit(name).alias("model"), row_count) for name, rows in models.items())
     tests = test_results.groupBy(F.col("table_name").alias("model")).agg(
         F.count("*").cast("int").alias("test_count"), F.count_if(~F.col("success")).cast("int").alias("failed_tests")
     )

@@ -91,7 +91,8 @@ def reconcile_orders(lake_orders: DataFrame, staged_orders: DataFrame) -> DataFr
     """The orders on which the lake and the operational database disagree, with the first ``issue`` of each."""
 
     def side(orders: DataFrame, name: str) -> DataFrame:
-        return orders.select("order_id", F.struct("user_id", "status", to_cents("total_amt").alias("total")).alias(name))
+        compared = F.struct("user_id", "status", to_cents("total_amt").alias("total"))
+        return orders.select("order_id", compared.alias(name))
 
     def differs(field: str) -> Column:
         return ~F.col(f"lake.{field}").eqNullSafe(F.col(f"db.{field}"))
@@ -103,21 +104,27 @@ def reconcile_orders(lake_orders: DataFrame, staged_orders: DataFrame) -> DataFr
         .when(differs("total"), "total_differs")
         .when(differs("status"), "status_differs")
     )
-    values = [F.col(f"{name}.{field}").alias(f"{name}_{field}") for field in ("user_id", "status", "total") for name in ("lake", "db")]
+    values = [
+        F.col(f"{name}.{field}").alias(f"{name}_{field}")
+        for field in ("user_id", "status", "total")
+        for name in ("lake", "db")
+    ]
     both = side(lake_orders, "lake").join(side(staged_orders, "db"), "order_id", "full")
     return both.select("order_id", issue.alias("issue"), *values).where(F.col("issue").isNotNull())
 
 
 def amount_audit(orders: DataFrame) -> DataFrame:
     """The orders whose line count, lines, subtotal or total don't add up in whole cents. Nulls raise no flag."""
-    lines_total = F.aggregate("items", to_cents(F.lit(0)), lambda total, item: to_cents(total + to_cents(item["line_total"])))
+    line_totals = F.transform("items.line_total", to_cents)
+    lines_total = F.aggregate(line_totals, to_cents(F.lit(0)), lambda total, line: to_cents(total + line))
+    charges = to_cents("subtotal") + to_cents("shipping_cost") + to_cents("tax_amt")
     mismatches = {
         "count_mismatch": F.col("item_count") != F.array_size("items"),
         "line_mismatch": F.exists(
             "items", lambda item: to_cents(item["line_total"]) != to_cents(item["unit_price"]) * item["quantity"]
         ),
         "subtotal_mismatch": to_cents("subtotal") != lines_total,
-        "total_mismatch": to_cents("total_amt") != to_cents("subtotal") + to_cents("shipping_cost") + to_cents("tax_amt"),
+        "total_mismatch": to_cents("total_amt") != charges,
     }
-    flagged = orders.select("order_id", *[F.coalesce(found, F.lit(False)).alias(name) for name, found in mismatches.items()])
-    return flagged.where(" OR ".join(mismatches))
+    flags = [F.coalesce(found, F.lit(False)).alias(name) for name, found in mismatches.items()]
+    return orders.select("order_id", *flags).where(" OR ".join(mismatches))

@@ -14,7 +14,12 @@ COLUMN_TESTS = {
     "bronze_clickstream": primary_key("event_id"),
     "db_users": [*primary_key("user_id"), not_null("email")],
     "db_products": primary_key("product_id"),
-    "stage_orders": [*primary_key("order_id"), not_null("user_id"), not_null("total_amt"), in_set("status", ORDER_STATUSES)],
+    "stage_orders": [
+        *primary_key("order_id"),
+        not_null("user_id"),
+        not_null("total_amt"),
+        in_set("status", ORDER_STATUSES),
+    ],
     "stage_users": [*primary_key("user_id"), *primary_key("email")],
     "stage_products": [*primary_key("product_id"), not_null("price")],
     "revenue_mart": [*primary_key("order_date"), not_null("gross_revenue")],

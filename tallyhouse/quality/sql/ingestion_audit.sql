@@ -1,11 +1,13 @@
 WITH deliveries AS (
-    SELECT 'bronze_clickstream' AS source_table, msg_partition, msg_offset, arrived_at, ${read_time("timestamp")} AS sent_at
+    SELECT 'bronze_clickstream' AS source_table, msg_partition, msg_offset, arrived_at,
+        ${read_time("timestamp")} AS sent_at
     FROM bronze_clickstream
     UNION ALL
     SELECT 'bronze_orders', msg_partition, msg_offset, arrived_at, ${read_time(updated_at)} FROM bronze_orders
 ),
 distinct_messages AS (
-    SELECT *, msg_offset - 1 - lag(msg_offset) OVER (PARTITION BY source_table, msg_partition ORDER BY msg_offset) AS skipped
+    SELECT *,
+        msg_offset - 1 - lag(msg_offset) OVER (PARTITION BY source_table, msg_partition ORDER BY msg_offset) AS skipped
     FROM (SELECT *, count(*) AS copies FROM deliveries GROUP BY ALL)
 )
 SELECT source_table, msg_partition, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,

@@ -1,5 +1,6 @@
 WITH staged_orders AS ${stage_orders}, staged_users AS ${stage_users}, staged_products AS ${stage_products},
-revenue AS ${revenue_mart}, funnel AS ${funnel_mart}, customers AS ${customer_dimension}, products AS ${product_dimension}
+revenue AS ${revenue_mart}, funnel AS ${funnel_mart},
+customers AS ${customer_dimension}, products AS ${product_dimension}
 SELECT *, failed = 0 AS success FROM (
     SELECT 'db_orders' AS table_name, * FROM (
         ${rule_key(db_orders, order_id)}
@@ -15,7 +16,9 @@ SELECT *, failed = 0 AS success FROM (
         UNION ALL ${rule_not_null(staged_orders, total_amt)}
         UNION ALL ${rule_in_set(staged_orders, status, pending confirmed shipped delivered cancelled returned)}
     )
-    UNION ALL SELECT 'stage_users', * FROM (${rule_key(staged_users, user_id)} UNION ALL ${rule_key(staged_users, email)})
+    UNION ALL SELECT 'stage_users', * FROM (
+        ${rule_key(staged_users, user_id)} UNION ALL ${rule_key(staged_users, email)}
+    )
     UNION ALL SELECT 'stage_products', * FROM (
         ${rule_key(staged_products, product_id)} UNION ALL ${rule_not_null(staged_products, price)}
     )

@@ -1,8 +1,10 @@
 """Spark session settings that the jobs rely on."""
 
 import logging
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,7 +14,11 @@ log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
+# Parquet's default encoding of timestamps, INT96, has no statistics, so scans could not skip files by time.
+SKIPPABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 LAUNCH_SETTINGS = {
+    **SKIPPABLE_TIMESTAMPS,
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -22,6 +28,8 @@ LAUNCH_SETTINGS = {
 
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_CHANGING_SETTINGS = threading.RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Without ``master``, the one given to ``spark-submit`` is used."""
@@ -43,8 +51,6 @@ def prepare(spark: SparkSession) -> SparkSession:
 def tuning(cores: int, single_process: bool) -> dict[str, str]:
     """Defaults that suit the jobs better than Spark's own. None of them changes a result."""
     everywhere = {
-        # The default encoding, INT96, has no statistics, so scans could not skip files by time.
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # Split a hot join key even where that costs the next step a shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # List date folders with one task per core, not one per folder.
@@ -66,6 +72,20 @@ def tuning(cores: int, single_process: bool) -> dict[str, str]:
     }
 
 
+@contextmanager
+def temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block. Such blocks take turns, so that each restores its own."""
+    with _CHANGING_SETTINGS:
+        before = {key: spark.conf.get(key) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                spark.conf.set(key, value)
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether the session is in local mode, where all tasks run in its own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -100,11 +100,11 @@ def combine(layouts: Sequence[DataFrame]) -> DataFrame:
     for layout in layouts:
         for field in layout.schema:
             seen[field.name.lower()].add(field.dataType)
-    aligned = [
-        layout.withColumns({name: layout[f"`{name}`"].cast(_common_type(seen[name.lower()])) for name in layout.columns})
+    types = {name: _common_type(found) for name, found in seen.items()}
+    return stack(
+        layout.withColumns({name: layout[f"`{name}`"].cast(types[name.lower()]) for name in layout.columns})
         for layout in layouts
-    ]
-    return stack(aligned)
+    )
 
 
 def _common_type(types: set[DataType]) -> DataType:

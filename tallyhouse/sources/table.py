@@ -116,7 +116,9 @@ class Table:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         return version
 
-    def _write(self, rows: DataFrame, replaced: Callable[[set], set] | None, batch: Batch | None, arranged: bool) -> int:
+    def _write(
+        self, rows: DataFrame, replaced: Callable[[set], set] | None, batch: Batch | None, arranged: bool
+    ) -> int:
         """Write and publish. ``replaced`` maps the partitions written to those to drop; None drops everything."""
         before = self._current()
         if batch and before.batches.get(batch.stream, -1) >= batch.number:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import once
 from tallyhouse.functions.jsontext import parse_json
 from tallyhouse.functions.times import read_time
 from tallyhouse.models.cleaning import user_columns, valid_users
@@ -60,7 +61,12 @@ def land_users(messages: DataFrame, bronze: Table, silver: Table, run: StreamRun
 
 
 def _decode(messages: DataFrame, payload: Column) -> DataFrame:
-    envelope = messages.select("msg_partition", "msg_offset", "arrived_at", F.col("msg_value").cast("string").alias("raw_json"))
-    # A generator decodes each message once, where selecting the struct's fields could decode it once per field.
-    decoded = envelope.select("*", F.inline(F.array(payload)), F.current_timestamp().alias("ingested_at"))
-    return decoded.withColumn("raw_json", F.make_valid_utf8("raw_json"))
+    decoded = messages.withColumn("raw_json", F.col("msg_value").cast("string")).withColumn("payload", once(payload))
+    return decoded.select(
+        "msg_partition",
+        "msg_offset",
+        "arrived_at",
+        F.make_valid_utf8("raw_json").alias("raw_json"),
+        "payload.*",
+        F.current_timestamp().alias("ingested_at"),
+    )

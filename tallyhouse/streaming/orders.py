@@ -92,7 +92,9 @@ def track_purchase_matches(
         nearby = signals.read({day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)})
         purchases = nearby.where(~F.col("is_order") & F.col("day").isin(days)).select("id", "user_id", at).distinct()
         orders = nearby.where("is_order").select("id", "user_id", at).distinct()
-        paired = match_purchases(purchases.toDF("event_id", "user_id", "event_ts"), orders.toDF("order_id", "user_id", "created_at"))
+        paired = match_purchases(
+            purchases.toDF("event_id", "user_id", "event_ts"), orders.toDF("order_id", "user_id", "created_at")
+        )
         matches.replace_partitions(paired.withColumn("day", F.to_date("event_ts")), batch=batch)
 
     run.consume(both, write)

@@ -15,7 +15,7 @@ def ingest_clickstream(spark: SparkSession, data_dir: str, batch_limit: int | No
     ingest_topic(lake, lake.archive.topics, "clickstream", batch_limit)
     landed = lake.bronze_events.read()
     entries = F.sort_array(F.map_entries("properties"))
-    as_text = F.transform(entries, lambda entry: F.concat(entry["key"], F.lit("="), F.coalesce(entry["value"], F.lit(""))))
+    as_text = F.transform(entries, lambda entry: F.concat_ws("=", entry["key"], F.ifnull(entry["value"], F.lit(""))))
     return landed.select(*_flat_columns(landed), F.array_join(as_text, ";").alias("properties_text"), "date_partition")
 
 
@@ -80,4 +80,5 @@ def _flat_columns(landed: DataFrame) -> list[str]:
 
 def _array_sum(values: Column, result_type: str) -> Column:
     """The sum of an array's non-null values, or null if it has none."""
-    return F.aggregate(values, F.lit(None).cast(result_type), lambda total, value: F.coalesce(total + value, total, value))
+    nothing = F.lit(None).cast(result_type)
+    return F.aggregate(values, nothing, lambda total, value: F.coalesce(total + value, total, value))

@@ -1,22 +1,19 @@
 """Running a stream into stored tables."""
 
 import json
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import no_rows
+from tallyhouse.session import temporarily
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.table import Batch
 
 BatchWriter = Callable[[DataFrame, Batch], object]
 
-_STARTING = threading.Lock()
-
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -40,7 +37,8 @@ class StreamRun:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
-        with _no_idle_batches(spark):
+        # No writer here waits for the watermark, so extra batches that only move it would be wasted.
+        with temporarily(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
             query = writer.start(checkpointLocation=self.checkpoint)
         try:
             query.awaitTermination()
@@ -75,16 +73,3 @@ def computed_once(write: BatchWriter) -> BatchWriter:
             rows.unpersist()
 
     return write_cached
-
-
-@contextmanager
-def _no_idle_batches(spark: SparkSession) -> Iterator[None]:
-    """Start a stream that runs no extra batch just to move its watermark. No writer here waits for one."""
-    setting = "spark.sql.streaming.noDataMicroBatches.enabled"
-    with _STARTING:
-        before = spark.conf.get(setting)
-        spark.conf.set(setting, "false")
-        try:
-            yield
-        finally:
-            spark.conf.set(setting, before)

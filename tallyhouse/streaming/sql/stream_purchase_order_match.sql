@@ -4,7 +4,9 @@ WITH purchases AS (
     WHERE ${label(event_type)} = 'purchase' AND event_id IS NOT NULL AND user_id IS NOT NULL AND event_ts IS NOT NULL
 ),
 placed AS (
-    SELECT DISTINCT order_id, user_id, ${read_time(created_at)} AS created_at FROM bronze_orders WHERE order_id IS NOT NULL
+    SELECT DISTINCT order_id, user_id, ${read_time(created_at)} AS created_at
+    FROM bronze_orders
+    WHERE order_id IS NOT NULL
 )
 SELECT p.*, order_id, created_at
 FROM purchases p

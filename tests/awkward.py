@@ -31,6 +31,7 @@ STEPS = [
     ("", ""),
 ]
 EMAILS = ["a@x.test", "A@X.test", "b.c+d@y-z.example", "b@x.test", " b@x.test", "b@x.test\n", "É@x.test", "nobody"]
+REFERRERS = ["https://Store.Example/a", "http://One.test:80/", "x://two.test?a://b", "://", "none"]
 HOT_USER = 4_000_000_000
 
 
@@ -72,6 +73,7 @@ class _Maker:
     def event(self, time: datetime) -> dict:
         kind, page = self.random.choice(STEPS)
         browser = self.key(60)
+        owner = HOT_USER + browser // 2
         properties = {
             "quantity": self.pick("1", "3", "two", "12345", "2\n"),
             "price": self.pick("9.99", "10", "0.5", "1.234", "5."),
@@ -81,12 +83,12 @@ class _Maker:
         return {
             "event_id": self.pick(f"e{self.key(1500)}"),
             "session_id": self.pick(f"s{self.key(50)}"),
-            "user_id": self.pick(*[HOT_USER + browser // 2] * 12, HOT_USER + browser // 2 + 1) if browser < 55 else None,
+            "user_id": self.pick(*[owner] * 12, owner + 1) if browser < 55 else None,
             "anonymous_id": self.pick(f"b{browser}"),
             "event_type": self.pick(kind),
             "page_type": self.pick(page),
             "url": self.pick("/", "/a", "/a?x=1#y", "/a#y?z", "/A", "/b", "?q", ""),
-            "referrer": self.pick("https://Store.Example/a", "http://One.test:80/", "x://two.test?a://b", "://", "none"),
+            "referrer": self.pick(*REFERRERS),
             "device": self.pick("mobile", "mobile", " Mobile ", "mobile\t"),
             "browser": self.pick("Q", "Q", " Q"),
             "os": self.pick("H", "H ", "H", "D"),
@@ -174,7 +176,8 @@ class _Maker:
             if self.random.random() < 0.1:
                 fields[self.random.choice(["user_id", "total_amt", "item_count"])] = self.random.choice(["7", "x", 1.5])
             whole = json.dumps(fields, ensure_ascii=self.random.random() < 0.5).encode()
-            damaged = [whole[:-9], whole + b" x", whole + whole, b"[%s]" % whole, whole.replace(b"a", b"\xff"), b"", b"7"]
+            not_utf8 = whole.replace(b"a", b"\xff")
+            damaged = [whole[:-9], whole + b" x", whole + whole, b"[%s]" % whole, not_utf8, b"", b"7"]
             rows.append({"msg_key": "k", "msg_value": self.pick(*[whole] * 30, *damaged), **self.envelope(time)})
         return rows
 
@@ -184,7 +187,8 @@ def write_awkward_dataset(folder: Path, like: Path, seed: int = 7) -> None:
     maker = _Maker(seed)
     orders = maker.landed(maker.order, 500)
     for total in (float("nan"), float("inf"), 0.004):
-        orders.append({**orders[0], **maker.envelope(DAYS[0]), "order_id": str(total), "user_id": 1, "total_amt": total})
+        odd_total = {"order_id": str(total), "user_id": 1, "total_amt": total}
+        orders.append({**orders[0], **maker.envelope(DAYS[0]), **odd_total})
     tables = {
         "bronze_clickstream": maker.landed(maker.event, 1500),
         "bronze_orders": orders,

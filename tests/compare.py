@@ -43,7 +43,8 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str, ordered: bool
     with duckdb_over(data_dir) as connection:
         result = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(kind).lower(), str(kind).lower()) for kind in result.types]
-        assert frame.dtypes == list(zip(result.columns, types)), f"got {frame.dtypes}, expected {result.columns} {types}"
+        columns = list(zip(result.columns, types))
+        assert frame.dtypes == columns, f"got {frame.dtypes}, expected {columns}"
         assert_rows(frame, result.fetchall(), ordered)
 
 

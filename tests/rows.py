@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.frames import few_rows
 from tallyhouse.models.staging import STAGED_ORDERS, STAGED_PRODUCTS, STAGED_USERS
+from tallyhouse.plans.lake import Lake
 from tallyhouse.schemas import EVENT_MESSAGE, ORDER_MESSAGE
 
 NOON = datetime(2025, 6, 10, 12)
@@ -59,6 +60,13 @@ def stored_products(spark: SparkSession, *products: dict) -> DataFrame:
     return frame(spark, STAGED_PRODUCTS.replace("product_name", "name"), rows)
 
 
+def land(lake: Lake, events=(), orders=()) -> None:
+    """Make these messages the lake's whole bronze."""
+    by_arrival = ["*", "to_date(arrived_at) AS date_partition"]
+    lake.bronze_events.overwrite(landed_events(lake.spark, *events).selectExpr(*by_arrival))
+    lake.bronze_orders.overwrite(landed_orders(lake.spark, *orders).selectExpr(*by_arrival))
+
+
 def deliver(folder: Path, table: str, rows: pa.Table) -> None:
     """Add a file to a dataset's table, dated so that a stream reads it after the earlier ones."""
     target = folder / f"{table}.parquet"

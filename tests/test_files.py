@@ -35,7 +35,8 @@ def test_csv_quoting_line_ends_and_ragged_rows(spark, drop):
         [("1", 'pan, 12" wide', "9.50"), ("2", " padded ", "on request"), ("3", None, None), ("4", "é", None)],
     )
     assert_rows(as_text.select("source_file").distinct(), [("a b+%20é.CSV",)])
-    assert_rows(files.read_csv(spark, folder, SCHEMA).select("price", "id"), [(9.5, 1), (None, 2), (None, 3), (None, 4)])
+    typed = files.read_csv(spark, folder, SCHEMA)
+    assert_rows(typed.select("price", "id"), [(9.5, 1), (None, 2), (None, 3), (None, 4)])
 
 
 def test_csv_with_other_columns_is_an_error_not_a_silent_mix_up(spark, drop):
@@ -56,7 +57,7 @@ def test_json_objects_arrays_and_malformed_files(spark, drop):
     )
     assert_rows(
         files.read_json(spark, folder, SCHEMA).drop("name"),
-        [("one.Json", 1, None), ("many.json", 2, 3.0), ("many.json", 2, 3.0), ("many.json", None, None), ("cut.json", None, None)],
+        [("one.Json", 1, None), *[("many.json", 2, 3.0)] * 2, ("many.json", None, None), ("cut.json", None, None)],
     )
 
 

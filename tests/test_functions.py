@@ -39,13 +39,13 @@ def test_read_time_accepts_iso_forms_and_converts_to_utc(spark):
 def test_read_time_gives_null_for_anything_else(spark):
     fragments = ["2025", "2025-06-01", "10:00:00", "2025-06-01T10:00", "2025-6-1T10:00:00", "1751210342000", "", "now"]
     unreal = ["2025-02-30T00:00:00", "2025-06-01T24:00:00", "2025-06-01T10:61:00", "0000-01-01T00:00:00"]
-    decorated = ["2025-06-01T10:00:00\n", "\t2025-06-01T10:00:00", "2025-06-01T10:00:00.1234567", "2025-06-01T10:00:00 UTC"]
+    decorated = [form.format("2025-06-01T10:00:00") for form in ("{}\n", "\t{}", "{}.1234567", "{} UTC")]
     assert_maps(spark, read_time, dict.fromkeys([*fragments, *unreal, *decorated, None]))
 
 
 @pytest.mark.parametrize(
     "period, first_day",
-    [("day", date(2025, 6, 1)), ("week", date(2025, 5, 26)), ("month", date(2025, 6, 1)), ("quarter", date(2025, 4, 1))],
+    dict(day=date(2025, 6, 1), week=date(2025, 5, 26), month=date(2025, 6, 1), quarter=date(2025, 4, 1)).items(),
 )
 def test_period_start_of_a_sunday_night(spark, period, first_day):
     assert_maps(spark, lambda time: period_start(time, period), {datetime(2025, 6, 1, 23, 59): first_day}, "timestamp")
@@ -75,7 +75,7 @@ def test_exact_sum_keeps_cents_that_a_floating_sum_loses(spark):
 
 def test_parse_json_drops_damaged_documents_whole(spark):
     # Deliberately corrupted documents, made up for the test.
-    damaged = ['{"n": 1', '{"n": 1} x', '{"n": 1}{"n": 2}', '{"n": 1},{}', "{'n': 1}", '{"n": 1, "x": NaN}', '{"n": 1}]']
+    damaged = ['{"n": 1' + ending for ending in ("", "} x", '}{"n": 2}', "},{}", ', "x": NaN}', "}]", ", 'x': 2}")]
     others = ['{"n": 1, "m": {"k": tru}}', '{"n": 1, "m": {"k": "raw\ttab"}}', '[{"n": 1}]', "null", "1", "", None]
     cases = {**dict.fromkeys(damaged + others), ' {"n": 1}\n': 1}
     assert_maps(spark, lambda text: parse_json(text, "n int, m map<string, string>")["n"], cases)

@@ -18,7 +18,7 @@ from tallyhouse.quality.suites import QualityError
 from tallyhouse.schemas import COUNTRY_LOOKUP
 from tallyhouse.sources.dataset import SNAPSHOT_DAY
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.rows import at, landed_events, landed_orders, stored_orders, stored_products, stored_users
+from tests.rows import at, land, landed_events, stored_orders, stored_products, stored_users
 
 
 @pytest.fixture
@@ -28,11 +28,6 @@ def lake(spark, tmp_path):
     return empty
 
 
-def land(lake: Lake, events=(), orders=()):
-    for table, rows in [(lake.bronze_events, landed_events(lake.spark, *events)), (lake.bronze_orders, landed_orders(lake.spark, *orders))]:
-        table.overwrite(rows.selectExpr("*", "to_date(arrived_at) AS date_partition"))
-
-
 def rebuild(lake: Lake):
     return silver.run_silver(lake) | gold.run_gold(lake)
 
@@ -90,7 +85,8 @@ def test_backfill_repairs_its_range_and_nothing_else(lake):
 
     orders += [{**order, "status": "cancelled", "updated_at": at(days=5)} for order in orders[:2]]
     orders += [{"created_at": at(days=1), "total_amt": 7.0}, {"created_at": at(days=2)}]
-    events += [{"session_id": "starts earlier", "timestamp": at(days=-1)}, {"session_id": "ends later", "timestamp": at(days=1)}]
+    events += [{"session_id": "starts earlier", "timestamp": at(days=-1)}]
+    events += [{"session_id": "ends later", "timestamp": at(days=1)}]
     events += [{"session_id": "ends later", "timestamp": at(days=2), "event_type": "purchase"}]
     land(lake, events, orders)
     for _ in range(2):
@@ -125,7 +121,7 @@ def test_an_export_looks_back_for_growth_never_deletes_and_keeps_insert_times(sp
     rebuild(lake)
     export_gold(lake, serving, at(days=1).date())
     served = serving.read("gold_daily_revenue")
-    assert_rows(served.select("gross_revenue", "revenue_growth"), [(15, 0.5), (60, 2)], ordered=False)
+    assert_rows(served.select("gross_revenue", "revenue_growth"), [(15, 0.5), (60, 2)])
     assert_rows(served.select("order_date", "updated_at"), inserted)
 
 
@@ -134,7 +130,10 @@ def test_a_second_warehouse_run_refreshes_recent_dates_and_extends_the_history(s
 
     def build(day: int, events: list, orders: list, product: dict):
         sources = MartSources(
-            landed_events(spark, *events), stored_orders(spark, *orders), stored_users(spark, {}), stored_products(spark, product)
+            landed_events(spark, *events),
+            stored_orders(spark, *orders),
+            stored_users(spark, {}),
+            stored_products(spark, product),
         )
         summary = warehouse.build(sources, few_rows(spark, [], COUNTRY_LOOKUP), at(days=day))
         return {row.model: (row.row_count, row.failed_tests) for row in summary.collect()}
@@ -142,13 +141,15 @@ def test_a_second_warehouse_run_refreshes_recent_dates_and_extends_the_history(s
     events = [{"session_id": "long", "timestamp": at(days=-4)}, {}]
     orders = [{"created_at": at(days=-back)} for back in (0, 3, 4)]
     assert build(1, events, orders, {"updated_at": at()})["product_history"] == (1, 0)
-    summary = build(2, [*events, {"session_id": "long"}], [*orders, *orders, {"user_id": 99}], {"updated_at": at(days=1)})
+    more_orders = [*orders, *orders, {"user_id": 99}]
+    summary = build(2, [*events, {"session_id": "long"}], more_orders, {"updated_at": at(days=1)})
 
     assert (summary["product_history"], summary["stage_orders"], len(summary)) == ((2, 0), (7, 1), 11)
     too_late, *refreshed = warehouse.table("revenue_mart").read().orderBy("order_date").collect()
     assert [day.order_count for day in (too_late, *refreshed)] == [1, 2, 3]
     assert all(day.updated_at > too_late.updated_at for day in refreshed)
-    assert_rows(warehouse.table("funnel_mart").read().select("total_sessions", "avg_events_per_session"), [(1, 1), (1, 1)])
+    funnel = warehouse.table("funnel_mart").read()
+    assert_rows(funnel.select("total_sessions", "avg_events_per_session"), [(1, 1), (1, 1)])
 
 
 def test_the_command_line_runs_a_day_from_landing_to_reports(spark, awkward_dir, tmp_path, capsys):

@@ -45,7 +45,8 @@ def test_events_after_the_opening_decide_the_outcome_but_not_the_features(spark)
         "leaves": ["click"] * 3,
         "buys": ["click"] * 3 + ["add_to_cart"] * 5 + ["purchase"],
     }
-    events = landed_events(spark, *[{"session_id": name, "event_type": kind} for name in visits for kind in visits[name]])
+    steps = [{"session_id": name, "event_type": kind} for name, kinds in visits.items() for kind in kinds]
+    events = landed_events(spark, *steps)
     openings = conversion.session_openings(clean_events(events))
     assert_rows(openings.select("session_id", "converted"), [("leaves", False), ("buys", True)])
     assert openings.select(*conversion.FEATURES).distinct().count() == 1
@@ -92,7 +93,8 @@ def test_recommendations_are_new_complete_and_beat_best_sellers(spark, medium_di
     history, later, suggested = defaultdict(set), defaultdict(set), defaultdict(list)
     for user, product, is_past in duckdb_over(medium_dir).sql(purchases).fetchall():
         (history if is_past else later)[user].add(product)
-    for row in queries.product_recommendations(spark, medium_dir, model_dir=str(tmp_path)).orderBy("rec_rank").collect():
+    recommendations = queries.product_recommendations(spark, medium_dir, model_dir=str(tmp_path))
+    for row in recommendations.orderBy("rec_rank").collect():
         suggested[row.user_id].append(row)
     buyers = Counter(product for products in history.values() for product in products)
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
@@ -112,9 +114,11 @@ def test_recommendations_are_new_complete_and_beat_best_sellers(spark, medium_di
 
 def test_recommendations_equal_scoring_the_whole_catalogue(spark):
     chance = random.Random(6)
-    bought = {user: set(chance.choices(range(80), [1 / (n + 1) for n in range(80)], k=chance.randint(1, 30))) for user in range(40)}
+    popularity = [1 / (n + 1) for n in range(80)]
+    bought = {user: set(chance.choices(range(80), popularity, k=chance.randint(1, 30))) for user in range(40)}
     bought |= {"almost all": set(range(76)), "all": set(range(80))}
-    purchases = few_rows(spark, [(user, product) for user in bought for product in bought[user]], "user_id string, product_id int")
+    pairs = [(user, product) for user, products in bought.items() for product in products]
+    purchases = few_rows(spark, pairs, "user_id string, product_id int")
     model = recommender.fit_tastes(purchases, tastes=3)
     shares = np.array([row.shares for row in model.orderBy("product_id").collect()])
 
@@ -128,9 +132,7 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark):
     assert_rows(recommender.recommend(purchases, model).drop("score"), expected)
 
 
-@pytest.mark.parametrize(
-    "model, outcome", [(churn, "lapsed"), (demand, "actual_units"), (recommender, "")], ids=["churn", "demand", "recommender"]
-)
+@pytest.mark.parametrize("model, outcome", [(churn, "lapsed"), (demand, "actual_units"), (recommender, "")])
 def test_orders_after_the_cutoff_change_no_prediction(spark, awkward_dir, tmp_path, model, outcome):
     orders, cutoff = Views(spark, awkward_dir).completed_orders, date(2025, 6, 15)
 
@@ -148,5 +150,6 @@ def test_models_cope_with_a_single_order_and_no_history(spark, tmp_path):
     cutoff = at(days=1).date()
     assert churn.train(orders, cutoff, str(tmp_path / "churn")).first().probability == pytest.approx(0.5)
     assert demand.train(orders, cutoff, str(tmp_path / "demand")).first().forecast_units > 0
-    profiles = few_rows(spark, [(1, 3, 1, 10), (2, 3, 1, 10)], "user_id int, recency_days int, frequency int, monetary int")
+    twins = [(1, 3, 1, 10), (2, 3, 1, 10)]
+    profiles = few_rows(spark, twins, "user_id int, recency_days int, frequency int, monetary int")
     assert segments.train(profiles, str(tmp_path / "segments")).select("cluster").distinct().count() == 1

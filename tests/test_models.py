@@ -52,7 +52,8 @@ def test_the_newest_valid_version_of_an_order_survives(spark):
 
 
 def test_the_lake_keeps_any_email_and_the_marts_only_well_formed_ones(spark):
-    users = stored_users(spark, *[{"email": email} for email in ("A@b.test", " a@b.test", "nobody", "a@b.test\n", None)])
+    emails = ["A@b.test", " a@b.test", "nobody", "a@b.test\n", None]
+    users = stored_users(spark, *[{"email": email} for email in emails])
     assert_rows(
         cleaning.clean_users(users).select("user_id", "email"),
         [(1, "a@b.test"), (2, "a@b.test"), (3, "nobody"), (4, "a@b.test\n")],
@@ -79,13 +80,15 @@ def test_only_lake_sessions_split_by_operating_system(spark):
 
 
 def test_only_mart_sessions_keep_fractions_of_seconds_and_normalise_event_types(spark):
-    events = landed_events(spark, {"timestamp": at(seconds=0.9)}, {"timestamp": at(seconds=1.1), "event_type": "Purchase"})
+    purchase = {"timestamp": at(seconds=1.1), "event_type": "Purchase"}
+    events = landed_events(spark, {"timestamp": at(seconds=0.9)}, purchase)
     assert_rows(lake_sessions(events).select("session_duration_min", "converted"), [(1 / 60, False)])
     assert_rows(mart_sessions(events).select("session_duration_min", "converted"), [(0.2 / 60, True)])
 
 
 def test_a_session_over_midnight_is_dated_by_its_start_and_lists_its_pages(spark):
-    events = landed_events(spark, {"timestamp": at(hours=13), "page_type": "home"}, {"page_type": "cart"}, {"page_type": "Home"}, {})
+    after_midnight = {"timestamp": at(hours=13), "page_type": "home"}
+    events = landed_events(spark, after_midnight, {"page_type": "cart"}, {"page_type": "Home"}, {})
     summary = lake_sessions(events).select("date_partition", "event_count", "unique_pages", "pages_visited")
     assert_rows(summary, [(DAY, 4, 3, ["Home", "cart", "home"])])
 
@@ -111,14 +114,16 @@ def test_gold_counts_completed_orders_and_the_mart_counts_all(spark):
         {"status": "cancelled", "total_amt": 50, "user_id": 2},
     ]
     figures = ["order_count", "gross_revenue", "avg_order_value", "unique_customers"]
-    assert_rows(gold.daily_revenue(cleaning.clean_orders(landed_orders(spark, *orders))).select(*figures), [(2, 300.0, 150.0, 1)])
+    revenue = gold.daily_revenue(cleaning.clean_orders(landed_orders(spark, *orders)))
+    assert_rows(revenue.select(*figures), [(2, 300.0, 150.0, 1)])
     mart = marts.revenue_mart(order_facts(stored_orders(spark, *orders)))
     assert_rows(mart.select(*figures, "cancelled_revenue"), [(3, 350, Decimal("116.67"), 2, 50)])
 
 
 def test_tiers_go_by_whole_cents_and_non_buyers_have_no_average(spark):
     spending = {1: [1000.0], 2: [500.0], 3: [0.1] * 10 + [99.0], 4: [99.99], 9: [5.0]}
-    orders = landed_orders(spark, *[{"user_id": user, "total_amt": total} for user in spending for total in spending[user]])
+    placed = [{"user_id": user, "total_amt": total} for user, totals in spending.items() for total in totals]
+    orders = landed_orders(spark, *placed)
     metrics = gold.customer_metrics(stored_users(spark, *[{}] * 5), cleaning.clean_orders(orders))
     assert_rows(
         metrics.select("user_id", "customer_tier", "lifetime_value", F.isnull("avg_order_value")),
@@ -135,7 +140,8 @@ def test_tiers_go_by_whole_cents_and_non_buyers_have_no_average(spark):
 def test_recency_status_changes_after_30_and_90_days(spark):
     orders = [{"user_id": user, "created_at": at(days=-days)} for user, days in enumerate([30, 31, 90, 91], start=1)]
     users = staging.stage_users(stored_users(spark, *[{}] * 5))
-    activity = marts.user_activity(users, order_facts(stored_orders(spark, *orders)), mart_sessions(landed_events(spark)))
+    no_sessions = mart_sessions(landed_events(spark))
+    activity = marts.user_activity(users, order_facts(stored_orders(spark, *orders)), no_sessions)
     assert_rows(
         dimensions.customer_dimension(activity, DAY).select("user_id", "rfm_status", "avg_order_value"),
         [(1, "active", 10), (2, "at_risk", 10), (3, "at_risk", 10), (4, "churned", 10), (5, "never_purchased", 0)],
@@ -144,11 +150,11 @@ def test_recency_status_changes_after_30_and_90_days(spark):
 
 def test_stock_statuses_and_rating_bands(spark):
     levels = [(0, 4.5), (9, 3.5), (10, 2.5), (None, None), (-1, 2.4)]
-    products = stored_products(spark, *[{"stock_qty": stock, "rating": rating} for stock, rating in levels], {"price": 0})
-    assert_rows(
-        dimensions.product_dimension(staging.stage_products(products)).select("stock_status", "rating_band"),
-        [("out_of_stock", "excellent"), ("low_stock", "good"), ("in_stock", "average"), ("in_stock", "poor"), ("low_stock", "poor")],
-    )
+    priced = [{"stock_qty": stock, "rating": rating} for stock, rating in levels]
+    products = dimensions.product_dimension(staging.stage_products(stored_products(spark, *priced, {"price": 0})))
+    statuses, bands = zip(*products.orderBy("product_id").select("stock_status", "rating_band").collect())
+    assert statuses == ("out_of_stock", "low_stock", "in_stock", "in_stock", "low_stock")
+    assert bands == ("excellent", "good", "average", "poor", "poor")
 
 
 def test_order_facts_allow_null_statuses_and_backward_deliveries(spark):
@@ -160,8 +166,9 @@ def test_the_calendar_has_iso_weeks_and_leap_days(spark):
     days = {row.date_day: row for row in dimensions.date_dimension(spark).collect()}
     new_year, february = days[date(2023, 1, 1)], days[date(2024, 2, 3)]
     assert len(days) == 1096
-    assert (new_year.week_of_year, new_year.day_of_week, new_year.day_name, new_year.is_weekend) == (52, 0, "Sunday   ", True)
-    assert (february.month_end, february.year_quarter, february.is_first_of_month) == (date(2024, 2, 29), "2024-Q1", False)
+    assert (new_year.week_of_year, new_year.day_of_week, new_year.day_name) == (52, 0, "Sunday   ")
+    assert (february.month_end, february.year_quarter) == (date(2024, 2, 29), "2024-Q1")
+    assert new_year.is_weekend and not february.is_first_of_month
 
 
 def test_a_pause_of_exactly_the_timeout_keeps_the_session(spark):
@@ -178,7 +185,8 @@ def test_a_line_takes_the_version_that_starts_at_its_order_time(spark):
         "product_id bigint, version_no int, price decimal(10,2), valid_from timestamp, valid_to timestamp",
     )
     times = [at(microseconds=-1), at(), at(days=1), None]
-    orders = landed_orders(spark, *[{"created_at": time, "items": [{"product_id": 7, "unit_price": 5.5}]} for time in times])
+    items = [{"product_id": 7, "unit_price": 5.5}]
+    orders = landed_orders(spark, *[{"created_at": time, "items": items} for time in times])
     priced = lines.with_list_price(lines.order_lines(cleaning.clean_orders(orders)), history)
     assert_rows(
         priced.select("order_id", "version_no", "price_gap"),

@@ -29,7 +29,8 @@ def timeline_rows():
     chance = random.Random(1)
     keys = ["hot"] * 20 + [f"k{n}" for n in range(40)] + [None]
     times = [at(minutes=10 * step, microseconds=nudge) for step in range(40) for nudge in (0, 1)] + [None]
-    return [(chance.choice(keys), chance.choice(times), n, chance.choice([None] * 4 + [*range(1, 8)])) for n in range(600)]
+    values = [None] * 4 + [*range(1, 8)]
+    return [(chance.choice(keys), chance.choice(times), n, chance.choice(values)) for n in range(600)]
 
 
 @pytest.fixture
@@ -114,7 +115,7 @@ def test_quantiles_are_exact_however_coarse_the_sketch(spark, accuracy):
         None: [-4.0],
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]] + [("only nulls", None)]
-    wanted = {"lowest": Fraction(0), "fifth": Fraction(1, 5), "median": Fraction(1, 2), "p90": Fraction(9, 10), "top": Fraction(1)}
+    wanted = {f"p{percent}": Fraction(percent, 100) for percent in (0, 20, 50, 90, 100)}
     expected = [
         (name, len(values), *[sorted(values)[max(1, math.ceil(q * len(values))) - 1] for q in wanted.values()])
         for name, values in groups.items()
@@ -134,7 +135,8 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
         joined = components[one] | components[other]
         components.update(dict.fromkeys(joined, joined))
     expected = [(node, min(members)) for node, members in components.items() if node != min(members)]
-    assert_rows(component_roots(few_rows(spark, [*edges, *edges[:9], (None, 7)], "a bigint, b bigint"), "a", "b"), expected)
+    with_repeats = few_rows(spark, [*edges, *edges[:9], (None, 7)], "a bigint, b bigint")
+    assert_rows(component_roots(with_repeats, "a", "b"), expected)
 
 
 @pytest.mark.parametrize("min_baskets, small_basket", [(1, 4), (2, 1), (3, 4), (3, 100), (5, 4)])

@@ -61,7 +61,8 @@ def test_multi_step_queries_scan_their_table_once(spark, tiny_dir, settings, que
 
 
 def test_events_are_sorted_per_slice_of_a_session_not_per_session(spark, tiny_dir, settings):
-    windows = re.findall(r"windowspecdefinition\((session_id.*?)specifiedwindowframe", final_plan(models.event_gaps(spark, tiny_dir)))
+    plan = final_plan(models.event_gaps(spark, tiny_dir))
+    windows = re.findall(r"windowspecdefinition\((session_id.*?)specifiedwindowframe", plan)
     assert windows and all("_slice" in window for window in windows)
 
 
@@ -73,7 +74,8 @@ def test_a_best_sellers_lines_are_split_when_the_catalogue_is_too_large_to_broad
         }
     )
     product = F.when(F.col("id") % 3 == 0, F.col("id") % 1000).otherwise(0)
-    sold = spark.range(0, 60_000, numPartitions=8).select(F.md5(F.col("id").cast("string")).alias("line"), product.alias("product_id"))
+    line = F.md5(F.col("id").cast("string"))
+    sold = spark.range(0, 60_000, numPartitions=8).select(line.alias("line"), product.alias("product_id"))
     catalogue = spark.range(1000).selectExpr("id + 0 AS product_id", "'x' AS brand")
     assert "skew=true" in final_plan(lines.with_product(sold, catalogue, "brand"))
 

@@ -13,9 +13,17 @@ from tallyhouse.quality import audits, mart_tests
 from tallyhouse.quality.rules import between, check, exists, in_set, not_null, unique
 from tallyhouse.quality.suites import QualityError
 from tests.compare import assert_rows
-from tests.rows import at, landed_events, landed_orders
+from tests.rows import at, land, landed_events
 
-RULES = [exists("n"), not_null("n"), unique("n"), between("n", 1, 5), between("n", high=0), in_set("tag", ["a"]), unique("tag")]
+RULES = [
+    exists("n"),
+    not_null("n"),
+    unique("n"),
+    between("n", 1, 5),
+    between("n", high=0),
+    in_set("tag", ["a"]),
+    unique("tag"),
+]
 
 
 def test_each_rule_counts_what_it_evaluated_and_what_failed(spark):
@@ -35,7 +43,7 @@ def test_each_rule_counts_what_it_evaluated_and_what_failed(spark):
 
 
 def test_an_empty_table_passes(spark):
-    assert [row.success for row in check(few_rows(spark, [], "n int, tag string"), RULES).collect()] == [True] * len(RULES)
+    assert_rows(check(few_rows(spark, [], "n int, tag string"), RULES).select("success"), [(True,)] * len(RULES))
 
 
 def test_a_missing_column_is_reported_instead_of_breaking_the_check(spark):
@@ -46,14 +54,9 @@ def test_a_missing_column_is_reported_instead_of_breaking_the_check(spark):
 
 def test_the_gate_passes_good_data_and_names_every_failed_suite(spark, tmp_path):
     lake = Lake(spark, str(tmp_path))
-
-    def land(event: dict, order: dict):
-        for table, rows in [(lake.bronze_events, landed_events(spark, event)), (lake.bronze_orders, landed_orders(spark, order))]:
-            table.overwrite(rows.selectExpr("*", "to_date(arrived_at) AS date_partition"))
-
-    land({}, {})
+    land(lake, [{}], [{}])
     assert validation.validate(lake, "bronze") == {"bronze_clickstream": True, "bronze_orders": True}
-    land({"device": "watch"}, {"total_amt": -1.0})
+    land(lake, [{"device": "watch"}], [{"total_amt": -1.0}])
     with pytest.raises(QualityError, match="bronze_clickstream, bronze_orders"):
         validation.validate(lake, "bronze")
     assert not any(validation.validate(lake, "bronze", gate=False).values())
@@ -70,21 +73,23 @@ def test_negative_revenue_lists_the_offending_days(spark):
 def test_quarantine_holds_whole_rows_and_accounts_for_every_message(spark, awkward_dir):
     lake = Lake.over(spark, awkward_dir)
     written = validation.quarantine(lake)
-    for name, landed, admission in [("clickstream", lake.landed_events(), EVENTS), ("orders", lake.landed_orders(), ORDERS)]:
+    sources = [("clickstream", lake.landed_events(), EVENTS), ("orders", lake.landed_orders(), ORDERS)]
+    for name, landed, admission in sources:
         assert written[name] + admission.kept(landed).count() == landed.select(*audits.MESSAGE_ID).distinct().count()
         assert lake.table(f"quarantine/{name}").read().dtypes == [*landed.dtypes, ("reason", "string")]
 
 
 def test_gaps_are_counted_across_mask_boundaries(spark):
     chance = random.Random(5)
-    partitions = [[63, 64], [63, 65], [62, 64], [63, 128], [7], range(-70, 200), chance.sample(range(2**40, 2**40 + 400), 300)]
-    messages = [{"msg_partition": number, "msg_offset": offset} for number, offsets in enumerate(partitions) for offset in offsets]
+    patchy = chance.sample(range(2**40, 2**40 + 400), 300)
+    partitions = [[63, 64], [63, 65], [62, 64], [63, 128], [7], range(-70, 200), patchy]
+    messages = [{"msg_partition": n, "msg_offset": offset} for n, seen in enumerate(partitions) for offset in seen]
     audit = audits.ingestion_audit(landed_events(spark, *messages, messages[0]), "timestamp")
     assert_rows(
         audit.select("msg_partition", "messages", "replayed_rows", "missing_offsets", "gap_count"),
         [
-            (number, len(seen), int(number == 0), max(seen) - min(seen) + 1 - len(seen), sum(n - 1 not in seen for n in seen) - 1)
-            for number, seen in enumerate(partitions)
+            (n, len(seen), int(n == 0), max(seen) - min(seen) + 1 - len(seen), sum(o - 1 not in seen for o in seen) - 1)
+            for n, seen in enumerate(partitions)
         ],
     )
 
@@ -92,4 +97,5 @@ def test_gaps_are_counted_across_mask_boundaries(spark):
 def test_a_delay_on_a_limit_is_neither_late_nor_early(spark):
     arrivals = [at(hours=1), at(hours=1, microseconds=1), at(days=3), at(days=4), at(minutes=-1), at(seconds=-61)]
     events = landed_events(spark, *[{"arrived_at": time} for time in arrivals], {"timestamp": "not set"})
-    assert_rows(audits.ingestion_audit(events, "timestamp").select("late_hour", "late_three_days", "early"), [(3, 1, 1)])
+    audit = audits.ingestion_audit(events, "timestamp")
+    assert_rows(audit.select("late_hour", "late_three_days", "early"), [(3, 1, 1)])

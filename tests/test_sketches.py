@@ -30,14 +30,16 @@ def test_visitor_estimates_are_within_five_percent(spark, data_dir):
 def test_a_days_sketch_stays_small_and_counts_an_empty_id(spark):
     browser = F.when(F.col("id") > 0, F.col("id").cast("string")).otherwise("")
     day = F.when(F.col("id") > 0, "2025-06-02").otherwise("2025-06-03").cast("date")
-    daily = sketches.daily_visitor_sketches(spark.range(500_001).select(browser.alias("anonymous_id"), day.alias("date_partition")))
+    events = spark.range(500_001).select(browser.alias("anonymous_id"), day.alias("date_partition"))
+    daily = sketches.daily_visitor_sketches(events)
     assert daily.agg(F.max(F.length("sketch"))).first()[0] < 17_000
     busy, quiet = sketches.visitors_by_period(daily, ["day"]).orderBy("period_start").collect()
     assert busy.visitors == pytest.approx(500_000, rel=0.03) and quiet.visitors == 1
 
 
 def test_quantile_estimates_are_real_values_near_their_rank(spark, data_dir):
-    sql = f"SELECT date_trunc('month', created_at)::DATE, list(total_amt) FROM ({statement('completed_orders')}) GROUP BY ALL"
+    sql = f"""SELECT date_trunc('month', created_at)::DATE, list(total_amt)
+        FROM ({statement("completed_orders")}) GROUP BY ALL"""
     months = {month: sorted(values) for month, values in duckdb_over(data_dir).sql(sql).fetchall()}
     estimates = queries.approx_order_value_quantiles(spark, data_dir).collect()
     assert {row[:2] for row in estimates} == {(month, p) for month in months for p in (25, 50, 75, 90, 99)}

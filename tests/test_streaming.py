@@ -41,7 +41,8 @@ def run_with_mishaps(feed, awkward_dir, monkeypatch):
     def run(stream, tables: list[str], order=range(PARTS)):
         def arrive(*parts: int):
             for table in tables:
-                rows = pq.read_table(f"{awkward_dir}/{table}.parquet").sort_by([(name, "ascending") for name in ARRIVAL_ORDER])
+                rows = pq.read_table(f"{awkward_dir}/{table}.parquet")
+                rows = rows.sort_by([(name, "ascending") for name in ARRIVAL_ORDER])
                 size = len(rows) // PARTS + 1
                 for part in parts:
                     deliver(feed, table, rows.slice(part * size, size))
@@ -78,12 +79,14 @@ def test_every_message_lands_exactly_once(lake, run_with_mishaps, awkward_dir, t
     run_with_mishaps(lambda: ingest_topic(lake, lake.archive.topics, topic, batch_limit=1), [f"{topic}_topic"])
     bronze = getattr(lake, table)
     assert_holds(bronze, f"ingest_{topic}", awkward_dir)
-    assert {"raw_json", "ingested_at", "properties" if topic == "clickstream" else "items"} <= set(bronze.read().columns)
+    nested = "properties" if topic == "clickstream" else "items"
+    assert {"raw_json", "ingested_at", nested} <= set(bronze.read().columns)
 
 
 def test_a_users_last_message_wins_even_if_batches_come_out_of_order(spark, lake, run_with_mishaps, awkward_dir):
     merge_users(Lake(spark, lake.root, Dataset(spark, awkward_dir)))
-    run_with_mishaps(lambda: ingest_topic(lake, lake.archive.topics, "users", batch_limit=1), ["users_topic"], [1, 3, 0, 2])
+    topics = lake.archive.topics
+    run_with_mishaps(lambda: ingest_topic(lake, topics, "users", batch_limit=1), ["users_topic"], [1, 3, 0, 2])
     assert_holds(lake.users, "ingest_users", awkward_dir)
     assert lake.bronze_user_changes.read().count() == lake.archive.topics.read("users").count()
 
@@ -128,7 +131,8 @@ def test_revenue_is_taken_back_and_follows_an_order_to_its_new_date(spark, lake,
 
 
 def test_a_late_order_from_after_midnight_resolves_an_unmatched_purchase(spark, lake, feed):
-    deliver(feed, "bronze_clickstream", landed_events(spark, {"event_type": "purchase", "timestamp": at(minutes=718)}).toArrow())
+    before_midnight = {"event_type": "purchase", "timestamp": at(minutes=718)}
+    deliver(feed, "bronze_clickstream", landed_events(spark, before_midnight).toArrow())
     deliver(feed, "bronze_orders", landed_orders(spark, {"created_at": at(minutes=723, microseconds=1)}).toArrow())
     assert_rows(LiveTables(lake).purchase_matches().read().select("order_id"), [(None,)])
     deliver(feed, "bronze_orders", landed_orders(spark, {"order_id": "late", "created_at": at(minutes=723)}).toArrow())
@@ -149,6 +153,7 @@ def test_an_unknown_topic_is_refused(lake):
 
 def test_kafka_records_become_messages(spark, tiny_dir):
     options = Broker(spark, "broker.test:9092").reader_options("orders")
-    assert (options["subscribe"], options["startingOffsets"], options["maxOffsetsPerTrigger"]) == ("orders", "earliest", "50000")
-    records = few_rows(spark, [], "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp")
+    assert options.items() >= dict(subscribe="orders", startingOffsets="earliest", maxOffsetsPerTrigger="50000").items()
+    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    records = few_rows(spark, [], schema)
     assert as_messages(records).dtypes == Dataset(spark, tiny_dir).topics.read("orders").dtypes

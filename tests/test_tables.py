@@ -176,7 +176,7 @@ def test_refresh_recomputes_from_the_lookback_and_deletes_nothing(table, dated):
 
 def test_history_follows_changes_deletions_and_returns_without_overlap(spark, table):
     def run(day: int, **products):
-        rows = [(name, price, None if changed is None else at(days=changed)) for name, (price, changed) in products.items()]
+        rows = [(name, price, None if when is None else at(days=when)) for name, (price, when) in products.items()]
         record_snapshot(table, few_rows(spark, rows, "id string, price int, updated_at timestamp"), "id", at(days=day))
 
     run(10, changes=(1, 0), silent=(1, 0), backdated=(1, 5), returns=(1, 0), undated=(1, None), future=(1, 25))
@@ -221,7 +221,8 @@ def share_of_files_covering(rows, column: str) -> float:
     """Averaged over a column's values, the share of the files whose range holds the value."""
     ranges = rows.groupBy("file_no").agg(F.min(column), F.max(column)).collect()
     values = [value for (value,) in rows.select(column).dropna().distinct().collect()]
-    return mean(sum(low is not None and low <= value <= high for _, low, high in ranges) for value in values) / len(ranges)
+    covering = [sum(low is not None and low <= value <= high for _, low, high in ranges) for value in values]
+    return mean(covering) / len(ranges)
 
 
 def test_clustered_events_keep_their_rows_and_can_be_skipped_by_user_and_by_time(spark, small_dir):
@@ -235,7 +236,8 @@ def test_clustered_events_keep_their_rows_and_can_be_skipped_by_user_and_by_time
 
 def test_clustering_handles_text_and_splits_a_mass_of_equal_rows(spark, table):
     number = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0)
-    table.overwrite(spark.range(3000).select(F.md5(number.cast("string")).alias("text"), F.pow(number, 4).alias("size")))
+    text, size = F.md5(number.cast("string")), F.pow(number, 4)
+    table.overwrite(spark.range(3000).select(text.alias("text"), size.alias("size")))
     assert layout.cluster(table, ["text", "size"], min_files=24) == 3000
     clustered = table.read().withColumn("file_no", F.col("_metadata.file_name"))
     assert clustered.groupBy("file_no").count().agg(F.max("count")).first()[0] < 300
