@@ -43,7 +43,7 @@ class Commands:
 
     def ingest_files(self) -> int:
         """Append a CSV or JSON file, or a folder of them, to a bronze table."""
-        return bronze.ingest_files(self._lake(), self.args.path, self.args.table, self.args.schema)
+        return bronze.ingest_files(self._lake(), self.args.path, self.args.table, self.args.schema, self.args.only_new)
 
     def extract(self) -> dict:
         """Copy operational tables to bronze."""
@@ -181,6 +181,7 @@ def build_parser() -> argparse.ArgumentParser:
         _argument("path", "a file or a folder"),
         _argument("table", "the bronze table's name"),
         _argument("--schema", "the columns as DDL; inferred if not given"),
+        _argument("--only-new", "pass over files whose names the table already holds", action="store_true"),
         *lake,
     )
     add(Commands.extract, _argument("tables", "TABLE or TABLE:PARTITION_COLUMN", nargs="*"), *lake, *database)

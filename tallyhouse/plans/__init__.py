@@ -1 +1 @@
-"""The jobs: each reads its inputs, applies the models and writes stored tables. All are safe to rerun."""
+"""The jobs: each reads its inputs, applies the models and writes stored tables."""

@@ -14,6 +14,7 @@ from tallyhouse.sources.broker import Broker
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.streaming import ingest
 
 log = logging.getLogger(__name__)
@@ -54,11 +55,12 @@ def extract_tables(
     return run_together(lake.spark, {name: partial(extract, name) for name in tables})
 
 
-def ingest_files(lake: Lake, path: str, table_name: str, schema: str | None = None) -> int:
+def ingest_files(lake: Lake, path: str, table_name: str, schema: str | None = None, only_new: bool = False) -> int:
     """Append a CSV or JSON file, or a folder of them, to a bronze table, and return the rows added.
 
     Without a schema, columns and types are inferred. Other suffixes are refused: with an error for a single
-    file, and with a warning in a folder, so that a stray file doesn't hold up the others.
+    file, and with a warning in a folder, so that a stray file doesn't hold up the others. With
+    ``only_new``, files whose names the table already holds are passed over, which makes a rerun harmless.
     """
     location = Folder(lake.spark, path)
     if not location.exists():
@@ -77,4 +79,7 @@ def ingest_files(lake: Lake, path: str, table_name: str, schema: str | None = No
         for declared, inferred in readers or [FILE_READERS[".csv"]]
     ]
     rows = files.combine(parts).withColumn("ingested_at", F.current_timestamp())
-    return lake.table(f"bronze/{table_name}").append(rows.hint("rebalance"))
+    table = lake.table(f"bronze/{table_name}")
+    if only_new and table.exists():
+        rows = rows.join(materialize(table.read().select("source_file").distinct()), "source_file", "left_anti")
+    return table.append(rows.hint("rebalance"))

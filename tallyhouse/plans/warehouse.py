@@ -93,7 +93,9 @@ class Warehouse:
         Failed tests are logged and stored in ``test_results``; they don't undo the build.
         """
         staged = sources.staged()
-        orders, sessions = marts.order_facts(staged["stage_orders"]), marts.session_facts(staged["stage_clickstream"])
+        orders = marts.order_facts(staged["stage_orders"])
+        # Two models need the sessions of the largest table, and neither needs their costly distinct count.
+        sessions = materialize(marts.session_facts(staged["stage_clickstream"]).drop("unique_page_types"))
         activity = marts.user_activity(staged["stage_users"], orders, sessions)
         tasks = {
             "country_codes": partial(self.table("country_codes").overwrite, countries),

@@ -11,7 +11,7 @@ MESSAGES_PER_BATCH = 50_000
 
 @dataclass(frozen=True)
 class Broker:
-    """A Kafka cluster. ``options`` go to the connector, for example ``minPartitions`` to split a busy partition."""
+    """A Kafka cluster. ``options`` go to the connector, and override those set here."""
 
     spark: SparkSession
     servers: str
@@ -28,6 +28,8 @@ class Broker:
             "subscribe": topic,
             "startingOffsets": "earliest",
             "maxOffsetsPerTrigger": str(batch_limit or MESSAGES_PER_BATCH),
+            # Cut a busy partition's messages into several tasks.
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
             **self.options,
         }
 

@@ -15,6 +15,7 @@ import logging
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -163,7 +164,13 @@ def _partition_of(folder: str) -> str | None:
 
 
 def _as_text(partitions: Iterable) -> set[str | None]:
-    return {None if value is None else str(value) for value in partitions}
+    """Partition values as Spark spells them in folder names, where empty text is null."""
+    spelled = set()
+    for value in partitions:
+        if value is not None and type(value) not in (str, int, bool, date):
+            raise TypeError(f"partitions can't be chosen by a value of type {type(value).__name__}")
+        spelled.add(None if value in (None, "") else json.dumps(value) if isinstance(value, bool) else str(value))
+    return spelled
 
 
 def _widened(stored: StructType, new: StructType) -> StructType:

@@ -92,12 +92,13 @@ def test_ingestion_appends_by_suffix_and_names_what_it_refuses(lake, drop, caplo
     assert ingest_files(lake, folder, "feeds", SCHEMA) == 2
     assert ".bak (1)" in caplog.text
     assert ingest_files(lake, f"{folder}/a.CSV", "feeds", SCHEMA) == 1
+    assert ingest_files(lake, drop({"d.json": '{"id": 4}'}), "feeds", SCHEMA, only_new=True) == 1
     with pytest.raises(ValueError, match=r"\.bak"):
         ingest_files(lake, f"{folder}/c.csv.bak", "feeds", SCHEMA)
     with pytest.raises(FileNotFoundError, match="missing.csv"):
         ingest_files(lake, f"{folder}/missing.csv", "feeds", SCHEMA)
     loaded = lake.table("bronze/feeds").read().where("ingested_at IS NOT NULL")
-    assert_rows(loaded.select("source_file", "id"), [("a.CSV", 1), ("a.CSV", 1), ("b.json", 2)])
+    assert_rows(loaded.select("source_file", "id"), [("a.CSV", 1), ("a.CSV", 1), ("b.json", 2), ("d.json", 4)])
 
 
 @pytest.mark.parametrize("contents, rows", [({"cut.json": '{"id": '}, 1), ({"empty.csv": ""}, 0)])

@@ -152,11 +152,18 @@ def test_a_second_warehouse_run_refreshes_recent_dates_and_extends_the_history(s
     assert_rows(funnel.select("total_sessions", "avg_events_per_session"), [(1, 1), (1, 1)])
 
 
-def test_the_command_line_runs_a_day_from_landing_to_reports(spark, awkward_dir, tmp_path, capsys):
-    def run(command: str) -> str:
+@pytest.fixture
+def run(spark, awkward_dir, tmp_path, capsys):
+    """Run a command on a lake of the test's own, and return what it printed."""
+
+    def run_command(command: str) -> str:
         cli.main([*command.format(data=awkward_dir, tmp=tmp_path).split(), "--lake", str(tmp_path / "lake")])
         return capsys.readouterr().out
 
+    return run_command
+
+
+def test_the_command_line_runs_a_day_from_landing_to_reports(run, tmp_path):
     (tmp_path / "feed.csv").write_text("id\n1\n2")
     for topic in ("clickstream", "orders"):
         run(f"ingest-topic {topic} --topics {{data}}")
@@ -174,6 +181,16 @@ def test_the_command_line_runs_a_day_from_landing_to_reports(spark, awkward_dir,
         run("validate bronze")
 
 
+def test_the_command_line_runs_the_whole_jobs_over_an_archive(spark, run, tmp_path):
+    night = run("night --archive {data} --topics {data} --database {data} --serving {tmp}/serving --now 2025-07-01")
+    assert list(json.loads(night)) == ["extract", "silver", "gold", "validation", "serving"]
+    assert json.loads(run("backfill 2025-06-10 2025-06-20 --archive {data}"))["orders"] > 0
+    assert json.loads(run("quarantine --archive {data}"))["clickstream"] > 0
+    assert "date_dimension" in run("warehouse --database {data} --countries {data}/country_codes.parquet")
+    run("live traffic --topics {data}")
+    assert Lake(spark, str(tmp_path / "lake")).table("live/traffic").read().count() > 0
+
+
 def test_the_command_line_runs_ready_made_queries(spark, tiny_dir, capsys):
     cli.main(["query", "tier_summary", tiny_dir])
     assert "bronze" in capsys.readouterr().out

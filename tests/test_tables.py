@@ -68,6 +68,16 @@ def test_replacing_partitions_leaves_the_others_files_alone(daily, dated):
     assert sorted(daily.read([MONDAY, None]).inputFiles()) == untouched
 
 
+def test_partitions_are_found_by_any_value_that_has_one_spelling(spark, tmp_path):
+    rows = few_rows(spark, [(True, "a/b=c%", 0), (False, "", 1)], "flag boolean, tag string, n int")
+    for column, value, number in [("flag", False, 1), ("tag", "a/b=c%", 0), ("tag", "", 1), ("n", 0, 0)]:
+        table = Table(spark, str(tmp_path / column), column)
+        table.overwrite(rows)
+        assert_rows(table.read([value]).select("n"), [(number,)])
+    with pytest.raises(TypeError, match="datetime"):
+        table.read([at()])
+
+
 def test_a_failed_write_and_a_later_write_leave_readers_undisturbed(daily, dated):
     daily.overwrite(dated((MONDAY, 1)))
     with pytest.raises(PySparkException, match="unlucky"):
@@ -242,3 +252,12 @@ def test_clustering_handles_text_and_splits_a_mass_of_equal_rows(spark, table):
     clustered = table.read().withColumn("file_no", F.col("_metadata.file_name"))
     assert clustered.groupBy("file_no").count().agg(F.max("count")).first()[0] < 300
     assert max(share_of_files_covering(clustered, name) for name in ("text", "size")) < 0.45
+
+
+def test_a_partitioned_table_is_clustered_within_its_partitions(spark, daily):
+    day = F.date_add(F.lit(MONDAY), (F.col("id") % 2).cast("int"))
+    daily.overwrite(spark.range(2000).select(day.alias("day"), F.hash("id").alias("n")))
+    layout.cluster(daily, ["n"], min_files=5)
+    assert daily.partitions() == {str(MONDAY), str(TUESDAY)}
+    as_stored = [row.n for row in daily.read([MONDAY]).orderBy("_metadata.file_name", "_metadata.row_index").collect()]
+    assert len(as_stored) == 1000 and as_stored == sorted(as_stored)
