@@ -5,6 +5,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,7 +53,7 @@ class Commands:
 
     def silver(self) -> dict:
         """Rebuild the silver tables from bronze."""
-        return silver.run_silver(self._lake(), self.args.task)
+        return silver.run_silver(self._lake(), self.args.task, self.args.incremental)
 
     def gold(self) -> dict:
         """Rebuild the gold tables from silver."""
@@ -72,8 +73,8 @@ class Commands:
 
     def night(self) -> dict:
         """Land, extract, rebuild, validate and export."""
-        sources = self._broker(), self._database()
-        return run_night(self._lake(), *sources, self._serving(), self.args.now.date(), self.args.gate)
+        systems = self._broker(), self._database(), self._serving()
+        return run_night(self._lake(), *systems, self.args.now.date(), self.args.gate, self.args.incremental)
 
     def backfill(self) -> dict:
         """Repair silver and gold for a range of dates."""
@@ -173,6 +174,7 @@ def build_parser() -> argparse.ArgumentParser:
         _argument("table", "a table of the lake, such as bronze/clickstream"),
         _argument("--file-mb", "the file size to aim for", type=int, default=layout.TARGET_FILE_BYTES // 2**20),
     ]
+    incremental = _argument("--incremental", "clean only the messages landed since last time", action="store_true")
     shown = _argument("--rows", "how many rows to print", type=int, default=100)
 
     add(Commands.ingest_topic, _argument("topic", "the topic", choices=bronze.TOPICS), *lake, *topics, *pace)
@@ -185,8 +187,9 @@ def build_parser() -> argparse.ArgumentParser:
         *lake,
     )
     add(Commands.extract, _argument("tables", "TABLE or TABLE:PARTITION_COLUMN", nargs="*"), *lake, *database)
-    for stage, tasks in [(Commands.silver, silver.TASKS), (Commands.gold, gold.TASKS)]:
-        add(stage, _argument("task", "one table", nargs="?", default="all", choices=[*tasks, "all"]), *lake)
+    task = partial(_argument, "task", "one table", nargs="?", default="all")
+    add(Commands.silver, task(choices=[*silver.TASKS, "all"]), *lake, incremental)
+    add(Commands.gold, task(choices=[*gold.TASKS, "all"]), *lake)
     add(
         Commands.validate,
         _argument("layer", "the layer", nargs="?", default="all", choices=[*LAYERS, "all"]),
@@ -196,7 +199,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.quarantine, *lake)
     add(Commands.export, *lake, *target, now)
     gate = _argument("--gate", "don't export if a suite fails", action="store_true")
-    add(Commands.night, *lake, *topics, *database, *target, now, gate)
+    add(Commands.night, *lake, *topics, *database, *target, now, gate, incremental)
     add(
         Commands.backfill,
         _argument("start", "the first date", type=date.fromisoformat),

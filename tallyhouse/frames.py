@@ -4,7 +4,7 @@ import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -39,3 +39,8 @@ def in_utc(rows: DataFrame) -> DataFrame:
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name; a column that a frame lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def distinct_values(rows: DataFrame, value: Column | str) -> set:
+    """The values of a column that has few of them whatever the table's size, such as its dates or partitions."""
+    return {found for (found,) in rows.select(value).distinct().collect()}

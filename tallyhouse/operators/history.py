@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import distinct_values
 from tallyhouse.sources.table import Table
 
 
@@ -61,8 +62,8 @@ def record_snapshot(
 
 def extracts_in_order(extracts: DataFrame, taken_at: str = "extracted_at") -> Iterator[tuple[datetime, DataFrame]]:
     """Split a table of several full extracts into each one's time and rows, oldest first."""
-    times = extracts.select(F.col(taken_at).cast("timestamp_ntz")).distinct().collect()
-    for moment in sorted(time.replace(tzinfo=UTC) for (time,) in times):
+    times = distinct_values(extracts, F.col(taken_at).cast("timestamp_ntz"))
+    for moment in sorted(time.replace(tzinfo=UTC) for time in times):
         yield moment, extracts.where(F.col(taken_at) == moment).drop(taken_at)
 
 

@@ -6,7 +6,10 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import distinct_values, stack
 from tallyhouse.functions import ColumnOrName
+from tallyhouse.operators.dedup import keep_last
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.table import Batch, Table
 
 LOOKBACK_DAYS = 3
@@ -79,7 +82,7 @@ def upsert(
         if not table.exists():
             table.overwrite(merge(_first_layout(source, update, insert), source, keys, (), insert), batch)
         elif table.partition_by in keys:
-            touched = [value for (value,) in source.select(table.partition_by).distinct().collect()]
+            touched = distinct_values(source, table.partition_by)
             table.replace_partitions(merge(table.read(touched), source, keys, update, insert, update_if), batch=batch)
         else:
             table.overwrite(merge(table.read(), source, keys, update, insert, update_if), batch)
@@ -88,6 +91,20 @@ def upsert(
         source.unpersist()
 
 
+def merge_latest(
+    table: Table, source: DataFrame, keys: Sequence[str], order: Sequence[str], batch: Batch | None = None
+) -> int:
+    """Add rows to a partitioned table that keeps each key's last row by ``order``; return the rows rewritten.
+
+    A key may move to another partition. Its old one is found by scanning just the stored keys, and only the
+    partitions that a key leaves or enters are rewritten.
+    """
+    source, partition = materialize(source), table.partition_by
+    rivals = table.read().join(source, list(keys), "left_semi")
+    touched = distinct_values(stack([rivals, source]), partition)
+    return table.replace_partitions(keep_last(stack([table.read(touched), source]), keys, order), touched, batch)
+
+
 def lookback_cutoff(latest_date: ColumnOrName, lookback_days: int = LOOKBACK_DAYS) -> Column:
     """The date from which an incremental run must reprocess a table, given its latest date if it has one."""
     return F.coalesce(F.date_sub(latest_date, lookback_days), F.lit(EARLIEST_DATE))

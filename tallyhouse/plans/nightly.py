@@ -22,16 +22,18 @@ def run_night(
     serving: Database | ServingFolder,
     today: date,
     gate: bool = False,
+    incremental: bool = False,
 ) -> dict[str, dict]:
     """Land, extract, rebuild silver and gold, validate and export; return each stage's row counts or verdicts.
 
     A stage starts only after the previous one succeeded. Validation comes before the export, so that with
-    ``gate`` a failed suite keeps the night's figures off the dashboards.
+    ``gate`` a failed suite keeps the night's figures off the dashboards. ``incremental`` is passed to the
+    silver stage.
     """
     landing = {topic: partial(ingest_topic, lake, broker, topic) for topic in ("clickstream", "orders")}
     bronze = run_together(lake.spark, {**landing, "extract": partial(extract_tables, lake, database)})
     report = {"extract": bronze["extract"]}
-    report["silver"] = run_silver(lake)
+    report["silver"] = run_silver(lake, incremental=incremental)
     report["gold"] = run_gold(lake)
     report["validation"] = validate(lake, "all", gate)
     report["serving"] = export_gold(lake, serving, today)

@@ -14,6 +14,7 @@ from tallyhouse.models import lines, staging
 from tallyhouse.models.views import Views
 from tallyhouse.operators.history import extracts_in_order, start_history
 from tallyhouse.plans import gold, silver
+from tallyhouse.plans.bronze import ingest_topic
 from tallyhouse.plans.lake import Lake
 from tallyhouse.plans.nightly import run_night
 from tallyhouse.plans.serving import ServingFolder
@@ -69,6 +70,16 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.silver_summary(lake)
 
 
+def bronze_to_silver_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the silver stage before and after landing the waiting messages, the second time on those alone."""
+    lake = Lake.over(spark, data_dir)
+    silver.run_silver(lake, incremental=True)
+    for topic in ("clickstream", "orders"):
+        ingest_topic(lake, lake.archive.topics, topic)
+    silver.run_silver(lake, incremental=True)
+    return silver.silver_summary(lake)
+
+
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table of daily revenue from completed orders."""
     table = Lake.over(spark, data_dir).daily_revenue

@@ -1,5 +1,6 @@
 """The silver stage: clean events, orders and users, and sessions from the clean events."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import stack
 from tallyhouse.models import cleaning
 from tallyhouse.models.sessions import build_sessions
-from tallyhouse.operators.merge import upsert
+from tallyhouse.operators.merge import merge_latest, upsert
 from tallyhouse.plans.lake import Lake
 from tallyhouse.session import run_together
+from tallyhouse.sources.table import Batch, Table
 
 # The place in its topic of the message that last changed a user; null for a user known only from extracts.
 LAST_MESSAGE = "struct<arrived_at: timestamp, msg_offset: bigint, msg_partition: bigint>"
@@ -37,16 +39,32 @@ def write_sessions(lake: Lake) -> int:
     return lake.sessions.overwrite(build_sessions(lake.events.read()))
 
 
+def catch_up_events(lake: Lake) -> int:
+    """Give the silver events the rows that replacing them would, cleaning only what has landed since last time."""
+    return _catch_up(lake.events, lake.bronze_events, cleaning.EVENTS, lake.landed_events)
+
+
+def catch_up_orders(lake: Lake) -> int:
+    """Give the silver orders the rows that replacing them would, cleaning only what has landed since last time."""
+    return _catch_up(lake.orders, lake.bronze_orders, cleaning.ORDERS, lake.landed_orders)
+
+
 TASKS = {"clickstream": write_events, "orders": write_orders, "users": merge_users, "sessions": write_sessions}
+INCREMENTAL_TASKS = TASKS | {"clickstream": catch_up_events, "orders": catch_up_orders}
 
 
-def run_silver(lake: Lake, task: str = "all") -> dict[str, int]:
-    """Run one named task, or all of them, and return the rows that each wrote."""
-    if task in TASKS:
-        return {task: TASKS[task](lake)}
+def run_silver(lake: Lake, task: str = "all", incremental: bool = False) -> dict[str, int]:
+    """Run one named task, or all of them, and return the rows that each wrote.
+
+    ``incremental`` rewrites only the dates of events and orders that new messages affect. It relies on bronze
+    only ever gaining rows, and on the archive not changing.
+    """
+    tasks = INCREMENTAL_TASKS if incremental else TASKS
+    if task in tasks:
+        return {task: tasks[task](lake)}
     if task != "all":
-        raise ValueError(f"unknown task {task!r}; choose from {', '.join(TASKS)} or all")
-    cleaned = run_together(lake.spark, {name: partial(job, lake) for name, job in TASKS.items() if name != "sessions"})
+        raise ValueError(f"unknown task {task!r}; choose from {', '.join(tasks)} or all")
+    cleaned = run_together(lake.spark, {name: partial(job, lake) for name, job in tasks.items() if name != "sessions"})
     return {**cleaned, "sessions": write_sessions(lake)}
 
 
@@ -63,3 +81,14 @@ def silver_summary(lake: Lake) -> DataFrame:
         .groupBy("table_name", "date_partition")
         .agg(F.count("*").alias("row_count"), F.count_distinct("user_id").alias("user_count"))
     )
+
+
+def _catch_up(silver: Table, bronze: Table, admission: cleaning.Admission, all_landed: Callable[[], DataFrame]) -> int:
+    """Treat bronze's versions as the batches of a stream, so that progress is saved together with the rows."""
+    reached, latest = silver.last_batch("bronze"), Batch("bronze", bronze.version)
+    if reached is None:
+        return silver.overwrite(admission.kept(all_landed()), latest)
+    if reached == latest.number:
+        return 0
+    fresh = admission.kept(bronze.read_written_after(reached))
+    return merge_latest(silver, fresh, [admission.key], admission.order, latest)

@@ -1,5 +1 @@
-WITH all_events AS (SELECT * EXCLUDE (properties) FROM bronze_clickstream UNION ALL BY NAME ${ingest_clickstream}),
-all_orders AS (SELECT * EXCLUDE (items) FROM bronze_orders UNION ALL BY NAME ${ingest_orders})
-SELECT * FROM (
-    WITH bronze_clickstream AS (FROM all_events), bronze_orders AS (FROM all_orders) FROM ${daily_overview}
-)
+SELECT * FROM ${after_landing(daily_overview)}

@@ -1,5 +1,7 @@
 """Small file operations on any storage that Spark can reach, using the session's Hadoop settings."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -41,9 +43,9 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str, draft_name: str) -> None:
+    def publish_text(self, name: str, text: str) -> None:
         """Create a file that appears complete or not at all, by writing it under a draft name first."""
-        draft, final = self._to_path(self._path, draft_name), self._to_path(self._path, name)
+        draft, final = self._to_path(self._path, f"_draft-{uuid.uuid4().hex}"), self._to_path(self._path, name)
         stream = self._storage.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))

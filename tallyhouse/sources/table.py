@@ -61,30 +61,38 @@ class Table:
     def partition_by(self) -> str | None:
         return self._partition_by or self._current().partition_by
 
+    @property
+    def version(self) -> int:
+        """The number of writes so far."""
+        return self._current().number
+
     def exists(self) -> bool:
-        return self._current().number > 0
+        return self.version > 0
 
     def partitions(self) -> set[str | None]:
         """The partition values that have rows, as text."""
         return {_partition_of(folder) for folder in self._existing().folders}
 
+    def last_batch(self, stream: str) -> int | None:
+        """The number of the last batch of a stream that the table has applied."""
+        return self._current().batches.get(stream)
+
     def read(self, partitions: Iterable | None = None, if_absent: StructType | None = None) -> DataFrame:
         """The current rows, of all partitions or of those given. Later writes don't change the result.
 
         A table that was never written is an error, or is empty with the schema ``if_absent``.
         """
-        version = self._existing() if if_absent is None else self._current()
-        if not version.number:
+        if if_absent is not None and not self.exists():
             return no_rows(self.spark, if_absent)
-        schema, folders = StructType.fromJson(version.schema), version.folders
-        if partitions is not None:
-            wanted = _as_text(partitions)
-            folders = [folder for folder in folders if _partition_of(folder) in wanted]
-        if not folders:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        rows = reader.parquet(*[f"{self.path}/data/{folder}" for folder in folders])
-        return rows.selectExpr(*[f"`{name}`" for name in schema.names])
+        wanted = None if partitions is None else _as_text(partitions)
+        return self._read(lambda folder: wanted is None or _partition_of(folder) in wanted)
+
+    def read_written_after(self, version: int) -> DataFrame:
+        """The current rows that were written or rewritten after a version; all of them if its file is gone."""
+        name = _version_file(version)
+        is_kept = self._versions().last_name(name)
+        earlier = set(json.loads(self._versions().read_text(name))["folders"]) if is_kept else set()
+        return self._read(lambda folder: folder not in earlier)
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None, arranged: bool = False) -> int:
         """Replace all rows, and the schema with them."""
@@ -106,10 +114,12 @@ class Table:
         names = Folder(self.spark, f"{self.path}/data").names()
         return [f"{self.path}/data/{name}" for name in names if name not in used]
 
+    def _versions(self) -> Folder:
+        return Folder(self.spark, f"{self.path}/versions")
+
     def _current(self) -> _Version:
-        versions = Folder(self.spark, f"{self.path}/versions")
-        newest = versions.last_name("*.json")
-        return _Version(**json.loads(versions.read_text(newest))) if newest else _Version()
+        newest = self._versions().last_name("*.json")
+        return _Version(**json.loads(self._versions().read_text(newest))) if newest else _Version()
 
     def _existing(self) -> _Version:
         version = self._current()
@@ -117,6 +127,15 @@ class Table:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         return version
 
+    def _read(self, is_wanted: Callable[[str], bool]) -> DataFrame:
+        version = self._existing()
+        schema = StructType.fromJson(version.schema)
+        paths = [f"{self.path}/data/{folder}" for folder in version.folders if is_wanted(folder)]
+        if not paths:
+            return no_rows(self.spark, schema)
+        rows = self.spark.read.schema(schema).option("basePath", f"{self.path}/data").parquet(*paths)
+        return rows.selectExpr(*[f"`{name}`" for name in schema.names])
+
     def _write(
         self, rows: DataFrame, replaced: Callable[[set], set] | None, batch: Batch | None, arranged: bool
     ) -> int:
@@ -140,8 +159,7 @@ class Table:
 
         batches = {**before.batches, batch.stream: batch.number} if batch else before.batches
         after = _Version(before.number + 1, schema.jsonValue(), partition_by, folders, batches)
-        versions = Folder(self.spark, f"{self.path}/versions")
-        versions.publish_text(f"{after.number:010d}.json", json.dumps(asdict(after)), draft_name=f"{write_id}.draft")
+        self._versions().publish_text(_version_file(after.number), json.dumps(asdict(after)))
         log.info("wrote %d rows to %s", count, self.path)
         return count
 
@@ -158,6 +176,10 @@ class Table:
         return [f"{write_id}/{name}" for name in Folder(self.spark, target).names() if "=" in name], count
 
 
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _partition_of(folder: str) -> str | None:
     value = folder.partition("/")[2].partition("=")[2]
     return None if value in ("", "__HIVE_DEFAULT_PARTITION__") else unquote(value)

@@ -1,11 +1,11 @@
 """Live tables over the stream of landed orders. No message is too late for them."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import stack
+from tallyhouse.frames import distinct_values, stack
 from tallyhouse.functions.business import is_completed
 from tallyhouse.functions.text import label
 from tallyhouse.functions.times import read_time, time_slice
@@ -35,7 +35,7 @@ def track_daily_revenue(landed: DataFrame, revenue: Table, completed: Table, run
 
     @computed_once
     def write(changed: DataFrame, batch: Batch) -> None:
-        days = _distinct_days(changed, F.col("counted_on.date_partition"))
+        days = distinct_values(changed, F.explode("counted_on.date_partition"))
         current = changed.select("order_id", *[f"newest.{name}" for name in REVENUE_FIELDS])
         unchanged = completed.read(days, if_absent=current.schema).join(current, "order_id", "left_anti")
         completed.replace_partitions(stack([unchanged, current.where(is_completed())]), days, batch)
@@ -88,7 +88,7 @@ def track_purchase_matches(
     @computed_once
     def write(rows: DataFrame, batch: Batch) -> None:
         signals.append(rows.distinct().withColumn("day", F.to_date(at)), batch)
-        days = _distinct_days(rows, purchase_times.cast("array<date>"))
+        days = distinct_values(rows, F.explode(purchase_times.cast("array<date>")))
         nearby = signals.read({day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)})
         purchases = nearby.where(~F.col("is_order") & F.col("day").isin(days)).select("id", "user_id", at).distinct()
         orders = nearby.where("is_order").select("id", "user_id", at).distinct()
@@ -103,8 +103,3 @@ def track_purchase_matches(
 def _signals(landed: DataFrame, key: str, time_text: str, is_order: bool) -> DataFrame:
     columns = [F.lit(is_order).alias("is_order"), F.col(key).alias("id"), "user_id", read_time(time_text).alias("at")]
     return landed.select(*columns).dropna()
-
-
-def _distinct_days(rows: DataFrame, days: Column) -> set[date | None]:
-    """The dates found in an array column. The calendar bounds their number."""
-    return {day for (day,) in rows.select(F.explode(days)).distinct().collect()}

@@ -60,11 +60,14 @@ def stored_products(spark: SparkSession, *products: dict) -> DataFrame:
     return frame(spark, STAGED_PRODUCTS.replace("product_name", "name"), rows)
 
 
+def by_arrival(messages: DataFrame) -> DataFrame:
+    return messages.selectExpr("*", "to_date(arrived_at) AS date_partition")
+
+
 def land(lake: Lake, events=(), orders=()) -> None:
     """Make these messages the lake's whole bronze."""
-    by_arrival = ["*", "to_date(arrived_at) AS date_partition"]
-    lake.bronze_events.overwrite(landed_events(lake.spark, *events).selectExpr(*by_arrival))
-    lake.bronze_orders.overwrite(landed_orders(lake.spark, *orders).selectExpr(*by_arrival))
+    lake.bronze_events.overwrite(by_arrival(landed_events(lake.spark, *events)))
+    lake.bronze_orders.overwrite(by_arrival(landed_orders(lake.spark, *orders)))
 
 
 def deliver(folder: Path, table: str, rows: pa.Table) -> None:

@@ -7,6 +7,8 @@ import pytest
 
 from tallyhouse import cli
 from tallyhouse.frames import few_rows
+from tallyhouse.models.cleaning import clean_orders
+from tallyhouse.operators.layout import compact
 from tallyhouse.plain_sql import statement
 from tallyhouse.plans import gold, silver
 from tallyhouse.plans.backfill import backfill
@@ -18,7 +20,7 @@ from tallyhouse.quality.suites import QualityError
 from tallyhouse.schemas import COUNTRY_LOOKUP
 from tallyhouse.sources.dataset import SNAPSHOT_DAY
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.rows import at, land, landed_events, stored_orders, stored_products, stored_users
+from tests.rows import at, by_arrival, land, landed_events, landed_orders, stored_orders, stored_products, stored_users
 
 
 @pytest.fixture
@@ -55,6 +57,28 @@ def test_silver_keeps_users_that_a_later_extract_lacks(spark, lake):
     assert_rows(lake.users.read().select("user_id", "segment"), [(1, "new"), (2, None), (3, "loyal")])
 
 
+def test_incremental_silver_equals_a_rebuild_and_rewrites_only_affected_dates(spark, lake):
+    def catch_up(*orders) -> int:
+        lake.bronze_orders.append(by_arrival(landed_orders(spark, *orders)))
+        written = silver.run_silver(lake, "orders", incremental=True)["orders"]
+        assert_rows(lake.orders.read(), rows_of(clean_orders(lake.landed_orders())))
+        return written
+
+    first = [{"order_id": name, "created_at": at(days=day)} for day, name in enumerate(["quiet", "moves", "stays"])]
+    assert catch_up(*first) == 3
+    untouched = lake.orders.read([at().date()]).inputFiles()
+
+    newer = {"order_id": "moves", "created_at": None, "updated_at": at(days=9)}
+    stale = {"order_id": "stays", "created_at": at(days=7), "updated_at": at(days=-9)}
+    assert catch_up(newer, stale) == 2
+    assert lake.orders.read([at().date()]).inputFiles() == untouched
+    assert silver.run_silver(lake, "orders", incremental=True) == {"orders": 0}
+    assert catch_up({"order_id": None}) == 0
+
+    assert compact(lake.bronze_orders) == 6
+    assert catch_up({"order_id": "after compaction"}) == 4
+
+
 def test_a_night_that_stopped_can_be_run_again(spark, awkward_dir, tmp_path, monkeypatch):
     lake, serving = Lake.over(spark, awkward_dir), ServingFolder(spark, str(tmp_path / "serving"))
 
