@@ -55,6 +55,7 @@ def record_snapshot(
 
     A ``run_at`` without a zone means UTC.
     """
+    table = table.pinned()
     if not table.exists():
         return table.overwrite(start_history(extract, key, changed_at))
     return table.overwrite(advance_history(table.read(), extract, key, run_at, changed_at))

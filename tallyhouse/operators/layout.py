@@ -31,6 +31,7 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
     Each new file gets a task of its own, so a huge partition is rewritten in parallel and one below the
     target size becomes exactly one file. Partitions that are already compact are not touched.
     """
+    table = table.pinned()
     plan, tasks = [], 0
     for partition, files, size, _ in file_summary(table).collect():
         wanted = math.ceil(size / target_file_bytes)
@@ -63,6 +64,7 @@ def cluster(
     """
     if not columns:
         raise ValueError("name at least one column to cluster by")
+    table = table.pinned()
     if source is None and not table.partitions():
         return 0
     rows = table.read() if source is None else source

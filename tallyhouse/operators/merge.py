@@ -76,7 +76,7 @@ def upsert(
     A source that holds a key twice is refused before anything is written. If the table is partitioned by one
     of the keys, only the partitions that the source falls in are rewritten.
     """
-    source = source.persist()
+    table, source = table.pinned(), source.persist()
     try:
         merged_rows = _count_unique(source, keys)
         if not table.exists():
@@ -99,9 +99,9 @@ def merge_latest(
     A key may move to another partition. Its old one is found by scanning just the stored keys, and only the
     partitions that a key leaves or enters are rewritten.
     """
-    source, partition = materialize(source), table.partition_by
+    source, table = materialize(source), table.pinned()
     rivals = table.read().join(source, list(keys), "left_semi")
-    touched = distinct_values(stack([rivals, source]), partition)
+    touched = distinct_values(stack([rivals, source]), table.partition_by)
     return table.replace_partitions(keep_last(stack([table.read(touched), source]), keys, order), touched, batch)
 
 

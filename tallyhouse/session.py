@@ -20,7 +20,7 @@ SKIPPABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICR
 LAUNCH_SETTINGS = {
     **SKIPPABLE_TIMESTAMPS,
     "spark.ui.enabled": "false",
-    # Recording a Python call site for every column expression doubles the time it takes to build a plan.
+    # Recording a Python call site for every column expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One job generates more classes than the default 100, and would compile them again for each batch or pass.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -56,6 +56,13 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self._partition_by = partition_by
+        self._pinned: _Version | None = None
+
+    def pinned(self) -> "Table":
+        """The table as it is now, for one write computed from its rows. That write fails if another got in first."""
+        snapshot = Table(self.spark, self.path, self._partition_by)
+        snapshot._pinned = self._current()
+        return snapshot
 
     @property
     def partition_by(self) -> str | None:
@@ -118,6 +125,8 @@ class Table:
         return Folder(self.spark, f"{self.path}/versions")
 
     def _current(self) -> _Version:
+        if self._pinned:
+            return self._pinned
         newest = self._versions().last_name("*.json")
         return _Version(**json.loads(self._versions().read_text(newest))) if newest else _Version()
 

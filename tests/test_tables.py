@@ -100,17 +100,14 @@ def test_a_replayed_batch_is_applied_once(daily, dated):
     assert_rows(daily.read(), [(MONDAY, 0), (MONDAY, 0), (MONDAY, 1)])
 
 
-def test_the_slower_of_two_writers_fails_instead_of_losing_rows(spark, table, dated, monkeypatch):
-    write_files = table._write_files
-
-    def overtaken(*arguments):
-        Table(spark, table.path).append(dated((MONDAY, 1)))
-        return write_files(*arguments)
-
-    monkeypatch.setattr(table, "_write_files", overtaken)
+def test_the_slower_of_two_writers_fails_instead_of_losing_rows(table, dated):
+    table.overwrite(dated((MONDAY, 1)))
+    slower = table.pinned()
+    rewritten = slower.read()
+    table.append(dated((TUESDAY, 2)))
     with pytest.raises(FileExistsError):
-        table.append(dated((MONDAY, 2)))
-    assert_rows(table.read(), [(MONDAY, 1)])
+        slower.overwrite(rewritten)
+    assert_rows(table.read(), [(MONDAY, 1), (TUESDAY, 2)])
 
 
 def test_appending_may_add_columns_but_not_change_types(table, dated):
