@@ -10,10 +10,12 @@ from tallyhouse.functions import ColumnOrName, column
 
 STORE_HOST = "store.example"
 
-# The values that events and orders are meant to hold.
+# The values that events, orders and users are meant to hold.
 EVENT_TYPES = ("page_view", "click", "add_to_cart", "remove_from_cart", "purchase", "search", "wishlist_add")
 DEVICES = ("desktop", "mobile", "tablet")
 ORDER_STATUSES = ("pending", "confirmed", "shipped", "delivered", "cancelled", "returned")
+SEGMENTS = ("new", "returning", "loyal", "at_risk", "churned")
+ACQUISITION_CHANNELS = ("organic", "paid_search", "social", "email", "referral", "direct")
 
 # The statuses whose orders count as revenue.
 COMPLETED_STATUSES = ("confirmed", "shipped", "delivered")

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import stack
+from tallyhouse.functions.business import ACQUISITION_CHANNELS, SEGMENTS
 from tallyhouse.models import dimensions, marts
 from tallyhouse.models.views import Views
-from tallyhouse.quality import audits, mart_tests, suites
+from tallyhouse.quality import audits, mart_tests, rules, suites
 from tallyhouse.sources.dataset import SNAPSHOT_DAY, Dataset
 
 
@@ -66,6 +67,36 @@ def suite_model_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def order_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each field that every operational order should have from its start is missing."""
+    orders = Dataset(spark, data_dir).database.read("orders")
+    required = orders.drop("carrier", "tracking_number", "shipped_at", "delivered_at").columns
+    return rules.check(orders, [rules.not_null(name) for name in required])
+
+
+def shared_user_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users share an e-mail, a user name or a phone number with another, as duplicate accounts do."""
+    users = Dataset(spark, data_dir).database.read("users")
+    return rules.check(users, [rules.unique(name) for name in ("email", "username", "phone")])
+
+
+def unknown_user_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users have a segment or an acquisition channel that is not spelled as marketing defines it."""
+    known = [rules.in_set("segment", SEGMENTS), rules.in_set("acquisition_channel", ACQUISITION_CHANNELS)]
+    return rules.check(Dataset(spark, data_dir).database.read("users"), known)
+
+
+def implausible_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many products have a price, a discount, a stock or a rating outside its possible range."""
+    ranges = [
+        rules.between("price", low=0.01),
+        rules.between("discount_pct", low=0, high=1),
+        rules.between("stock_qty", low=0),
+        rules.between("rating", low=1, high=5),
+    ]
+    return rules.check(Dataset(spark, data_dir).database.read("products"), ranges)
+
+
 def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged orders whose user is not among the staged users."""
     views = Views(spark, data_dir)

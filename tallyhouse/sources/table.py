@@ -178,7 +178,8 @@ class Table:
         if partition_by and not arranged:
             rows = rows.hint("rebalance", partition_by)
         target, written = f"{self.path}/data/{write_id}", Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(target, partitionBy=partition_by)
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        counted.write.parquet(target, partitionBy=partition_by, compression="zstd")
         count = written.get["rows"]
         if not partition_by:
             return [write_id], count
