@@ -1,4 +1,7 @@
-"""Ready-made reports and analyses. Each takes a session and a dataset's folder."""
+"""Ready-made reports and analyses. Each takes a session and the folder of a dataset or of a lake.
+
+Only ``country_lookup`` needs a dataset, as it reads messages that have not been landed yet.
+"""
 
 from datetime import date
 
@@ -8,7 +11,7 @@ from tallyhouse.analytics import customers, journeys, orders, products, reports,
 from tallyhouse.models.cleaning import EVENTS
 from tallyhouse.models.dimensions import date_dimension
 from tallyhouse.models.marts import revenue_mart
-from tallyhouse.models.views import Views
+from tallyhouse.plans.views import open_views
 from tallyhouse.sources.dataset import SNAPSHOT_DAY, Dataset
 from tallyhouse.sources.files import read_country_lookup
 from tallyhouse.sources.scratch import scratch_folder
@@ -17,96 +20,96 @@ from tallyhouse.sources.table import Table
 
 def revenue_growth(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
     """The last 30 days of revenue, with growth over the previous revenue day."""
-    return reports.revenue_growth(Views(spark, data_dir).daily_revenue, today)
+    return reports.revenue_growth(open_views(spark, data_dir).daily_revenue, today)
 
 
 def funnel_report(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
     """The last 7 days of the conversion funnel, with rates as percentages."""
-    return reports.funnel_report(Views(spark, data_dir).conversion_funnel, today)
+    return reports.funnel_report(open_views(spark, data_dir).conversion_funnel, today)
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 customers with the highest lifetime value."""
-    return reports.top_customers(Views(spark, data_dir).customer_metrics)
+    return reports.top_customers(open_views(spark, data_dir).customer_metrics)
 
 
 def tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers in each value tier and their mean lifetime value."""
-    return reports.tier_summary(Views(spark, data_dir).customer_metrics)
+    return reports.tier_summary(open_views(spark, data_dir).customer_metrics)
 
 
 def revenue_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, revenue and mean order value per status."""
-    return reports.revenue_by_status(Views(spark, data_dir).orders)
+    return reports.revenue_by_status(open_views(spark, data_dir).orders)
 
 
 def status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How orders divide among statuses, most common first."""
-    return reports.status_mix(Views(spark, data_dir).orders)
+    return reports.status_mix(open_views(spark, data_dir).orders)
 
 
 def latest_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest 30 days of revenue and the newest 14 of the funnel."""
-    views = Views(spark, data_dir)
+    views = open_views(spark, data_dir)
     return reports.latest_periods(views.daily_revenue, views.conversion_funnel)
 
 
 def revenue_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and distinct customers per week, month and quarter."""
-    return reports.revenue_by_period(Views(spark, data_dir).completed_orders)
+    return reports.revenue_by_period(open_views(spark, data_dir).completed_orders)
 
 
 def revenue_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension with each day's orders and revenue, zero on days without sales."""
-    return reports.revenue_calendar(revenue_mart(Views(spark, data_dir).order_facts), date_dimension(spark))
+    return reports.revenue_calendar(revenue_mart(open_views(spark, data_dir).order_facts), date_dimension(spark))
 
 
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per subcategory, per category and in total."""
-    views = Views(spark, data_dir)
+    views = open_views(spark, data_dir)
     return products.category_revenue(views.completed_orders, views.staged_products)
 
 
 def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's five best sellers, with their stock status."""
-    views = Views(spark, data_dir)
+    views = open_views(spark, data_dir)
     return products.top_products_by_category(views.completed_orders, views.staged_products)
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product pairs found in at least three orders, with their lift."""
-    return products.bought_together(Views(spark, data_dir).completed_orders)
+    return products.bought_together(open_views(spark, data_dir).completed_orders)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's first-time buyers order again in later months."""
-    return customers.cohort_retention(Views(spark, data_dir).completed_orders)
+    return customers.cohort_retention(open_views(spark, data_dir).completed_orders)
 
 
 def rfm_scores(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
     """Every buyer's scores from 1 to 5 for recency, frequency and spending."""
-    return customers.rfm_scores(customers.buying_profiles(Views(spark, data_dir).order_facts, today))
+    return customers.rfm_scores(customers.buying_profiles(open_views(spark, data_dir).order_facts, today))
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact signed-in users per day and over the trailing 7 and 30 days."""
-    return customers.rolling_active_users(Views(spark, data_dir).events)
+    return customers.rolling_active_users(open_views(spark, data_dir).events)
 
 
 def identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each browser's identity: the browsers and accounts ever linked to it."""
-    return customers.stitch_identities(Views(spark, data_dir).events)
+    return customers.stitch_identities(open_views(spark, data_dir).events)
 
 
 def order_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each completed order with the last outside site that sent its customer in the seven days before."""
-    views = Views(spark, data_dir)
+    views = open_views(spark, data_dir)
     return orders.attribute_orders(views.completed_orders, views.events)
 
 
 def fulfillment_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median and 90th-percentile days to delivery per carrier and month."""
-    return orders.fulfillment_by_carrier(Views(spark, data_dir).staged_orders)
+    return orders.fulfillment_by_carrier(open_views(spark, data_dir).staged_orders)
 
 
 def country_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,36 +121,36 @@ def country_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the sessions that view, add to cart, check out and purchase in that order."""
-    return journeys.ordered_funnel(Views(spark, data_dir).events)
+    return journeys.ordered_funnel(open_views(spark, data_dir).events)
 
 
 def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions that left something in the cart, and its value."""
-    return journeys.abandoned_carts(Views(spark, data_dir).events)
+    return journeys.abandoned_carts(open_views(spark, data_dir).events)
 
 
 def search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """What shoppers search for, how often they find nothing and how often a purchase follows."""
-    return journeys.search_terms(Views(spark, data_dir).events)
+    return journeys.search_terms(open_views(spark, data_dir).events)
 
 
 def page_conversion_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's chance of leading to a purchase within ten moves."""
-    return journeys.page_conversion_probability(Views(spark, data_dir).events)
+    return journeys.page_conversion_probability(open_views(spark, data_dir).events)
 
 
 def approx_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct browsers per day, week and month, from one stored sketch per day."""
     daily = Table(spark, scratch_folder(spark, "visitor-sketches"))
-    daily.overwrite(sketches.daily_visitor_sketches(EVENTS.valid(Views(spark, data_dir).bronze_events)))
+    daily.overwrite(sketches.daily_visitor_sketches(EVENTS.valid(open_views(spark, data_dir).bronze_events)))
     return sketches.visitors_by_period(daily.read())
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles and upper percentiles of order value per month."""
-    return sketches.order_value_quantiles(Views(spark, data_dir).completed_orders)
+    return sketches.order_value_quantiles(open_views(spark, data_dir).completed_orders)
 
 
 def approx_heavy_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most visited URLs with their estimated event counts."""
-    return sketches.heavy_urls(Views(spark, data_dir).events)
+    return sketches.heavy_urls(open_views(spark, data_dir).events)

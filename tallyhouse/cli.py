@@ -115,11 +115,12 @@ class Commands:
         return by_name[self.args.name]()
 
     def query(self) -> DataFrame:
-        """Run a ready-made query over a dataset's folder."""
+        """Run a ready-made query over a dataset, or an analysis or a model over a lake."""
         queries = ready_made_queries()
         if self.args.name not in queries:
             raise SystemExit(f"unknown query {self.args.name!r}; choose from {', '.join(sorted(queries))}")
-        return queries[self.args.name](self.spark, self.args.dataset)
+        options = {name: value for name in ("today", "model_dir") if (value := getattr(self.args, name))}
+        return queries[self.args.name](self.spark, self.args.folder, **options)
 
     def _lake(self) -> Lake:
         return Lake(self.spark, self.args.lake, self.args.archive and Dataset(self.spark, self.args.archive))
@@ -220,7 +221,14 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.cluster, *stored, _argument("columns", "the columns to cluster by", nargs="+"), *lake)
     size = _argument("--size", "the days, or the customers, to cover", type=int)
     add(Commands.report, _argument("name", "the report", choices=REPORTS), *lake, now, size, shown)
-    add(Commands.query, _argument("name", "the query"), _argument("dataset", "the dataset's folder"), shown)
+    add(
+        Commands.query,
+        _argument("name", "the query"),
+        _argument("folder", "the dataset's or the lake's folder"),
+        _argument("--today", "today's date, for a query that depends on it", type=date.fromisoformat),
+        _argument("--model-dir", "a new folder for the model, for a query that trains one"),
+        shown,
+    )
     return parser
 
 

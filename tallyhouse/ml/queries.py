@@ -1,4 +1,4 @@
-"""Ready-made queries that train a model on a dataset's folder and return its predictions for the held-out time.
+"""Ready-made queries that train a model on a dataset or a lake and return its predictions for the held-out time.
 
 The model and its ``quality.json`` go to ``model_dir``, by default a new folder in the shared working folder.
 """
@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics.customers import buying_profiles
 from tallyhouse.ml import churn, conversion, demand, recommender, segments
-from tallyhouse.models.views import Views
+from tallyhouse.plans.views import open_views
 from tallyhouse.sources.dataset import SNAPSHOT_DAY
 from tallyhouse.sources.scratch import scratch_folder
 
-# How many of the last days are kept from training in order to judge a model that has no horizon of its own.
+# How many of the last days are kept from training in order to test a model that has no horizon of its own.
 HELD_OUT_SESSION_DAYS = 16
 HELD_OUT_PURCHASE_DAYS = 30
 
@@ -21,9 +21,10 @@ HELD_OUT_PURCHASE_DAYS = 30
 def session_conversion_model(
     spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY, model_dir: str | None = None
 ) -> DataFrame:
-    """Each recent session's chance of purchasing, judged from its first three events."""
+    """Each recent session's chance of purchasing, predicted from its first three events."""
     cutoff = today - timedelta(days=HELD_OUT_SESSION_DAYS)
-    return conversion.train(Views(spark, data_dir).events, cutoff, model_dir or scratch_folder(spark, "conversion"))
+    events = open_views(spark, data_dir).events
+    return conversion.train(events, cutoff, model_dir or scratch_folder(spark, "conversion"))
 
 
 def churn_model(
@@ -31,14 +32,15 @@ def churn_model(
 ) -> DataFrame:
     """Each buyer's chance, as seen 30 days ago, of placing no completed order since."""
     cutoff = today - timedelta(days=churn.HORIZON_DAYS)
-    return churn.train(Views(spark, data_dir).completed_orders, cutoff, model_dir or scratch_folder(spark, "churn"))
+    orders = open_views(spark, data_dir).completed_orders
+    return churn.train(orders, cutoff, model_dir or scratch_folder(spark, "churn"))
 
 
 def customer_clusters(
     spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY, model_dir: str | None = None
 ) -> DataFrame:
     """Each buyer's recency, order count and spending, with one of five learned segments."""
-    profiles = buying_profiles(Views(spark, data_dir).order_facts, today)
+    profiles = buying_profiles(open_views(spark, data_dir).order_facts, today)
     return segments.train(profiles, model_dir or scratch_folder(spark, "segments"))
 
 
@@ -47,7 +49,7 @@ def product_recommendations(
 ) -> DataFrame:
     """Ten new products for each buyer, from the purchases up to 30 days ago."""
     cutoff = today - timedelta(days=HELD_OUT_PURCHASE_DAYS)
-    orders = Views(spark, data_dir).completed_orders
+    orders = open_views(spark, data_dir).completed_orders
     return recommender.train(orders, cutoff, model_dir or scratch_folder(spark, "tastes"))
 
 
@@ -56,4 +58,5 @@ def product_demand_forecast(
 ) -> DataFrame:
     """Each product's forecast units for the last four weeks, made before them, beside the actual units."""
     cutoff = today - timedelta(days=demand.PERIOD_DAYS)
-    return demand.train(Views(spark, data_dir).completed_orders, cutoff, model_dir or scratch_folder(spark, "demand"))
+    orders = open_views(spark, data_dir).completed_orders
+    return demand.train(orders, cutoff, model_dir or scratch_folder(spark, "demand"))

@@ -16,6 +16,10 @@ class Views:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.dataset = Dataset(spark, data_dir)
 
+    def operational(self, table: str) -> DataFrame:
+        """The copy of a table of the operational database."""
+        return self.dataset.database.read(table)
+
     @cached_property
     def bronze_events(self) -> DataFrame:
         return self.dataset.read("bronze_clickstream")
@@ -38,7 +42,7 @@ class Views:
 
     @cached_property
     def users(self) -> DataFrame:
-        return cleaning.clean_users(self.dataset.database.read("users"))
+        return cleaning.clean_users(self.operational("users"))
 
     @cached_property
     def sessions(self) -> DataFrame:
@@ -62,15 +66,15 @@ class Views:
 
     @cached_property
     def staged_orders(self) -> DataFrame:
-        return staging.stage_orders(self.dataset.database.read("orders"))
+        return staging.stage_orders(self.operational("orders"))
 
     @cached_property
     def staged_users(self) -> DataFrame:
-        return staging.stage_users(self.dataset.database.read("users"))
+        return staging.stage_users(self.operational("users"))
 
     @cached_property
     def staged_products(self) -> DataFrame:
-        return staging.stage_products(self.dataset.database.read("products"))
+        return staging.stage_products(self.operational("products"))
 
     @cached_property
     def session_facts(self) -> DataFrame:

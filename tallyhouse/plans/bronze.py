@@ -50,7 +50,7 @@ def extract_tables(
 
     def extract(name: str) -> int:
         rows = database.read(name).withColumn("ingested_at", F.current_timestamp())
-        return lake.table(f"bronze/{name}", tables[name]).overwrite(rows)
+        return lake.copy_of(name, tables[name]).overwrite(rows)
 
     return run_together(lake.spark, {name: partial(extract, name) for name in tables})
 

@@ -26,7 +26,6 @@ class Lake:
         self.bronze_events = self.table("bronze/clickstream", "date_partition")
         self.bronze_orders = self.table("bronze/orders", "date_partition")
         self.bronze_user_changes = self.table("bronze/user_changes", "date_partition")
-        self.bronze_users = self.table("bronze/users")
 
         self.events = self.table("silver/clickstream", "date_partition")
         self.orders = self.table("silver/orders", "date_partition")
@@ -45,6 +44,10 @@ class Lake:
     def table(self, name: str, partition_by: str | None = None) -> Table:
         return Table(self.spark, f"{self.root}/{name}", partition_by)
 
+    def copy_of(self, table: str, partition_by: str | None = None) -> Table:
+        """Where an operational table's copy lives, apart from the messages of a topic with the same name."""
+        return self.table(f"bronze/db_{table}", partition_by)
+
     def stream_run(self, name: str, interval: str | None = None) -> StreamRun:
         return StreamRun(f"{self.root}/checkpoints/{name}", interval)
 
@@ -56,11 +59,11 @@ class Lake:
         """All order messages, archived or landed here."""
         return self._landed(self.bronze_orders, "bronze_orders")
 
-    def extracted_users(self) -> DataFrame:
-        """The latest full copy of the user table: this lake's own, or else the archive's."""
-        if self.archive and not self.bronze_users.exists():
-            return self.archive.database.read("users")
-        return self.bronze_users.read()
+    def extracted(self, table: str) -> DataFrame:
+        """The latest full copy of an operational table: this lake's own, or else the archive's."""
+        if self.archive and not self.copy_of(table).exists():
+            return self.archive.database.read(table)
+        return self.copy_of(table).read()
 
     def _landed(self, own: Table, archived_name: str) -> DataFrame:
         if not self.archive:

@@ -30,7 +30,7 @@ def write_orders(lake: Lake) -> int:
 
 def merge_users(lake: Lake) -> int:
     """Upsert the extracted users into silver. Stored users that the extract lacks stay."""
-    users = cleaning.clean_users(lake.extracted_users()).withColumn("last_message", F.lit(None).cast(LAST_MESSAGE))
+    users = cleaning.clean_users(lake.extracted("users")).withColumn("last_message", F.lit(None).cast(LAST_MESSAGE))
     return upsert(lake.users, users, ["user_id"], update=cleaning.user_columns())
 
 

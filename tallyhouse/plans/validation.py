@@ -26,7 +26,7 @@ def layer_verdicts(lake: Lake, layer: str = "all") -> DataFrame:
 
 def validate(lake: Lake, layer: str = "all", gate: bool = True) -> dict[str, bool]:
     """Run a layer's suites and return each one's success. As a gate, raise an error that names those that failed."""
-    return suites.judge(layer_verdicts(lake, layer), gate)
+    return suites.enforce(layer_verdicts(lake, layer), gate)
 
 
 def quarantine(lake: Lake) -> dict[str, int]:

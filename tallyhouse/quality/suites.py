@@ -103,7 +103,7 @@ def suites_of(layer: str) -> list[Suite]:
     return [suite for suite in SUITES if layer in (suite.layer, "all")]
 
 
-def judge(verdicts: DataFrame, gate: bool = True) -> dict[str, bool]:
+def enforce(verdicts: DataFrame, gate: bool = True) -> dict[str, bool]:
     """Run all the suites, log their verdicts and return each one's success. As a gate, raise if any failed."""
     outcome = {}
     for verdict in verdicts.collect():

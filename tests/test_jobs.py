@@ -6,12 +6,14 @@ from datetime import date
 import pytest
 
 from tallyhouse import cli
+from tallyhouse.analytics import queries as analytics
 from tallyhouse.frames import few_rows
 from tallyhouse.models.cleaning import clean_orders
 from tallyhouse.operators.layout import compact
 from tallyhouse.plain_sql import statement
 from tallyhouse.plans import gold, silver
 from tallyhouse.plans.backfill import backfill
+from tallyhouse.plans.bronze import extract_tables
 from tallyhouse.plans.lake import Lake
 from tallyhouse.plans.nightly import run_night
 from tallyhouse.plans.serving import ServingFolder, export_gold, served_rows
@@ -26,7 +28,7 @@ from tests.rows import at, by_arrival, land, landed_events, landed_orders, store
 @pytest.fixture
 def lake(spark, tmp_path):
     empty = Lake(spark, str(tmp_path / "lake"))
-    empty.bronze_users.overwrite(stored_users(spark, {}))
+    empty.copy_of("users").overwrite(stored_users(spark, {}))
     return empty
 
 
@@ -50,9 +52,9 @@ def test_a_named_task_runs_alone(lake):
 
 
 def test_silver_keeps_users_that_a_later_extract_lacks(spark, lake):
-    lake.bronze_users.overwrite(stored_users(spark, {"segment": "new"}, {"segment": "new"}))
+    lake.copy_of("users").overwrite(stored_users(spark, {"segment": "new"}, {"segment": "new"}))
     silver.merge_users(lake)
-    lake.bronze_users.overwrite(stored_users(spark, {"user_id": 2}, {"user_id": 3, "segment": " Loyal"}))
+    lake.copy_of("users").overwrite(stored_users(spark, {"user_id": 2}, {"user_id": 3, "segment": " Loyal"}))
     assert silver.merge_users(lake) == 2
     assert_rows(lake.users.read().select("user_id", "segment"), [(1, "new"), (2, None), (3, "loyal")])
 
@@ -79,6 +81,15 @@ def test_incremental_silver_equals_a_rebuild_and_rewrites_only_affected_dates(sp
     assert catch_up({"order_id": "after compaction"}) == 4
 
 
+def test_analyses_give_the_same_rows_from_a_lakes_stored_tables(spark, awkward_dir):
+    lake = Lake.over(spark, awkward_dir)
+    extract_tables(lake, lake.archive.database, dict.fromkeys(["users", "products", "orders"]))
+    assert not lake.bronze_orders.exists()
+    rebuild(lake)
+    for name in ["funnel_report", "top_customers", "latest_periods", "category_revenue", "search_terms", "rfm_scores"]:
+        assert_matches_sql(getattr(analytics, name)(spark, lake.root), statement(name), awkward_dir)
+
+
 def test_a_night_that_stopped_can_be_run_again(spark, awkward_dir, tmp_path, monkeypatch):
     lake, serving = Lake.over(spark, awkward_dir), ServingFolder(spark, str(tmp_path / "serving"))
 
@@ -197,7 +208,7 @@ def test_the_command_line_runs_a_day_from_landing_to_reports(run, tmp_path):
     assert json.loads(run("gold")).keys() == gold.TASKS.keys()
     assert json.loads(run("validate silver --report-only")).keys() == {"silver_clickstream", "silver_orders"}
     assert json.loads(run("export --serving {tmp}/serving --now 2025-07-01"))["gold_daily_revenue"] > 0
-    assert json.loads(run("cluster bronze/users user_id created_at")) == 36
+    assert json.loads(run("cluster bronze/db_users user_id created_at")) == 36
     assert json.loads(run("compact bronze/orders")) == 0
     for report in cli.REPORTS:
         assert len(run(f"report {report} --now 2025-06-25 --size 9").splitlines()) > 5
@@ -218,5 +229,7 @@ def test_the_command_line_runs_the_whole_jobs_over_an_archive(spark, run, tmp_pa
 def test_the_command_line_runs_ready_made_queries(spark, tiny_dir, capsys):
     cli.main(["query", "tier_summary", tiny_dir])
     assert "bronze" in capsys.readouterr().out
+    cli.main(["query", "revenue_growth", tiny_dir, "--today", "2025-04-01"])
+    assert "2025-03-" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="choose from abandoned_carts"):
         cli.main(["query", "nonsense", tiny_dir])

@@ -4,6 +4,7 @@ from datetime import date
 from statistics import mean
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -87,6 +88,20 @@ def test_a_failed_write_and_a_later_write_leave_readers_undisturbed(daily, dated
     assert_rows(earlier, [(MONDAY, 1)])
 
 
+@pytest.mark.parametrize("partition_by", [None, "day"])
+def test_tasks_that_die_half_way_leave_no_rows_behind_and_are_not_counted(spark, tmp_path, partition_by):
+    @F.udf("bigint")
+    def dies_once(number):
+        if number % 5000 == 4000 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+        return number
+
+    rows = spark.range(0, 10_000, numPartitions=2).select(F.lit(MONDAY).alias("day"), dies_once("id").alias("n"))
+    table = Table(spark, str(tmp_path), partition_by)
+    assert table.overwrite(rows) == 10_000
+    assert_rows(table.read().agg(F.count("*"), F.count_distinct("n")), [(10_000, 10_000)])
+
+
 def test_unused_folders_are_those_that_later_writes_replaced(spark, table, dated):
     table.overwrite(dated((MONDAY, 1)))
     table.overwrite(dated((MONDAY, 2)))
