@@ -36,13 +36,15 @@ def merge(
     """The target's rows after SQL ``MERGE`` with a source that holds each key once.
 
     Known keys get the ``update`` columns, even nulls, if ``update_if`` holds. New keys get the ``insert``
-    columns and null elsewhere. Both default to all of the source's columns. Other target rows stay, and a
-    null key matches nothing. Expressions name the two sides ``source`` and ``target``.
+    columns and null elsewhere. Both default to all of the source's columns; the keys themselves are always
+    inserted and never updated. Other target rows stay, and a null key matches nothing. Expressions name the
+    two sides ``source`` and ``target``.
 
     A full join would always shuffle the whole target. With a left join and an anti join, Spark broadcasts a
     source that is small enough, and then only the target's keys are shuffled.
     """
-    updates, inserts = _assignments(update, source), _assignments(insert, source)
+    updates = {name: value for name, value in _assignments(update, source).items() if name not in keys}
+    inserts = {**_assignments(insert, source), **_assignments(keys, source)}
     unknown = sorted({*updates, *inserts} - set(target.columns))
     if unknown:
         raise ValueError(f"the target has no column {', '.join(unknown)}")
@@ -80,7 +82,7 @@ def upsert(
     try:
         merged_rows = _count_unique(source, keys)
         if not table.exists():
-            table.overwrite(merge(_first_layout(source, update, insert), source, keys, (), insert), batch)
+            table.overwrite(merge(_first_layout(source, keys, update, insert), source, keys, (), insert), batch)
         elif table.partition_by in keys:
             touched = distinct_values(source, table.partition_by)
             table.replace_partitions(merge(table.read(touched), source, keys, update, insert, update_if), batch=batch)
@@ -143,10 +145,14 @@ def _assignments(chosen: Assignments | None, source: DataFrame) -> Mapping[str,
     return {name: F.col(f"source.{name}") for name in (source.columns if chosen is None else chosen)}
 
 
-def _first_layout(source: DataFrame, update: Assignments | None, insert: Assignments | None) -> DataFrame:
+def _first_layout(
+    source: DataFrame, keys: Sequence[str], update: Assignments | None, insert: Assignments | None
+) -> DataFrame:
     """An empty table with every column that the merge inserts or updates."""
-    inserts = _assignments(insert, source)
-    columns = {**inserts, **_assignments(update, source), **inserts}
+    columns = {}
+    for chosen in (insert, keys, update):
+        for name, value in _assignments(chosen, source).items():
+            columns.setdefault(name, value)
     sides = source.select(F.struct("*").alias("source"), F.struct("*").alias("target"))
     return sides.select(*[value.alias(name) for name, value in columns.items()]).limit(0)
 

@@ -24,7 +24,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from tallyhouse.frames import few_rows, stack
+from tallyhouse.frames import few_rows, recast, stack
 from tallyhouse.functions import once
 from tallyhouse.functions.jsontext import parse_json
 from tallyhouse.schemas import COUNTRY_LOOKUP
@@ -51,9 +51,8 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataF
     """
     record = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = F.coalesce(F.array_compact(parse_json("value", ArrayType(record))), F.array(F.lit(None).cast(record)))
-    return _json_documents(spark, path).select(_source_file(), F.explode(records).alias("record")).select(
-        "source_file", "record.*"
-    )
+    unnested = _json_documents(spark, path).select(_source_file(), F.explode(records).alias("record"))
+    return unnested.select("source_file", "record.*")
 
 
 def infer_csv(spark: SparkSession, path: str, infer_types: bool = True) -> DataFrame:
@@ -62,7 +61,8 @@ def infer_csv(spark: SparkSession, path: str, infer_types: bool = True) -> DataF
         _csv_reader(spark).csv(paths, inferSchema=infer_types).select(_source_file(), "*")
         for paths in _paths_by_header(spark, path)
     ]
-    return combine(layouts or [few_rows(spark, [], "source_file string")])
+    # Integers are always 64 bits wide, so that a later file with larger ones still fits the same table.
+    return recast(combine(layouts or [few_rows(spark, [], "source_file string")]), "int", "bigint")
 
 
 def infer_json(spark: SparkSession, path: str) -> DataFrame:
@@ -95,7 +95,7 @@ def count_by_suffix(spark: SparkSession, path: str) -> dict[str, int]:
 
 
 def combine(layouts: Sequence[DataFrame]) -> DataFrame:
-    """Union by column name. Where types differ, numbers widen and anything else becomes text, losing nothing."""
+    """Union by column name. Where types differ, numbers widen and anything else becomes text."""
     seen = defaultdict(set)
     for layout in layouts:
         for field in layout.schema:

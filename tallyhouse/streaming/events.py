@@ -13,7 +13,6 @@ from tallyhouse.operators.dedup import top_per_key
 from tallyhouse.operators.merge import merge
 from tallyhouse.operators.timeline import activity_spans, merge_spans
 from tallyhouse.schemas import ARRIVAL_ORDER
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.table import Batch, Table
 from tallyhouse.streaming.runner import StreamRun, computed_once, first_seen
 
@@ -46,15 +45,16 @@ def count_traffic(
     """Keep a table of events per type and sliding window, windows that are still open included."""
     added_up = {"event_count": F.col("target.event_count") + F.col("source.event_count")}
 
-    def write(new_events: DataFrame, batch: Batch) -> None:
-        counts = materialize(
-            new_events.groupBy(F.window("event_ts", length, slide), "event_type")
-            .agg(F.count("*").alias("event_count"))
-            .selectExpr("window.start AS window_start", "window.end AS window_end", "event_type", "event_count")
-        )
+    @computed_once
+    def add(counts: DataFrame, batch: Batch) -> None:
         stored = table.read(if_absent=counts.schema)
         table.overwrite(merge(stored, counts, ["window_start", "event_type"], update=added_up), batch)
 
+    def write(new_events: DataFrame, batch: Batch) -> None:
+        counts = new_events.groupBy(F.window("event_ts", length, slide), "event_type").count()
+        bounds = ["window.start AS window_start", "window.end AS window_end"]
+        add(counts.selectExpr(*bounds, "event_type", "count AS event_count"), batch)
+
     run.consume(_timely_events(landed, label("event_type").alias("event_type")), write, output_mode="update")
 
 

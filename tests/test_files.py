@@ -101,6 +101,13 @@ def test_ingestion_appends_by_suffix_and_names_what_it_refuses(lake, drop, caplo
     assert_rows(loaded.select("source_file", "id"), [("a.CSV", 1), ("a.CSV", 1), ("b.json", 2), ("d.json", 4)])
 
 
+def test_a_later_file_with_larger_integers_fits_an_inferred_table(lake, drop):
+    folder = drop({"a.csv": "id\n1", "b.csv": "id\n5000000000"})
+    for name in ("a.csv", "b.csv"):
+        ingest_files(lake, f"{folder}/{name}", "feeds")
+    assert_rows(lake.table("bronze/feeds").read().select("id"), [(1,), (5_000_000_000,)])
+
+
 @pytest.mark.parametrize("contents, rows", [({"cut.json": '{"id": '}, 1), ({"empty.csv": ""}, 0)])
 def test_inference_with_nothing_to_infer_from(lake, drop, contents, rows):
     assert ingest_files(lake, drop(contents), "feeds") == rows

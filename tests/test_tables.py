@@ -144,7 +144,7 @@ def test_upsert_takes_chosen_columns_expressions_and_a_condition(table, keyed):
     upsert(table, keyed((1, "a", 1), (2, "b", 50)), ["id"])
     stored, offered = F.col("target.n"), F.col("source.n")
     batch = keyed((1, "x", 10), (2, "y", 10), (3, "z", 10))
-    upsert(table, batch, ["id"], update={"n": stored + offered}, insert=["id", "n"], update_if=offered > stored)
+    upsert(table, batch, ["id"], update={"n": stored + offered}, insert=["n"], update_if=offered > stored)
     assert_rows(table.read(), [(1, "a", 11), (2, "b", 50), (3, None, 10)])
 
 
