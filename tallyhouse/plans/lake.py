@@ -48,8 +48,8 @@ class Lake:
         """Where an operational table's copy lives, apart from the messages of a topic with the same name."""
         return self.table(f"bronze/db_{table}", partition_by)
 
-    def stream_run(self, name: str, interval: str | None = None) -> StreamRun:
-        return StreamRun(f"{self.root}/checkpoints/{name}", interval)
+    def stream_run(self, name: str, interval: str | None = None, large_state: bool = False) -> StreamRun:
+        return StreamRun(f"{self.root}/checkpoints/{name}", interval, large_state)
 
     def landed_events(self) -> DataFrame:
         """All event messages, archived or landed here."""

@@ -5,12 +5,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallyhouse.plans.lake import Lake
+from tallyhouse.session import heap_bytes
 from tallyhouse.sources.broker import Broker
 from tallyhouse.sources.dataset import Dataset
+from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.table import Table
 from tallyhouse.streaming import events, ingest, orders
 from tallyhouse.streaming.runner import StreamRun
 
+# A replayed table is small below this share of the heap, since its state takes several times its Parquet size.
+SMALL_REPLAY = 1 / 16
+
 
 @dataclass(frozen=True)
 class LiveTables:
@@ -46,7 +51,7 @@ class LiveTables:
         """Revenue per day from each order's newest version."""
         table = self.lake.table("live/daily_revenue")
         completed = self.lake.table("live/completed_orders", "date_partition")
-        orders.track_daily_revenue(self._orders(), table, completed, self._run("daily_revenue"))
+        orders.track_daily_revenue(self._orders(), table, completed, self._run("daily_revenue", "bronze_orders"))
         return table
 
     def purchase_matches(self) -> Table:
@@ -66,5 +71,10 @@ class LiveTables:
             return ingest.decode_orders(self.broker.stream("orders", self.batch_limit))
         return self.lake.archive.stream("bronze_orders", self.batch_limit)
 
-    def _run(self, name: str) -> StreamRun:
-        return self.lake.stream_run(f"live/{name}", self.interval)
+    def _run(self, name: str, archived_table: str = "bronze_clickstream") -> StreamRun:
+        """State may stay on the heap, which is faster, only for a one-off replay that is known to be small."""
+        spark = self.lake.spark
+        is_small = not (self.broker or self.interval) and (
+            Folder(spark, self.lake.archive.path(archived_table)).total_bytes() < SMALL_REPLAY * heap_bytes(spark)
+        )
+        return self.lake.stream_run(f"live/{name}", self.interval, large_state=not is_small)

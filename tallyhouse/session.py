@@ -26,7 +26,14 @@ LAUNCH_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Stream state grows with the number of ids, beyond what a heap can hold.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 _CHANGING_SETTINGS = threading.RLock()
 
@@ -62,28 +69,25 @@ def tuning(cores: int, single_process: bool) -> dict[str, str]:
             # Writing one small file per date is slow enough to be worth spreading over the cores.
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         }
-    return everywhere | {
-        # Adaptive execution merges partitions that turn out small, but can't split those of an aggregate.
-        "spark.sql.shuffle.partitions": str(max(200, 8 * cores)),
-        # Stream state grows with the number of ids, beyond what a heap can hold.
-        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    }
+    # Adaptive execution merges shuffle partitions that turn out small, but can't split those of an aggregate.
+    return everywhere | STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(max(200, 8 * cores))}
 
 
 @contextmanager
 def temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block. Such blocks take turns, so that each restores its own."""
     with _CHANGING_SETTINGS:
-        before = {key: spark.conf.get(key) for key in settings}
+        before = {key: spark.conf.get(key, None) for key in settings}
         try:
             for key, value in settings.items():
                 spark.conf.set(key, value)
             yield
         finally:
             for key, value in before.items():
-                spark.conf.set(key, value)
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -91,6 +95,11 @@ def is_single_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def heap_bytes(spark: SparkSession) -> int:
+    """The most memory that the session's own JVM may use."""
+    return spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory()
+
+
 def run_together(spark: SparkSession, tasks: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
     """Submit independent Spark jobs at once, so that one job's tail doesn't leave the cluster idle.
 

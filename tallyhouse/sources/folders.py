@@ -20,6 +20,9 @@ class Folder:
     def is_file(self) -> bool:
         return self._storage.getFileStatus(self._path).isFile()
 
+    def total_bytes(self) -> int:
+        return self._storage.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The names of the files and folders directly inside."""
         return sorted(status.getPath().getName() for status in self._storage.listStatus(self._path))

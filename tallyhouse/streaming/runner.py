@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import no_rows
-from tallyhouse.session import temporarily
+from tallyhouse.session import STATE_ON_DISK, temporarily
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.table import Batch
 
@@ -21,10 +21,12 @@ class StreamRun:
 
     Without an ``interval`` it takes in whatever is waiting and returns. With one, such as ``"1 minute"``, it
     starts a batch that often until it is stopped. Either way the next run resumes from the checkpoint.
+    ``large_state`` puts a new stream's state in RocksDB even in local mode, where it is otherwise on the heap.
     """
 
     checkpoint: str
     interval: str | None = None
+    large_state: bool = False
 
     def consume(self, stream: DataFrame, write: BatchWriter, output_mode: str = "append") -> None:
         """Hand each micro-batch to ``write``. After a failure the last one comes again, as the same ``Batch``."""
@@ -38,7 +40,8 @@ class StreamRun:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
         # No writer here waits for the watermark, so extra batches that only move it would be wasted.
-        with temporarily(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        with temporarily(spark, settings | STATE_ON_DISK if self.large_state else settings):
             query = writer.start(checkpointLocation=self.checkpoint)
         try:
             query.awaitTermination()
