@@ -10,6 +10,7 @@ from tallyhouse.functions.money import rounded_ratio
 from tallyhouse.functions.times import period_start
 from tallyhouse.models.marts import rounded_session_minutes
 
+# The first and the last day of the date dimension.
 CALENDAR_START = date(2023, 1, 1)
 CALENDAR_END = date(2025, 12, 31)
 

@@ -11,6 +11,7 @@ from tallyhouse.operators.timeline import activity_spans, merge_spans, with_prev
 # What identifies a session in the lake. Signing in or changing device therefore splits a visit.
 SESSION_KEY = ("session_id", "user_id", "device", "browser", "os")
 
+# The longest pause that doesn't end a browser's session.
 SESSION_TIMEOUT = timedelta(minutes=30)
 
 

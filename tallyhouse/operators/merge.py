@@ -12,6 +12,7 @@ from tallyhouse.operators.dedup import keep_last
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.table import Batch, Table
 
+# How many days before a table's latest date an incremental run recomputes, to take in late data.
 LOOKBACK_DAYS = 3
 
 # Where an incremental run starts when a table has no dates yet.

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The most messages in one batch, unless the caller sets another limit.
 MESSAGES_PER_BATCH = 50_000
 
 

@@ -18,7 +18,6 @@ from tests.compare import assert_matches_sql, assert_rows, duckdb_over, rows_of
 from tests.rows import at, landed_events, landed_orders
 
 JUNE = date(2025, 6, 1)
-SOLD_LINES = f"(FROM ({statement('unnested_orders')}) WHERE status IN ('confirmed', 'shipped', 'delivered'))"
 
 
 def assert_predicts(scored, label: str, report: dict, least_area: float, most_bias: float):
@@ -31,10 +30,7 @@ def assert_predicts(scored, label: str, report: dict, least_area: float, most_bi
 
 def test_conversion_is_predicted_from_a_sessions_opening(spark, medium_dir, tmp_path):
     scored = queries.session_conversion_model(spark, medium_dir, model_dir=str(tmp_path))
-    sessions = f"""SELECT session_id, bool_or(kind = 'purchase') AS converted FROM ({statement("session_steps")})
-        GROUP BY session_id
-        HAVING count(*) >= 3 AND NOT bool_or(kind = 'purchase' AND step <= 3) AND min(event_ts) >= DATE '2025-06-15'"""
-    assert_matches_sql(scored.drop("probability"), sessions, medium_dir)
+    assert_matches_sql(scored.drop("probability"), statement("session_outcomes"), medium_dir)
     assert_predicts(scored, "converted", load_report(spark, str(tmp_path)), least_area=0.78, most_bias=0.05)
 
 
@@ -54,10 +50,7 @@ def test_events_after_the_opening_decide_the_outcome_but_not_the_features(spark)
 
 def test_churn_is_predicted_from_earlier_orders(spark, medium_dir, tmp_path):
     scored = queries.churn_model(spark, medium_dir, model_dir=str(tmp_path))
-    buyers = f"""SELECT user_id, count(*) FILTER (created_at < DATE '2025-06-01') AS prior_orders,
-            count(*) FILTER (created_at >= DATE '2025-06-01' AND created_at < DATE '2025-07-01') = 0 AS lapsed
-        FROM ({statement("completed_orders")}) GROUP BY user_id HAVING prior_orders > 0"""
-    assert_matches_sql(scored.drop("probability"), buyers, medium_dir)
+    assert_matches_sql(scored.drop("probability"), statement("buyer_lapses"), medium_dir)
     assert_predicts(scored, "lapsed", load_report(spark, str(tmp_path)), least_area=0.70, most_bias=0.10)
     again = churn.score(churn.buyer_snapshots(Views(spark, medium_dir).completed_orders, [JUNE]), str(tmp_path))
     assert_rows(again, rows_of(scored))
@@ -65,11 +58,7 @@ def test_churn_is_predicted_from_earlier_orders(spark, medium_dir, tmp_path):
 
 def test_the_forecast_beats_repeating_the_last_four_weeks(spark, medium_dir, tmp_path):
     forecast = queries.product_demand_forecast(spark, medium_dir, model_dir=str(tmp_path))
-    products = f"""SELECT product_id, coalesce(sum(quantity) FILTER (age BETWEEN 1 AND 28), 0)::BIGINT AS recent_units,
-            coalesce(sum(quantity) FILTER (age BETWEEN -27 AND 0), 0)::BIGINT AS actual_units
-        FROM (SELECT *, DATE '2025-06-03' - created_at::DATE AS age FROM {SOLD_LINES})
-        WHERE quantity > 0 AND product_id IS NOT NULL GROUP BY product_id HAVING max(age) > 0"""
-    assert_matches_sql(forecast.drop("forecast_units"), products, medium_dir)
+    assert_matches_sql(forecast.drop("forecast_units"), statement("product_units"), medium_dir)
     _, recent, actual, predicted = np.array(forecast.collect()).T
     assert abs(predicted - actual).sum() < 0.9 * abs(recent - actual).sum()
     assert predicted.min() >= 0 and 0.75 < predicted.sum() / actual.sum() < 1.33
@@ -88,10 +77,8 @@ def test_segments_are_tight_and_buyers_are_nearest_their_own(spark, medium_dir,
 
 
 def test_recommendations_are_new_complete_and_beat_best_sellers(spark, medium_dir, tmp_path):
-    purchases = f"""SELECT DISTINCT user_id, product_id, created_at < DATE '2025-06-01' FROM {SOLD_LINES}
-        WHERE product_id IS NOT NULL AND created_at IS NOT NULL"""
     history, later, suggested = defaultdict(set), defaultdict(set), defaultdict(list)
-    for user, product, is_past in duckdb_over(medium_dir).sql(purchases).fetchall():
+    for user, product, is_past in duckdb_over(medium_dir).sql(statement("purchases")).fetchall():
         (history if is_past else later)[user].add(product)
     recommendations = queries.product_recommendations(spark, medium_dir, model_dir=str(tmp_path))
     for row in recommendations.orderBy("rec_rank").collect():

@@ -16,11 +16,7 @@ def data_dir(request):
 
 
 def test_visitor_estimates_are_within_five_percent(spark, data_dir):
-    exact = duckdb_over(data_dir).sql(
-        f"""SELECT period, date_trunc(period, event_ts)::DATE, count(DISTINCT anonymous_id)
-        FROM (SELECT *, unnest(['day', 'week', 'month']) AS period FROM ({statement("valid_events")}))
-        WHERE anonymous_id IS NOT NULL GROUP BY ALL"""
-    )
+    exact = duckdb_over(data_dir).sql(statement("exact_visitors"))
     truth = {(period, start): visitors for period, start, visitors in exact.fetchall()}
     estimates = {(period, start): n for period, start, n in queries.approx_unique_visitors(spark, data_dir).collect()}
     assert estimates.keys() == truth.keys()
@@ -38,9 +34,7 @@ def test_a_days_sketch_stays_small_and_counts_an_empty_id(spark):
 
 
 def test_quantile_estimates_are_real_values_near_their_rank(spark, data_dir):
-    sql = f"""SELECT date_trunc('month', created_at)::DATE, list(total_amt)
-        FROM ({statement("completed_orders")}) GROUP BY ALL"""
-    months = {month: sorted(values) for month, values in duckdb_over(data_dir).sql(sql).fetchall()}
+    months = dict(duckdb_over(data_dir).sql(statement("monthly_order_values")).fetchall())
     estimates = queries.approx_order_value_quantiles(spark, data_dir).collect()
     assert {row[:2] for row in estimates} == {(month, p) for month in months for p in (25, 50, 75, 90, 99)}
     for month, percentile, count, value in estimates:
@@ -57,8 +51,7 @@ def assert_heavy(reported, counts: dict, total: int):
 
 
 def test_heavy_urls_are_all_found(spark, data_dir):
-    sql = f"SELECT url, count(*) FROM ({statement('latest_events')}) WHERE url IS NOT NULL GROUP BY url"
-    counts = dict(duckdb_over(data_dir).sql(sql).fetchall())
+    counts = dict(duckdb_over(data_dir).sql(statement("url_counts")).fetchall())
     assert_heavy(queries.approx_heavy_urls(spark, data_dir).collect(), counts, sum(counts.values()))
 
 
