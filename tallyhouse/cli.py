@@ -99,6 +99,10 @@ class Commands:
         """Rewrite a table so that filters on the given columns skip most files."""
         return layout.cluster(self._lake().table(self.args.table), self.args.columns, self.args.file_mb * 2**20)
 
+    def unused(self) -> list[str]:
+        """List a table's folders that are no longer needed, for a retention job to remove."""
+        return self._lake().table(self.args.table).unused_folders()
+
     def report(self) -> DataFrame:
         """Show a report from the stored tables."""
         lake, today = self._lake(), self.args.now.date()
@@ -171,10 +175,8 @@ def build_parser() -> argparse.ArgumentParser:
         _argument("--every", "keep running, with a batch this often, such as '1 minute'"),
     ]
     now = _argument("--now", "the run's date or time in UTC", type=datetime.fromisoformat, default=datetime.now(UTC))
-    stored = [
-        _argument("table", "a table of the lake, such as bronze/clickstream"),
-        _argument("--file-mb", "the file size to aim for", type=int, default=layout.TARGET_FILE_BYTES // 2**20),
-    ]
+    stored = _argument("table", "a table of the lake, such as bronze/clickstream")
+    file_size = _argument("--file-mb", "the file size to aim for", type=int, default=layout.TARGET_FILE_BYTES // 2**20)
     incremental = _argument("--incremental", "clean only the messages landed since last time", action="store_true")
     shown = _argument("--rows", "how many rows to print", type=int, default=100)
 
@@ -217,8 +219,9 @@ def build_parser() -> argparse.ArgumentParser:
         shown,
     )
     add(Commands.live, _argument("table", "the live table", choices=LIVE_TABLES), *lake, *topics, *pace)
-    add(Commands.compact, *stored, *lake)
-    add(Commands.cluster, *stored, _argument("columns", "the columns to cluster by", nargs="+"), *lake)
+    add(Commands.compact, stored, file_size, *lake)
+    add(Commands.cluster, stored, file_size, _argument("columns", "the columns to cluster by", nargs="+"), *lake)
+    add(Commands.unused, stored, *lake)
     size = _argument("--size", "the days, or the customers, to cover", type=int)
     add(Commands.report, _argument("name", "the report", choices=REPORTS), *lake, now, size, shown)
     add(

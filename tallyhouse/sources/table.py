@@ -4,7 +4,7 @@ Overwriting a Parquet folder in place destroys the old rows before the new ones
 when the new rows are computed from the old. So every write goes to a folder of its own and is then
 published by a small numbered file that lists the folders making up the table::
 
-    orders/data/write_id=3f2a.../date_partition=2025-06-30/part-....parquet
+    orders/data/write_id=w3f2a.../date_partition=2025-06-30/part-....parquet
     orders/versions/0000000007.json
 
 A job that stops half way leaves the earlier table intact, and replacing some dates never copies the others.
@@ -116,10 +116,17 @@ class Table:
         return self._write(rows, lambda written: written | _as_text(partitions), batch, arranged)
 
     def unused_folders(self) -> list[str]:
-        """The write folders that the current version doesn't need. Removing them is left to a retention job."""
-        used = {folder.partition("/")[0] for folder in self._existing().folders}
-        names = Folder(self.spark, f"{self.path}/data").names()
-        return [f"{self.path}/data/{name}" for name in names if name not in used]
+        """The folders of failed and replaced writes, whole or by partition. Removing them is a retention job's task."""
+        used, data = set(self._existing().folders), f"{self.path}/data"
+        used_writes = {folder.partition("/")[0] for folder in used}
+        unused = set(Folder(self.spark, data).names()) - used_writes
+        for write_id in used_writes - used:
+            unused |= set(self._partition_folders(write_id)) - used
+        return sorted(f"{data}/{folder}" for folder in unused)
+
+    def _partition_folders(self, write_id: str) -> list[str]:
+        names = Folder(self.spark, f"{self.path}/data/{write_id}").names()
+        return [f"{write_id}/{name}" for name in names if "=" in name]
 
     def _versions(self) -> Folder:
         return Folder(self.spark, f"{self.path}/versions")
@@ -160,7 +167,8 @@ class Table:
                 raise ValueError(f"{self.path} is partitioned by {before.partition_by}, not by {partition_by}")
             schema = _widened(StructType.fromJson(before.schema), schema)
 
-        write_id = f"write_id={uuid.uuid4().hex}"
+        # The letter keeps Spark from ever trying to read the id as a number.
+        write_id = f"write_id=w{uuid.uuid4().hex}"
         folders, count = self._write_files(rows, write_id, partition_by, arranged)
         if replaced:
             dropped = replaced({_partition_of(folder) for folder in folders})
@@ -180,10 +188,7 @@ class Table:
         target, written = f"{self.path}/data/{write_id}", Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
         counted.write.parquet(target, partitionBy=partition_by, compression="zstd")
-        count = written.get["rows"]
-        if not partition_by:
-            return [write_id], count
-        return [f"{write_id}/{name}" for name in Folder(self.spark, target).names() if "=" in name], count
+        return (self._partition_folders(write_id) if partition_by else [write_id]), written.get["rows"]
 
 
 def _version_file(number: int) -> str:

@@ -209,6 +209,7 @@ def test_the_command_line_runs_a_day_from_landing_to_reports(run, tmp_path):
     assert json.loads(run("validate silver --report-only")).keys() == {"silver_clickstream", "silver_orders"}
     assert json.loads(run("export --serving {tmp}/serving --now 2025-07-01"))["gold_daily_revenue"] > 0
     assert json.loads(run("cluster bronze/db_users user_id created_at")) == 36
+    assert len(json.loads(run("unused bronze/db_users"))) == 1
     assert json.loads(run("compact bronze/orders")) == 0
     for report in cli.REPORTS:
         assert len(run(f"report {report} --now 2025-06-25 --size 9").splitlines()) > 5

@@ -109,6 +109,12 @@ def test_unused_folders_are_those_that_later_writes_replaced(spark, table, dated
     assert_rows(spark.read.parquet(*table.unused_folders()), [(MONDAY, 1)])
 
 
+def test_a_replaced_partition_is_unused_while_the_rest_of_its_write_is_kept(spark, daily, dated):
+    daily.overwrite(dated((MONDAY, 1), (TUESDAY, 2)))
+    daily.replace_partitions(dated((TUESDAY, 20)))
+    assert_rows(spark.read.parquet(*daily.unused_folders()), [(2,)])
+
+
 def test_a_replayed_batch_is_applied_once(daily, dated):
     for batch in [Batch("a", 0), Batch("a", 1), Batch("a", 1), Batch("b", 0), Batch("a", 1)]:
         daily.append(dated((MONDAY, batch.number)), batch)
