@@ -1,5 +1,6 @@
 """Every ready-made query that plain SQL can state gives the same columns, types and rows as that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -14,11 +15,25 @@ STATED = sorted(QUERIES.keys() & {file.stem for file in Path(tallyhouse.__file__
 ORDERED = {"revenue_growth", "funnel_report", "top_customers", "tier_summary", "revenue_by_status", "status_mix"}
 
 
-@pytest.mark.parametrize("dataset", ["small_dir", "awkward_dir"])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_dir, awkward_dir):
+    """The selected comparisons, running a few at a time since each one mostly waits for small Spark jobs."""
+    folders = {"small": small_dir, "awkward": awkward_dir}
+
+    def compare(name: str, dataset: str) -> None:
+        result = QUERIES[name](spark, folders[dataset])
+        assert_matches_sql(result, statement(name), folders[dataset], ordered=name in ORDERED)
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["dataset"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("dataset", ["small", "awkward"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, request, name, dataset):
-    data_dir = request.getfixturevalue(dataset)
-    assert_matches_sql(QUERIES[name](spark, data_dir), statement(name), data_dir, ordered=name in ORDERED)
+def test_query_matches_its_sql(comparisons, name, dataset):
+    comparisons[name, dataset].result()
 
 
 def test_only_estimates_layouts_and_models_lack_sql():
