@@ -9,8 +9,8 @@ from tallyhouse.functions import ColumnOrName, column
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end of document"
 
-# A quick test that spares most documents the rewriting below.
-_MAY_HAVE_FRACTION = r":\s*+(?:-0|-?\d++[.eE])"
+# A quick test that spares most documents the rewriting below. It wants a key's colon, not one in a time of day.
+_MAY_HAVE_FRACTION = r':(?<=["\s]:)\s*+(?:-0|-?\d++[.eE])'
 
 # Everything up to the next fraction, exponent or negative zero outside a string, and then that number.
 _NEXT_FRACTION = (

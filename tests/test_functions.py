@@ -89,7 +89,9 @@ def test_parse_json_drops_only_a_mistyped_field(spark):
 def test_parse_json_can_keep_the_spelling_of_numbers(spark):
     text = r'{"n": 12, "m": {"a": 12.50, "b": 1E3, "c": -0, "d": -7, "e": "say \": 1.50,\\", "f": 0.10}}'
     spelled = {"a": "12.50", "b": "1E3", "c": "-0", "d": "-7", "e": 'say ": 1.50,\\', "f": "0.10"}
-    assert_maps(spark, lambda value: parse_json(value, "n int, m map<string, string>", True), {text: (12, spelled)})
+    spaced = {f'{{"m":{{"a"{colon}1.50}}}}': (None, {"a": "1.50"}) for colon in (":", " :", "\n:\t")}
+    cases = {text: (12, spelled), **spaced}
+    assert_maps(spark, lambda value: parse_json(value, "n int, m map<string, string>", True), cases)
 
 
 def test_label_trims_spaces_only(spark):
