@@ -41,6 +41,10 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def distinct_values(rows: DataFrame, value: Column | str) -> set:
-    """The values of a column that has few of them whatever the table's size, such as its dates or partitions."""
-    return {found for (found,) in rows.select(value).distinct().collect()}
+def partition_values(rows: DataFrame, value: Column | str) -> set[str | None]:
+    """The few distinct values of a partitioning column, as the text that names their folders.
+
+    Text also holds the dates beyond Python's calendar that a wrong clock can produce.
+    """
+    values = rows.select(value).toDF("value").select(F.col("value").cast("string"))
+    return {text for (text,) in values.distinct().collect()}

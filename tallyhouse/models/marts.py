@@ -83,7 +83,7 @@ def user_activity(staged_users: DataFrame, orders: DataFrame, sessions: DataFram
     )
 
 
-def revenue_mart(orders: DataFrame, since: date | None = None) -> DataFrame:
+def revenue_mart(orders: DataFrame, since: date | str | None = None) -> DataFrame:
     """Order facts of all statuses per date; ``cancelled_revenue`` is whatever is not completed.
 
     ``since`` limits it to the dates from then on, with a filter that reaches the source.
@@ -100,7 +100,7 @@ def revenue_mart(orders: DataFrame, since: date | None = None) -> DataFrame:
     )
 
 
-def funnel_mart(sessions: DataFrame, since: date | None = None) -> DataFrame:
+def funnel_mart(sessions: DataFrame, since: date | str | None = None) -> DataFrame:
     """Session facts per start date, with rates as percentages.
 
     ``since`` limits it to the sessions that start from then on. It filters sessions, not events, because a

@@ -1,12 +1,12 @@
 """Keyed upserts and incremental refresh of stored tables."""
 
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import distinct_values, stack
+from tallyhouse.frames import partition_values, stack
 from tallyhouse.functions import ColumnOrName
 from tallyhouse.operators.dedup import keep_last
 from tallyhouse.sources.scratch import materialize
@@ -85,7 +85,7 @@ def upsert(
         if not table.exists():
             table.overwrite(merge(_first_layout(source, keys, update, insert), source, keys, (), insert), batch)
         elif table.partition_by in keys:
-            touched = distinct_values(source, table.partition_by)
+            touched = partition_values(source, table.partition_by)
             table.replace_partitions(merge(table.read(touched), source, keys, update, insert, update_if), batch=batch)
         else:
             table.overwrite(merge(table.read(), source, keys, update, insert, update_if), batch)
@@ -104,7 +104,7 @@ def merge_latest(
     """
     source, table = materialize(source), table.pinned()
     rivals = table.read().join(source, list(keys), "left_semi")
-    touched = distinct_values(stack([rivals, source]), table.partition_by)
+    touched = partition_values(stack([rivals, source]), table.partition_by)
     return table.replace_partitions(keep_last(stack([table.read(touched), source]), keys, order), touched, batch)
 
 
@@ -127,17 +127,17 @@ def lookback_summary(rows: DataFrame, time: str, lookback_days: int = LOOKBACK_D
 
 
 def refresh_recent(
-    table: Table, day: str, build: Callable[[date | None], DataFrame], lookback_days: int = LOOKBACK_DAYS
+    table: Table, day: str, build: Callable[[str | None], DataFrame], lookback_days: int = LOOKBACK_DAYS
 ) -> int:
     """Bring a table of one row per date up to date, and return the rows recomputed.
 
     ``build(cutoff)`` gives the rows dated from the cutoff on, or all rows for None. The cutoff is the latest
-    stored date minus the lookback; a table without one is built whole. Older rows stay and none is deleted.
+    stored date minus the lookback, as ISO text; a table without one is built whole. Older rows stay and none
+    is deleted.
     """
-    latest = table.read().agg(F.max(day)).first()[0] if table.exists() else None
-    if latest is None:
-        return table.overwrite(build(None))
-    return upsert(table, build(latest - timedelta(days=lookback_days)), [day])
+    from_latest = F.date_sub(F.max(day), lookback_days).cast("string")
+    cutoff = table.read().agg(from_latest).first()[0] if table.exists() else None
+    return upsert(table, build(cutoff), [day]) if cutoff else table.overwrite(build(None))
 
 
 def _assignments(chosen: Assignments | None, source: DataFrame) -> Mapping[str, Column]:

@@ -28,6 +28,8 @@ from tallyhouse.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
+PartitionValue = str | int | date | None
+
 
 class Batch(NamedTuple):
     """One micro-batch of one stream. A table applies each batch once, however often it is replayed."""
@@ -200,13 +202,13 @@ def _partition_of(folder: str) -> str | None:
     return None if value in ("", "__HIVE_DEFAULT_PARTITION__") else unquote(value)
 
 
-def _as_text(partitions: Iterable) -> set[str | None]:
+def _as_text(partitions: Iterable[PartitionValue]) -> set[str | None]:
     """Partition values as Spark spells them in folder names, where empty text is null."""
     spelled = set()
     for value in partitions:
-        if value is not None and type(value) not in (str, int, bool, date):
-            raise TypeError(f"partitions can't be chosen by a value of type {type(value).__name__}")
-        spelled.add(None if value in (None, "") else json.dumps(value) if isinstance(value, bool) else str(value))
+        if value is not None and type(value) not in (str, int, date):
+            raise TypeError(f"name a partition of type {type(value).__name__} by its text")
+        spelled.add(None if value in (None, "") else str(value))
     return spelled
 
 

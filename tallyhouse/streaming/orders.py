@@ -2,10 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import distinct_values, stack
+from tallyhouse.frames import partition_values, stack
 from tallyhouse.functions.business import is_completed
 from tallyhouse.functions.text import label
 from tallyhouse.functions.times import read_time, time_slice
@@ -35,13 +35,13 @@ def track_daily_revenue(landed: DataFrame, revenue: Table, completed: Table, run
 
     @computed_once
     def write(changed: DataFrame, batch: Batch) -> None:
-        days = distinct_values(changed, F.explode("counted_on.date_partition"))
+        days = partition_values(changed, F.explode("counted_on.date_partition"))
         current = changed.select("order_id", *[f"newest.{name}" for name in REVENUE_FIELDS])
         unchanged = completed.read(days, if_absent=current.schema).join(current, "order_id", "left_anti")
         completed.replace_partitions(stack([unchanged, current.where(is_completed())]), days, batch)
 
         totals = daily_revenue(completed.read(days))
-        is_replaced = F.coalesce(F.col("order_date").isin(days - {None}), F.lit(None in days))
+        is_replaced = F.coalesce(F.col("order_date").cast("string").isin(days - {None}), F.lit(None in days))
         revenue.overwrite(stack([revenue.read(if_absent=totals.schema).where(~is_replaced), totals]), batch)
 
     run.consume(orders, write, output_mode="update")
@@ -84,14 +84,17 @@ def track_purchase_matches(
     )
     at = F.col("at")
     purchase_times = F.when(F.col("is_order"), F.array(at - ORDER_LAG, at + ORDER_LEAD)).otherwise(F.array(at))
+    purchase_days = purchase_times.cast("array<date>")
+    order_days = F.sequence(F.array_min(purchase_days) - 1, F.array_max(purchase_days) + 1)
 
     @computed_once
     def write(rows: DataFrame, batch: Batch) -> None:
+        def logged(days: Column, kind: str) -> DataFrame:
+            stored = signals.read(partition_values(rows, F.explode(days)))
+            return stored.where(kind).select("id", "user_id", at).distinct()
+
         signals.append(rows.distinct().withColumn("day", F.to_date(at)), batch)
-        days = distinct_values(rows, F.explode(purchase_times.cast("array<date>")))
-        nearby = signals.read({day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)})
-        purchases = nearby.where(~F.col("is_order") & F.col("day").isin(days)).select("id", "user_id", at).distinct()
-        orders = nearby.where("is_order").select("id", "user_id", at).distinct()
+        purchases, orders = logged(purchase_days, "NOT is_order"), logged(order_days, "is_order")
         paired = match_purchases(
             purchases.toDF("event_id", "user_id", "event_ts"), orders.toDF("order_id", "user_id", "created_at")
         )

@@ -139,6 +139,15 @@ def test_a_late_order_from_after_midnight_resolves_an_unmatched_purchase(spark,
     assert_rows(LiveTables(lake).purchase_matches().read().select("order_id"), [("late",)])
 
 
+def test_clocks_at_the_ends_of_the_calendar_do_not_stop_a_stream(spark, lake, feed):
+    times = ["0001-01-01T00:00:00+05:30", "9999-12-31T23:59:59-07:00"]
+    purchases = [{"event_type": "purchase", "timestamp": time} for time in times]
+    deliver(feed, "bronze_clickstream", landed_events(spark, *purchases).toArrow())
+    deliver(feed, "bronze_orders", landed_orders(spark, *[{"created_at": time} for time in times]).toArrow())
+    assert_rows(LiveTables(lake).purchase_matches().read().select("order_id"), [("o0",), ("o1",)])
+    assert_rows(LiveTables(lake).daily_revenue().read().select("order_count"), [(1,), (1,)])
+
+
 def test_live_tables_can_read_undecoded_topics(spark, tmp_path, tiny_dir):
     lake, topics = Lake(spark, str(tmp_path)), Dataset(spark, tiny_dir).topics
     ingest_topic(lake, topics, "clickstream")

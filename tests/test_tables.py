@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import few_rows
 from tallyhouse.operators import layout
 from tallyhouse.operators.history import record_snapshot
-from tallyhouse.operators.merge import DuplicateKeyError, lookback_summary, refresh_recent, upsert
+from tallyhouse.operators.merge import DuplicateKeyError, lookback_summary, merge_latest, refresh_recent, upsert
 from tallyhouse.operators.queries import cluster_table
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.table import Batch, Table
@@ -71,7 +71,7 @@ def test_replacing_partitions_leaves_the_others_files_alone(daily, dated):
 
 def test_partitions_are_found_by_any_value_that_has_one_spelling(spark, tmp_path):
     rows = few_rows(spark, [(True, "a/b=c%", 0), (False, "", 1)], "flag boolean, tag string, n int")
-    for column, value, number in [("flag", False, 1), ("tag", "a/b=c%", 0), ("tag", "", 1), ("n", 0, 0)]:
+    for column, value, number in [("flag", "false", 1), ("tag", "a/b=c%", 0), ("tag", "", 1), ("n", 0, 0)]:
         table = Table(spark, str(tmp_path / column), column)
         table.overwrite(rows)
         assert_rows(table.read([value]).select("n"), [(number,)])
@@ -202,6 +202,14 @@ def test_refresh_recomputes_from_the_lookback_and_deletes_nothing(table, dated):
     assert_rows(table.read(), [(None, 1), (MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 1)])
 
 
+def test_dates_beyond_pythons_calendar_can_be_refreshed_and_merged(daily, dated):
+    # What a clock at its highest or lowest value gives once its zone is applied.
+    rows = dated((None, 1), (None, 2)).selectExpr("date(if(n = 1, '0000-12-31', '+10000-01-01')) AS day", "n")
+    for _ in range(2):
+        refresh_recent(daily, "day", lambda since: rows)
+    assert merge_latest(daily, rows, ["n"], ["day"]) == daily.read().count() == 2
+
+
 def test_history_follows_changes_deletions_and_returns_without_overlap(spark, table):
     def run(day: int, **products):
         rows = [(name, price, None if when is None else at(days=when)) for name, (price, when) in products.items()]
