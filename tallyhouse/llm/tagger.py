@@ -20,7 +20,9 @@ PADDING = ord("\n")
 # A window is scored in its core, and overlaps its neighbours by a margin on either side for context.
 CORE = 200
 MARGIN = 20
-WINDOWS_AT_ONCE = 512
+WINDOWS_AT_ONCE = 1400
+# Transitions stay within this bound, so that the scores alone settle the path through ordinary text.
+MAX_TRANSITION = 1.0
 
 
 class Tagger(NamedTuple):
@@ -63,6 +65,7 @@ def train(symbols: np.ndarray, tags: np.ndarray, n_tags: int, steps: int, seed:
             mean += 0.1 * (clipped - mean)
             square += 0.01 * (clipped**2 - square)
             weights -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+        tagger.transitions.clip(-MAX_TRANSITION, MAX_TRANSITION, out=tagger.transitions)
     return tagger
 
 
@@ -128,8 +131,10 @@ def tagged_spans(tagger: Tagger, texts: pa.Array) -> Iterator[tuple[int, int, in
         tape[origin + MARGIN :][:length], in_text[first:][:length] = symbols[row], True
     framed = sliding_window_view(tape, CORE + 2 * MARGIN)[origins[windows.owners()] + CORE * windows.values]
 
-    groups = np.array_split(framed, -(-len(framed) // WINDOWS_AT_ONCE))
-    scores = np.concatenate([_core_scores(tagger, group.T) for group in groups], axis=1)
+    scores = np.empty((len(tagger.bias), len(framed), CORE), np.float32)
+    for start in range(0, len(framed), WINDOWS_AT_ONCE):
+        some = slice(start, start + WINDOWS_AT_ONCE)
+        scores[:, some] = _core_scores(tagger, framed[some].T.copy())
     path = best_path(scores.reshape(len(scores), -1), tagger.transitions, in_text)
     for tag in range(1, len(scores)):
         starts, ends = true_runs(path == tag)
@@ -143,10 +148,15 @@ def best_path(scores: np.ndarray, transitions: np.ndarray, allowed: np.ndarray)
     """The Viterbi path through scores laid out as (tag, place); it is outside wherever a span is not allowed.
 
     Where outside beats every other tag by more than any change of transitions could gain, the best path is
-    outside. That settles nearly all of a text exactly, and the runs in between are decoded side by side.
+    outside. So it is along a run between such places in which no other tag ever leads. That settles nearly
+    all of a text exactly, and the remaining runs are decoded side by side.
     """
-    gain = (transitions - transitions[:, :1]).max(axis=0) + (transitions - transitions[:1]).max(axis=1)
-    starts, ends = true_runs(allowed & ((scores[1:] + gain[1:, None]).max(axis=0) >= scores[0]))
+    lead = scores[1:].max(axis=0) - scores[0]
+    gain = (transitions - transitions[:, :1]).max() + (transitions - transitions[:1]).max()
+    starts, ends = true_runs(allowed & (lead + gain >= 0))
+    leading = np.flatnonzero(lead + 2 * (transitions.max() - transitions[0, 0]) > 0)
+    contested = np.searchsorted(leading, starts) < np.searchsorted(leading, ends)
+    starts, ends = starts[contested], ends[contested]
     longest_first = np.argsort(starts - ends)
     starts, lengths = starts[longest_first], (ends - starts)[longest_first]
     running = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))
@@ -167,13 +177,17 @@ def best_path(scores: np.ndarray, transitions: np.ndarray, allowed: np.ndarray)
 
 def _read(tagger: Tagger, symbols: np.ndarray) -> Iterator[_Step]:
     """The LSTM's steps over (time, batch), the first direction reading forwards and the second backwards."""
-    hidden = cell = np.zeros((2, HIDDEN, symbols.shape[1]), tagger.recurrent.dtype)
-    for both in np.stack([symbols, symbols[::-1]], axis=1).astype(np.intp):
-        inputs = np.empty((2, EMBEDDING + HIDDEN + 1, symbols.shape[1]), hidden.dtype)
-        for direction in range(2):
-            tagger.embedding.take(both[direction], axis=1, out=inputs[direction, :EMBEDDING], mode="wrap")
+
+    def blank(rows: int) -> np.ndarray:
+        # Stored row by row, so that each gate of both directions is one contiguous stretch of memory.
+        return np.empty((rows, 2, symbols.shape[1]), tagger.recurrent.dtype).swapaxes(0, 1)
+
+    hidden = cell = np.zeros_like(blank(HIDDEN))
+    for both in np.stack([symbols, symbols[::-1]], axis=1):
+        inputs, gates = blank(EMBEDDING + HIDDEN + 1), blank(4 * HIDDEN)
+        tagger.embedding.take(both, axis=1, out=inputs[:, :EMBEDDING].swapaxes(0, 1), mode="wrap")
         inputs[:, EMBEDDING:-1], inputs[:, -1] = hidden, 1
-        gates = tagger.recurrent @ inputs
+        np.matmul(tagger.recurrent, inputs, out=gates)
         gates[:, : 3 * HIDDEN].clip(0, 1, out=gates[:, : 3 * HIDDEN])
         admit, keep, show, content = _four(gates)
         before, cell = cell, keep * cell
@@ -183,8 +197,8 @@ def _read(tagger: Tagger, symbols: np.ndarray) -> Iterator[_Step]:
         yield _Step(inputs, gates, before, squashed, hidden)
 
 
-def _four(gates: np.ndarray) -> np.ndarray:
-    return gates.reshape(2, 4, HIDDEN, -1).swapaxes(0, 1)
+def _four(gates: np.ndarray) -> list[np.ndarray]:
+    return [gates[:, start : start + HIDDEN] for start in range(0, 4 * HIDDEN, HIDDEN)]
 
 
 def _emissions(tagger: Tagger, halves: np.ndarray) -> np.ndarray:
