@@ -32,8 +32,8 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 EVIDENCE = {
     "email": re.compile(r"\w ?(?:@|[(\[]at[)\]]) ?[\w-]+ ?(?:\.|[(\[]dot[)\]]) ?\w", re.IGNORECASE),
     "ip": re.compile(r"(?:\d{1,3}\[?\.\]?){3}\d|(?:[0-9a-f]{1,4}::?){4}", re.IGNORECASE),
-    "card": re.compile(r"(?:\d\W?){13}"),
-    "phone": re.compile(r"(?:\d[ ().-]{0,2}){10}"),
+    "card": re.compile(r"(?:\d\W{0,2}){13}"),
+    "phone": re.compile(r"(?:\d\W{0,2}){10}"),
 }
 
 

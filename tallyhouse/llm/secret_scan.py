@@ -18,10 +18,12 @@ from tallyhouse.llm.spans import ARROW_SPANS, SPANS, Span
 
 # Secrets that are known by their form: an assignment to a telling name, a cloud access key id and a long hex string.
 PATTERNS = {
-    "assign": r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?[A-Za-z0-9+/_.=-]{8,}""",
-    "access": r"AKIA[A-Z0-9]{12,}",
-    "hex": r"[0-9a-f]{32,}",
+    "assign": r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+    "access": r"(AKIA[A-Z0-9]{12,})",
+    "hex": r"([0-9a-f]{32,})",
 }
+# A match with a shorter value is dropped, and its text is not searched again.
+SHORTEST_VALUE = 8
 RANDOM = "random"
 KINDS = (*PATTERNS, RANDOM)
 
@@ -80,7 +82,7 @@ def _scan(texts: pa.Array) -> pa.StructArray:
     known = [[] for _ in range(len(texts))]
     for kind, pattern in PATTERNS.items():
         for row, matches in _matches(texts, pattern):
-            known[row] += [Span(kind, *match.span()) for match in matches]
+            known[row] += [Span(kind, *match.span()) for match in matches if len(match[1]) >= SHORTEST_VALUE]
     for spans in known:
         spans.sort(key=lambda span: span.start)
     candidates = [[] for _ in range(len(texts))]
