@@ -50,7 +50,7 @@ def classifier_quality(scored: DataFrame, label: str) -> dict:
 def save_report(spark: SparkSession, model_dir: str, quality: Mapping) -> None:
     """Log a model's quality and store it in the model's folder."""
     log.info("quality of the model in %s: %s", model_dir, quality)
-    Folder(spark, model_dir).publish_text(REPORT_FILE, json.dumps(quality, indent=2))
+    Folder(spark, model_dir).write_text(REPORT_FILE, json.dumps(quality, indent=2))
 
 
 def load_report(spark: SparkSession, model_dir: str) -> dict:

@@ -1,13 +1,13 @@
 """Readers for dropped CSV and JSON files.
 
 Each takes one file or a folder, reads the files that have its suffix in any case, and adds ``source_file``.
-As everywhere in Spark, files whose names start with ``_`` or ``.`` are hidden.
+With ``numbered``, ``position`` sorts a file's records in the order in which they stand in it.
 """
 
+import csv
 import re
 from collections import defaultdict
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DoubleType,
+    FractionalType,
     IntegralType,
     LongType,
     NumericType,
@@ -24,26 +25,49 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from tallyhouse.frames import few_rows, recast, stack
+from tallyhouse.frames import few_rows, stack
 from tallyhouse.functions import once
 from tallyhouse.functions.jsontext import parse_json
+from tallyhouse.functions.times import TIME_PATTERN
 from tallyhouse.schemas import COUNTRY_LOOKUP
+from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.scratch import materialize, scratch_folder
 
 CSV_FILES = "*.[cC][sS][vV]"
 JSON_FILES = "*.[jJ][sS][oO][nN]"
 
+# Spark's readers pass over names that start with "_" or ".", so such files are read from copies named like this.
+COPY_PREFIX = "copy-of-hidden-file-"
 
-def read_csv(spark: SparkSession, path: str, schema: str, as_text: bool = False) -> DataFrame:
+# The types that a CSV column may be found to have, narrowest first, with the form of their values.
+TEXT_FORMS = {
+    "bigint": r"^[+-]?\d+\z",
+    "double": r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z",
+    "boolean": r"(?i)^(true|false)\z",
+    "date": r"^\d{4}-\d\d-\d\d\z",
+    "timestamp": TIME_PATTERN,
+}
+
+
+def read_csv(spark: SparkSession, path: str, schema: str, as_text: bool = False, numbered: bool = False) -> DataFrame:
     """CSV files whose headers name the schema's columns in order; another header is an error.
 
     A value that doesn't fit its type is null. With ``as_text`` every value stays as written.
     """
-    if as_text:
-        schema = ", ".join(f"`{name}` string" for name in StructType.fromDDL(schema).names)
-    return _csv_reader(spark).csv(path, schema=schema, enforceSchema=False).select(_source_file(), "*")
-
-
-def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    read_as, columns = StructType(), []
+    for field in StructType.fromDDL(schema):
+        # Spark's own parser would take "12d" and "NaN" for numbers.
+        is_fraction, value = isinstance(field.dataType, FractionalType), F.col(f"`{field.name}`")
+        read_as.add(field.name, StringType() if as_text or is_fraction else field.dataType)
+        if is_fraction and not as_text:
+            value = F.when(_fits(value, "double"), value.try_cast(field.dataType))
+        columns.append(value.alias(field.name))
+    if numbered:
+        columns.append(F.array("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"))
+    return _csv_reader(spark).csv(_locations(spark, path), read_as, enforceSchema=False).select(_source_file(), *columns)
+
+
+def read_json(spark: SparkSession, path: str, schema: StructType | str, numbered: bool = False) -> DataFrame:
     """JSON files that each hold one object or one array of objects, over any number of lines.
 
     A value that doesn't fit its type is null. A malformed file gives one row with only ``source_file``, so
@@ -51,18 +75,31 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataF
     """
     record = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = F.coalesce(F.array_compact(parse_json("value", ArrayType(record))), F.array(F.lit(None).cast(record)))
-    unnested = _json_documents(spark, path).select(_source_file(), F.explode(records).alias("record"))
-    return unnested.select("source_file", "record.*")
+    unnested = _json_documents(spark, path).select(_source_file(), F.posexplode(records).alias("place", "record"))
+    position = F.array(F.col("place").cast("bigint")).alias("position")
+    return unnested.select("source_file", "record.*", *([position] if numbered else []))
 
 
 def infer_csv(spark: SparkSession, path: str, infer_types: bool = True) -> DataFrame:
-    """CSV files of unknown layout. Files with the same header are typed together; layouts combine by name."""
-    layouts = [
-        _csv_reader(spark).csv(paths, inferSchema=infer_types).select(_source_file(), "*")
-        for paths in _paths_by_header(spark, path)
-    ]
-    # Integers are always 64 bits wide, so that a later file with larger ones still fits the same table.
-    return recast(combine(layouts or [few_rows(spark, [], "source_file string")]), "int", "bigint")
+    """CSV files of unknown layouts, combined by column name. A column gets the first type that all its values fit.
+
+    Only the distinct headers are collected. Files are read by position and matched to their header by a join.
+    """
+    locations = _locations(spark, path)
+    headers = materialize(_headers(spark, locations))
+    layouts = {header: _column_names(header) for (header,) in sorted(headers.select("header").distinct().collect())}
+    if not layouts:
+        return few_rows(spark, [], "source_file string")
+    names = list({name.lower(): name for layout in layouts.values() for name in layout}.values())
+    places = few_rows(spark, [(h, _places(names, layout)) for h, layout in layouts.items()], "header string, at array<int>")
+
+    by_position = ", ".join(f"field_{place} string" for place in range(max(map(len, layouts.values()))))
+    fields = _csv_reader(spark).csv(locations, by_position)
+    fields = fields.select(_source_file(), "_metadata.file_path", F.array(*fields.columns).alias("fields"))
+    records = fields.join(headers.join(places, "header"), "file_path")
+    values = [F.get("fields", F.col("at")[number]) for number in range(len(names))]
+    types = records.agg(*map(_narrowest_type, values)).first() if infer_types else ["string"] * len(names)
+    return records.select("source_file", *[v.cast(kind).alias(name) for v, kind, name in zip(values, types, names)])
 
 
 def infer_json(spark: SparkSession, path: str) -> DataFrame:
@@ -89,8 +126,8 @@ def read_country_lookup(spark: SparkSession, path: str) -> DataFrame:
 
 
 def count_by_suffix(spark: SparkSession, path: str) -> dict[str, int]:
-    """How many non-empty files have each suffix, in lower case. No file is opened."""
-    files = spark.read.format("binaryFile").load(path)
+    """How many non-empty files have each suffix, in lower case."""
+    files = spark.read.format("binaryFile").load(_locations(spark, path))
     return dict(files.groupBy(F.lower(F.regexp_extract("path", r"\.[^./]*\z", 0))).count().collect())
 
 
@@ -126,23 +163,58 @@ def _storable(inferred: DataType) -> DataType:
     return DoubleType() if isinstance(inferred, NumericType) else StringType()
 
 
-def _paths_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """Group CSV files by their first line. Their names are fetched only if there is more than one header."""
-    lines = spark.read.text(path, pathGlobFilter=CSV_FILES)
+def _fits(value: Column, kind: str) -> Column:
+    """Whether text is a value of one of ``TEXT_FORMS``; null for null."""
+    typed = value.try_cast(kind)
+    is_value = typed.isNotNull() & (F.abs(typed) < float("inf") if kind == "double" else F.lit(True))
+    return F.when(value.isNotNull(), value.rlike(TEXT_FORMS[kind]) & is_value)
+
+
+def _narrowest_type(value: Column) -> Column:
+    return F.coalesce(*[F.when(F.bool_and(_fits(value, kind)), kind) for kind in TEXT_FORMS], F.lit("string"))
+
+
+def _headers(spark: SparkSession, locations: list[str]) -> DataFrame:
+    """Each CSV file's ``file_path`` and first line."""
+    lines = spark.read.text(locations, pathGlobFilter=CSV_FILES)
     lines = lines.where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
     numbered = lines.select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("position"))
-    headers = numbered.groupBy("file_path").agg(F.min_by("value", "position").alias("header"))
-    layout_count = headers.select("header").distinct().count()
-    if layout_count <= 1:
-        return [[path]] * layout_count
-    layouts = defaultdict(list)
-    for file_path, header in headers.collect():
-        layouts[header].append(re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(file_path)))
-    return [layouts[header] for header in sorted(layouts)]
+    return numbered.groupBy("file_path").agg(F.min_by("value", "position").alias("header"))
+
+
+def _column_names(header: str) -> list[str]:
+    """A header's names; one that is blank or repeated is told apart by its place."""
+    names = next(csv.reader([header]))
+    lowered = [name.lower() for name in names]
+    return [name if name and lowered.count(name.lower()) == 1 else f"{name}_c{at}" for at, name in enumerate(names)]
+
+
+def _places(names: Sequence[str], layout: Sequence[str]) -> list[int | None]:
+    known = {name.lower(): place for place, name in enumerate(layout)}
+    return [known.get(name.lower()) for name in names]
+
+
+def _locations(spark: SparkSession, path: str) -> list[str]:
+    """Where to read a file or a folder from: itself, and a working folder with visible copies of hidden files."""
+    source, visible = Folder(spark, path), [path]
+    if not source.is_file():
+        hidden = [name for files in (CSV_FILES, JSON_FILES) for name in source.find(f"{{[_.]{files},{files[1:]}}}")]
+    else:
+        parent, _, name = source.full_path().rpartition("/")
+        hidden = [name] if name.startswith(("_", ".")) else []
+        source, visible = Folder(spark, parent), [] if hidden else visible
+    if not hidden:
+        return visible
+    copies = Folder(spark, scratch_folder(spark, "hidden-files"))
+    copies.create_temporary()
+    for name in hidden:
+        source.copy_file(name, copies, COPY_PREFIX + name)
+    return [*visible, copies.full_path()]
 
 
 def _json_documents(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, wholetext=True, pathGlobFilter=JSON_FILES).where(F.col("value").rlike(r"\S"))
+    documents = spark.read.text(_locations(spark, path), wholetext=True, pathGlobFilter=JSON_FILES)
+    return documents.where(F.col("value").rlike(r"\S"))
 
 
 def _csv_reader(spark: SparkSession) -> DataFrameReader:
@@ -151,4 +223,5 @@ def _csv_reader(spark: SparkSession) -> DataFrameReader:
 
 def _source_file() -> Column:
     # Spark reports the name percent-encoded, with plus signs left as they are.
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("source_file")
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(name, f"^{COPY_PREFIX}(?=[_.])", "").alias("source_file")

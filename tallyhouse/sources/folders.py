@@ -1,7 +1,5 @@
 """Small file operations on any storage that Spark can reach, using the session's Hadoop settings."""
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -14,23 +12,24 @@ class Folder:
         self._path = self._to_path(path)
         self._storage = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def full_path(self) -> str:
+        """The path with the scheme and host that Spark would give it."""
+        return self._storage.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._storage.exists(self._path)
 
     def is_file(self) -> bool:
-        return self._storage.getFileStatus(self._path).isFile()
-
-    def total_bytes(self) -> int:
-        return self._storage.getContentSummary(self._path).getLength()
+        return self._storage.isFile(self._path)
 
-    def names(self) -> list[str]:
-        """The names of the files and folders directly inside."""
-        return sorted(status.getPath().getName() for status in self._storage.listStatus(self._path))
+    def holds(self, name: str) -> bool:
+        return self._storage.exists(self._inside(name))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The name inside that matches a glob pattern and sorts last."""
-        matches = self._storage.globStatus(self._to_path(self._path, pattern))
-        return matches[-1].getPath().getName() if matches else None
+    def find(self, pattern: str) -> list[str]:
+        """The paths inside, relative to this folder and in order, that match a glob pattern."""
+        levels = pattern.count("/") + 1
+        matches = self._storage.globStatus(self._inside(pattern)) or ()
+        return sorted("/".join(match.getPath().toString().split("/")[-levels:]) for match in matches)
 
     def create_temporary(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
@@ -40,19 +39,25 @@ class Folder:
         self._storage.deleteOnExit(self._path)
 
     def read_text(self, name: str) -> str:
-        stream = self._storage.open(self._to_path(self._path, name))
+        stream = self._storage.open(self._inside(name))
         try:
             return bytes(getattr(self._jvm, "org.apache.commons.io.IOUtils").toByteArray(stream)).decode()
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a file that appears complete or not at all, by writing it under a draft name first."""
-        draft, final = self._to_path(self._path, f"_draft-{uuid.uuid4().hex}"), self._to_path(self._path, name)
-        stream = self._storage.create(draft, False)
+    def write_text(self, name: str, text: str) -> None:
+        stream = self._storage.create(self._inside(name))
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._storage.exists(final) or not self._storage.rename(draft, final):
-            raise FileExistsError(f"{final.toString()} was written by another job in the meantime")
+
+    def copy_file(self, name: str, target: "Folder", new_name: str) -> None:
+        copy = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        copy(self._storage, self._inside(name), target._storage, target._inside(new_name), False, self._storage.getConf())
+
+    def set_modified(self, name: str, epoch_millis: int) -> None:
+        self._storage.setTimes(self._inside(name), epoch_millis, -1)
+
+    def _inside(self, name: str):
+        return self._to_path(self._path, name)

@@ -116,3 +116,26 @@ def test_inference_with_nothing_to_infer_from(lake, drop, contents, rows):
 def test_the_country_lookup_loads_from_csv(spark, drop):
     folder = drop({"countries.csv": 'country_code,country_name,region\nNA,"Nadir, Republic of",South'})
     assert_rows(files.read_country_lookup(spark, f"{folder}/countries.csv"), [("NA", "Nadir, Republic of", "South")])
+
+
+@pytest.mark.parametrize("schema", [SCHEMA, None])
+def test_names_that_spark_hides_are_loaded_under_their_own_names(lake, drop, schema):
+    folder = drop({"_a.csv": "id,name,price\n1,pan,2", ".b.JSON": '{"id": 2}', ".csv": "id,name,price\n3", "_SUCCESS": ""})
+    assert ingest_files(lake, folder, "feeds", schema) == 3
+    assert ingest_files(lake, f"{folder}/_a.csv", "feeds", schema) == 1
+    loaded = lake.table("bronze/feeds").read().select("source_file", "id")
+    assert_rows(loaded, [("_a.csv", 1), ("_a.csv", 1), (".b.JSON", 2), (".csv", 3)])
+
+
+def test_only_well_formed_finite_numbers_are_numbers(spark, drop):
+    prices = {"12d": None, "NaN": None, "Inf": None, "0x1p3": None, "1e999": None, "-.5": -0.5, "1E2": 100.0}
+    folder = drop({"a.csv": "id,name,price\n" + "".join(f"1,{text},{text}\n" for text in prices)})
+    assert_rows(files.read_csv(spark, folder, SCHEMA).select("name", "price"), list(prices.items()))
+
+
+def test_inferred_csv_types_hold_every_value(spark, drop):
+    lines = ["size,share,ok,day,at,,x,x", "12d,1,TRUE,2025-06-10,2025-06-10T12:00:00Z,,1,2", "13,.5,false,,,,,"]
+    assert files.infer_csv(spark, drop({"a.csv": "\n".join(lines)})).dtypes[1:] == [
+        *[("size", "string"), ("share", "double"), ("ok", "boolean"), ("day", "date"), ("at", "timestamp")],
+        *[("_c5", "string"), ("x_c6", "bigint"), ("x_c7", "bigint")],
+    ]
