@@ -8,20 +8,21 @@ and never pairs up one buyer's products. It has no random start, so the same his
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.ml.training import save_report
 from tallyhouse.models.lines import order_lines
 from tallyhouse.operators.dedup import top_per_key
+from tallyhouse.operators.timeline import with_place
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import materialize
 
 # The weight of plain popularity in every taste and of every taste in every buyer. It makes all scores positive.
 SMOOTHING = 1e-3
 
-# Products are grouped into bands of similar share, this many bands for each factor of e.
-BANDS_PER_LOG = 8
+# The number of tasks over which the buyers of one leading place are spread.
+OFFER_COPIES = 256
 
 
 def fit_tastes(purchases: DataFrame, tastes: int = 12, passes: int = 2) -> DataFrame:
@@ -49,43 +50,40 @@ def recommend(purchases: DataFrame, model: DataFrame, count: int = 10) -> DataFr
 
     A product's score is its best, over the tastes, of its share times the buyer's leaning. The result is the
     exact top of the whole catalogue, without scoring all of it. A buyer of n products has ``count`` new ones
-    among any taste's first n + ``count``. That puts a floor under their scores, and only the bands of products
-    that can reach the floor are looked at.
+    among any taste's first n + ``count``, so only those are looked at, however many products tie.
     """
-    first = model.select(F.size("shares")).first()
-    tastes = first[0] if first else 1
-    catalogue = model.select("product_id", F.posexplode("shares").alias("taste", "share"))
-    catalogue = catalogue.withColumn("band", F.floor(-F.log("share") * BANDS_PER_LOG))
-
-    # A positive double below 1 has a logarithm above -745, which bounds the bands per taste and so the broadcast.
-    bands = catalogue.groupBy("taste", "band").agg(
-        F.count("*").alias("size"), F.min("share").alias("low"), F.max("share").alias("high")
-    )
-    bands = bands.withColumn("reach", F.sum("size").over(Window.partitionBy("taste").orderBy("band")))
-    ladders = bands.groupBy("taste").agg(F.collect_list(F.struct("band", "low", "high", "reach")).alias("ladder"))
-
-    leanings = (
-        _buyers(_with_affinity(purchases, model), tastes)
-        .select("user_id", "bought", F.posexplode("leaning").alias("taste", "leaning"))
-        .join(F.broadcast(ladders), "taste")
-    )
-    leaning = F.col("leaning")
-    deep_enough = F.filter("ladder", lambda band: band["reach"] >= F.col("bought") + count)
-    floor = F.max(leaning * F.zeroifnull(F.array_max(deep_enough["low"]))).over(Window.partitionBy("user_id"))
-    floored = leanings.select("user_id", "taste", "leaning", floor.alias("floor")).join(F.broadcast(ladders), "taste")
-    promising = F.filter("ladder", lambda band: leaning * band["high"] >= F.col("floor"))
-    candidates = floored.select("user_id", "taste", "leaning", F.explode(promising["band"]).alias("band"))
-
     new_products = (
-        candidates.join(catalogue, ["taste", "band"])
+        candidates(purchases, model, count)
         .groupBy("user_id", "product_id")
-        .agg(F.max(leaning * F.col("share")).alias("score"))
+        .agg(F.max("score").alias("score"))
         .join(purchases, ["user_id", "product_id"], "left_anti")
     )
     best = top_per_key(new_products, ["user_id"], [F.desc("score"), F.asc("product_id")], count, rank="rec_rank")
     return best.select("user_id", "rec_rank", "product_id", "score")
 
 
+def candidates(purchases: DataFrame, model: DataFrame, count: int) -> DataFrame:
+    """``(user_id, product_id, score)`` for each buyer of n products and each taste's first n + ``count``.
+
+    Every buyer asks for the first places, so a place is offered in copies, of which each buyer joins one.
+    """
+    first = model.select(F.size("shares")).first()
+    shares = model.select("product_id", F.posexplode("shares").alias("taste", "share"))
+    ranked = with_place(shares.withColumn("rarity", -F.col("share")), "taste", ["rarity", "product_id"], "place")
+    by_taste = F.sort_array(F.collect_list(F.struct("taste", "product_id", "share"))).alias("offers")
+
+    # At most one buyer in k has bought k times the mean, so the copies needed fall with the place.
+    copies = F.ceil(OFFER_COPIES / F.greatest(F.col("place") - count, F.lit(1)))
+    offers = ranked.groupBy("place").agg(by_taste).withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+    asked = (
+        _buyers(_with_affinity(purchases, model), first[0] if first else 1)
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("bought") + count)))
+        .withColumn("copy", F.pmod(F.xxhash64("user_id"), copies))
+    )
+    offered = asked.join(offers, ["place", "copy"]).select("user_id", "leaning", F.inline("offers"))
+    return offered.select("user_id", "product_id", (F.get("leaning", "taste") * F.col("share")).alias("score"))
+
+
 def score(purchases: DataFrame, model_dir: str) -> DataFrame:
     """``recommend`` by the model saved in a folder."""
     return recommend(purchases, purchases.sparkSession.read.parquet(f"{model_dir}/model"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName
@@ -16,11 +16,10 @@ def with_group_figures(
     """Add aggregates over all rows of the same key, like a window over the key; null for a null key.
 
     Each figure is ``(function, value)``, where the function can merge its own results, as ``min``, ``max``
-    and ``sum`` can. A key's rows are salted by ``spread_by``, which should differ among them. Only the
-    shards' partial results meet in one task, and the rows join back shard by shard. ``rows`` is read twice.
+    and ``sum`` can. The aggregate combines rows before its shuffle. For the join back, a key's rows are salted
+    by ``spread_by``, which should differ among them, and each shard gets its own copy. ``rows`` is read twice.
     """
     sharded = rows.withColumn("_shard", F.pmod(F.xxhash64(spread_by), F.lit(SHARDS)))
-    of_shard = [merge(value).alias(name) for name, (merge, value) in figures.items()]
-    of_key = {name: merge(name).over(Window.partitionBy(key)) for name, (merge, _) in figures.items()}
-    whole = sharded.groupBy(key, "_shard").agg(*of_shard).withColumns(of_key)
-    return sharded.join(whole, [key, "_shard"], "left").drop("_shard")
+    of_key = [merge(value).alias(name) for name, (merge, value) in figures.items()]
+    whole = sharded.groupBy(key).agg(*of_key, F.collect_set("_shard").alias("_shard"))
+    return sharded.join(whole.withColumn("_shard", F.explode("_shard")), [key, "_shard"], "left").drop("_shard")

@@ -1,9 +1,7 @@
 """Ordered work along each key's timeline, for keys too busy to sort in one task.
 
-A window over a session sends a never-ending session to a single task. These operators cut each timeline
-into slices of clock time, work on the slices in parallel, and then pass over one summary row per slice.
-That pass is bounded by the calendar, not by traffic: 17,520 rows per key and year with 30-minute slices.
-Narrow the slices if one key's traffic within a slice is too much for a task.
+A window over a session sends a never-ending session, or a bot's burst, to a single task. These operators cut
+each timeline into parts, work on the parts in parallel, and then pass over one summary row per part.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,30 +12,65 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import micros_between, time_slice
 
-SLICE_WIDTH = timedelta(minutes=30)
+# Timelines are cut at randomly drawn rows: one in ROWS_PER_RANGE, and fewer than 2 ** CUT_BITS in all.
+ROWS_PER_RANGE = 4096
+CUT_BITS = 14
 
 
 def with_previous(
-    rows: DataFrame, key: str, order: Sequence[str], values: Mapping[str, Column], width: timedelta = SLICE_WIDTH
+    rows: DataFrame, key: str, order: Sequence[str], values: Mapping[str, Column], range_rows: int = ROWS_PER_RANGE
 ) -> DataFrame:
     """Add, for each of ``values``, its last non-null result among the key's earlier rows.
 
     This is ``lag`` for a value that is never null, and an as-of join when two inputs are unioned and the
-    value is null in one. ``order`` starts with a timestamp. Rows without a key or that time are left out.
+    value is null in one. Rows without a key or without the first column of ``order`` are left out.
     """
-    sliced = _sliced(rows, key, order[0], width)
-    in_slice = Window.partitionBy(key, "_slice").orderBy(*order)
-    local = sliced.withColumns({name: _last_before(value, in_slice) for name, value in values.items()})
+    ranged = in_ranges(rows, key, order, range_rows)
+    in_range = Window.partitionBy(key, "_range").orderBy(*order)
+    local = ranged.withColumns({name: _last_before(value, in_range) for name, value in values.items()})
 
-    last_rows = local.withColumn("_is_last", F.lead("_slice").over(in_slice).isNull()).where("_is_last")
-    across_slices = Window.partitionBy(key).orderBy("_slice")
-    from_before = {f"_{name}": _last_before(F.coalesce(value, name), across_slices) for name, value in values.items()}
-    carried = last_rows.withColumns(from_before).select(key, "_slice", *from_before)
+    lasts = {f"_{name}": F.max_by(value, F.when(value.isNotNull(), F.struct(*order))) for name, value in values.items()}
+    summaries = ranged.where("_is_cut").groupBy(key, "_range").agg(*[last.alias(name) for name, last in lasts.items()])
+    carried = summaries.withColumns({name: _last_before(F.col(name), _across_ranges(key)) for name in lasts})
 
-    filled = local.join(carried.dropna("all", subset=list(from_before)), [key, "_slice"], "left")
+    filled = local.join(carried, [key, "_range"], "left")
     return filled.select(*rows.columns, *[F.coalesce(name, f"_{name}").alias(name) for name in values])
 
 
+def with_place(
+    rows: DataFrame, key: str, order: Sequence[str], name: str, range_rows: int = ROWS_PER_RANGE
+) -> DataFrame:
+    """Number each key's rows from 1, like ``row_number``. The same rows are left out as by ``with_previous``."""
+    ranged = in_ranges(rows, key, order, range_rows)
+    local = ranged.withColumn(name, F.row_number().over(Window.partitionBy(key, "_range").orderBy(*order)))
+    sizes = ranged.where("_is_cut").groupBy(key, "_range").agg(F.count("*").alias("_size"))
+    offsets = sizes.withColumn("_before", F.sum("_size").over(_across_ranges(key)) - F.col("_size"))
+    place = F.zeroifnull("_before") + F.col(name)
+    return local.join(offsets, [key, "_range"], "left").select(*rows.columns, place.alias(name))
+
+
+def in_ranges(rows: DataFrame, key: str, order: Sequence[str], range_rows: int = ROWS_PER_RANGE) -> DataFrame:
+    """Add ``_range``, which rises along each key's rows, and ``_is_cut``, which is true if the key may have several.
+
+    The cuts fall between rows, by the whole order, so even rows of one instant are parted. They are drawn
+    by a hash and are the same on a retry. Their limit bounds the broadcast; it only makes ranges longer.
+    """
+    rows, position = rows.dropna(subset=[key, order[0]]), F.struct(*order)
+    # Hashing every column that can be hashed lets Spark share the input's own shuffles among its uses.
+    lot = F.xxhash64(*[name for name, kind in rows.dtypes if "map<" not in kind])
+    drawn = rows.where(F.pmod(lot, F.lit(range_rows)) == 0).orderBy(lot).limit(2**CUT_BITS - 1)
+    cuts = drawn.groupBy(key).agg(F.sort_array(F.collect_set(position)).alias("_cuts"))
+
+    # A binary search for the number of cuts before the row. Each step builds on the one before it.
+    search = [
+        f"_step{bit + 1} + if(get(_cuts, _step{bit + 1} + {2**bit - 1}) < _position, {2**bit}, 0) AS _step{bit}"
+        for bit in reversed(range(CUT_BITS))
+    ]
+    located = rows.join(F.broadcast(cuts), key, "left").withColumns({"_position": position, f"_step{CUT_BITS}": F.lit(0)})
+    found = [F.col("_step0").alias("_range"), F.col("_cuts").isNotNull().alias("_is_cut")]
+    return located.selectExpr("*", *search).select(*rows.columns, *found)
+
+
 def activity_spans(rows: DataFrame, key: str, time: str, gap: timedelta, counts: Mapping[str, Column]) -> DataFrame:
     """Reduce rows to spans ``(key, span_start, span_end, *counts)`` with no pause longer than ``gap`` inside.
 
@@ -45,8 +78,8 @@ def activity_spans(rows: DataFrame, key: str, time: str, gap: timedelta, counts:
     rows before the shuffle. ``merge_spans`` then joins neighbours.
     """
     return (
-        _sliced(rows, key, time, gap)
-        .groupBy(key, "_slice")
+        rows.dropna(subset=[key, time])
+        .groupBy(key, time_slice(time, gap).alias("_slice"))
         .agg(
             F.min(time).alias("span_start"),
             F.max(time).alias("span_end"),
@@ -77,23 +110,22 @@ def merge_spans(spans: DataFrame, key: str, gap: timedelta, counts: Sequence[str
 
 
 def steps_reached(
-    rows: DataFrame, key: str, order: Sequence[str], steps: Sequence[Column], width: timedelta = SLICE_WIDTH
+    rows: DataFrame, key: str, order: Sequence[str], steps: Sequence[Column], range_rows: int = ROWS_PER_RANGE
 ) -> DataFrame:
     """Per key, ``started_at`` and the number of leading ``steps`` that its rows meet one strictly after another.
 
-    A slice can't know how far the key had come before it, so it works out its result for every possible
+    A range can't know how far the key had come before it, so it works out its result for every possible
     start. Folding those small lookup tables in time order gives the answer.
     """
-    earlier = Window.partitionBy(key, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(key, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     total = len(steps)
 
     def met(start: int, step: int) -> str:
-        """The column that says whether a row meets this step, given ``start`` steps met before its slice."""
+        """The column that says whether a row meets this step, given ``start`` steps met before its range."""
         return f"_met_{start}_{step}"
 
-    marked = _sliced(rows, key, order[0], width).select(
-        key, "_slice", *order, *[condition.alias(met(step, step)) for step, condition in enumerate(steps)]
-    )
+    conditions = rows.select(key, *order, *[condition.alias(met(step, step)) for step, condition in enumerate(steps)])
+    marked = in_ranges(conditions, key, order, range_rows)
     for depth in range(1, total):
         marked = marked.withColumns(
             {
@@ -106,18 +138,17 @@ def steps_reached(
         furthest = [F.when(F.col(met(start, step)), step + 1) for step in reversed(range(start, total))]
         return F.max(F.coalesce(*furthest, F.lit(start)))
 
-    slices = marked.groupBy(key, "_slice").agg(
+    ranges = marked.groupBy(key, "_range").agg(
         F.min(order[0]).alias("started_at"),
         F.array(*[result_from(start) for start in range(total)], F.lit(total)).alias("results"),
     )
-    in_time_order = F.sort_array(F.collect_list(F.struct("_slice", "results")))
+    in_time_order = F.sort_array(F.collect_list(F.struct("_range", "results")))
     reached = F.aggregate(in_time_order, F.lit(0), lambda so_far, part: F.get(part["results"], so_far))
-    return slices.groupBy(key).agg(F.min("started_at").alias("started_at"), reached.alias("steps_reached"))
+    return ranges.groupBy(key).agg(F.min("started_at").alias("started_at"), reached.alias("steps_reached"))
 
 
-def _sliced(rows: DataFrame, key: str, time: str, width: timedelta) -> DataFrame:
-    sliced = rows.withColumn("_slice", time_slice(time, width))
-    return sliced.where(F.col(key).isNotNull() & F.col("_slice").isNotNull())
+def _across_ranges(key: str) -> WindowSpec:
+    return Window.partitionBy(key).orderBy("_range")
 
 
 def _last_before(value: Column, window: WindowSpec) -> Column:

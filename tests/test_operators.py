@@ -15,12 +15,20 @@ from tallyhouse.operators.baskets import frequent_pairs
 from tallyhouse.operators.components import component_roots
 from tallyhouse.operators.dedup import keep_first, keep_last
 from tallyhouse.operators.groups import with_group_figures
+from tallyhouse.operators.matching import matching, not_matching
 from tallyhouse.operators.quantiles import exact_quantiles
-from tallyhouse.operators.timeline import activity_spans, merge_spans, steps_reached, with_previous
+from tallyhouse.operators.timeline import (
+    activity_spans,
+    in_ranges,
+    merge_spans,
+    steps_reached,
+    with_place,
+    with_previous,
+)
 from tests.compare import assert_rows
 from tests.rows import at
 
-WIDTHS = [timedelta(seconds=1), timedelta(minutes=30), timedelta(days=30)]
+RANGE_ROWS = [1, 10, 100_000]
 
 
 @pytest.fixture(scope="module")
@@ -60,8 +68,8 @@ def test_group_figures_equal_those_of_the_whole_group(timeline, timeline_rows):
     assert_rows(result, [(*row, *figures(row[0])) for row in timeline_rows])
 
 
-@pytest.mark.parametrize("width", WIDTHS)
-def test_previous_values_cross_slices_and_skip_nulls(timeline, timeline_rows, width):
+@pytest.mark.parametrize("range_rows", RANGE_ROWS)
+def test_previous_values_cross_ranges_and_skip_nulls(timeline, timeline_rows, range_rows):
     expected = []
     for rows in by_key(timeline_rows).values():
         last_id = last_value = None
@@ -69,11 +77,11 @@ def test_previous_values_cross_slices_and_skip_nulls(timeline, timeline_rows, wi
             expected.append((*row, last_id, last_value))
             last_id, last_value = row[2], row[3] or last_value
     values = {"last_id": F.col("id"), "last_value": F.col("value")}
-    assert_rows(with_previous(timeline, "key", ["time", "id"], values, width), expected)
+    assert_rows(with_previous(timeline, "key", ["time", "id"], values, range_rows), expected)
 
 
-@pytest.mark.parametrize("width", WIDTHS)
-def test_steps_must_come_strictly_in_order(timeline, timeline_rows, width):
+@pytest.mark.parametrize("range_rows", RANGE_ROWS)
+def test_steps_must_come_strictly_in_order(timeline, timeline_rows, range_rows):
     # A value's bits say which steps it meets, so one row may meet several and must count for only one.
     masks = [1, 2, 4, 1]
     expected = []
@@ -84,7 +92,25 @@ def test_steps_must_come_strictly_in_order(timeline, timeline_rows, width):
         expected.append((key, rows[0][1], reached))
     assert len({row[2] for row in expected}) >= 4
     steps = [F.col("value").bitwiseAND(mask) > 0 for mask in masks]
-    assert_rows(steps_reached(timeline, "key", ["time", "id"], steps, width), expected)
+    assert_rows(steps_reached(timeline, "key", ["time", "id"], steps, range_rows), expected)
+
+
+def test_a_burst_at_one_instant_is_spread_over_ranges_and_keeps_its_order(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
+    rows = spark.range(150_000).select(key.alias("key"), F.lit(at()).alias("time"), "id")
+    order = ["time", "id"]
+    assert in_ranges(rows, "key", order).groupBy("key", "_range").count().agg(F.max("count")).first()[0] < 20_000
+    linked = with_previous(rows, "key", order, {"before": F.col("id")})
+    assert linked.where("before <=> if(key < 0 AND id > 0, id - 3, NULL)").count() == 150_000
+    assert with_place(rows, "key", order, "place").where("place = if(key < 0, id / 3, 0) + 1").count() == 150_000
+
+
+def test_matching_is_exact_even_when_the_filter_is_full(timeline, timeline_rows, monkeypatch):
+    monkeypatch.setattr("tallyhouse.operators.matching.FILTER_WORDS", 2)
+    wanted, keys = {(row[0], row[3]) for row in timeline_rows[:60]}, ["key", "value"]
+    found = [row for row in timeline_rows if (row[0], row[3]) in wanted]
+    assert_rows(matching(timeline, timeline.where("id < 60"), keys), found)
+    assert not_matching(timeline, timeline.where("id < 60"), keys).count() == len(timeline_rows) - len(found)
 
 
 @pytest.mark.parametrize("gap", [timedelta(minutes=10), timedelta(minutes=30)])
