@@ -29,7 +29,7 @@ def cohort_retention(completed_orders: DataFrame) -> DataFrame:
     )
     cells = customer_months.groupBy(
         "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since")
-    ).agg(F.count("*").alias("active_customers"), F.sum("spent").cast("double").alias("revenue"))
+    ).agg(F.count("*").alias("active_customers"), exact_sum("spent").alias("revenue"))
     size = F.first("active_customers").over(Window.partitionBy("cohort_month").orderBy("months_since"))
     return cells.select(
         "cohort_month",

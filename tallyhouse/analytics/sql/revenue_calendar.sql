@@ -5,5 +5,10 @@ SELECT d AS date_day, year(d)::INT AS year, quarter(d)::INT AS quarter, month(d)
     last_day(d) AS month_end, make_date(year(d), 3 * quarter(d) - 2, 1) AS quarter_start,
     year(d) || '-Q' || quarter(d) AS year_quarter,
     coalesce(order_count, 0) AS order_count, coalesce(gross_revenue, 0) AS gross_revenue
-FROM (SELECT range::DATE AS d FROM range(DATE '2023-01-01', DATE '2026-01-01', INTERVAL 1 DAY))
+FROM (
+    SELECT unnest(generate_series(
+        least(min(order_date), DATE '2023-01-01'), greatest(max(order_date), DATE '2025-12-31'), INTERVAL 1 DAY
+    ))::DATE AS d
+    FROM ${revenue_mart}
+)
 LEFT JOIN ${revenue_mart} ON order_date = d

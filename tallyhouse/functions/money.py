@@ -14,11 +14,14 @@ def to_cents(amount: ColumnOrName) -> Column:
 
 
 def exact_sum(amount: ColumnOrName) -> Column:
-    """Sum floating-point amounts as decimals of eight places.
+    """Sum floating-point amounts of any size, as a double that is rounded only once.
 
     A floating-point sum depends on the order of its rows, and over billions of them drifts by whole cents.
+    So amounts are added as decimals, and only what those can't hold is added as doubles: amounts from 1e16
+    on, and digits beyond the eighth place.
     """
-    return F.sum(column(amount).try_cast("decimal(28,8)"))
+    held = column(amount).try_cast("decimal(24,8)")
+    return F.zeroifnull(F.sum(held)).cast("double") + F.sum(column(amount) - F.zeroifnull(held).cast("double"))
 
 
 def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int = 2, precision: int = 18) -> Column:

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.business import customer_tier, is_completed
-from tallyhouse.functions.money import exact_sum, to_cents
+from tallyhouse.functions.money import exact_sum
 from tallyhouse.functions.times import whole_seconds_between
 from tallyhouse.models.cleaning import user_columns
 
 
 def daily_revenue(orders: DataFrame) -> DataFrame:
     """Completed orders per creation date. Undated orders form a null date; days without orders are absent."""
-    revenue = exact_sum("total_amt").cast("double")
+    revenue = exact_sum("total_amt")
     return (
         orders.where(is_completed())
         .groupBy(F.col("date_partition").alias("order_date"))
@@ -69,9 +69,9 @@ def customer_metrics(users: DataFrame, orders: DataFrame) -> DataFrame:
     return users.join(totals, "user_id", "left").select(
         *user_columns(),
         F.zeroifnull("orders").alias("lifetime_orders"),
-        F.zeroifnull("spent").cast("double").alias("lifetime_value"),
-        (F.col("spent").cast("double") / F.col("orders")).alias("avg_order_value"),
+        F.zeroifnull("spent").alias("lifetime_value"),
+        (F.col("spent") / F.col("orders")).alias("avg_order_value"),
         "first_order_at",
         "last_order_at",
-        customer_tier(to_cents("spent")).alias("customer_tier"),
+        customer_tier(F.round("spent", 2)).alias("customer_tier"),
     )
