@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import stack
 from tallyhouse.sources.table import Table
 
 
@@ -20,17 +21,17 @@ def start_history(extract: DataFrame, key: str, changed_at: str = "updated_at")
 
 
 def advance_history(
-    history: DataFrame, extract: DataFrame, key: str, run_at: datetime, changed_at: str = "updated_at"
+    latest: DataFrame, extract: DataFrame, key: str, run_at: datetime, changed_at: str = "updated_at"
 ) -> DataFrame:
-    """The history after one more full extract, which holds each key once.
+    """Each key's latest version and its successor, if any, after a full extract that holds each key once.
 
     A strictly later ``changed_at`` closes the open version and opens the next; other changes are ignored.
     A missing key closes at ``run_at``, and opens a new version if it returns. No boundary is placed before
-    the key's previous one, so versions never overlap even if clocks go back. Only each key's latest version
-    takes part in the join.
+    the key's previous one, so versions never overlap even if clocks go back.
     """
-    latest = history.where("is_latest").select(key, F.struct(*history.columns).alias("old"))
-    seen = extract.select(key, F.struct(*[name for name in history.columns if name in extract.columns]).alias("new"))
+    stored = latest.select(key, F.struct(*latest.columns).alias("old"))
+    seen = extract.select(key, F.struct(*[name for name in latest.columns if name in extract.columns]).alias("new"))
+    both = stack([stored, seen]).groupBy(key).agg(*[F.first(side, True).alias(side) for side in ("old", "new")])
     old, new = F.col("old"), F.col("new")
 
     is_open = old.isNotNull() & old["valid_to"].isNull()
@@ -43,21 +44,25 @@ def advance_history(
     valid_to = F.when(closes, boundary).otherwise(old["valid_to"])
     earlier = old.withField("valid_to", valid_to).withField("is_latest", ~opens)
     later = F.when(opens, _version(new, key, F.coalesce(old["version_no"], F.lit(0)) + 1, boundary))
-    touched = latest.join(seen, key, "full").select(F.explode(F.array(earlier, later)).alias("version"))
-    return touched.dropna().select("version.*").unionByName(history.where("NOT is_latest"))
+    return both.select(F.explode(F.array(earlier, later)).alias("version")).dropna().select("version.*")
 
 
 def record_snapshot(
     table: Table, extract: DataFrame, key: str, run_at: datetime, changed_at: str = "updated_at"
 ) -> int:
-    """Apply an extract to a stored history, creating it on the first run; return the versions it now holds.
+    """Apply an extract to a stored history, creating it on the first run; return the versions written.
 
-    A ``run_at`` without a zone means UTC.
+    The versions that a run supersedes go to a new partition, numbered in ``superseded_in``, which is never
+    read or written again. Only the latest versions, where that is null, are rewritten. A ``run_at`` without
+    a zone means UTC.
     """
-    table = table.pinned()
-    if not table.exists():
-        return table.overwrite(start_history(extract, key, changed_at))
-    return table.overwrite(advance_history(table.read(), extract, key, run_at, changed_at))
+    table = Table(table.spark, table.path, "superseded_in", format=table.layout().format)
+    if table.exists():
+        versions = advance_history(table.read([None]).drop("superseded_in"), extract, key, run_at, changed_at)
+    else:
+        versions = start_history(extract, key, changed_at)
+    superseded_in = F.when(~F.col("is_latest"), len(table.partitions()))
+    return table.replace_partitions(versions.withColumn("superseded_in", superseded_in), arranged=True)
 
 
 def extracts_in_order(extracts: DataFrame, taken_at: str = "extracted_at") -> Iterator[tuple[datetime, DataFrame]]:

@@ -19,10 +19,10 @@ SAMPLE_ROWS = 20_000
 
 
 def file_summary(table: Table) -> DataFrame:
-    """``(partition, files, bytes, rows)`` per partition, over the files that hold rows. No column is read."""
+    """``(partition, files, bytes, rows)`` per partition, over the files that hold rows."""
     if not table.partitions():
-        return few_rows(table.spark, [], "partition string, files bigint, bytes bigint, rows bigint")
-    return _files_per_partition(table.read(), table.partition_by)
+        return few_rows(table.spark, [], "partition array<string>, files bigint, bytes bigint, rows bigint")
+    return _files_per_partition(table.read(), _partition(table))
 
 
 def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
@@ -31,7 +31,6 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
     Each new file gets a task of its own, so a huge partition is rewritten in parallel and one below the
     target size becomes exactly one file. Partitions that are already compact are not touched.
     """
-    table = table.pinned()
     plan, tasks = [], 0
     for partition, files, size, _ in file_summary(table).collect():
         wanted = math.ceil(size / target_file_bytes)
@@ -41,11 +40,11 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
     if not plan:
         return 0
 
-    rows = table.read([partition for partition, _, _ in plan])
-    tagged = rows.select("*", _as_text(table.partition_by).alias("_partition"), _row_hash().alias("_hash"))
-    shares = few_rows(table.spark, plan, "_planned string, _first_task int, _files int")
+    rows = table.read(tuple(partition) for partition, _, _ in plan)
+    tagged = rows.select("*", _partition(table).alias("_partition"), _row_hash().alias("_hash"))
+    shares = few_rows(table.spark, plan, "_planned array<string>, _first_task int, _files int")
     task = (F.col("_first_task") + F.pmod("_hash", "_files")).cast("int")
-    placed = tagged.join(shares, F.col("_partition").eqNullSafe(F.col("_planned"))).repartitionById(tasks, task)
+    placed = tagged.join(shares, F.col("_partition") == F.col("_planned")).repartitionById(tasks, task)
     return table.replace_partitions(placed.select(*rows.columns), arranged=True)
 
 
@@ -64,15 +63,15 @@ def cluster(
     """
     if not columns:
         raise ValueError("name at least one column to cluster by")
-    table = table.pinned()
     if source is None and not table.partitions():
         return 0
     rows = table.read() if source is None else source
-    size, count = _files_per_partition(rows, None).select("bytes", "rows").first() or (0, 0)
+    size, count = _files_per_partition(rows, F.lit("all")).select("bytes", "rows").first() or (0, 0)
     positioned = _with_curve_position(rows.withColumn("_hash", _row_hash()), columns, count)
 
     # The row hash comes last so that equal rows, however many, can be cut between files.
-    order = [*filter(None, [table.partition_by]), "_position", *columns, "_hash"]
+    folders = table.layout().folder_columns().values() if table.layout().placing_columns else ()
+    order = [*folders, "_position", *columns, "_hash"]
     placed = positioned.repartitionByRange(max(min_files, math.ceil(size / target_file_bytes)), *order)
     with temporarily(table.spark, SKIPPABLE_TIMESTAMPS):
         return table.overwrite(placed.sortWithinPartitions(*order).select(*rows.columns), arranged=True)
@@ -107,14 +106,14 @@ def _range_bounds(sample: DataFrame, ranges: int) -> DataFrame:
     return in_order.select(*[bounds_of(F.col(name)).alias(name) for name in sample.columns])
 
 
-def _files_per_partition(stored: DataFrame, partition_by: str | None) -> DataFrame:
-    files = stored.groupBy(_as_text(partition_by).alias("partition"), "_metadata.file_path", "_metadata.file_size")
+def _files_per_partition(stored: DataFrame, partition: Column) -> DataFrame:
+    files = stored.groupBy(partition.alias("partition"), "_metadata.file_path", "_metadata.file_size")
     totals = [F.count("*").alias("files"), F.sum("file_size").alias("bytes"), F.sum("count").alias("rows")]
     return files.count().groupBy("partition").agg(*totals)
 
 
-def _as_text(partition_by: str | None) -> Column:
-    return (F.col(partition_by) if partition_by else F.lit(None)).cast("string")
+def _partition(table: Table) -> Column:
+    return F.array(*[value.cast("string") for value in table.layout().folder_columns().values()])
 
 
 def _row_hash() -> Column:

@@ -2,15 +2,17 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import partition_values, stack
+from tallyhouse.frames import stack
 from tallyhouse.functions import ColumnOrName
 from tallyhouse.operators.dedup import keep_last
+from tallyhouse.operators.matching import matching, not_matching
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.table import Batch, Table
+from tallyhouse.sources.table import Table
 
 # How many days before a table's latest date an incremental run recomputes, to take in late data.
 LOOKBACK_DAYS = 3
@@ -33,13 +35,14 @@ def merge(
     update: Assignments | None = None,
     insert: Assignments | None = None,
     update_if: Column | None = None,
+    on: Column | None = None,
 ) -> DataFrame:
     """The target's rows after SQL ``MERGE`` with a source that holds each key once.
 
     Known keys get the ``update`` columns, even nulls, if ``update_if`` holds. New keys get the ``insert``
     columns and null elsewhere. Both default to all of the source's columns; the keys themselves are always
     inserted and never updated. Other target rows stay, and a null key matches nothing. Expressions name the
-    two sides ``source`` and ``target``.
+    two sides ``source`` and ``target``. ``on`` is any condition by which to match rows in place of equal keys.
 
     A full join would always shuffle the whole target. With a left join and an anti join, Spark broadcasts a
     source that is small enough, and then only the target's keys are shuffled.
@@ -51,7 +54,7 @@ def merge(
         raise ValueError(f"the target has no column {', '.join(unknown)}")
 
     stored, batch = target.alias("target"), source.withColumn("_matched", F.lit(True)).alias("source")
-    same_key = [F.col(f"target.{key}") == F.col(f"source.{key}") for key in keys]
+    same_key = [F.col(f"target.{key}") == F.col(f"source.{key}") for key in keys] if on is None else on
     changes = F.col("_matched") if update_if is None else F.col("_matched") & update_if
 
     kept, added = [], []
@@ -72,40 +75,46 @@ def upsert(
     update: Assignments | None = None,
     insert: Assignments | None = None,
     update_if: Column | None = None,
-    batch: Batch | None = None,
+    on: Column | None = None,
 ) -> int:
     """``merge`` a source into a stored table, creating it if absent, and return the source's row count.
 
-    A source that holds a key twice is refused before anything is written. If the table is partitioned by one
-    of the keys, only the partitions that the source falls in are rewritten.
+    A source that holds a key twice, or matches one stored row twice, is refused before anything is written.
+    If rows match by their keys and those decide their partition, only the source's partitions are rewritten.
     """
-    table, source = table.pinned(), source.persist()
+    source = source.persist()
+    merged = partial(merge, source=source, keys=keys, update=update, insert=insert, update_if=update_if, on=on)
     try:
-        merged_rows = _count_unique(source, keys)
+        merged_rows, placing = _count_unique(source, keys), table.layout().placing_columns
         if not table.exists():
-            table.overwrite(merge(_first_layout(source, keys, update, insert), source, keys, (), insert), batch)
-        elif table.partition_by in keys:
-            touched = partition_values(source, table.partition_by)
-            table.replace_partitions(merge(table.read(touched), source, keys, update, insert, update_if), batch=batch)
+            table.overwrite(merge(_first_layout(source, keys, update, insert), source, keys, (), insert))
+        elif on is not None:
+            _refuse_double_matches(table.read(), source, on)
+            table.overwrite(merged(table.read()))
+        elif placing and placing <= set(keys):
+            table.replace_partitions(merged(table.read(table.partitions_of(source))))
         else:
-            table.overwrite(merge(table.read(), source, keys, update, insert, update_if), batch)
+            table.overwrite(merged(table.read()))
         return merged_rows
     finally:
         source.unpersist()
 
 
-def merge_latest(
-    table: Table, source: DataFrame, keys: Sequence[str], order: Sequence[str], batch: Batch | None = None
-) -> int:
+def merge_latest(table: Table, source: DataFrame, keys: Sequence[str], order: Sequence[str]) -> int:
     """Add rows to a partitioned table that keeps each key's last row by ``order``; return the rows rewritten.
 
     A key may move to another partition. Its old one is found by scanning just the stored keys, and only the
     partitions that a key leaves or enters are rewritten.
     """
-    source, table = materialize(source), table.pinned()
-    rivals = table.read().join(source, list(keys), "left_semi")
-    touched = partition_values(stack([rivals, source]), table.partition_by)
-    return table.replace_partitions(keep_last(stack([table.read(touched), source]), keys, order), touched, batch)
+    source = materialize(source)
+    touched = table.partitions_of(stack([matching(table.read(), source, keys), source]))
+    return table.replace_partitions(keep_last(stack([table.read(touched), source]), keys, order), touched)
+
+
+def replace_rows(table: Table, removed: DataFrame, added: DataFrame) -> int:
+    """Exchange some stored rows for others, rewriting only their partitions; return the rows rewritten."""
+    touched = table.partitions_of(stack([removed, added]))
+    return table.replace_partitions(stack([not_matching(table.read(touched), removed, removed.columns), added]), touched)
 
 
 def lookback_cutoff(latest_date: ColumnOrName, lookback_days: int = LOOKBACK_DAYS) -> Column:
@@ -158,6 +167,12 @@ def _first_layout(
     return sides.select(*[value.alias(name) for name, value in columns.items()]).limit(0)
 
 
+def _refuse_double_matches(target: DataFrame, source: DataFrame, on: Column) -> None:
+    pairs, matched = (target.alias("target").join(source.alias("source"), on, how) for how in ("inner", "left_semi"))
+    if pairs.count() > matched.count():
+        raise DuplicateKeyError("more than one row of the batch matches the same stored row")
+
+
 def _count_unique(source: DataFrame, keys: Sequence[str]) -> int:
     has_key = F.lit(True)
     for key in keys:

@@ -16,6 +16,7 @@ from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.streaming import ingest
+from tallyhouse.streaming.runner import StreamRun
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +35,7 @@ def ingest_topic(
     """Land a topic's messages from where the last run stopped. User messages also update silver."""
     if topic not in TOPICS:
         raise ValueError(f"unknown topic {topic!r}; choose from {', '.join(TOPICS)}")
-    messages, run = broker.stream(topic, batch_limit), lake.stream_run(topic, interval)
+    messages, run = broker.stream(topic, batch_limit), StreamRun(lake.checkpoint(topic), interval)
     if topic == "clickstream":
         ingest.land_events(messages, lake.bronze_events, run)
     elif topic == "orders":

@@ -7,7 +7,9 @@ from tallyhouse.session import prepare
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.table import Table
-from tallyhouse.streaming.runner import StreamRun
+
+# Tables that are updated by key are cut into this many buckets, so that a small update rewrites few files.
+KEY_BUCKETS = 4
 
 
 class Lake:
@@ -15,13 +17,15 @@ class Lake:
 
     ``archive`` is a dataset of inputs that were landed before this lake existed. Its rows count as bronze and
     are read where they lie. Large facts are partitioned by date; tables of one row per day are not, since
-    that would make one file per row.
+    that would make one file per row. Choose ``buckets`` so that a bucket of the users, or of one day's live
+    rows, is about one large file; a table keeps the number with which it was first written.
     """
 
-    def __init__(self, spark: SparkSession, root: str, archive: Dataset | None = None):
+    def __init__(self, spark: SparkSession, root: str, archive: Dataset | None = None, buckets: int = KEY_BUCKETS):
         self.spark = prepare(spark)
         self.root = root.rstrip("/")
         self.archive = archive
+        self.buckets = buckets
 
         self.bronze_events = self.table("bronze/clickstream", "date_partition")
         self.bronze_orders = self.table("bronze/orders", "date_partition")
@@ -30,7 +34,8 @@ class Lake:
         self.events = self.table("silver/clickstream", "date_partition")
         self.orders = self.table("silver/orders", "date_partition")
         self.sessions = self.table("silver/sessions", "date_partition")
-        self.users = self.table("silver/users")
+        self.session_days = self.table("silver/session_days", "date_partition")
+        self.users = self.table("silver/users", bucket_by="user_id")
 
         self.daily_revenue = self.table("gold/daily_revenue")
         self.conversion_funnel = self.table("gold/conversion_funnel")
@@ -41,15 +46,16 @@ class Lake:
         """A new, empty lake in the shared working folder, with a dataset as its archive."""
         return cls(spark, scratch_folder(spark, "lake"), Dataset(spark, data_dir))
 
-    def table(self, name: str, partition_by: str | None = None) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", partition_by)
+    def table(self, name: str, partition_by: str | None = None, bucket_by: str | None = None) -> Table:
+        return Table(self.spark, f"{self.root}/{name}", partition_by, bucket_by, self.buckets if bucket_by else 1)
 
     def copy_of(self, table: str, partition_by: str | None = None) -> Table:
         """Where an operational table's copy lives, apart from the messages of a topic with the same name."""
         return self.table(f"bronze/db_{table}", partition_by)
 
-    def stream_run(self, name: str, interval: str | None = None, large_state: bool = False) -> StreamRun:
-        return StreamRun(f"{self.root}/checkpoints/{name}", interval, large_state)
+    def checkpoint(self, stream: str) -> str:
+        """Where a stream saves its progress."""
+        return f"{self.root}/checkpoints/{stream}"
 
     def landed_events(self) -> DataFrame:
         """All event messages, archived or landed here."""

@@ -5,76 +5,70 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallyhouse.plans.lake import Lake
-from tallyhouse.session import heap_bytes
 from tallyhouse.sources.broker import Broker
 from tallyhouse.sources.dataset import Dataset
-from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.table import Table
 from tallyhouse.streaming import events, ingest, orders
+from tallyhouse.streaming.replay import in_arrival_order
 from tallyhouse.streaming.runner import StreamRun
 
-# A replayed table is small below this share of the heap, since its state takes several times its Parquet size.
-SMALL_REPLAY = 1 / 16
+DECODERS = {"clickstream": ingest.decode_events, "orders": ingest.decode_orders}
 
 
 @dataclass(frozen=True)
 class LiveTables:
     """Each method runs one stream and returns the table it keeps.
 
-    The streams read the ``broker``'s topics. Without a broker they replay the lake's archive.
+    The streams read the ``broker``'s topics. Without a broker they replay the lake's archive. ``StreamRun``
+    explains the last three settings.
     """
 
     lake: Lake
     broker: Broker | Dataset | None = None
     batch_limit: int | None = None
     interval: str | None = None
+    state_store: str = StreamRun.state_store
+    state_partitions: int | None = None
 
     def clean_events(self) -> Table:
         """Each valid event once, as it first arrived."""
-        table = self.lake.table("live/clickstream", "date_partition")
-        events.pass_on_first_arrivals(self._events(), table, self._run("clickstream"))
+        table, run = self.lake.table("live/clickstream", "date_partition"), self._run("clickstream")
+        events.pass_on_first_arrivals(self._landed("clickstream", run), table, run)
         return table
 
     def sessions(self) -> Table:
         """Each browser's sessions, open ones included."""
-        table = self.lake.table("live/sessions", "end_date")
-        events.track_sessions(self._events(), table, self._run("sessions"))
+        table, run = self.lake.table("live/sessions", "end_date", "anonymous_id"), self._run("sessions")
+        events.track_sessions(self._landed("clickstream", run), table, run)
         return table
 
     def traffic(self) -> Table:
         """Events per type and sliding window."""
-        table = self.lake.table("live/traffic")
-        events.count_traffic(self._events(), table, self._run("traffic"))
+        table, run = self.lake.table("live/traffic"), self._run("traffic")
+        events.count_traffic(self._landed("clickstream", run), table, run)
         return table
 
     def daily_revenue(self) -> Table:
         """Revenue per day from each order's newest version."""
-        table = self.lake.table("live/daily_revenue")
-        completed = self.lake.table("live/completed_orders", "date_partition")
-        orders.track_daily_revenue(self._orders(), table, completed, self._run("daily_revenue", "bronze_orders"))
+        table, run = self.lake.table("live/daily_revenue"), self._run("daily_revenue")
+        completed = self.lake.table("live/completed_orders", "date_partition", "order_id")
+        orders.track_daily_revenue(self._landed("orders", run), table, completed, run)
         return table
 
     def purchase_matches(self) -> Table:
         """Purchase events with their orders, or with none."""
-        table = self.lake.table("live/purchase_matches", "day")
+        table, run = self.lake.table("live/purchase_matches", "day", "user_id"), self._run("purchase_matches")
         signals = self.lake.table("live/purchase_signals", "day")
-        orders.track_purchase_matches(self._events(), self._orders(), table, signals, self._run("purchase_matches"))
+        orders.track_purchase_matches(self._landed("clickstream", run), self._landed("orders", run), table, signals, run)
         return table
 
-    def _events(self) -> DataFrame:
-        if self.broker:
-            return ingest.decode_events(self.broker.stream("clickstream", self.batch_limit))
-        return self.lake.archive.stream("bronze_clickstream", self.batch_limit)
+    def _landed(self, topic: str, run: StreamRun) -> DataFrame:
+        source, name = (self.broker, topic) if self.broker else (self.lake.archive, f"bronze_{topic}")
+        if isinstance(source, Dataset) and self.batch_limit:
+            stream = in_arrival_order(source.stream(name), name, self.batch_limit, run)
+        else:
+            stream = source.stream(name, self.batch_limit)
+        return DECODERS[topic](stream) if self.broker else stream
 
-    def _orders(self) -> DataFrame:
-        if self.broker:
-            return ingest.decode_orders(self.broker.stream("orders", self.batch_limit))
-        return self.lake.archive.stream("bronze_orders", self.batch_limit)
-
-    def _run(self, name: str, archived_table: str = "bronze_clickstream") -> StreamRun:
-        """State may stay on the heap, which is faster, only for a one-off replay that is known to be small."""
-        spark = self.lake.spark
-        is_small = not (self.broker or self.interval) and (
-            Folder(spark, self.lake.archive.path(archived_table)).total_bytes() < SMALL_REPLAY * heap_bytes(spark)
-        )
-        return self.lake.stream_run(f"live/{name}", self.interval, large_state=not is_small)
+    def _run(self, name: str) -> StreamRun:
+        return StreamRun(self.lake.checkpoint(f"live/{name}"), self.interval, self.state_store, self.state_partitions)

@@ -1,9 +1,10 @@
 """The lake's whole night as one job."""
 
+from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
-from tallyhouse.plans.bronze import extract_tables, ingest_topic
+from tallyhouse.plans.bronze import NIGHTLY_EXTRACTS, extract_tables, ingest_topic
 from tallyhouse.plans.gold import run_gold
 from tallyhouse.plans.lake import Lake
 from tallyhouse.plans.serving import ServingFolder, export_gold
@@ -23,15 +24,16 @@ def run_night(
     today: date,
     gate: bool = False,
     incremental: bool = False,
+    extracts: Mapping[str, str | None] = NIGHTLY_EXTRACTS,
 ) -> dict[str, dict]:
     """Land, extract, rebuild silver and gold, validate and export; return each stage's row counts or verdicts.
 
     A stage starts only after the previous one succeeded. Validation comes before the export, so that with
     ``gate`` a failed suite keeps the night's figures off the dashboards. ``incremental`` is passed to the
-    silver stage.
+    silver stage. ``extracts`` names the operational tables to copy, each with its partition column or None.
     """
     landing = {topic: partial(ingest_topic, lake, broker, topic) for topic in ("clickstream", "orders")}
-    bronze = run_together(lake.spark, {**landing, "extract": partial(extract_tables, lake, database)})
+    bronze = run_together(lake.spark, {**landing, "extract": partial(extract_tables, lake, database, extracts)})
     report = {"extract": bronze["extract"]}
     report["silver"] = run_silver(lake, incremental=incremental)
     report["gold"] = run_gold(lake)

@@ -32,3 +32,6 @@ COUNTRY_LOOKUP = "country_code string, country_name string, region string"
 
 # The columns that put a topic's messages in arrival order, most significant first.
 ARRIVAL_ORDER = ("arrived_at", "msg_offset", "msg_partition")
+
+# The columns that identify a message within its topic.
+MESSAGE_ID = ("msg_partition", "msg_offset")

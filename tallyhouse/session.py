@@ -17,8 +17,13 @@ Result = TypeVar("Result")
 # Parquet's default encoding of timestamps, INT96, has no statistics, so scans could not skip files by time.
 SKIPPABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+SEMANTICS = {
+    "spark.sql.session.timeZone": "UTC",
+    # A JSON object that repeats a name is well formed, and the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
 LAUNCH_SETTINGS = {
-    **SKIPPABLE_TIMESTAMPS,
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -26,15 +31,6 @@ LAUNCH_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# Stream state grows with the number of ids, beyond what a heap can hold.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 _CHANGING_SETTINGS = threading.RLock()
 
 
@@ -47,8 +43,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Put an existing session in UTC, which defines every date here, and fill in tuning it leaves unset."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Give an existing session the settings that results depend on, and fill in tuning it leaves unset."""
+    for key, value in SEMANTICS.items():
+        spark.conf.set(key, value)
     for key, value in tuning(spark.sparkContext.defaultParallelism, is_single_process(spark)).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -58,6 +55,7 @@ def prepare(spark: SparkSession) -> SparkSession:
 def tuning(cores: int, single_process: bool) -> dict[str, str]:
     """Defaults that suit the jobs better than Spark's own. None of them changes a result."""
     everywhere = {
+        **SKIPPABLE_TIMESTAMPS,
         # Split a hot join key even where that costs the next step a shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # List date folders with one task per core, not one per folder.
@@ -70,7 +68,7 @@ def tuning(cores: int, single_process: bool) -> dict[str, str]:
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         }
     # Adaptive execution merges shuffle partitions that turn out small, but can't split those of an aggregate.
-    return everywhere | STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(max(200, 8 * cores))}
+    return everywhere | {"spark.sql.shuffle.partitions": str(max(200, 8 * cores))}
 
 
 @contextmanager
@@ -95,11 +93,6 @@ def is_single_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def heap_bytes(spark: SparkSession) -> int:
-    """The most memory that the session's own JVM may use."""
-    return spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory()
-
-
 def run_together(spark: SparkSession, tasks: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
     """Submit independent Spark jobs at once, so that one job's tail doesn't leave the cluster idle.
 

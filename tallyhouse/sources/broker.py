@@ -6,8 +6,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The most messages in one batch, unless the caller sets another limit.
-MESSAGES_PER_BATCH = 50_000
+# The most messages in one batch, unless the caller sets another limit. Other topics have none.
+MESSAGES_PER_BATCH = {"clickstream": 50_000}
 
 
 @dataclass(frozen=True)
@@ -19,16 +19,17 @@ class Broker:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def stream(self, topic: str, batch_limit: int | None = None) -> DataFrame:
-        """A topic from its earliest message, with at most ``batch_limit`` messages in a batch."""
+        """A topic from its earliest message, with at most ``batch_limit`` messages in a batch; 0 is no limit."""
         return as_messages(self.spark.readStream.load(format="kafka", **self.reader_options(topic, batch_limit)))
 
     def reader_options(self, topic: str, batch_limit: int | None = None) -> dict[str, str]:
         """The connector's options for reading a topic."""
+        limit = MESSAGES_PER_BATCH.get(topic) if batch_limit is None else batch_limit
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": topic,
             "startingOffsets": "earliest",
-            "maxOffsetsPerTrigger": str(batch_limit or MESSAGES_PER_BATCH),
+            **({"maxOffsetsPerTrigger": str(limit)} if limit else {}),
             # Cut a busy partition's messages into several tasks.
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
             **self.options,

@@ -4,9 +4,11 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tallyhouse.session import is_single_process
 from tallyhouse.sources.folders import Folder
 
 
@@ -35,13 +37,15 @@ def materialize_with(rows: DataFrame, measure: Column) -> tuple[DataFrame, objec
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not is_single_process(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    own_folder = tempfile.mkdtemp(prefix="tallyhouse-")
-    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
-    return context.getCheckpointDir()
+    return root or _own_folder()
+
+
+@cache
+def _own_folder() -> str:
+    """A folder on this machine, for a session whose tasks all run in its own process."""
+    folder = tempfile.mkdtemp(prefix="tallyhouse-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file:{folder}"

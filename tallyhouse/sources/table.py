@@ -1,25 +1,23 @@
-"""Parquet tables whose writes take effect all at once.
+"""Stored tables: ordinary partitioned folders, written by Spark's own writers and readable by any tool.
 
-Overwriting a Parquet folder in place destroys the old rows before the new ones are safe, and is impossible
-when the new rows are computed from the old. So every write goes to a folder of its own and is then
-published by a small numbered file that lists the folders making up the table::
+Rows are replaced by dynamic partition overwrite. Spark stages the new files and swaps them in only once every
+task has succeeded, so a stopped job leaves the earlier rows intact, and new rows may be computed from old ones.
+A table without partition columns is given one bucket folder in order to be written the same way::
 
-    orders/data/write_id=w3f2a.../date_partition=2025-06-30/part-....parquet
-    orders/versions/0000000007.json
-
-A job that stops half way leaves the earlier table intact, and replacing some dates never copies the others.
+    orders/date_partition=2025-06-30/part-....parquet
+    daily_revenue/key_bucket=0/part-....parquet
 """
 
 import json
 import logging
-import uuid
-from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field
+import random
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import date
-from typing import NamedTuple
+from functools import cached_property
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,191 +26,171 @@ from tallyhouse.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
-PartitionValue = str | int | date | None
-
-
-class Batch(NamedTuple):
-    """One micro-batch of one stream. A table applies each batch once, however often it is replayed."""
+BUCKET = "key_bucket"
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# Holds what folder names can't tell: the types of the partition columns, and the columns of an empty table.
+LAYOUT_FILE = "_layout.json"
 
-    stream: str
-    number: int
+# The values in one folder's path, as text. Where partitions are named, leading values stand for all below them.
+Partition = tuple[str | None, ...]
 
 
 @dataclass(frozen=True)
-class _Version:
-    number: int = 0
+class Layout:
+    """How rows are laid out: by the values of ``partition_by``, and then by a hash of ``bucket_by``."""
+
+    partition_by: list[str]
+    bucket_by: str | None
+    buckets: int
+    format: str
     schema: dict | None = None
-    partition_by: str | None = None
-    folders: list[str] = field(default_factory=list)
-    batches: dict[str, int] = field(default_factory=dict)
+
+    @property
+    def placing_columns(self) -> set[str]:
+        """The columns that decide a row's folder."""
+        return {*self.partition_by, self.bucket_by} - {None}
+
+    def folder_columns(self) -> dict[str, Column]:
+        columns = {name: F.col(name) for name in self.partition_by}
+        if self.bucket_by:
+            return columns | {BUCKET: F.pmod(F.hash(F.col(self.bucket_by).cast("string")), F.lit(self.buckets))}
+        return columns or {BUCKET: F.lit(0)}
 
 
 class Table:
-    """A stored table, optionally partitioned by one column. One job writes it at a time; any number may read.
+    """A table in any of Spark's file formats. Once written, it keeps the layout of its first write.
 
-    The writing methods return the number of rows written. They gather each partition's rows into few files
-    and split oversized partitions, unless ``arranged`` says that the caller has laid the rows out.
+    It has one writer at a time, and a read is good only until its partitions are next replaced. The writing
+    methods return the number of rows written. They gather each partition's rows into few files and split
+    oversized partitions, unless ``arranged`` says that the caller has laid the rows out.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | Sequence[str] | None = None,
+        bucket_by: str | None = None,
+        buckets: int = 1,
+        format: str = "parquet",
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._partition_by = partition_by
-        self._pinned: _Version | None = None
-
-    def pinned(self) -> "Table":
-        """The table as it is now, for one write computed from its rows. That write fails if another got in first."""
-        snapshot = Table(self.spark, self.path, self._partition_by)
-        snapshot._pinned = self._current()
-        return snapshot
-
-    @property
-    def partition_by(self) -> str | None:
-        return self._partition_by or self._current().partition_by
-
-    @property
-    def version(self) -> int:
-        """The number of writes so far."""
-        return self._current().number
+        columns = [partition_by] if isinstance(partition_by, str) else list(partition_by or ())
+        self._first_layout = Layout(columns, bucket_by, buckets, format)
 
     def exists(self) -> bool:
-        return self.version > 0
+        return self._folder.holds(LAYOUT_FILE)
 
-    def partitions(self) -> set[str | None]:
-        """The partition values that have rows, as text."""
-        return {_partition_of(folder) for folder in self._existing().folders}
+    def layout(self) -> Layout:
+        return Layout(**json.loads(self._folder.read_text(LAYOUT_FILE))) if self.exists() else self._first_layout
 
-    def last_batch(self, stream: str) -> int | None:
-        """The number of the last batch of a stream that the table has applied."""
-        return self._current().batches.get(stream)
+    def partitions(self) -> set[Partition]:
+        """The partitions that have a folder, emptied ones included."""
+        return set(self._folders(self.layout()))
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions in which these rows belong."""
+        values = [F.nullif(value.cast("string"), F.lit("")) for value in self.layout().folder_columns().values()]
+        return {tuple(row) for row in rows.select(*values).distinct().collect()}
 
     def read(self, partitions: Iterable | None = None, if_absent: StructType | None = None) -> DataFrame:
-        """The current rows, of all partitions or of those given. Later writes don't change the result.
+        """The rows of all partitions or of those named.
 
         A table that was never written is an error, or is empty with the schema ``if_absent``.
         """
-        if if_absent is not None and not self.exists():
-            return no_rows(self.spark, if_absent)
-        wanted = None if partitions is None else _as_text(partitions)
-        return self._read(lambda folder: wanted is None or _partition_of(folder) in wanted)
-
-    def read_written_after(self, version: int) -> DataFrame:
-        """The current rows that were written or rewritten after a version; all of them if its file is gone."""
-        name = _version_file(version)
-        is_kept = self._versions().last_name(name)
-        earlier = set(json.loads(self._versions().read_text(name))["folders"]) if is_kept else set()
-        return self._read(lambda folder: folder not in earlier)
-
-    def overwrite(self, rows: DataFrame, batch: Batch | None = None, arranged: bool = False) -> int:
-        """Replace all rows, and the schema with them."""
-        return self._write(rows, None, batch, arranged)
-
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
-        """Add rows. Columns that only one side has are null on the other."""
-        return self._write(rows, lambda written: set(), batch, arranged=False)
-
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable = (), batch: Batch | None = None, arranged: bool = False
-    ) -> int:
-        """Replace the partitions that the rows fall in, and empty those of ``partitions`` that get no rows."""
-        return self._write(rows, lambda written: written | _as_text(partitions), batch, arranged)
-
-    def unused_folders(self) -> list[str]:
-        """The folders of failed and replaced writes, whole or by partition. Removing them is a retention job's task."""
-        used, data = set(self._existing().folders), f"{self.path}/data"
-        used_writes = {folder.partition("/")[0] for folder in used}
-        unused = set(Folder(self.spark, data).names()) - used_writes
-        for write_id in used_writes - used:
-            unused |= set(self._partition_folders(write_id)) - used
-        return sorted(f"{data}/{folder}" for folder in unused)
-
-    def _partition_folders(self, write_id: str) -> list[str]:
-        names = Folder(self.spark, f"{self.path}/data/{write_id}").names()
-        return [f"{write_id}/{name}" for name in names if "=" in name]
-
-    def _versions(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/versions")
-
-    def _current(self) -> _Version:
-        if self._pinned:
-            return self._pinned
-        newest = self._versions().last_name("*.json")
-        return _Version(**json.loads(self._versions().read_text(newest))) if newest else _Version()
-
-    def _existing(self) -> _Version:
-        version = self._current()
-        if not version.number:
+        layout = self.layout()
+        if layout.schema is None and if_absent is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        return version
-
-    def _read(self, is_wanted: Callable[[str], bool]) -> DataFrame:
-        version = self._existing()
-        schema = StructType.fromJson(version.schema)
-        paths = [f"{self.path}/data/{folder}" for folder in version.folders if is_wanted(folder)]
-        if not paths:
+        schema = StructType.fromJson(layout.schema) if layout.schema else if_absent
+        paths = [self.path] if partitions is None else list(self._folders(layout, partitions).values())
+        if not (layout.schema and paths):
             return no_rows(self.spark, schema)
-        rows = self.spark.read.schema(schema).option("basePath", f"{self.path}/data").parquet(*paths)
+        rows = self.spark.read.load(paths, layout.format, schema, basePath=self.path)
         return rows.selectExpr(*[f"`{name}`" for name in schema.names])
 
-    def _write(
-        self, rows: DataFrame, replaced: Callable[[set], set] | None, batch: Batch | None, arranged: bool
-    ) -> int:
-        """Write and publish. ``replaced`` maps the partitions written to those to drop; None drops everything."""
-        before = self._current()
-        if batch and before.batches.get(batch.stream, -1) >= batch.number:
-            # The rows are still computed, since a stateful stream saves its state only as they are consumed.
-            rows.write.format("noop").mode("append").save()
-            return 0
-        schema, partition_by = rows.schema.toNullable(), self._partition_by or before.partition_by
-        if replaced and before.number:
-            if partition_by != before.partition_by:
-                raise ValueError(f"{self.path} is partitioned by {before.partition_by}, not by {partition_by}")
-            schema = _widened(StructType.fromJson(before.schema), schema)
-
-        # The letter keeps Spark from ever trying to read the id as a number.
-        write_id = f"write_id=w{uuid.uuid4().hex}"
-        folders, count = self._write_files(rows, write_id, partition_by, arranged)
-        if replaced:
-            dropped = replaced({_partition_of(folder) for folder in folders})
-            folders = [folder for folder in before.folders if _partition_of(folder) not in dropped] + folders
-
-        batches = {**before.batches, batch.stream: batch.number} if batch else before.batches
-        after = _Version(before.number + 1, schema.jsonValue(), partition_by, folders, batches)
-        self._versions().publish_text(_version_file(after.number), json.dumps(asdict(after)))
-        log.info("wrote %d rows to %s", count, self.path)
+    def overwrite(self, rows: DataFrame, arranged: bool = False) -> int:
+        """Replace all rows, and the schema with them."""
+        layout = self._layout_for_writing()
+        count = self._replace(rows, layout, None, arranged)
+        self._publish(layout, rows.schema)
         return count
 
-    def _write_files(
-        self, rows: DataFrame, write_id: str, partition_by: str | None, arranged: bool
-    ) -> tuple[list[str], int]:
-        if partition_by and not arranged:
-            rows = rows.hint("rebalance", partition_by)
-        target, written = f"{self.path}/data/{write_id}", Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(target, partitionBy=partition_by, compression="zstd")
-        return (self._partition_folders(write_id) if partition_by else [write_id]), written.get["rows"]
-
-
-def _version_file(number: int) -> str:
-    return f"{number:010d}.json"
-
-
-def _partition_of(folder: str) -> str | None:
-    value = folder.partition("/")[2].partition("=")[2]
-    return None if value in ("", "__HIVE_DEFAULT_PARTITION__") else unquote(value)
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable = (), arranged: bool = False) -> int:
+        """Replace the partitions that the rows fall in, and then empty those of ``partitions`` that got no rows."""
+        layout = self._layout_for_writing()
+        self._publish(layout, _with_new_columns(layout, rows.schema))
+        return self._replace(rows, layout, partitions, arranged)
 
+    def append(self, rows: DataFrame) -> int:
+        """Add rows. Columns that only one side has are null on the other."""
+        layout = self._layout_for_writing()
+        self._publish(layout, _with_new_columns(layout, rows.schema))
+        return self._write(rows, layout, "append", arranged=False)[0]
+
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
+
+    def _layout_for_writing(self) -> Layout:
+        layout, asked = self.layout(), self._first_layout.partition_by
+        if asked and asked != layout.partition_by:
+            raise ValueError(f"{self.path} is partitioned by {layout.partition_by}, not by {asked}")
+        return layout
+
+    def _publish(self, layout: Layout, schema: StructType) -> None:
+        described = replace(layout, schema=schema.toNullable().jsonValue())
+        if described != layout:
+            self._folder.write_text(LAYOUT_FILE, json.dumps(asdict(described)))
+
+    def _folders(self, layout: Layout, named: Iterable | None = None) -> dict[Partition, str]:
+        wanted = {()} if named is None else set(map(_as_partition, named))
+        pattern = "/".join(f"{name}=*" for name in layout.folder_columns())
+        found = {_partition_at(folder): f"{self.path}/{folder}" for folder in wanted and self._folder.find(pattern)}
+        return {at: folder for at, folder in found.items() if any(at[:n] in wanted for n in range(len(at) + 1))}
+
+    def _replace(self, rows: DataFrame, layout: Layout, named: Iterable | None, arranged: bool) -> int:
+        before = self._folders(layout, named)
+        count, written = self._write(rows, layout, "overwrite", arranged)
+        for partition in before.keys() - written:
+            nothing = no_rows(self.spark, rows.drop(*layout.partition_by).schema)
+            nothing.write.save(before[partition], layout.format, "overwrite")
+        return count
 
-def _as_text(partitions: Iterable[PartitionValue]) -> set[str | None]:
-    """Partition values as Spark spells them in folder names, where empty text is null."""
-    spelled = set()
-    for value in partitions:
+    def _write(self, rows: DataFrame, layout: Layout, mode: str, arranged: bool) -> tuple[int, set[Partition]]:
+        folders = layout.folder_columns()
+        if BUCKET in folders:
+            rows = rows.select("*", folders[BUCKET].alias(BUCKET))
+        if layout.placing_columns and not arranged:
+            rows = rows.hint("rebalance", *folders)
+        as_text = "array<struct<" + ", ".join(f"`{name}`: string" for name in folders) + ">>"
+        figures = F.count("*").alias("rows"), F.collect_set(F.struct(*folders)).cast(as_text).alias("partitions")
+        written = Observation()
+        writer = rows.observe(written, *figures).write.options(partitionOverwriteMode="dynamic", compression="zstd")
+        # An attempt number of its own keeps a write from committing the task files that a killed job left behind.
+        writer = writer.option("mapreduce.job.application.attempt.id", random.SystemRandom().randrange(1, 2**31))
+        writer.save(self.path, layout.format, mode, list(folders))
+        outcome = written.get
+        log.info("wrote %d rows to %s", outcome["rows"], self.path)
+        return outcome["rows"], {_as_partition(tuple(values)) for values in outcome["partitions"]}
+
+
+def _partition_at(folder: str) -> Partition:
+    values = (level.partition("=")[2] for level in folder.split("/"))
+    return tuple(None if value == NULL_FOLDER else unquote(value) for value in values)
+
+
+def _as_partition(named: object) -> Partition:
+    """One value or a tuple of values as Spark spells them in folder names, where empty text is null."""
+    values = named if isinstance(named, tuple) else (named,)
+    for value in values:
         if value is not None and type(value) not in (str, int, date):
             raise TypeError(f"name a partition of type {type(value).__name__} by its text")
-        spelled.add(None if value in (None, "") else str(value))
-    return spelled
+    return tuple(None if value in (None, "") else str(value) for value in values)
 
 
-def _widened(stored: StructType, new: StructType) -> StructType:
+def _with_new_columns(layout: Layout, new: StructType) -> StructType:
+    stored = StructType.fromJson(layout.schema) if layout.schema else StructType()
     known = {column.name: column.dataType.simpleString() for column in stored}
     for column in new:
         if known.get(column.name) not in (None, column.dataType.simpleString()):

@@ -10,11 +10,11 @@ from tallyhouse.functions.text import label
 from tallyhouse.models.cleaning import EVENTS
 from tallyhouse.models.sessions import SESSION_TIMEOUT
 from tallyhouse.operators.dedup import top_per_key
-from tallyhouse.operators.merge import merge
+from tallyhouse.operators.merge import merge, replace_rows
 from tallyhouse.operators.timeline import activity_spans, merge_spans
 from tallyhouse.schemas import ARRIVAL_ORDER
-from tallyhouse.sources.table import Batch, Table
-from tallyhouse.streaming.runner import StreamRun, computed_once, first_seen
+from tallyhouse.sources.table import Table
+from tallyhouse.streaming.runner import Batch, StreamRun, append_once, computed_once, first_seen
 
 # Live figures leave out an event whose own time is further than this from its arrival.
 CLOCK_TOLERANCE = timedelta(days=3)
@@ -34,7 +34,8 @@ def pass_on_first_arrivals(landed: DataFrame, table: Table, run: StreamRun) -> N
         in_order = [F.asc_nulls_first(name) for name in ARRIVAL_ORDER]
         leading = top_per_key(rows, ["event_id"], in_order, 2, rank="place")
         follows_marker = F.lag("is_new_id").over(Window.partitionBy("event_id").orderBy(*in_order))
-        table.append(leading.withColumn("is_new_id", follows_marker).where("is_new_id").select(*valid.columns), batch)
+        firsts = leading.withColumn("is_new_id", follows_marker).where("is_new_id").select(*valid.columns)
+        append_once(table, firsts, ["event_id"], batch)
 
     run.consume(stack([valid, new_ids]), write, output_mode="update")
 
@@ -42,13 +43,18 @@ def pass_on_first_arrivals(landed: DataFrame, table: Table, run: StreamRun) -> N
 def count_traffic(
     landed: DataFrame, table: Table, run: StreamRun, length: str = "1 hour", slide: str = "15 minutes"
 ) -> None:
-    """Keep a table of events per type and sliding window, windows that are still open included."""
-    added_up = {"event_count": F.col("target.event_count") + F.col("source.event_count")}
+    """Keep a table of events per type and sliding window, windows that are still open included.
+
+    Each row remembers the last ``batch`` added to it, so a replay is not counted twice.
+    """
+    added_up = {"event_count": F.expr("target.event_count + source.event_count"), "batch": F.col("source.batch")}
+    is_new = F.col("target.batch") != F.col("source.batch")
 
     @computed_once
     def add(counts: DataFrame, batch: Batch) -> None:
+        counts = counts.withColumn("batch", F.lit(batch.number).cast("bigint"))
         stored = table.read(if_absent=counts.schema)
-        table.overwrite(merge(stored, counts, ["window_start", "event_type"], update=added_up), batch)
+        table.overwrite(merge(stored, counts, ["window_start", "event_type"], added_up, update_if=is_new))
 
     def write(new_events: DataFrame, batch: Batch) -> None:
         counts = new_events.groupBy(F.window("event_ts", length, slide), "event_type").count()
@@ -62,36 +68,53 @@ def track_sessions(landed: DataFrame, table: Table, run: StreamRun, timeout: tim
     """Keep a table of each browser's sessions, open ones included. It must be partitioned by ``end_date``.
 
     Spark's ``session_window`` would show a session only once the watermark has closed it, days later. Here a
-    batch's events are reduced to spans and fused with the stored sessions that end late enough to meet them,
-    so only the last few days' partitions are read and replaced.
+    batch's events are reduced to spans and fused with the stored sessions of the same browsers that lie near
+    them, and only the partitions of those sessions are replaced. A session remembers the ``batch`` that last
+    changed it; on a replay its count already includes everything that fuses with it.
     """
     events = _timely_events(landed.where(F.col("anonymous_id").isNotNull()), F.col("anonymous_id"))
     as_span = {"session_start": "span_start", "session_end": "span_end"}
 
-    @computed_once
-    def write(new_events: DataFrame, batch: Batch) -> None:
-        spans = activity_spans(new_events, "anonymous_id", "event_ts", timeout, {"event_count": F.count("*")})
-        within_reach = []
-        if table.exists():
-            first_day = new_events.agg(F.to_date(F.min("event_ts") - timeout)).first()[0]
-            within_reach = [day for day in table.partitions() if first_day and day >= str(first_day)]
-            spans = stack([spans, table.read(within_reach).withColumnsRenamed(as_span)])
-        sessions = merge_spans(spans, "anonymous_id", timeout, ["event_count"]).select(
+    def fused(spans: DataFrame, batch: Batch) -> DataFrame:
+        return merge_spans(spans, "anonymous_id", timeout, ["event_count", "settled_count"]).select(
             "anonymous_id",
             *[F.col(span).alias(name) for name, span in as_span.items()],
-            "event_count",
+            F.coalesce("settled_count", "event_count").alias("event_count"),
+            F.lit(batch.number).cast("bigint").alias("batch"),
             F.to_date("span_end").alias("end_date"),
         )
-        table.replace_partitions(sessions, within_reach, batch)
+
+    @computed_once
+    def write(new_events: DataFrame, batch: Batch) -> None:
+        counts = {"event_count": F.count("*"), "settled_count": F.lit(None).cast("bigint")}
+        spans = activity_spans(new_events, "anonymous_id", "event_ts", timeout, counts)
+        if not table.exists():
+            table.overwrite(fused(spans, batch))
+            return
+        nearby = _sessions_near(new_events, table, timeout)
+        settled = F.when(F.col("batch") == batch.number, F.col("event_count"))
+        earlier = nearby.withColumn("settled_count", settled).withColumnsRenamed(as_span)
+        replace_rows(table, nearby, fused(stack([spans, earlier]), batch))
 
     run.consume(events, write, output_mode="update")
 
 
+def _sessions_near(events: DataFrame, table: Table, timeout: timedelta) -> DataFrame:
+    """The stored sessions that a browser's new events can reach. Only the last few days' partitions are read."""
+    earliest, latest = F.min("event_ts") - timeout, F.max("event_ts") + timeout
+    first_day = events.agg(F.to_date(earliest).cast("string")).first()[0]
+    recent = table.read(day for day, *_ in table.partitions() if first_day and day >= first_day)
+    reach = events.groupBy(F.col("anonymous_id").alias("browser")).agg(earliest.alias("since"), latest.alias("until"))
+    is_near = F.expr("anonymous_id = browser AND session_end >= since AND session_start <= until")
+    return recent.join(reach, is_near, "left_semi")
+
+
 def _timely_events(landed: DataFrame, detail: Column) -> DataFrame:
     """The distinct ``(event_id, event_ts, detail)`` of valid events whose time is near their arrival.
 
     One clock may run ahead by the tolerance while another lags by it. A watermark of just over twice the
     tolerance therefore bounds the state and still drops nothing from a stream that is in arrival order.
+    Should it drop anything, the run fails.
     """
     is_timely = F.col("event_ts").between(F.col("arrived_at") - CLOCK_TOLERANCE, F.col("arrived_at") + CLOCK_TOLERANCE)
     delay = 2 * CLOCK_TOLERANCE + timedelta(hours=1)

@@ -1,5 +1,7 @@
 """Landing broker messages in bronze. Every message gives one row, even one that can't be decoded."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,9 @@ from tallyhouse.functions.times import read_time
 from tallyhouse.models.cleaning import user_columns, valid_users
 from tallyhouse.operators.dedup import keep_last
 from tallyhouse.operators.merge import upsert
-from tallyhouse.schemas import ARRIVAL_ORDER, EVENT_MESSAGE, ORDER_MESSAGE, USER_MESSAGE
-from tallyhouse.sources.table import Batch, Table
-from tallyhouse.streaming.runner import StreamRun, computed_once
+from tallyhouse.schemas import ARRIVAL_ORDER, EVENT_MESSAGE, MESSAGE_ID, ORDER_MESSAGE, USER_MESSAGE
+from tallyhouse.sources.table import Table
+from tallyhouse.streaming.runner import Batch, StreamRun, append_once, computed_once
 
 
 def decode_events(messages: DataFrame) -> DataFrame:
@@ -34,39 +36,36 @@ def decode_users(messages: DataFrame) -> DataFrame:
 
 def land_events(messages: DataFrame, bronze: Table, run: StreamRun) -> None:
     """Append a stream of web event messages to bronze, each exactly once."""
-    run.consume(decode_events(messages), bronze.append)
+    run.consume(decode_events(messages), partial(_land, bronze))
 
 
 def land_orders(messages: DataFrame, bronze: Table, run: StreamRun) -> None:
     """Append a stream of order messages to bronze, each exactly once."""
-    run.consume(decode_orders(messages), bronze.append)
+    run.consume(decode_orders(messages), partial(_land, bronze))
 
 
 def land_users(messages: DataFrame, bronze: Table, silver: Table, run: StreamRun) -> None:
     """Append a stream of user messages to bronze, and let each user's last valid one replace their silver row.
 
     Silver remembers that message's place in ``last_message``, so a partition that lags behind the others
-    can't undo a newer change.
+    can't undo a newer change, and a replayed batch changes nothing. Only the batch's buckets are rewritten.
     """
     stored, offered = F.col("target.last_message"), F.col("source.last_message")
 
     @computed_once
     def write(rows: DataFrame, batch: Batch) -> None:
-        bronze.append(rows, batch)
+        _land(bronze, rows, batch)
         latest = keep_last(valid_users(rows), ["user_id"], ARRIVAL_ORDER)
         changes = latest.select(*user_columns(), F.struct(*ARRIVAL_ORDER).alias("last_message"))
-        upsert(silver, changes, ["user_id"], update_if=stored.isNull() | (stored < offered), batch=batch)
+        upsert(silver, changes, ["user_id"], update_if=stored.isNull() | (stored < offered))
 
     run.consume(decode_users(messages), write)
 
 
+def _land(bronze: Table, rows: DataFrame, batch: Batch) -> None:
+    append_once(bronze, rows.withColumn("ingested_at", F.current_timestamp()), MESSAGE_ID, batch)
+
+
 def _decode(messages: DataFrame, payload: Column) -> DataFrame:
     decoded = messages.withColumn("raw_json", F.col("msg_value").cast("string")).withColumn("payload", once(payload))
-    return decoded.select(
-        "msg_partition",
-        "msg_offset",
-        "arrived_at",
-        F.make_valid_utf8("raw_json").alias("raw_json"),
-        "payload.*",
-        F.current_timestamp().alias("ingested_at"),
-    )
+    return decoded.select(*MESSAGE_ID, "arrived_at", F.make_valid_utf8("raw_json").alias("raw_json"), "payload.*")

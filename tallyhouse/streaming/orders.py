@@ -11,8 +11,9 @@ from tallyhouse.functions.text import label
 from tallyhouse.functions.times import read_time, time_slice
 from tallyhouse.models.cleaning import ORDERS
 from tallyhouse.models.gold import daily_revenue
-from tallyhouse.sources.table import Batch, Table
-from tallyhouse.streaming.runner import StreamRun, computed_once
+from tallyhouse.operators.merge import replace_rows
+from tallyhouse.sources.table import Table
+from tallyhouse.streaming.runner import Batch, StreamRun, computed_once
 
 # An order belongs to a purchase event if it was created at most this long before it, or this long after.
 ORDER_LEAD = timedelta(minutes=1)
@@ -25,8 +26,8 @@ def track_daily_revenue(landed: DataFrame, revenue: Table, completed: Table, run
     """Keep a daily revenue table current, taking an order's revenue back when it is cancelled or returned.
 
     The state holds each order's newest version and the dates on which it ever counted. ``completed``, which
-    must be partitioned by ``date_partition``, holds the orders that count now. A batch replaces and re-totals
-    only the dates of the orders it changes, and a date left without orders disappears.
+    must be partitioned by ``date_partition``, holds the orders that count now. A batch replaces only the
+    partitions of the orders it changes and totals their dates anew. A date left without orders disappears.
     """
     newest = F.max(F.struct(*ORDERS.order, *REVENUE_FIELDS))
     # The date is wrapped in a struct because a set would skip the null date.
@@ -35,11 +36,13 @@ def track_daily_revenue(landed: DataFrame, revenue: Table, completed: Table, run
 
     @computed_once
     def write(changed: DataFrame, batch: Batch) -> None:
-        days = partition_values(changed, F.explode("counted_on.date_partition"))
+        placed = changed.select("order_id", F.inline("counted_on"))
+        touched = completed.partitions_of(placed)
         current = changed.select("order_id", *[f"newest.{name}" for name in REVENUE_FIELDS])
-        unchanged = completed.read(days, if_absent=current.schema).join(current, "order_id", "left_anti")
-        completed.replace_partitions(stack([unchanged, current.where(is_completed())]), days, batch)
+        unchanged = completed.read(touched, if_absent=current.schema).join(current, "order_id", "left_anti")
+        completed.replace_partitions(stack([unchanged, current.where(is_completed())]), touched)
 
+        days = {day for day, *_ in touched}
         totals = daily_revenue(completed.read(days))
         is_replaced = F.coalesce(F.col("order_date").cast("string").isin(days - {None}), F.lit(None in days))
         revenue.overwrite(stack([revenue.read(if_absent=totals.schema).where(~is_replaced), totals]), batch)
@@ -72,8 +75,8 @@ def track_purchase_matches(
     """Keep a table of purchase events with their orders, showing at once the purchases that have none yet.
 
     An outer join of two streams would need a watermark, drop late rows and withhold unmatched ones. Instead
-    both sides are logged in ``signals``, and each batch matches anew the days it can affect. Both tables must
-    be partitioned by ``day``.
+    both sides are logged in ``signals``, and each batch matches anew its own users on the days it can affect.
+    Both tables must be partitioned by ``day``. A replay logs its signals twice, which changes no match.
     """
     purchase_events = landed_events.where(label("event_type") == "purchase")
     both = stack(
@@ -89,16 +92,22 @@ def track_purchase_matches(
 
     @computed_once
     def write(rows: DataFrame, batch: Batch) -> None:
+        def of_these_users(table: Table, days: Column) -> DataFrame:
+            wanted = rows.select("user_id", F.explode(days).alias("day"))
+            return table.read(partition_values(wanted, "day")).join(wanted, wanted.columns, "left_semi")
+
         def logged(days: Column, kind: str) -> DataFrame:
-            stored = signals.read(partition_values(rows, F.explode(days)))
-            return stored.where(kind).select("id", "user_id", at).distinct()
+            return of_these_users(signals, days).where(kind).select("id", "user_id", at).distinct()
 
-        signals.append(rows.distinct().withColumn("day", F.to_date(at)), batch)
+        signals.append(rows.distinct().withColumn("day", F.to_date(at)))
         purchases, orders = logged(purchase_days, "NOT is_order"), logged(order_days, "is_order")
         paired = match_purchases(
             purchases.toDF("event_id", "user_id", "event_ts"), orders.toDF("order_id", "user_id", "created_at")
-        )
-        matches.replace_partitions(paired.withColumn("day", F.to_date("event_ts")), batch=batch)
+        ).withColumn("day", F.to_date("event_ts"))
+        if matches.exists():
+            replace_rows(matches, of_these_users(matches, purchase_days), paired)
+        else:
+            matches.overwrite(paired)
 
     run.consume(both, write)
 

@@ -51,12 +51,12 @@ def stream_clean_clickstream(spark: SparkSession, data_dir: str, batch_limit: in
 
 def stream_gap_sessions(spark: SparkSession, data_dir: str, batch_limit: int | None = None) -> DataFrame:
     """Each browser's sessions with a 30-minute timeout, open ones included."""
-    return _replay(spark, data_dir, batch_limit).sessions().read().drop("end_date")
+    return _replay(spark, data_dir, batch_limit).sessions().read().drop("batch", "end_date")
 
 
 def stream_traffic_windows(spark: SparkSession, data_dir: str, batch_limit: int | None = None) -> DataFrame:
     """Events per type in one-hour windows that slide every 15 minutes."""
-    return _replay(spark, data_dir, batch_limit).traffic().read()
+    return _replay(spark, data_dir, batch_limit).traffic().read().drop("batch")
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str, batch_limit: int | None = None) -> DataFrame:

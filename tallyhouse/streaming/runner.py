@@ -1,54 +1,97 @@
 """Running a stream into stored tables."""
 
-import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.frames import no_rows
-from tallyhouse.session import STATE_ON_DISK, temporarily
+from tallyhouse.operators.matching import not_matching
+from tallyhouse.session import temporarily
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.table import Batch
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.table import Table
+
+_STORE = "spark.sql.streaming.stateStore"
+_PROVIDERS = "org.apache.spark.sql.execution.streaming.state"
+# State grows with the number of ids. The heap is faster, but holds only a small stream's.
+STATE_STORES = {
+    "rocksdb": {
+        f"{_STORE}.providerClass": f"{_PROVIDERS}.RocksDBStateStoreProvider",
+        f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    },
+    "heap": {f"{_STORE}.providerClass": f"{_PROVIDERS}.HDFSBackedStateStoreProvider"},
+}
+WATCH_SECONDS = 5
+
+
+class Batch(NamedTuple):
+    """A micro-batch's number, and whether an earlier run began it and may have written some of it."""
+
+    number: int
+    is_replay: bool
+
 
 BatchWriter = Callable[[DataFrame, Batch], object]
 
 
+class LateRowsError(RuntimeError):
+    """A stream's watermark dropped rows, so its table is incomplete."""
+
+
 @dataclass(frozen=True)
 class StreamRun:
-    """Where a stream saves its progress, and for how long it runs.
+    """Where a stream saves its progress, for how long it runs and how it keeps state.
 
     Without an ``interval`` it takes in whatever is waiting and returns. With one, such as ``"1 minute"``, it
-    starts a batch that often until it is stopped. Either way the next run resumes from the checkpoint.
-    ``large_state`` puts a new stream's state in RocksDB even in local mode, where it is otherwise on the heap.
+    starts a batch that often until it is stopped. Either way the next run resumes from the checkpoint, which
+    also fixes ``state_store`` and ``state_partitions`` (by default one per core) for good.
     """
 
     checkpoint: str
     interval: str | None = None
-    large_state: bool = False
+    state_store: str = "rocksdb"
+    state_partitions: int | None = None
 
     def consume(self, stream: DataFrame, write: BatchWriter, output_mode: str = "append") -> None:
-        """Hand each micro-batch to ``write``. After a failure the last one comes again, as the same ``Batch``."""
+        """Hand each micro-batch to ``write``. After a failure the last one comes again, with the same number."""
         spark = stream.sparkSession
+        begun = Folder(spark, f"{self.checkpoint}/offsets").find("*")
 
         def on_batch(rows: DataFrame, number: int) -> None:
-            stream_id = json.loads(Folder(spark, self.checkpoint).read_text("metadata"))["id"]
             # A stream's own session has adaptive execution off. The union moves the rows to the caller's.
-            write(no_rows(spark, rows.schema).union(rows), Batch(stream_id, number))
+            write(no_rows(spark, rows.schema).union(rows), Batch(number, str(number) in begun))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
-        # No writer here waits for the watermark, so extra batches that only move it would be wasted.
-        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        with temporarily(spark, settings | STATE_ON_DISK if self.large_state else settings):
+        settings = STATE_STORES[self.state_store] | {
+            "spark.sql.shuffle.partitions": str(self.state_partitions or spark.sparkContext.defaultParallelism),
+            # No writer here waits for the watermark, so extra batches that only move it would be wasted.
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        }
+        with temporarily(spark, settings):
             query = writer.start(checkpointLocation=self.checkpoint)
         try:
-            query.awaitTermination()
+            ended = False
+            while not ended:
+                ended = query.awaitTermination(WATCH_SECONDS)
+                _refuse_dropped_rows(query)
         finally:
             query.stop()
 
 
+def append_once(table: Table, rows: DataFrame, keys: Sequence[str], batch: Batch) -> int:
+    """Append a batch whose rows the keys identify. A replay adds only what the interrupted attempt left out."""
+    if batch.is_replay and table.exists():
+        rows = materialize(rows)
+        rows = not_matching(rows, table.read(table.partitions_of(rows)), keys)
+    return table.append(rows)
+
+
 def first_seen(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream, in the batch that first holds it. Needs the ``update`` output mode.
 
@@ -76,3 +119,12 @@ def computed_once(write: BatchWriter) -> BatchWriter:
             rows.unpersist()
 
     return write_cached
+
+
+def _refuse_dropped_rows(query: StreamingQuery) -> None:
+    for progress in query.recentProgress:
+        if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+            raise LateRowsError(
+                f"batch {progress.batchId} had rows that came too far out of arrival order and were dropped; "
+                "rebuild the table from a new checkpoint"
+            )

@@ -61,7 +61,7 @@ def stored_products(spark: SparkSession, *products: dict) -> DataFrame:
 
 
 def by_arrival(messages: DataFrame) -> DataFrame:
-    return messages.selectExpr("*", "to_date(arrived_at) AS date_partition")
+    return messages.selectExpr("*", "to_date(arrived_at) AS date_partition", "now() AS ingested_at")
 
 
 def land(lake: Lake, events=(), orders=()) -> None:

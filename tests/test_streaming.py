@@ -16,7 +16,8 @@ from tallyhouse.plans.silver import merge_users
 from tallyhouse.schemas import ARRIVAL_ORDER
 from tallyhouse.sources.broker import Broker, as_messages
 from tallyhouse.sources.dataset import Dataset
-from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.table import Table
+from tallyhouse.streaming.runner import LateRowsError
 from tests.compare import assert_rows, duckdb_over
 from tests.rows import at, deliver, landed_events, landed_orders
 
@@ -47,17 +48,17 @@ def run_with_mishaps(feed, awkward_dir, monkeypatch):
                 for part in parts:
                     deliver(feed, table, rows.slice(part * size, size))
 
-        publish = Folder.publish_text
+        write = Table._write
 
-        def publish_and_crash(*arguments, **named):
-            publish(*arguments, **named)
+        def write_and_crash(*arguments, **named):
+            write(*arguments, **named)
             raise OSError("power cut")
 
         arrive(order[0])
         stream()
         arrive(*order[1:])
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-            patch.setattr(Folder, "publish_text", publish_and_crash)
+            patch.setattr(Table, "_write", write_and_crash)
             stream()
         stream()
         return stream()
@@ -106,6 +107,53 @@ def test_live_tables_equal_the_batch_answer(lake, run_with_mishaps, awkward_dir,
     assert_holds(table, name, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    "live_table, name",
+    [
+        ("clean_events", "stream_clean_clickstream"),
+        ("sessions", "stream_gap_sessions"),
+        ("traffic", "stream_traffic_windows"),
+    ],
+)
+def test_interleaved_files_are_replayed_in_arrival_order(lake, feed, small_dir, live_table, name):
+    rows = pq.read_table(f"{small_dir}/bronze_clickstream.parquet")
+    for part in range(PARTS):
+        deliver(feed, "bronze_clickstream", rows[part::PARTS])
+    assert_holds(getattr(LiveTables(lake, batch_limit=1), live_table)(), name, small_dir)
+    assert len(list(Path(lake.root).glob("checkpoints/live/*/commits/[0-9]"))) == PARTS
+
+
+def test_a_stream_fails_if_its_watermark_drops_a_row(spark, lake, feed):
+    def arrives(day: int):
+        event = {"event_id": str(day), "timestamp": at(days=day), "arrived_at": at(days=day)}
+        deliver(feed, "bronze_clickstream", landed_events(spark, event).toArrow())
+        LiveTables(lake, state_store="heap", state_partitions=2).traffic()
+
+    arrives(30)
+    arrives(31)
+    with pytest.raises(LateRowsError, match="batch 2"):
+        arrives(0)
+    state = Path(lake.checkpoint("live/traffic"), "state", "0")
+    assert {file.parent.name for file in state.glob("*/*.delta")} == {"0", "1"}
+
+
+@pytest.mark.parametrize(
+    "live_table, stored", [("sessions", "sessions"), ("daily_revenue", "completed_orders"), ("purchase_matches",) * 2]
+)
+def test_a_one_key_batch_leaves_the_files_of_other_keys_alone(spark, lake, feed, live_table, stored):
+    def files_after(users: range, minute: int) -> set[str]:
+        time = at(minutes=minute)
+        events = [{"user_id": n, "anonymous_id": str(n), "event_type": "purchase", "timestamp": time} for n in users]
+        orders = [{"user_id": n, "updated_at": time} for n in users]
+        deliver(feed, "bronze_clickstream", landed_events(spark, *events).toArrow())
+        deliver(feed, "bronze_orders", landed_orders(spark, *orders).toArrow())
+        getattr(LiveTables(lake), live_table)()
+        return set(lake.table(f"live/{stored}").read().inputFiles())
+
+    before = files_after(range(40), 0)
+    assert len(before) == lake.buckets and len(before - files_after(range(1), 1)) == 1
+
+
 def test_a_late_event_fuses_two_sessions_even_after_a_fast_clock(spark, lake, feed):
     fast_clock = {"anonymous_id": "other", "timestamp": at(days=6, minutes=25), "arrived_at": at(days=3, minutes=25)}
     deliver(feed, "bronze_clickstream", landed_events(spark, {}, {"timestamp": at(minutes=50)}, fast_clock).toArrow())
@@ -114,7 +162,7 @@ def test_a_late_event_fuses_two_sessions_even_after_a_fast_clock(spark, lake, fe
     late = {"event_id": "late", "timestamp": at(minutes=25), "arrived_at": at(days=3, minutes=25)}
     deliver(feed, "bronze_clickstream", landed_events(spark, late).toArrow())
     fused = LiveTables(lake).sessions().read().where("anonymous_id = 'b'")
-    assert_rows(fused.drop("end_date"), [("b", at(), at(minutes=50), 3)])
+    assert_rows(fused.drop("batch", "end_date"), [("b", at(), at(minutes=50), 3)])
 
 
 def test_revenue_is_taken_back_and_follows_an_order_to_its_new_date(spark, lake, feed):
@@ -161,8 +209,10 @@ def test_an_unknown_topic_is_refused(lake):
 
 
 def test_kafka_records_become_messages(spark, tiny_dir):
-    options = Broker(spark, "broker.test:9092").reader_options("orders")
-    assert options.items() >= dict(subscribe="orders", startingOffsets="earliest", maxOffsetsPerTrigger="50000").items()
+    options = Broker(spark, "broker.test:9092").reader_options
+    assert options("orders").items() >= dict(subscribe="orders", startingOffsets="earliest").items()
+    asked = [("clickstream", None), ("clickstream", 0), ("orders", None), ("orders", 7)]
+    assert [options(*limited).get("maxOffsetsPerTrigger") for limited in asked] == ["50000", None, None, "7"]
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     records = few_rows(spark, [], schema)
     assert as_messages(records).dtypes == Dataset(spark, tiny_dir).topics.read("orders").dtypes

@@ -1,4 +1,4 @@
-"""Stored tables: atomic writes, upserts, incremental refresh, history and file layout."""
+"""Stored tables: stopped writes, upserts, incremental refresh, history and file layout."""
 
 from datetime import date
 from statistics import mean
@@ -14,7 +14,8 @@ from tallyhouse.operators.history import record_snapshot
 from tallyhouse.operators.merge import DuplicateKeyError, lookback_summary, merge_latest, refresh_recent, upsert
 from tallyhouse.operators.queries import cluster_table
 from tallyhouse.sources.dataset import Dataset
-from tallyhouse.sources.table import Batch, Table
+from tallyhouse.sources.table import Table
+from tallyhouse.streaming.runner import Batch, append_once
 from tests.compare import assert_rows, rows_of
 from tests.rows import at
 
@@ -79,13 +80,35 @@ def test_partitions_are_found_by_any_value_that_has_one_spelling(spark, tmp_path
         table.read([at()])
 
 
-def test_a_failed_write_and_a_later_write_leave_readers_undisturbed(daily, dated):
-    daily.overwrite(dated((MONDAY, 1)))
-    with pytest.raises(PySparkException, match="unlucky"):
-        daily.overwrite(failing(dated((MONDAY, 2), (TUESDAY, 13))))
-    earlier = daily.read()
-    daily.overwrite(dated((MONDAY, 3)))
-    assert_rows(earlier, [(MONDAY, 1)])
+@pytest.mark.parametrize("partition_by", [None, "day"])
+def test_a_failed_write_leaves_the_table_intact(spark, tmp_path, dated, partition_by):
+    table = Table(spark, str(tmp_path), partition_by)
+    table.overwrite(dated((MONDAY, 1), (WEDNESDAY, 3)))
+    for write in (table.overwrite, table.append):
+        with pytest.raises(PySparkException, match="unlucky"):
+            write(failing(dated((MONDAY, 2), (TUESDAY, 13)).repartition(2)))
+        assert_rows(table.read(), [(MONDAY, 1), (WEDNESDAY, 3)])
+
+
+@pytest.mark.parametrize("format, partition_by", [("parquet", None), ("parquet", ["day"]), ("orc", ["day", "parity"])])
+def test_a_plain_read_gives_exactly_the_current_rows(spark, tmp_path, dated, format, partition_by):
+    def rows(*values):
+        return dated(*values).withColumn("parity", F.col("n") % 2)
+
+    table = Table(spark, str(tmp_path), partition_by, format=format)
+    table.overwrite(rows((MONDAY, 1), (TUESDAY, 2), (None, 3)))
+    table.overwrite(table.read().where("n > 1").union(rows((TUESDAY, 5))))
+    table.append(rows((WEDNESDAY, 4)))
+    current = [(TUESDAY, 2), (TUESDAY, 5), (None, 3), (WEDNESDAY, 4)]
+    assert_rows(spark.read.load(table.path, format).select("day", "n"), current)
+    assert_rows(Table(spark, table.path).read().drop("parity"), current)
+
+
+def test_an_append_ignores_the_task_files_of_a_killed_job(daily, dated):
+    daily.append(dated((MONDAY, 1)))
+    dated((MONDAY, 13)).write.parquet(f"{daily.path}/_temporary/0/task_0_0000_m_000000", partitionBy="day")
+    daily.append(dated((MONDAY, 2)))
+    assert_rows(daily.read(), [(MONDAY, 1), (MONDAY, 2)])
 
 
 @pytest.mark.parametrize("partition_by", [None, "day"])
@@ -102,33 +125,12 @@ def test_tasks_that_die_half_way_leave_no_rows_behind_and_are_not_counted(spark,
     assert_rows(table.read().agg(F.count("*"), F.count_distinct("n")), [(10_000, 10_000)])
 
 
-def test_unused_folders_are_those_that_later_writes_replaced(spark, table, dated):
-    table.overwrite(dated((MONDAY, 1)))
-    table.overwrite(dated((MONDAY, 2)))
-    table.append(dated((MONDAY, 3)))
-    assert_rows(spark.read.parquet(*table.unused_folders()), [(MONDAY, 1)])
-
-
-def test_a_replaced_partition_is_unused_while_the_rest_of_its_write_is_kept(spark, daily, dated):
-    daily.overwrite(dated((MONDAY, 1), (TUESDAY, 2)))
-    daily.replace_partitions(dated((TUESDAY, 20)))
-    assert_rows(spark.read.parquet(*daily.unused_folders()), [(2,)])
-
-
-def test_a_replayed_batch_is_applied_once(daily, dated):
-    for batch in [Batch("a", 0), Batch("a", 1), Batch("a", 1), Batch("b", 0), Batch("a", 1)]:
-        daily.append(dated((MONDAY, batch.number)), batch)
-    assert_rows(daily.read(), [(MONDAY, 0), (MONDAY, 0), (MONDAY, 1)])
-
-
-def test_the_slower_of_two_writers_fails_instead_of_losing_rows(table, dated):
-    table.overwrite(dated((MONDAY, 1)))
-    slower = table.pinned()
-    rewritten = slower.read()
-    table.append(dated((TUESDAY, 2)))
-    with pytest.raises(FileExistsError):
-        slower.overwrite(rewritten)
-    assert_rows(table.read(), [(MONDAY, 1), (TUESDAY, 2)])
+def test_a_replayed_batch_adds_only_what_is_missing(daily, dated):
+    append_once(daily, dated((MONDAY, 0)), ["n"], Batch(0, is_replay=False))
+    daily.append(dated((MONDAY, 1)))
+    for _ in range(2):
+        append_once(daily, dated((MONDAY, 1), (TUESDAY, 2)), ["n"], Batch(1, is_replay=True))
+    assert_rows(daily.read(), [(MONDAY, 0), (MONDAY, 1), (TUESDAY, 2)])
 
 
 def test_appending_may_add_columns_but_not_change_types(table, dated):
@@ -168,6 +170,24 @@ def test_an_upsert_on_the_partition_column_rewrites_only_the_partitions_it_touch
     assert daily.read([MONDAY]).inputFiles() == untouched
 
 
+def test_a_one_key_upsert_rewrites_one_bucket(spark, tmp_path, keyed):
+    table = Table(spark, str(tmp_path), bucket_by="id", buckets=4)
+    upsert(table, keyed(*[(number, "old", 0) for number in range(40)]), ["id"])
+    before = set(table.read().inputFiles())
+    upsert(table, keyed((7, "new", 1)), ["id"])
+    assert len(before) == 4 and len(before - set(table.read().inputFiles())) == 1
+    assert_rows(table.read().groupBy("name").count(), [("old", 39), ("new", 1)])
+
+
+def test_rows_can_be_matched_by_any_condition_but_only_once(table, keyed):
+    upsert(table, keyed((1, "pan", 1), (2, "pot", 2)), ["id"])
+    same_name = F.lower("source.name") == F.col("target.name")
+    upsert(table, keyed((8, "PAN", 10), (9, "lid", 3)), ["id"], update=["n"], on=same_name)
+    with pytest.raises(DuplicateKeyError, match="same stored row"):
+        upsert(table, keyed((8, "Pot", 0), (9, "POT", 0)), ["id"], on=same_name)
+    assert_rows(table.read(), [(1, "pan", 10), (2, "pot", 2), (9, "lid", 3)])
+
+
 def test_null_keys_match_nothing(table, keyed):
     for _ in range(2):
         upsert(table, keyed((None, "a", 1), (None, "a", 2)), ["id", "name"])
@@ -237,6 +257,17 @@ def test_history_follows_changes_deletions_and_returns_without_overlap(spark, ta
     assert table.read().select("version_id").distinct().count() == 9
 
 
+def test_superseded_versions_are_never_written_again(spark, table):
+    def run(day: int) -> int:
+        extract = few_rows(spark, [("changes", at(days=day)), ("stays", at())], "id string, updated_at timestamp")
+        return record_snapshot(table, extract, "id", at(days=day))
+
+    assert [run(0), run(1)] == [2, 3]
+    superseded = table.read([1]).inputFiles()
+    assert [run(2), run(3), run(3)] == [3, 3, 2]
+    assert table.read([1]).inputFiles() == superseded and table.read().count() == 5
+
+
 def test_compaction_sizes_each_partition_and_skips_compact_ones(spark, daily):
     day = F.when(F.col("id") < 20, F.lit(MONDAY)).when(F.col("id") >= 40, F.lit(TUESDAY))
     rows = spark.range(20_000).select(day.alias("day"), F.md5((F.col("id") % 15_000).cast("string")).alias("text"))
@@ -248,7 +279,7 @@ def test_compaction_sizes_each_partition_and_skips_compact_ones(spark, daily):
     assert layout.compact(Table(spark, daily.path), target_file_bytes=largest // 3 + 1) == 20_000
 
     files = [(str(MONDAY), 1), (str(TUESDAY), 3), (str(WEDNESDAY), 1), (None, 1)]
-    assert_rows(layout.file_summary(daily).select("partition", "files"), files)
+    assert_rows(layout.file_summary(daily).selectExpr("partition[0]", "files"), files)
     assert_rows(daily.read(), before)
     assert daily.read([WEDNESDAY]).inputFiles() == compact_files
 
@@ -284,6 +315,6 @@ def test_a_partitioned_table_is_clustered_within_its_partitions(spark, daily):
     day = F.date_add(F.lit(MONDAY), (F.col("id") % 2).cast("int"))
     daily.overwrite(spark.range(2000).select(day.alias("day"), F.hash("id").alias("n")))
     layout.cluster(daily, ["n"], min_files=5)
-    assert daily.partitions() == {str(MONDAY), str(TUESDAY)}
+    assert daily.partitions() == {(str(MONDAY),), (str(TUESDAY),)}
     as_stored = [row.n for row in daily.read([MONDAY]).orderBy("_metadata.file_name", "_metadata.row_index").collect()]
     assert len(as_stored) == 1000 and as_stored == sorted(as_stored)
