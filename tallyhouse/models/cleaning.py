@@ -14,6 +14,7 @@ from tallyhouse.functions import once
 from tallyhouse.functions.text import labels
 from tallyhouse.functions.times import read_time
 from tallyhouse.operators.dedup import keep_last
+from tallyhouse.operators.matching import matching
 from tallyhouse.schemas import ARRIVAL_ORDER, USER_MESSAGE
 
 ORDER_TIMES = ("created_at", "updated_at", "shipped_at", "delivered_at")
@@ -40,11 +41,9 @@ class Admission:
         """One valid message per key."""
         return keep_last(self.valid(messages), [self.key], self.order)
 
-    def kept_where(self, messages: DataFrame, condition: Column) -> DataFrame:
-        """``kept`` followed by a selective filter, shuffling only the key and order of the rows that fail it."""
-        winners = self.kept(messages).where(condition).select(self.key)
-        contenders = keep_last(self.valid(messages).where(condition), [self.key], self.order)
-        return contenders.join(winners, self.key, "left_semi").select(*contenders.columns)
+    def kept_of(self, messages: DataFrame, wanted: DataFrame) -> DataFrame:
+        """``kept`` for just the keys in ``wanted``. The messages of other keys are not shuffled."""
+        return self.kept(matching(messages, wanted, [self.key]))
 
     def first_fault(self) -> Column:
         """The first requirement that a typed message breaks, or null."""

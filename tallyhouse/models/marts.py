@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.business import is_completed
 from tallyhouse.functions.money import percentage, rounded_ratio, to_cents
 from tallyhouse.functions.times import MICROS_PER_MINUTE, days_between, micros_between
+from tallyhouse.operators.matching import matching, not_matching
+
+# What identifies a session in the marts.
+FACT_KEY = ("session_id", "user_id", "device", "browser")
 
 
 def session_facts(staged_events: DataFrame) -> DataFrame:
     """One row per session, user, device and browser. Repeated events count as often as they were landed."""
     kind = F.col("event_type")
-    summary = staged_events.groupBy("session_id", "user_id", "device", "browser").agg(
+    summary = staged_events.groupBy(*FACT_KEY).agg(
         F.min("event_ts").alias("session_start"),
         F.max("event_ts").alias("session_end"),
         F.count("*").alias("event_count"),
@@ -31,6 +35,20 @@ def session_facts(staged_events: DataFrame) -> DataFrame:
     )
 
 
+def session_facts_since(staged_events: DataFrame, since: date | str | None) -> DataFrame:
+    """The facts of the sessions that start on or after a date, or of all for None.
+
+    Such a session has no earlier event, so only recent and undated events are aggregated. Earlier ones are
+    merely scanned for the recent sessions' keys, to rule out those that had already begun.
+    """
+    if since is None:
+        return session_facts(staged_events)
+    is_earlier = F.col("event_ts") < F.lit(since).cast("timestamp")
+    begun = matching(staged_events.where(is_earlier), staged_events.where(~is_earlier), FACT_KEY)
+    recent = session_facts(staged_events.where(F.col("event_ts").isNull() | ~is_earlier))
+    return not_matching(recent.dropna(subset="session_date"), begun.select(*FACT_KEY).distinct(), FACT_KEY)
+
+
 def order_facts(staged_orders: DataFrame) -> DataFrame:
     """Each order with whether it counts as revenue and its days from creation to delivery."""
     return staged_orders.select(

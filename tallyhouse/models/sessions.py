@@ -17,7 +17,27 @@ SESSION_TIMEOUT = timedelta(minutes=30)
 
 def build_sessions(events: DataFrame, key: tuple[str, ...] = SESSION_KEY) -> DataFrame:
     """Each session's times, activity and page types, dated by its start. Event types count only as spelled."""
-    summary = events.groupBy(*key).agg(
+    return _finished(_totals(events, key), key)
+
+
+def session_days(events: DataFrame) -> DataFrame:
+    """Each session's totals per event date. A change to one date's events changes only that date's rows."""
+    return _totals(events, (*SESSION_KEY, "date_partition"))
+
+
+def sessions_of_days(days: DataFrame) -> DataFrame:
+    """What ``build_sessions`` gives, from all the ``session_days`` of some sessions."""
+    summary = days.groupBy(*SESSION_KEY).agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        *[F.sum(name).alias(name) for name in ("event_count", "add_to_cart_count", "purchase_count")],
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("pages_visited")))).alias("pages_visited"),
+    )
+    return _finished(summary, SESSION_KEY)
+
+
+def _totals(events: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    return events.groupBy(*key).agg(
         F.min("event_ts").alias("session_start"),
         F.max("event_ts").alias("session_end"),
         F.count("*").alias("event_count"),
@@ -25,6 +45,9 @@ def build_sessions(events: DataFrame, key: tuple[str, ...] = SESSION_KEY) -> Dat
         F.count_if(F.col("event_type") == "purchase").alias("purchase_count"),
         F.sort_array(F.collect_set("page_type")).alias("pages_visited"),
     )
+
+
+def _finished(summary: DataFrame, key: tuple[str, ...]) -> DataFrame:
     return summary.select(
         *key,
         "session_start",

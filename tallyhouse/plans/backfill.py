@@ -3,17 +3,19 @@
 import logging
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import stack
 from tallyhouse.models.cleaning import EVENTS, ORDERS
 from tallyhouse.models.gold import conversion_funnel, daily_revenue
 from tallyhouse.models.sessions import build_sessions
+from tallyhouse.operators.matching import matching
 from tallyhouse.plans.gold import processed, write_customer_metrics
 from tallyhouse.plans.lake import Lake
 from tallyhouse.plans.silver import merge_users
 from tallyhouse.session import run_together
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -27,13 +29,15 @@ def backfill(lake: Lake, start: date, end: date) -> dict[str, int]:
     raised before the next stage starts, and running the range again completes the repair.
 
     Dates are chosen after cleaning and after building sessions. A later copy may move an event out of the
-    range, and a session that crosses its edge must be seen whole.
+    range, and a session that crosses its edge must be seen whole. The rest of history is scanned for those
+    copies and sessions, but not shuffled.
     """
     if start > end:
         raise ValueError(f"the range starts on {start}, after its end on {end}")
     days = [start + timedelta(days=offset) for offset in range((end - start).days + 1)]
     in_range = F.col("date_partition").between(start, end)
-    events, orders = lake.landed_events(), lake.landed_orders()
+    events = materialize(events_around(lake.landed_events(), in_range))
+    orders = ORDERS.kept_of(lake.landed_orders(), ORDERS.valid(lake.landed_orders()).where(in_range))
 
     def replace_days(table: Table, day: str, rows: DataFrame) -> int:
         rows = processed(rows)
@@ -41,9 +45,9 @@ def backfill(lake: Lake, start: date, end: date) -> dict[str, int]:
         return table.overwrite(stack([outside, rows]))
 
     silver_tasks = {
-        "clickstream": lambda: lake.events.replace_partitions(EVENTS.kept_where(events, in_range), days),
-        "orders": lambda: lake.orders.replace_partitions(ORDERS.kept_where(orders, in_range), days),
-        "sessions": lambda: lake.sessions.replace_partitions(build_sessions(EVENTS.kept(events)).where(in_range), days),
+        "clickstream": lambda: lake.events.replace_partitions(events.where(in_range), days),
+        "orders": lambda: lake.orders.replace_partitions(orders.where(in_range), days),
+        "sessions": lambda: lake.sessions.replace_partitions(build_sessions(events).where(in_range), days),
         "users": lambda: merge_users(lake),
     }
     gold_tasks = {
@@ -56,3 +60,9 @@ def backfill(lake: Lake, start: date, end: date) -> dict[str, int]:
     log.info("backfilling %s to %s", start, end)
     written = run_together(lake.spark, silver_tasks)
     return written | run_together(lake.spark, gold_tasks)
+
+
+def events_around(landed: DataFrame, in_range: Column) -> DataFrame:
+    """Clean events that include every event of every session with an event in the range."""
+    of_those_sessions = matching(landed, EVENTS.valid(landed).where(in_range), ["session_id", "user_id"])
+    return EVENTS.kept_of(landed, of_those_sessions)

@@ -138,7 +138,7 @@ def revenue_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def funnel_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily conversion mart, with rates as percentages."""
     warehouse = Warehouse(spark)
-    warehouse.refresh_funnel(Views(spark, data_dir).session_facts)
+    warehouse.refresh_funnel(Views(spark, data_dir).staged_events)
     return warehouse.table("funnel_mart").read().drop("updated_at")
 
 

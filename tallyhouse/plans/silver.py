@@ -5,14 +5,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyhouse.frames import stack
+from tallyhouse.frames import partition_values, stack
 from tallyhouse.models import cleaning
-from tallyhouse.models.sessions import build_sessions
-from tallyhouse.operators.merge import merge_latest, upsert
+from tallyhouse.models.sessions import SESSION_KEY, build_sessions, session_days, sessions_of_days
+from tallyhouse.operators.matching import matching
+from tallyhouse.operators.merge import merge_latest, replace_rows, upsert
 from tallyhouse.plans.lake import Lake
 from tallyhouse.session import run_together
-from tallyhouse.sources.table import Batch, Table
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.table import Table
 
 # The place in its topic of the message that last changed a user; null for a user known only from extracts.
 LAST_MESSAGE = "struct<arrived_at: timestamp, msg_offset: bigint, msg_partition: bigint>"
@@ -41,23 +44,42 @@ def write_sessions(lake: Lake) -> int:
 
 def catch_up_events(lake: Lake) -> int:
     """Give the silver events the rows that replacing them would, cleaning only what has landed since last time."""
-    return _catch_up(lake.events, lake.bronze_events, cleaning.EVENTS, lake.landed_events)
+    progress = lake.table("progress/clickstream")
+    return _catch_up(lake.events, lake.bronze_events, progress, cleaning.EVENTS, lake.landed_events)
 
 
 def catch_up_orders(lake: Lake) -> int:
     """Give the silver orders the rows that replacing them would, cleaning only what has landed since last time."""
-    return _catch_up(lake.orders, lake.bronze_orders, cleaning.ORDERS, lake.landed_orders)
+    progress = lake.table("progress/orders")
+    return _catch_up(lake.orders, lake.bronze_orders, progress, cleaning.ORDERS, lake.landed_orders)
+
+
+def catch_up_sessions(lake: Lake) -> int:
+    """Give the silver sessions the rows that replacing them would, reading only the event dates that changed.
+
+    Sessions have no length limit, so their totals are kept per event date, and the sessions of the changed
+    dates are put together from those. The event files seen are saved last, so a stopped run is simply redone.
+    """
+    seen = lake.table("progress/sessions")
+    files = materialize(lake.events.read().select("date_partition", "_metadata.file_name").distinct())
+    if seen.exists():
+        written = _update_sessions(lake, partition_values(_differences(files, seen.read()), "date_partition"))
+    else:
+        lake.session_days.overwrite(session_days(lake.events.read()))
+        written = lake.sessions.overwrite(sessions_of_days(lake.session_days.read()))
+    seen.overwrite(files)
+    return written
 
 
 TASKS = {"clickstream": write_events, "orders": write_orders, "users": merge_users, "sessions": write_sessions}
-INCREMENTAL_TASKS = TASKS | {"clickstream": catch_up_events, "orders": catch_up_orders}
+INCREMENTAL_TASKS = TASKS | {"clickstream": catch_up_events, "orders": catch_up_orders, "sessions": catch_up_sessions}
 
 
 def run_silver(lake: Lake, task: str = "all", incremental: bool = False) -> dict[str, int]:
     """Run one named task, or all of them, and return the rows that each wrote.
 
-    ``incremental`` rewrites only the dates of events and orders that new messages affect. It relies on bronze
-    only ever gaining rows, and on the archive not changing.
+    ``incremental`` rewrites only the dates of events, orders and sessions that new messages affect. It relies
+    on bronze only ever gaining rows, and on the archive not changing.
     """
     tasks = INCREMENTAL_TASKS if incremental else TASKS
     if task in tasks:
@@ -65,7 +87,7 @@ def run_silver(lake: Lake, task: str = "all", incremental: bool = False) -> dict
     if task != "all":
         raise ValueError(f"unknown task {task!r}; choose from {', '.join(tasks)} or all")
     cleaned = run_together(lake.spark, {name: partial(job, lake) for name, job in tasks.items() if name != "sessions"})
-    return {**cleaned, "sessions": write_sessions(lake)}
+    return {**cleaned, "sessions": tasks["sessions"](lake)}
 
 
 def silver_summary(lake: Lake) -> DataFrame:
@@ -83,12 +105,35 @@ def silver_summary(lake: Lake) -> DataFrame:
     )
 
 
-def _catch_up(silver: Table, bronze: Table, admission: cleaning.Admission, all_landed: Callable[[], DataFrame]) -> int:
-    """Treat bronze's versions as the batches of a stream, so that progress is saved together with the rows."""
-    reached, latest = silver.last_batch("bronze"), Batch("bronze", bronze.version)
-    if reached is None:
-        return silver.overwrite(admission.kept(all_landed()), latest)
-    if reached == latest.number:
+def _catch_up(
+    silver: Table, bronze: Table, progress: Table, admission: cleaning.Admission, all_landed: Callable[[], DataFrame]
+) -> int:
+    """Clean bronze from its first landing that ``progress`` lacks. Merging a message twice changes nothing."""
+    landed = bronze.read(if_absent=StructType.fromDDL("ingested_at timestamp"))
+    landings = materialize(landed.groupBy("ingested_at").count())
+    if not progress.exists():
+        written = silver.overwrite(admission.kept(all_landed()))
+    elif since := landings.exceptAll(progress.read()).agg(F.min("ingested_at").cast("string")).first()[0]:
+        fresh = admission.kept(landed.where(F.col("ingested_at") >= since))
+        written = merge_latest(silver, fresh, [admission.key], admission.order)
+    else:
+        return 0
+    progress.overwrite(landings)
+    return written
+
+
+def _update_sessions(lake: Lake, days: set[str | None]) -> int:
+    if not days:
         return 0
-    fresh = admission.kept(bronze.read_written_after(reached))
-    return merge_latest(silver, fresh, [admission.key], admission.order, latest)
+    fresh = materialize(session_days(lake.events.read(days)))
+    touched = stack([fresh, lake.session_days.read(days), lake.sessions.read(days)])
+    other_days = lake.session_days.read({day for (day,) in lake.session_days.partitions()} - days)
+    after = materialize(sessions_of_days(stack([fresh, matching(other_days, touched, SESSION_KEY)])))
+    before = materialize(matching(lake.sessions.read(), touched, SESSION_KEY))
+    written = replace_rows(lake.sessions, before.exceptAll(after), after.exceptAll(before))
+    lake.session_days.replace_partitions(fresh, days)
+    return written
+
+
+def _differences(one: DataFrame, other: DataFrame) -> DataFrame:
+    return stack([one.exceptAll(other), other.exceptAll(one)])

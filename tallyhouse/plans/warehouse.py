@@ -1,6 +1,7 @@
 """The mart job: lookup, product history, dimensions and daily marts, and then their tests."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
@@ -78,12 +79,15 @@ class Warehouse:
             self.lookback_days,
         )
 
-    def refresh_funnel(self, session_facts: DataFrame) -> int:
+    def refresh_funnel(self, staged_events: DataFrame) -> int:
         """Build the funnel mart, or recompute its dates from the lookback on."""
+        return self._refresh_funnel(partial(marts.session_facts_since, staged_events))
+
+    def _refresh_funnel(self, sessions_since: Callable[[str | None], DataFrame]) -> int:
         return refresh_recent(
             self.table("funnel_mart"),
             "session_date",
-            lambda since: _stamped(marts.funnel_mart(session_facts, since)),
+            lambda since: _stamped(marts.funnel_mart(sessions_since(since), since)),
             self.lookback_days,
         )
 
@@ -104,7 +108,7 @@ class Warehouse:
             "product_dimension": partial(self.replace_products, staged["stage_products"]),
             "date_dimension": partial(self.table("date_dimension").overwrite, dimensions.date_dimension(self.spark)),
             "revenue_mart": partial(self.refresh_revenue, orders),
-            "funnel_mart": partial(self.refresh_funnel, sessions),
+            "funnel_mart": partial(self._refresh_funnel, lambda since: sessions),
         }
         run_together(self.spark, tasks)
 

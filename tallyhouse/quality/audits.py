@@ -9,8 +9,8 @@ from tallyhouse.functions.money import to_cents
 from tallyhouse.functions.times import micros_between, read_time
 from tallyhouse.models.cleaning import Admission
 from tallyhouse.operators.dedup import keep_first
-
-MESSAGE_ID = ["msg_partition", "msg_offset"]
+from tallyhouse.operators.matching import matching, not_matching
+from tallyhouse.schemas import MESSAGE_ID
 
 # A message is late if it arrives this long after its own time, and early if it arrives this long before it.
 LATE_AFTER = {"late_hour": timedelta(hours=1), "late_three_days": timedelta(days=3)}
@@ -20,11 +20,11 @@ EARLY_BEFORE = timedelta(minutes=1)
 def rejected_messages(messages: DataFrame, admission: Admission) -> DataFrame:
     """Each message that cleaning doesn't keep, whole and once, with its first fault or ``superseded`` as ``reason``.
 
-    Rejects are found by an anti join against the kept messages. Ranking every version of a key would put all
-    copies of a much-resent record in one task.
+    The ids of rejects are found on narrow columns, and whole rows are fetched only for those. Ranking every
+    version of a key instead would put all copies of a much-resent record in one task.
     """
-    distinct = keep_first(messages, MESSAGE_ID, ["arrived_at"])
-    dropped = distinct.join(admission.kept(messages).select(*MESSAGE_ID), MESSAGE_ID, "left_anti")
+    rejected_ids = not_matching(messages.select(*MESSAGE_ID), admission.kept(messages), MESSAGE_ID)
+    dropped = keep_first(matching(messages, rejected_ids, MESSAGE_ID), MESSAGE_ID, ["arrived_at"])
     typed = admission.typed(dropped.withColumn("_as_landed", F.struct(*messages.columns)))
     return typed.select("_as_landed.*", F.coalesce(admission.first_fault(), F.lit("superseded")).alias("reason"))
 

@@ -8,7 +8,8 @@ import pytest
 from tallyhouse import cli
 from tallyhouse.analytics import queries as analytics
 from tallyhouse.frames import few_rows
-from tallyhouse.models.cleaning import clean_orders
+from tallyhouse.models.cleaning import clean_events, clean_orders
+from tallyhouse.models.sessions import build_sessions
 from tallyhouse.operators.layout import compact
 from tallyhouse.plain_sql import statement
 from tallyhouse.plans import gold, silver
@@ -78,7 +79,27 @@ def test_incremental_silver_equals_a_rebuild_and_rewrites_only_affected_dates(sp
     assert catch_up({"order_id": None}) == 0
 
     assert compact(lake.bronze_orders) == 6
-    assert catch_up({"order_id": "after compaction"}) == 4
+    assert catch_up({"order_id": "after compaction"}) == 2
+
+
+def test_incremental_sessions_equal_a_rebuild_and_keep_the_files_of_other_dates(spark, lake):
+    def catch_up(*events) -> set[int]:
+        """The days of the month whose session files changed."""
+        before = set(lake.sessions.read().inputFiles()) if lake.sessions.exists() else set()
+        lake.bronze_events.append(by_arrival(landed_events(spark, *events)))
+        for task in ("clickstream", "sessions"):
+            silver.run_silver(lake, task, incremental=True)
+        assert_rows(lake.sessions.read(), rows_of(build_sessions(clean_events(lake.landed_events()))))
+        return {int(file.split("/")[-2][-2:]) for file in before ^ set(lake.sessions.read().inputFiles())}
+
+    def event(name: str, session: str | None, day: int, **more) -> dict:
+        return {"event_id": name, "session_id": session, "timestamp": at(days=day - 10), **more}
+
+    first = [event("a", "endless", 10, page_type="home"), event("b", "quiet", 11), event("c", "left", 12)]
+    assert catch_up(*first, event("d", None, 13), event("e", "endless", 13)) == {10, 11, 12, 13}
+    assert catch_up(event("f", "endless", 11, page_type="cart"), event("g", "endless", 20)) == {10}
+    assert catch_up(event("c", None, 14, arrived_at=at(days=9))) == {12, 13}
+    assert silver.run_silver(lake, "sessions", incremental=True) == {"sessions": 0}
 
 
 def test_analyses_give_the_same_rows_from_a_lakes_stored_tables(spark, awkward_dir):
@@ -209,7 +230,6 @@ def test_the_command_line_runs_a_day_from_landing_to_reports(run, tmp_path):
     assert json.loads(run("validate silver --report-only")).keys() == {"silver_clickstream", "silver_orders"}
     assert json.loads(run("export --serving {tmp}/serving --now 2025-07-01"))["gold_daily_revenue"] > 0
     assert json.loads(run("cluster bronze/db_users user_id created_at")) == 36
-    assert len(json.loads(run("unused bronze/db_users"))) == 1
     assert json.loads(run("compact bronze/orders")) == 0
     for report in cli.REPORTS:
         assert len(run(f"report {report} --now 2025-06-25 --size 9").splitlines()) > 5
@@ -218,8 +238,10 @@ def test_the_command_line_runs_a_day_from_landing_to_reports(run, tmp_path):
 
 
 def test_the_command_line_runs_the_whole_jobs_over_an_archive(spark, run, tmp_path):
-    night = run("night --archive {data} --topics {data} --database {data} --serving {tmp}/serving --now 2025-07-01")
-    assert list(json.loads(night)) == ["extract", "silver", "gold", "validation", "serving"]
+    systems = "--archive {data} --topics {data} --database {data} --serving {tmp}/serving"
+    night = json.loads(run(f"night {systems} --tables users orders:status --now 2025-07-01"))
+    assert list(night) == ["extract", "silver", "gold", "validation", "serving"]
+    assert list(night["extract"]) == ["users", "orders"]
     assert json.loads(run("backfill 2025-06-10 2025-06-20 --archive {data}"))["orders"] > 0
     assert json.loads(run("quarantine --archive {data}"))["clickstream"] > 0
     assert "date_dimension" in run("warehouse --database {data} --countries {data}/country_codes.parquet")

@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics import queries as analytics
 from tallyhouse.models import lines, marts
 from tallyhouse.models import queries as models
+from tallyhouse.models.cleaning import EVENTS
 from tallyhouse.models.views import Views
+from tallyhouse.plans.backfill import events_around
 from tallyhouse.quality import queries as quality
+from tallyhouse.quality.audits import rejected_messages
+from tallyhouse.session import prepare
 from tallyhouse.sources.scratch import scratch_folder
 
 
@@ -21,6 +25,20 @@ def final_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def largest_shuffle(frame) -> int:
+    """The most rows that any shuffle of the plan wrote."""
+
+    def written(node) -> int:
+        name, below = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return written(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return max([own, *(written(below.apply(number)) for number in range(below.size()))])
+
+    frame.collect()
+    return written(frame._jdf.queryExecution().executedPlan())
+
+
 @pytest.fixture
 def settings(spark):
     changed = []
@@ -60,10 +78,25 @@ def test_multi_step_queries_scan_their_table_once(spark, tiny_dir, settings, que
     assert not re.search("Python|CartesianProduct|NestedLoop", plan)
 
 
-def test_events_are_sorted_per_slice_of_a_session_not_per_session(spark, tiny_dir, settings):
+def test_events_are_sorted_per_range_of_a_session_not_per_session(spark, tiny_dir, settings):
     plan = final_plan(models.event_gaps(spark, tiny_dir))
     windows = re.findall(r"windowspecdefinition\((session_id.*?)specifiedwindowframe", plan)
-    assert windows and all("_slice" in window for window in windows)
+    assert windows and all("_range" in window for window in windows)
+
+
+def test_repairs_refreshes_and_rejects_shuffle_little_of_the_history(spark, small_dir, settings):
+    views = Views(spark, small_dir)
+    landed = views.bronze_events
+    for rows in (
+        events_around(landed, F.col("date_partition") == date(2025, 6, 10)),
+        marts.session_facts_since(views.staged_events, date(2025, 6, 29)),
+        rejected_messages(landed, EVENTS),
+    ):
+        assert 0 < largest_shuffle(rows) < 0.12 * landed.count()
+
+
+def test_a_callers_own_session_writes_timestamps_that_scans_can_skip_by(spark):
+    assert prepare(spark.newSession()).conf.get("spark.sql.parquet.outputTimestampType") == "TIMESTAMP_MICROS"
 
 
 def test_a_best_sellers_lines_are_split_when_the_catalogue_is_too_large_to_broadcast(spark, settings):
@@ -80,9 +113,10 @@ def test_a_best_sellers_lines_are_split_when_the_catalogue_is_too_large_to_broad
     assert "skew=true" in final_plan(lines.with_product(sold, catalogue, "brand"))
 
 
-def test_working_files_go_to_the_shared_folder_and_never_to_a_local_one_on_a_cluster():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_working_files_go_to_the_shared_folder_and_never_to_a_local_one_on_a_cluster(master):
     def cluster(conf: dict):
-        return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 
     assert scratch_folder(cluster({"spark.checkpoint.dir": "hdfs:///work/"}), "rows").startswith("hdfs:///work/rows-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
