@@ -1,15 +1,22 @@
-"""What sells, and what sells together."""
+"""What sells, what sells together and what comes back."""
+
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import few_rows, stack
-from tallyhouse.functions.business import stock_status
+from tallyhouse.functions.business import STORE_HOST, stock_status
 from tallyhouse.functions.money import exact_sum, to_cents
+from tallyhouse.functions.text import label, url_page
+from tallyhouse.functions.times import period_start
+from tallyhouse.models.cleaning import ORDERS
 from tallyhouse.models.lines import order_lines, with_product
 from tallyhouse.operators.baskets import frequent_pairs
 from tallyhouse.operators.dedup import top_per_key
 
+PRODUCT_PAGE = rf"^https://{re.escape(STORE_HOST)}/product/([0-9]+)\z"
+
 
 def category_revenue(completed_orders: DataFrame, staged_products: DataFrame) -> DataFrame:
     """Lines, units, revenue, orders and customers per subcategory, per category and in total.
@@ -67,3 +74,42 @@ def bought_together(completed_orders: DataFrame, min_orders: int = 3) -> DataFra
         F.col("baskets_b").alias("orders_b"),
         lift.alias("lift"),
     )
+
+
+def product_conversion(events: DataFrame) -> DataFrame:
+    """Per product, the sessions that viewed it, added it to the cart, bought it, and did all three in any order."""
+    kind = label("event_type")
+    steps = {"viewed_sessions": "page_view", "cart_sessions": "add_to_cart", "purchase_sessions": "purchase"}
+    named = F.regexp_extract(F.col("properties")["product_id"], r"^[0-9]+\z", 0)
+    product = F.when(kind == "page_view", F.regexp_extract(url_page("url"), PRODUCT_PAGE, 1)).otherwise(named)
+    visits = (
+        events.where(kind.isin(*steps.values()))
+        .groupBy(product.try_cast("bigint").alias("product_id"), "session_id")
+        .agg(*[F.bool_or(kind == step).alias(name) for name, step in steps.items()])
+        .dropna()
+    )
+    counts = visits.groupBy("product_id").agg(
+        *[F.count_if(name).alias(name) for name in steps], F.count_if(F.least(*steps)).alias("all_steps_sessions")
+    )
+    rates = {"cart_rate": "cart_sessions", "conversion_rate": "purchase_sessions"}
+    return counts.withColumns({rate: F.try_divide(part, "viewed_sessions") for rate, part in rates.items()})
+
+
+def return_rates(order_messages: DataFrame, staged_products: DataFrame) -> DataFrame:
+    """Per category and order month, the share of delivered orders that were returned.
+
+    A return implies a delivery, whose message may be missing. An order's newest version with either status
+    decides, and the order counts once in each of its categories.
+    """
+    delivered = ORDERS.kept(order_messages.where(label("status").isin("delivered", "returned")))
+    entries = delivered.select(
+        "order_id",
+        period_start("created_at", "month").alias("order_month"),
+        (F.col("status") == "returned").alias("is_returned"),
+        F.explode_outer("items.product_id").alias("product_id"),
+    )
+    orders = with_product(entries, staged_products, "category").drop("product_id").distinct()
+    counts = orders.groupBy("category", "order_month").agg(
+        F.count("*").alias("delivered_orders"), F.count_if("is_returned").alias("returned_orders")
+    )
+    return counts.withColumn("return_rate", F.col("returned_orders") / F.col("delivered_orders"))

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import customers, journeys, orders, products, reports, sketches
 from tallyhouse.models.cleaning import EVENTS
-from tallyhouse.models.dimensions import date_dimension
 from tallyhouse.models.marts import revenue_mart
 from tallyhouse.plans.views import open_views
 from tallyhouse.sources.dataset import SNAPSHOT_DAY, Dataset
@@ -60,8 +59,8 @@ def revenue_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date dimension with each day's orders and revenue, zero on days without sales."""
-    return reports.revenue_calendar(revenue_mart(open_views(spark, data_dir).order_facts), date_dimension(spark))
+    """A calendar that covers every dated order, with each day's orders and revenue, zero on days without sales."""
+    return reports.revenue_calendar(revenue_mart(open_views(spark, data_dir).order_facts))
 
 
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +80,17 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.bought_together(open_views(spark, data_dir).completed_orders)
 
 
+def product_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, the sessions that viewed it, added it to the cart and bought it."""
+    return products.product_conversion(open_views(spark, data_dir).events)
+
+
+def return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of delivered orders that were later returned, per category and order month."""
+    views = open_views(spark, data_dir)
+    return products.return_rates(views.bronze_orders, views.staged_products)
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's first-time buyers order again in later months."""
     return customers.cohort_retention(open_views(spark, data_dir).completed_orders)

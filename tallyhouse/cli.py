@@ -14,9 +14,9 @@ from tallyhouse.analytics import reports
 from tallyhouse.catalog import ready_made_queries
 from tallyhouse.operators import layout
 from tallyhouse.operators.merge import LOOKBACK_DAYS
-from tallyhouse.plans import bronze, gold, serving, silver, validation
+from tallyhouse.plans import bronze, erasure, gold, serving, silver, suppliers, validation
 from tallyhouse.plans.backfill import backfill
-from tallyhouse.plans.lake import Lake
+from tallyhouse.plans.lake import KEY_BUCKETS, Lake
 from tallyhouse.plans.live import LiveTables
 from tallyhouse.plans.nightly import run_night
 from tallyhouse.plans.warehouse import MartSources, Warehouse
@@ -26,6 +26,7 @@ from tallyhouse.sources.broker import Broker
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.files import read_country_lookup
+from tallyhouse.streaming.runner import STATE_STORES, StreamRun
 
 LIVE_TABLES = ("clean_events", "sessions", "traffic", "daily_revenue", "purchase_matches")
 REPORTS = ("revenue", "funnel", "top-customers", "revenue-by-status", "latest", "tiers", "status-mix")
@@ -48,8 +49,7 @@ class Commands:
 
     def extract(self) -> dict:
         """Copy operational tables to bronze."""
-        tables = {name: column or None for name, _, column in (table.partition(":") for table in self.args.tables)}
-        return bronze.extract_tables(self._lake(), self._database(), tables or bronze.NIGHTLY_EXTRACTS)
+        return bronze.extract_tables(self._lake(), self._database(), self._extracts())
 
     def silver(self) -> dict:
         """Rebuild the silver tables from bronze."""
@@ -74,12 +74,23 @@ class Commands:
     def night(self) -> dict:
         """Land, extract, rebuild, validate and export."""
         systems = self._broker(), self._database(), self._serving()
-        return run_night(self._lake(), *systems, self.args.now.date(), self.args.gate, self.args.incremental)
+        options = self.args.gate, self.args.incremental, self._extracts()
+        return run_night(self._lake(), *systems, self.args.now.date(), *options)
 
     def backfill(self) -> dict:
         """Repair silver and gold for a range of dates."""
         return backfill(self._lake(), self.args.start, self.args.end)
 
+    def erase(self) -> None:
+        """Erase users from bronze, silver and gold."""
+        erasure.erase_users(self._lake(), self.spark.read.parquet(self.args.users))
+
+    def merge_feeds(self) -> dict:
+        """Merge suppliers' feed files into a stored product table."""
+        offers = suppliers.read_offers(self.spark, self.args.folder, self.spark.read.parquet(self.args.receipts))
+        outcomes = suppliers.merge_offers(self._lake().table(self.args.table), offers)
+        return dict(outcomes.groupBy("outcome").count().collect())
+
     def warehouse(self) -> DataFrame:
         """Build or refresh the marts, and test them."""
         lake = self._lake()
@@ -89,7 +100,8 @@ class Commands:
 
     def live(self) -> None:
         """Keep a live table current from the topics."""
-        getattr(LiveTables(self._lake(), self._broker(), self.args.batch_limit, self.args.every), self.args.table)()
+        settings = self.args.batch_limit, self.args.every, self.args.state_store, self.args.state_partitions
+        getattr(LiveTables(self._lake(), self._broker(), *settings), self.args.table)()
 
     def compact(self) -> int:
         """Rewrite a table's small files as large ones."""
@@ -99,10 +111,6 @@ class Commands:
         """Rewrite a table so that filters on the given columns skip most files."""
         return layout.cluster(self._lake().table(self.args.table), self.args.columns, self.args.file_mb * 2**20)
 
-    def unused(self) -> list[str]:
-        """List a table's folders that are no longer needed, for a retention job to remove."""
-        return self._lake().table(self.args.table).unused_folders()
-
     def report(self) -> DataFrame:
         """Show a report from the stored tables."""
         lake, today = self._lake(), self.args.now.date()
@@ -127,7 +135,12 @@ class Commands:
         return queries[self.args.name](self.spark, self.args.folder, **options)
 
     def _lake(self) -> Lake:
-        return Lake(self.spark, self.args.lake, self.args.archive and Dataset(self.spark, self.args.archive))
+        archive = self.args.archive and Dataset(self.spark, self.args.archive)
+        return Lake(self.spark, self.args.lake, archive, self.args.buckets)
+
+    def _extracts(self) -> dict[str, str | None]:
+        named = (table.partition(":") for table in self.args.tables or ())
+        return {name: column or None for name, _, column in named} or bronze.NIGHTLY_EXTRACTS
 
     def _broker(self) -> Broker | Dataset:
         if self.args.topics.startswith("kafka:"):
@@ -165,13 +178,14 @@ def build_parser() -> argparse.ArgumentParser:
     lake = [
         _argument("--lake", "the lake's root folder", required=True),
         _argument("--archive", "a dataset whose rows count as bronze too"),
+        _argument("--buckets", "the buckets of a new table that is updated by key", type=int, default=KEY_BUCKETS),
     ]
     connections = _argument("--connections", "a JSON file of settings for kafka, database and serving", type=Path)
     topics = [_argument("--topics", "kafka:HOST:PORT, or a dataset's folder", required=True), connections]
     database = [_argument("--database", "a JDBC URL, or a dataset's folder", required=True), connections]
     target = [_argument("--serving", "a JDBC URL, or a folder", required=True), connections]
     pace = [
-        _argument("--batch-limit", "the most messages, or files, in one batch", type=int),
+        _argument("--batch-limit", "the most messages, or files, in one batch; 0 for no limit", type=int),
         _argument("--every", "keep running, with a batch this often, such as '1 minute'"),
     ]
     now = _argument("--now", "the run's date or time in UTC", type=datetime.fromisoformat, default=datetime.now(UTC))
@@ -202,13 +216,22 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.quarantine, *lake)
     add(Commands.export, *lake, *target, now)
     gate = _argument("--gate", "don't export if a suite fails", action="store_true")
-    add(Commands.night, *lake, *topics, *database, *target, now, gate, incremental)
+    tables = _argument("--tables", "the tables to extract, as TABLE or TABLE:PARTITION_COLUMN", nargs="+")
+    add(Commands.night, *lake, *topics, *database, *target, now, gate, incremental, tables)
     add(
         Commands.backfill,
         _argument("start", "the first date", type=date.fromisoformat),
         _argument("end", "the last date", type=date.fromisoformat),
         *lake,
     )
+    add(Commands.erase, _argument("users", "a Parquet table of user_id values"), *lake)
+    add(
+        Commands.merge_feeds,
+        _argument("folder", "the folder of feed files"),
+        stored,
+        _argument("--receipts", "a Parquet table of each file_name and its received_at", required=True),
+        *lake,
+    )
     add(
         Commands.warehouse,
         _argument("--countries", "the country lookup, as CSV or Parquet", required=True),
@@ -218,10 +241,17 @@ def build_parser() -> argparse.ArgumentParser:
         now,
         shown,
     )
-    add(Commands.live, _argument("table", "the live table", choices=LIVE_TABLES), *lake, *topics, *pace)
+    add(
+        Commands.live,
+        _argument("table", "the live table", choices=LIVE_TABLES),
+        _argument("--state-store", "where a new stream keeps state", choices=STATE_STORES, default=StreamRun.state_store),
+        _argument("--state-partitions", "the partitions of a new stream's state; by default one per core", type=int),
+        *lake,
+        *topics,
+        *pace,
+    )
     add(Commands.compact, stored, file_size, *lake)
     add(Commands.cluster, stored, file_size, _argument("columns", "the columns to cluster by", nargs="+"), *lake)
-    add(Commands.unused, stored, *lake)
     size = _argument("--size", "the days, or the customers, to cover", type=int)
     add(Commands.report, _argument("name", "the report", choices=REPORTS), *lake, now, size, shown)
     add(

@@ -77,5 +77,19 @@ def train(completed_orders: DataFrame, cutoff: date, model_dir: str, periods: in
     return held_out
 
 
+def stock_cover(staged_products: DataFrame, forecast: DataFrame, later_orders: DataFrame, today: date) -> DataFrame:
+    """Each product's days of stock at its forecast demand, beside the units that the following week really took.
+
+    Cover is 0 without stock, and null if the stock is unknown or nothing is forecast to sell.
+    """
+    in_week = F.datediff("order_date", F.lit(today)).between(0, 6) & (F.col("quantity") > 0)
+    sold = order_lines(later_orders).where(in_week).groupBy("product_id").agg(F.sum("quantity").alias("next_week_units"))
+    units = [F.zeroifnull(name).alias(name) for name in ("recent_units", "next_week_units", "forecast_units")]
+    products = staged_products.join(forecast, "product_id", "left").join(sold, "product_id", "left")
+    stock = F.col("stock_qty")
+    cover = F.when(stock <= 0, 0.0).otherwise(F.try_divide(float(PERIOD_DAYS) * stock, "forecast_units"))
+    return products.select("product_id", "stock_qty", *units).withColumn("days_of_cover", cover)
+
+
 def _vectorize(snapshots: DataFrame) -> DataFrame:
     return snapshots.withColumn("features", array_to_vector(F.array(*FEATURES).cast("array<double>")))

@@ -8,10 +8,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics.customers import buying_profiles
+from tallyhouse.functions.business import is_completed
 from tallyhouse.ml import churn, conversion, demand, recommender, segments
+from tallyhouse.models.cleaning import clean_orders
 from tallyhouse.plans.views import open_views
-from tallyhouse.sources.dataset import SNAPSHOT_DAY
+from tallyhouse.sources.dataset import SNAPSHOT_DAY, Dataset
 from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.streaming.ingest import decode_orders
 
 # How many of the last days are kept from training in order to test a model that has no horizon of its own.
 HELD_OUT_SESSION_DAYS = 16
@@ -60,3 +63,13 @@ def product_demand_forecast(
     cutoff = today - timedelta(days=demand.PERIOD_DAYS)
     orders = open_views(spark, data_dir).completed_orders
     return demand.train(orders, cutoff, model_dir or scratch_folder(spark, "demand"))
+
+
+def stock_cover(
+    spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY, model_dir: str | None = None
+) -> DataFrame:
+    """Each product's days of stock at its forecast demand. It needs a dataset, for next week's waiting orders."""
+    views = open_views(spark, data_dir)
+    forecast = demand.train(views.completed_orders, today, model_dir or scratch_folder(spark, "demand"))
+    waiting = clean_orders(decode_orders(Dataset(spark, data_dir).topics.read("orders")))
+    return demand.stock_cover(views.staged_products, forecast, waiting.where(is_completed()), today)

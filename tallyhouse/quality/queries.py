@@ -7,7 +7,8 @@ from tallyhouse.frames import stack
 from tallyhouse.functions.business import ACQUISITION_CHANNELS, SEGMENTS
 from tallyhouse.models import dimensions, marts
 from tallyhouse.models.views import Views
-from tallyhouse.quality import audits, mart_tests, rules, suites
+from tallyhouse.quality import audits, drift, mart_tests, rules, suites
+from tallyhouse.schemas import EVENT_MESSAGE, ORDER_MESSAGE, USER_MESSAGE
 from tallyhouse.sources.dataset import SNAPSHOT_DAY, Dataset
 
 
@@ -117,6 +118,16 @@ def ingestion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field and JSON type in the waiting messages, and whether the declared schemas would keep it."""
+    dataset = Dataset(spark, data_dir)
+    declared = {"clickstream_topic": EVENT_MESSAGE, "orders_topic": ORDER_MESSAGE, "users_topic": USER_MESSAGE}
+    return stack(
+        drift.schema_drift(dataset.read(topic), schema).select(F.lit(topic).alias("topic"), "*")
+        for topic, schema in declared.items()
+    )
+
+
 def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders on which the lake and the operational database disagree."""
     views = Views(spark, data_dir)

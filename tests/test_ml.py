@@ -140,3 +140,27 @@ def test_models_cope_with_a_single_order_and_no_history(spark, tmp_path):
     twins = [(1, 3, 1, 10), (2, 3, 1, 10)]
     profiles = few_rows(spark, twins, "user_id int, recency_days int, frequency int, monetary int")
     assert segments.train(profiles, str(tmp_path / "segments")).select("cluster").distinct().count() == 1
+
+
+def test_evenly_popular_products_give_few_candidates_per_buyer(spark):
+    purchases = spark.range(2000).selectExpr("id AS user_id", "id AS product_id")
+    candidates = recommender.candidates(purchases, recommender.fit_tastes(purchases, tastes=3), count=10)
+    assert candidates.count() == 2000 * 3 * (1 + 10)
+
+
+def test_the_forecast_behind_stock_cover_beats_repeating_recent_sales(spark, medium_dir):
+    columns = ["recent_units", "forecast_units", "next_week_units"]
+    recent, forecast, actual = np.array(queries.stock_cover(spark, medium_dir).select(columns).collect()).T
+    errors = [np.abs(units * actual.sum() / units.sum() - actual).sum() for units in (forecast, recent)]
+    assert 0.5 < forecast.sum() / recent.sum() < 2 and errors[0] < errors[1]
+
+
+def test_days_of_cover_for_missing_stock_and_missing_demand(spark):
+    products = few_rows(spark, [(1, 10), (2, None), (3, -4), (4, 5)], "product_id bigint, stock_qty int")
+    forecast = few_rows(spark, [(1, 9, 14.0), (2, 1, 1.0)], "product_id bigint, recent_units bigint, forecast_units double")
+    items = [{"product_id": 1, "quantity": 2}, {"product_id": 1, "quantity": -1}]
+    later = clean_orders(landed_orders(spark, *[{"items": items, "created_at": at(days=day)} for day in (-1, 0, 6, 7)]))
+    assert_rows(
+        demand.stock_cover(products, forecast, later, at().date()),
+        [(1, 10, 9, 4, 14.0, 20.0), (2, None, 1, 0, 1.0, None), (3, -4, 0, 0, 0.0, 0.0), (4, 5, 0, 0, 0.0, None)],
+    )
