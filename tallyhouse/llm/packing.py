@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyhouse.llm.arrays import Ragged
-from tallyhouse.llm.jobs import MEGABYTE, per_block, shard_count, stored
+from tallyhouse.llm.jobs import MEGABYTE, block_slices, shard_count, stored, whole_text
 from tallyhouse.llm.tokens import Encoder
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -68,9 +68,16 @@ def token_pieces(docs: DataFrame, tokenizer_json: Path, sequence_length: int, en
     ``end_id`` alone. Every row is a document, even if it is repeated or its ``doc_id`` is null. Other columns
     are ignored, and an empty table gives no rows.
     """
-    cut = partial(_cut, encoder=Encoder(tokenizer_json), sequence_length=sequence_length, end_id=end_id)
-    rows = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    return per_block(rows, cut, PIECES, 4 * MEGABYTE)
+    definition = tokenizer_json.read_text(encoding="utf-8")
+
+    def in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Made inside the task, so that what it remembers is freed when the task ends.
+        encoder = Encoder(definition)
+        for batch in batches:
+            for rows in block_slices(batch["text"], 4 * MEGABYTE):
+                yield pa.record_batch(_cut(batch[rows], encoder, sequence_length, end_id))
+
+    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(in_pieces, PIECES)
 
 
 def pack(pieces: DataFrame, sequence_length: int, pieces_per_shard: int = 50_000) -> DataFrame:

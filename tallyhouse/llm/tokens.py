@@ -13,7 +13,7 @@ from tallyhouse.llm.arrays import Ragged
 
 TOKEN_ID = np.dtype("<u4")
 REMEMBERED_CHUNKS = 500_000
-CHUNKS_AT_ONCE = 4096
+CHUNKS_AT_ONCE = 1024
 
 _BYTES = [chr(value) for value in range(256)]
 _IS_VISIBLE = np.array(["!" <= character <= "~" for character in _BYTES])
@@ -39,38 +39,50 @@ class Encoder:
     distinct chunk is encoded once. Texts for any other tokenizer are encoded whole.
     """
 
-    def __init__(self, tokenizer_json: Path):
-        self._definition = tokenizer_json.read_text(encoding="utf-8")
-        self._tokenizer: Tokenizer | None = None
-        self._known: dict[str, bytes] = {}
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        vocabulary = self._tokenizer.get_vocab()
+        # A byte-level token is spelled with one character for each of its bytes.
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+        self._forget()
 
     def encode(self, texts: pa.Array) -> Ragged:
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.encode_special_tokens = True
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
+        if not _splits_like_byte_bpe(self._tokenizer):
+            ids = [self._ids_of([text or ""]) for text in texts.to_pylist()]
+            return Ragged.of_lengths(np.concatenate(ids), list(map(len, ids)))
         block = Ragged.of_bytes(texts)
         cuts = np.zeros(len(block.values) + 1, bool)
-        if _splits_like_byte_bpe(self._tokenizer):
-            cuts[2:-2] = _word_boundaries(block.values)
+        cuts[2:-2] = _word_boundaries(block.values)
         cuts[block.offsets] = True
         chunks = Ragged(block.values, np.flatnonzero(cuts))
-        numbered = chunks.as_binary().dictionary_encode()
-        ids = self._encode_distinct(numbered.dictionary.cast(pa.string())).take(numbered.indices.to_numpy())
+        numbers = self._learn(chunks.as_binary())
+        ids = self._known_ids.take(numbers)
         return Ragged(ids.values, ids.offsets[np.searchsorted(chunks.offsets, block.offsets)])
 
-    def _encode_distinct(self, distinct: pa.Array) -> Ragged:
-        if len(self._known) > REMEMBERED_CHUNKS or not _splits_like_byte_bpe(self._tokenizer):
-            self._known.clear()
-        chunks = distinct.to_numpy(zero_copy_only=False).tolist()
-        new = [chunk for chunk in chunks if chunk not in self._known]
-        for start in range(0, len(new), CHUNKS_AT_ONCE):
-            some = new[start : start + CHUNKS_AT_ONCE]
-            for chunk, encoding in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self._known[chunk] = np.array(encoding.ids, TOKEN_ID).tobytes()
-        packed = Ragged.of_bytes(pa.array([self._known[chunk] for chunk in chunks], pa.binary()))
-        return Ragged(packed.values.view(TOKEN_ID), packed.offsets // TOKEN_ID.itemsize)
+    def _learn(self, chunks: pa.Array) -> np.ndarray:
+        """Encode the chunks that are new, and return the number of each chunk among the known ones."""
+        if len(self._known) > REMEMBERED_CHUNKS:
+            self._forget()
+        known = len(self._known)
+        numbered = pa.concat_arrays([self._known, chunks]).dictionary_encode()
+        new = numbered.dictionary[known:].cast(pa.string())
+        parts = (self._ids_of(new[at : at + CHUNKS_AT_ONCE].to_pylist()) for at in range(0, len(new), CHUNKS_AT_ONCE))
+        ids = np.concatenate([self._known_ids.values, *parts])
+        token_starts = np.append(0, np.cumsum(self._token_bytes[ids]))
+        self._known = numbered.dictionary
+        self._known_ids = Ragged(ids, np.searchsorted(token_starts, Ragged.of_bytes(self._known).offsets))
+        return numbered.indices.to_numpy()[known:]
+
+    def _ids_of(self, chunks: list[str]) -> np.ndarray:
+        """The ids of the chunks, each encoded apart, laid end to end."""
+        (encoding,) = self._tokenizer.encode_batch_fast([chunks], is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, TOKEN_ID)
+
+    def _forget(self) -> None:
+        self._known, self._known_ids = pa.array([], pa.binary()), Ragged.of_lengths(np.zeros(0, TOKEN_ID), [])
 
 
 def _splits_like_byte_bpe(tokenizer: Tokenizer) -> bool:
