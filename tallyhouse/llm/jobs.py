@@ -93,6 +93,15 @@ def shard_count(total: int | None, per_shard_limit: int) -> int:
     return max(1, -(-(total or 0) // per_shard_limit))
 
 
+def repeat(rows: DataFrame, times: str, at_once: int = 1 << 16) -> DataFrame:
+    """Each row as often as its column says, numbered from 0 in ``copy``. Very many copies are spread over tasks."""
+    count, tasks = F.col(times), rows.sparkSession.sparkContext.defaultParallelism
+    runs = rows.where(count > 0).withColumn("first", F.explode(F.sequence(F.lit(0), count - 1, F.lit(at_once))))
+    spread = runs.where(count <= at_once).union(runs.where(count > at_once).repartition(tasks, "first"))
+    copies = F.sequence(F.col("first"), F.least(count, F.col("first") + at_once) - 1)
+    return spread.withColumn("copy", F.explode(copies)).drop("first")
+
+
 def struct_of(**fields) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
 

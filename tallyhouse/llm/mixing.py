@@ -6,8 +6,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.jobs import stored
+from tallyhouse.llm.jobs import repeat, stored
 from tallyhouse.llm.words import word_count
+from tallyhouse.operators.dedup import keep_first
 
 # A source's documents are drawn in random order, and that order is summed in 2 ** SLICE_BITS separate slices.
 SLICE_BITS = 12
@@ -48,19 +49,22 @@ def plan_mix(docs: DataFrame, weigh: Weighing, epochs: float, max_epochs: int, s
     by at most half of its longest document. Texts are never cut, and the partitioning doesn't matter.
 
     A null text has size 0, null is a source like any other, and a null ``doc_id`` is mixed like any other.
-    Repeated rows each count, and are drawn together, as one long document. Other columns are ignored, and an
-    empty table gives no rows.
+    Repeated rows each count and are drawn one by one. Other columns are ignored, and an empty table gives no rows.
     """
-    plan = _plan(docs, weigh, epochs, max_epochs, seed).withColumn("taken", F.col("copies") * F.col("size"))
-    return _repeat(plan, F.col("rows")).select("doc_id", "source", "size", "source_size", "target", "copies", "taken")
+    plan = repeat(_plan(docs.select(*_measured(), F.lit(0).alias("variant")), weigh, epochs, max_epochs, seed), "rows")
+    copies = F.col("whole") + (F.col("copy") < F.col("drawn")).cast("long")
+    taken = {"copies": copies, "taken": copies * F.col("size")}
+    return plan.withColumns(taken).select("doc_id", "source", "size", "source_size", "target", *taken)
 
 
 def mix(docs: DataFrame, weigh: Weighing, epochs: float, max_epochs: int, seed: int = 0) -> DataFrame:
     """The mix itself: every row, with all its columns, as many times as ``plan_mix`` takes it."""
-    plan = _plan(docs, weigh, epochs, max_epochs, seed)
-    copies = stored(plan.select(F.struct("doc_id", "source", "size").alias("identity"), "copies"))
-    rows = docs.select(F.struct(*_identity()).alias("identity"), F.struct("*").alias("row"))
-    return _repeat(rows.join(copies, "identity"), F.col("copies")).select("row.*")
+    variant, identity = F.xxhash64(F.to_json(F.struct("*"))).alias("variant"), F.struct("doc_id", "variant")
+    rows = docs.select(*_measured(), variant, F.struct("*").alias("row")).withColumn("identity", identity)
+    plan = _plan(rows, weigh, epochs, max_epochs, seed)
+    times = plan.select(identity.alias("identity"), (F.col("whole") * F.col("rows") + F.col("drawn")).alias("times"))
+    distinct = keep_first(rows.select("identity", "row"), ["identity"], ["identity"])
+    return repeat(distinct.join(times, "identity"), "times").select("row.*")
 
 
 def source_targets(sources: DataFrame, epochs: float, max_epochs: float) -> DataFrame:
@@ -81,13 +85,13 @@ def source_targets(sources: DataFrame, epochs: float, max_epochs: float) -> Data
         level = raised
 
 
-def _identity() -> list[Column]:
+def _measured() -> list[Column]:
     return [F.col("doc_id"), F.col("source").cast("string").alias("source"), word_count("text").alias("size")]
 
 
-def _plan(docs: DataFrame, weigh: Weighing, epochs: float, max_epochs: int, seed: int) -> DataFrame:
-    """One row per distinct id, source and size, with the number of such ``rows`` and the ``copies`` of each."""
-    sized = stored(docs.select(*_identity()).groupBy("doc_id", "source", "size").agg(F.count("*").alias("rows")))
+def _plan(measured: DataFrame, weigh: Weighing, epochs: float, max_epochs: int, seed: int) -> DataFrame:
+    """One row for each set of equal ``rows``: all are taken ``whole`` times, and ``drawn`` of them once more."""
+    sized = stored(measured.groupBy("doc_id", "source", "size", "variant").agg(F.count("*").alias("rows")))
     words = F.col("size") * F.col("rows")
     sources = sized.groupBy("source").agg(F.sum(words).alias("source_size"))
     targets = source_targets(stored(weigh(sources)), epochs, max_epochs)
@@ -95,25 +99,18 @@ def _plan(docs: DataFrame, weigh: Weighing, epochs: float, max_epochs: int, seed
     # An array holds a null source as a value, so that plain joins match it.
     group = F.array("source").alias("group")
     lot = F.xxhash64(F.lit(seed), "doc_id", "size")
-    drawn = sized.select("*", group, lot.alias("lot"), F.shiftright(lot, 64 - SLICE_BITS).alias("slice"))
+    shuffled = sized.select("*", group, lot.alias("lot"), F.shiftright(lot, 64 - SLICE_BITS).alias("slice"))
     in_source = Window.partitionBy("group").orderBy("slice")
     slices = (
-        drawn.groupBy("group", "slice")
+        shuffled.groupBy("group", "slice")
         .agg(F.sum(words).alias("words"))
         .select("group", "slice", (F.sum("words").over(in_source) - F.col("words")).alias("before_slice"))
         .join(targets.select(group, "source_size", "target"), "group")
     )
 
-    in_slice = Window.partitionBy("group", "slice").orderBy("lot", "doc_id", "size")
-    midpoint = F.col("before_slice") + F.sum(words).over(in_slice) - words / 2
+    in_slice = Window.partitionBy("group", "slice").orderBy("lot", "doc_id", "size", "variant")
+    before = F.col("before_slice") + F.sum(words).over(in_slice) - words
     whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    once_more = midpoint < F.col("target") - whole * F.col("source_size")
-    return drawn.join(slices, ["group", "slice"]).withColumn("copies", whole + once_more.cast("long"))
-
-
-def _repeat(rows: DataFrame, times: Column, at_once: int = 1 << 16) -> DataFrame:
-    """Each row so many times. Two steps keep the arrays that are exploded short."""
-    firsts = F.sequence(F.lit(0).cast("long"), times - 1, F.lit(at_once).cast("long"))
-    chunks = rows.where(times > 0).withColumn("first", F.explode(firsts))
-    copies = F.sequence(F.col("first"), F.least(times, F.col("first") + at_once) - 1)
-    return chunks.withColumn("copy", F.explode(copies)).drop("first", "copy")
+    room = F.col("target") - whole * F.col("source_size") - before
+    drawn = F.least(F.greatest(F.round(F.try_divide(room, "size")).cast("long"), F.lit(0)), "rows")
+    return stored(shuffled.join(slices, ["group", "slice"]).withColumns({"whole": whole, "drawn": drawn}))

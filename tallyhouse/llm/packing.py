@@ -9,10 +9,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tallyhouse.llm.arrays import Ragged
-from tallyhouse.llm.jobs import MEGABYTE, block_slices, shard_count, stored, whole_text
+from tallyhouse.llm.jobs import MEGABYTE, block_slices, repeat, shard_count, stored, whole_text
 from tallyhouse.llm.tokens import Encoder
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -81,18 +81,20 @@ def token_pieces(docs: DataFrame, tokenizer_json: Path, sequence_length: int, en
 
 
 def pack(pieces: DataFrame, sequence_length: int, pieces_per_shard: int = 50_000) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces with ``doc_id``, ``piece`` and ``length``, by best-fit decreasing.
+    """Add ``sequence_id`` and ``offset`` to pieces that have a ``length``, by best-fit decreasing.
 
     Pieces are dealt by hash into shards that are packed apart. Each is a fair sample of all lengths, so this
     costs about one partly filled sequence per shard. Ties in length go by a hash of the row, which makes the
-    result independent of the partitioning. Other columns pass through, but for earlier placements.
+    result independent of the partitioning. Equal rows are numbered first, so that the copies of a document
+    scatter instead of sharing a sequence. Other columns pass through, but for earlier placements.
     """
-    pieces = stored(pieces.drop("sequence_id", "offset"))
-    shards = shard_count(pieces.count(), pieces_per_shard)
-    lot = F.xxhash64("*")
-    rows = pieces.select(F.pmod(lot, F.lit(shards)).alias("shard"), lot.alias("lot"), F.struct("*").alias("piece"))
+    pieces = pieces.drop("sequence_id", "offset")
+    distinct = stored(pieces.select(F.struct("*").alias("piece")).groupBy("piece").count())
+    shards = shard_count(distinct.agg(F.sum("count")).first()[0], pieces_per_shard)
+    lot = F.xxhash64("piece", "copy")
+    rows = repeat(distinct, "count").select(F.pmod(lot, F.lit(shards)).alias("shard"), lot.alias("lot"), "piece")
     longest_first = rows.repartition("shard").sortWithinPartitions("shard", F.desc("piece.length"), "lot")
-    placed = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
+    placed = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")]).toNullable()
     return longest_first.mapInArrow(partial(_place, sequence_length=sequence_length), placed)
 
 

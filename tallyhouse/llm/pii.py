@@ -1,10 +1,8 @@
 """Finding and redacting personal data: checked patterns, and a learned tagger for the forms that they miss."""
 
 import re
-from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import accumulate
 from string import ascii_letters, digits
 
 import numpy as np
@@ -15,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.jobs import MEGABYTE, bounded_sample, per_text, struct_of, whole_text
 from tallyhouse.llm.pii_examples import labelled_examples
-from tallyhouse.llm.spans import ARROW_SPANS, SPANS, Span, redact
+from tallyhouse.llm.spans import ARROW_SPANS, SPANS, Cover, Span, redact
 from tallyhouse.llm.tagger import PADDING, Tagger, symbols_of, tagged_spans, train
 
 KINDS = ("email", "ip", "card", "phone")
@@ -46,7 +44,7 @@ def fit_tagger(labelled: DataFrame, sample_windows: int = 20_000, steps: int = 5
     start, end = F.col("origin"), F.col("origin") + TRAINING_WINDOW
     windows = texts.withColumn("origin", F.explode(F.sequence(F.lit(0), F.length("text"), F.lit(TRAINING_WINDOW))))
     inside = F.filter("spans", lambda span: span["kind"].isin(*KINDS) & (span["start"] < end) & (span["end"] > start))
-    windows = windows.select(F.substring("text", start + 1, TRAINING_WINDOW).alias("text"), inside.alias("spans"), start)
+    windows = windows.withColumns({"text": F.substring("text", start + 1, TRAINING_WINDOW), "spans": inside})
     examples = [
         (text, [Span(span.kind, max(0, span.start - origin), span.end - origin) for span in spans or ()])
         for text, spans, origin in bounded_sample(windows, sample_windows, seed).collect()
@@ -135,18 +133,11 @@ def _find(texts: pa.Array, tagger: Tagger) -> tuple[list[list[Span]], list[list[
     strings = texts.to_pylist()
     may_match = pc.match_substring_regex(texts, "[0-9@]").to_pylist()
     known = [pattern_spans(text) if possible else [] for text, possible in zip(strings, may_match)]
-    tagged = [[] for _ in strings]
+    covers, tagged = list(map(Cover, known)), [[] for _ in strings]
     for row, tag, start, end in tagged_spans(tagger, texts):
-        if EVIDENCE[KINDS[tag - 1]].search(strings[row], start, end):
+        if EVIDENCE[KINDS[tag - 1]].search(strings[row], start, end) and not covers[row].overlaps(start, end):
             tagged[row].append(Span(KINDS[tag - 1], start, end))
-    return known, [_apart_from(spans, others) if spans else [] for spans, others in zip(tagged, known)]
-
-
-def _apart_from(spans: list[Span], others: list[Span]) -> list[Span]:
-    """The spans that overlap none of the others."""
-    others = sorted(others, key=lambda span: span.start)
-    starts, reach = [span.start for span in others], list(accumulate((span.end for span in others), max, initial=0))
-    return [span for span in spans if reach[bisect_left(starts, span.end)] <= span.start]
+    return known, tagged
 
 
 def _redact(texts: pa.Array, tagger: Tagger) -> pa.Array:

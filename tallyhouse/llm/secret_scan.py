@@ -2,7 +2,6 @@
 
 import math
 import re
-from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from itertools import accumulate
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.jobs import per_text, stored, struct_of
 from tallyhouse.llm.randomness import ENCODINGS, battery_p_value, infer_encoding
-from tallyhouse.llm.spans import ARROW_SPANS, SPANS, Span
+from tallyhouse.llm.spans import ARROW_SPANS, SPANS, Cover, Span
 
 # Secrets that are known by their form: an assignment to a telling name, a cloud access key id and a long hex string.
 PATTERNS = {
@@ -83,11 +82,10 @@ def _scan(texts: pa.Array) -> pa.StructArray:
     for kind, pattern in PATTERNS.items():
         for row, matches in _matches(texts, pattern):
             known[row] += [Span(kind, *match.span()) for match in matches if len(match[1]) >= SHORTEST_VALUE]
-    for spans in known:
-        spans.sort(key=lambda span: span.start)
     candidates = [[] for _ in range(len(texts))]
     for row, matches in _matches(texts, CANDIDATE):
-        candidates[row] = [_test(match) for match in _uncovered(matches, known[row]) if not match[0].isdigit()]
+        cover = Cover(known[row])
+        candidates[row] = [_test(m) for m in matches if not (m[0].isdigit() or cover.contains(*m.span()))]
     return struct_of(pattern_spans=pa.array(known, ARROW_SPANS), candidates=pa.array(candidates, _ARROW_CANDIDATES))
 
 
@@ -97,13 +95,6 @@ def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, Iterator[re.M
         yield row, re.finditer(pattern, texts[row].as_py(), re.ASCII)
 
 
-def _uncovered(matches: Iterator[re.Match], spans: list[Span]) -> Iterator[re.Match]:
-    """The matches that lie inside none of the spans, which are in order of start."""
-    starts = [span.start for span in spans]
-    reach = list(accumulate((span.end for span in spans), max, initial=0))
-    return (match for match in matches if reach[bisect_right(starts, match.start())] < match.end())
-
-
 def _test(match: re.Match) -> tuple[int, int, str, int]:
     label = ISSUER_LABEL.match(match[0])
     body = match[0][label.end() if label else 0 :]

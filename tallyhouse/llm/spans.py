@@ -1,6 +1,8 @@
 """Spans of text: a kind, and a half-open range counted in code points."""
 
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -17,6 +19,21 @@ class Span(NamedTuple):
     end: int
 
 
+class Cover:
+    """Answers in logarithmic time how a range relates to some spans."""
+
+    def __init__(self, spans: Iterable[Span]):
+        in_order = sorted(spans, key=lambda span: span.start)
+        self._starts = [span.start for span in in_order]
+        self._reach = list(accumulate((span.end for span in in_order), max, initial=0))
+
+    def overlaps(self, start: int, end: int) -> bool:
+        return self._reach[bisect_left(self._starts, end)] > start
+
+    def contains(self, start: int, end: int) -> bool:
+        return self._reach[bisect_left(self._starts, start + 1)] >= end
+
+
 def redact(text: str, spans: Iterable[Span]) -> str:
     """The text with each span replaced by its kind, as in ``[EMAIL]``. Spans that overlap give one mark."""
     parts, done = [], 0

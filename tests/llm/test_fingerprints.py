@@ -31,7 +31,8 @@ def test_the_collision_rate_is_the_generalised_jaccard_similarity(spark):
     prints = spark.createDataFrame(pairs, "one string, other string").select(
         "*", *[fingerprint(name, SAMPLES).alias(f"{name}_print") for name in ("one", "other")]
     )
-    for one, other, estimate in prints.select("one", "other", likeness(F.col("one_print"), F.col("other_print"))).collect():
+    estimates = prints.select("one", "other", likeness(F.col("one_print"), F.col("other_print")))
+    for one, other, estimate in estimates.collect():
         exact = generalised_jaccard(one, other)
         assert estimate == pytest.approx(exact, abs=4 * math.sqrt(exact * (1 - exact) / SAMPLES))
 

@@ -86,7 +86,8 @@ def test_a_prefix_is_lengthened_only_while_that_is_cheap(spark):
     nodes = [(n, 70, common + list(range(2000, 2010))) for n in range(2, 50)]
     # Eleven rare shingles fill the shortest prefix, and any longer one would reach the common ones.
     nodes += [(0, 70, [*range(11), *common[:59]]), (1, 70, [*range(10, 21), *common[:59]])]
-    sets = ordered_sets(spark.createDataFrame(nodes, "node long, size long, shingles array<long>"), Threshold(Fraction(3, 4)))
+    frame = spark.createDataFrame(nodes, "node long, size long, shingles array<long>")
+    sets = ordered_sets(frame, Threshold(Fraction(3, 4)))
     levels = {row.node: row.level for row in sets.collect()}
     assert levels[0] == 1 and levels[2] > 1
 

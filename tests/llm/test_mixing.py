@@ -67,6 +67,12 @@ def test_the_mix_repeats_whole_rows_as_planned_without_python(spark, corpus):
     assert "Python" not in mixed._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_mass_of_equal_rows_is_drawn_one_by_one(spark):
+    docs = spark.range(100_000).selectExpr("7L AS doc_id", "'w' AS text", "'a' AS source", "map(1, 2) AS extra")
+    assert dict(plan_mix(docs, IN_TURN, 1.25, 2).groupBy("copies").count().collect()) == {1: 75_000, 2: 25_000}
+    assert mix(docs, IN_TURN, 1.25, 2).count() == 125_000
+
+
 def test_named_weights_and_a_budget_that_cannot_be_spent(spark):
     docs = documents(spark, [(n, "w w") for n in range(3)], source=["a", "b", None])
     plan = plan_mix(docs, weights_by_name({"a": 1, "b": 9}), epochs=9, max_epochs=3)

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.packing import BestFit, assemble, pack, token_pieces
+from tallyhouse.llm.packing import SEQUENCE_BITS, BestFit, assemble, pack, token_pieces
 from tallyhouse.llm.tokens import Encoder, tokenizer_file
 from tests.llm.corpus import ODD_ROWS, documents, prose, unordered
 
@@ -73,6 +73,12 @@ def test_sequences_give_back_every_document(spark):
     assert unordered(placed(5).collect()) == unordered(pieces)
 
 
+def test_equal_pieces_are_spread_over_the_shards(spark):
+    placed = pack(spark.range(4000).selectExpr("1L AS doc_id", "8L AS length"), 32, pieces_per_shard=1000).collect()
+    assert {piece.sequence_id >> SEQUENCE_BITS for piece in placed} == {0, 1, 2, 3}
+    assert len(placed) == 4000 and assert_gapless(placed, 32) < 1004
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert queries.packing_plan(documents(spark, [])).collect() == []
 

@@ -61,7 +61,7 @@ def tagger(corpus):
 
 def test_the_linear_time_patterns_match_the_plain_ones():
     chance, kinds = random.Random(0), set()
-    parts = ["a", "_", "@", ".", ".", "-", " ", "+", "(", "0", "25", "255", "256", "0007", "4111", "b.c", "é", "٣", "1.2"]
+    parts = [*"a_@..- +(0", "25", "255", "256", "0007", "4111", "b.c", "é", "٣", "1.2"]
     for _ in range(20_000):
         text = "".join(chance.choices(parts, k=25))
         assert pattern_spans(text) == brute_force(text)
@@ -76,7 +76,8 @@ def test_gradients_match_finite_differences():
     _, gradients = loss_and_gradients(model, symbols, tags)
     for name, weights, gradient in zip(Tagger._fields, model, gradients):
         nudge = random_numbers.normal(0, 1e-7, weights.shape)
-        up, down = (loss_and_gradients(model._replace(**{name: weights + s * nudge}), symbols, tags)[0] for s in (1, -1))
+        nudged = [model._replace(**{name: weights + sign * nudge}) for sign in (1, -1)]
+        up, down = (loss_and_gradients(other, symbols, tags)[0] for other in nudged)
         assert (up - down) / 2 == pytest.approx(np.vdot(gradient, nudge), rel=1e-4)
 
 

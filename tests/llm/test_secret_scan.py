@@ -22,7 +22,7 @@ from tallyhouse.llm.randomness import (
 from tallyhouse.llm.secret_scan import LAST_STEP, find_secrets, first_dismissed_step
 from tests.llm.corpus import ODD_ROWS, documents, prose, unordered
 
-ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ORDINARY = [
     "internationalizations",
     "AbstractSingletonProxyFactoryBean",
@@ -40,7 +40,7 @@ ORDINARY = [
 def brute_force(doc_id, text):
     text = text or ""
     found = {
-        "assign": [match for match in ASSIGN.finditer(text) if len(match[2]) >= 8],
+        "assign": [match for match in re.finditer(ASSIGN, text, re.I | re.A) if len(match[2]) >= 8],
         "access": [match for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 16],
         "hex": [match for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 32],
     }
