@@ -4,6 +4,8 @@ Each stage takes the session, what the stage before kept, and the dataset's fold
 columns they were given. Any column may be null, rows may repeat, and an empty table gives an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tallyhouse.llm.mixing import mix, weights_in_turn
 from tallyhouse.llm.pii import fit_tagger_to_corpus, redact_personal_data
 from tallyhouse.llm.quality import drop_low_quality
 from tallyhouse.llm.queries import EPOCHS, MAX_EPOCHS, SOURCE_WEIGHTS, packing_plan
+from tallyhouse.session import build_session
 from tallyhouse.sources.dataset import Dataset
 
 
@@ -56,3 +59,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, redact, mix and pack a corpus.")
+    parser.add_argument("dataset", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.dataset).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
