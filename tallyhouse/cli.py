@@ -244,7 +244,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(
         Commands.live,
         _argument("table", "the live table", choices=LIVE_TABLES),
-        _argument("--state-store", "where a new stream keeps state", choices=STATE_STORES, default=StreamRun.state_store),
+        _argument("--state-store", "where state is kept", choices=STATE_STORES, default=StreamRun.state_store),
         _argument("--state-partitions", "the partitions of a new stream's state; by default one per core", type=int),
         *lake,
         *topics,

@@ -83,7 +83,8 @@ def stock_cover(staged_products: DataFrame, forecast: DataFrame, later_orders: D
     Cover is 0 without stock, and null if the stock is unknown or nothing is forecast to sell.
     """
     in_week = F.datediff("order_date", F.lit(today)).between(0, 6) & (F.col("quantity") > 0)
-    sold = order_lines(later_orders).where(in_week).groupBy("product_id").agg(F.sum("quantity").alias("next_week_units"))
+    next_week = order_lines(later_orders).where(in_week)
+    sold = next_week.groupBy("product_id").agg(F.sum("quantity").alias("next_week_units"))
     units = [F.zeroifnull(name).alias(name) for name in ("recent_units", "next_week_units", "forecast_units")]
     products = staged_products.join(forecast, "product_id", "left").join(sold, "product_id", "left")
     stock = F.col("stock_qty")

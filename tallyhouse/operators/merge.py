@@ -114,7 +114,8 @@ def merge_latest(table: Table, source: DataFrame, keys: Sequence[str], order: Se
 def replace_rows(table: Table, removed: DataFrame, added: DataFrame) -> int:
     """Exchange some stored rows for others, rewriting only their partitions; return the rows rewritten."""
     touched = table.partitions_of(stack([removed, added]))
-    return table.replace_partitions(stack([not_matching(table.read(touched), removed, removed.columns), added]), touched)
+    staying = not_matching(table.read(touched), removed, removed.columns)
+    return table.replace_partitions(stack([staying, added]), touched)
 
 
 def lookback_cutoff(latest_date: ColumnOrName, lookback_days: int = LOOKBACK_DAYS) -> Column:

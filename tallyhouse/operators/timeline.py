@@ -66,7 +66,8 @@ def in_ranges(rows: DataFrame, key: str, order: Sequence[str], range_rows: int =
         f"_step{bit + 1} + if(get(_cuts, _step{bit + 1} + {2**bit - 1}) < _position, {2**bit}, 0) AS _step{bit}"
         for bit in reversed(range(CUT_BITS))
     ]
-    located = rows.join(F.broadcast(cuts), key, "left").withColumns({"_position": position, f"_step{CUT_BITS}": F.lit(0)})
+    at_start = {"_position": position, f"_step{CUT_BITS}": F.lit(0)}
+    located = rows.join(F.broadcast(cuts), key, "left").withColumns(at_start)
     found = [F.col("_step0").alias("_range"), F.col("_cuts").isNotNull().alias("_is_cut")]
     return located.selectExpr("*", *search).select(*rows.columns, *found)
 

@@ -39,9 +39,13 @@ def erase_users(lake: Lake, users: DataFrame) -> None:
         lake.bronze_orders: by("user_id", "order_id"),
         lake.events: by("event_id"),
         lake.orders: by("order_id"),
-        **dict.fromkeys([lake.copy_of("users"), lake.copy_of("orders"), lake.bronze_user_changes, lake.users], by("user_id")),
+        lake.copy_of("users"): by("user_id"),
+        lake.copy_of("orders"): by("user_id"),
+        lake.bronze_user_changes: by("user_id"),
+        lake.users: by("user_id"),
     }
-    run_together(lake.spark, {table.path: partial(_remove, table, own) for table, own in traces.items() if table.exists()})
+    removals = {table.path: partial(_remove, table, own) for table, own in traces.items() if table.exists()}
+    run_together(lake.spark, removals)
 
     sessions = silver.catch_up_sessions if lake.session_days.exists() else silver.write_sessions
     _rebuild(lake, {lake.sessions: sessions, lake.table("quarantine/clickstream"): validation.quarantine})
@@ -52,7 +56,8 @@ def erase_users(lake: Lake, users: DataFrame) -> None:
 def user_counts(tables: Mapping[str, Table]) -> DataFrame:
     """``(table_name, rows, users)`` as the tables stand now, to account for an erasure."""
     figures = F.count("*").alias("rows"), F.count_distinct("user_id").alias("users")
-    return materialize(stack(table.read().agg(F.lit(name).alias("table_name"), *figures) for name, table in tables.items()))
+    counts = [table.read().agg(F.lit(name).alias("table_name"), *figures) for name, table in tables.items()]
+    return materialize(stack(counts))
 
 
 def _traces(lake: Lake, users: DataFrame) -> DataFrame:

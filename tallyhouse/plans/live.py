@@ -59,7 +59,8 @@ class LiveTables:
         """Purchase events with their orders, or with none."""
         table, run = self.lake.table("live/purchase_matches", "day", "user_id"), self._run("purchase_matches")
         signals = self.lake.table("live/purchase_signals", "day")
-        orders.track_purchase_matches(self._landed("clickstream", run), self._landed("orders", run), table, signals, run)
+        streams = self._landed("clickstream", run), self._landed("orders", run)
+        orders.track_purchase_matches(*streams, table, signals, run)
         return table
 
     def _landed(self, topic: str, run: StreamRun) -> DataFrame:

@@ -64,7 +64,8 @@ def read_csv(spark: SparkSession, path: str, schema: str, as_text: bool = False,
         columns.append(value.alias(field.name))
     if numbered:
         columns.append(F.array("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"))
-    return _csv_reader(spark).csv(_locations(spark, path), read_as, enforceSchema=False).select(_source_file(), *columns)
+    records = _csv_reader(spark).csv(_locations(spark, path), read_as, enforceSchema=False)
+    return records.select(_source_file(), *columns)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str, numbered: bool = False) -> DataFrame:
@@ -91,7 +92,8 @@ def infer_csv(spark: SparkSession, path: str, infer_types: bool = True) -> DataF
     if not layouts:
         return few_rows(spark, [], "source_file string")
     names = list({name.lower(): name for layout in layouts.values() for name in layout}.values())
-    places = few_rows(spark, [(h, _places(names, layout)) for h, layout in layouts.items()], "header string, at array<int>")
+    by_header = [(header, _places(names, layout)) for header, layout in layouts.items()]
+    places = few_rows(spark, by_header, "header string, at array<int>")
 
     by_position = ", ".join(f"field_{place} string" for place in range(max(map(len, layouts.values()))))
     fields = _csv_reader(spark).csv(locations, by_position)

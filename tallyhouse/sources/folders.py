@@ -54,7 +54,8 @@ class Folder:
 
     def copy_file(self, name: str, target: "Folder", new_name: str) -> None:
         copy = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy
-        copy(self._storage, self._inside(name), target._storage, target._inside(new_name), False, self._storage.getConf())
+        source, destination = self._inside(name), target._inside(new_name)
+        copy(self._storage, source, target._storage, destination, False, self._storage.getConf())
 
     def set_modified(self, name: str, epoch_millis: int) -> None:
         self._storage.setTimes(self._inside(name), epoch_millis, -1)

@@ -17,7 +17,7 @@ def in_arrival_order(files: DataFrame, name: str, batch_limit: int, run: StreamR
     ranged by arrival, into the run's checkpoint folder, where a restarted run finds them again.
     """
     if run.interval:
-        raise ValueError("files that are still to come can't be put in order; leave out the batch limit or the interval")
+        raise ValueError("files still to come can't be put in order; leave out the batch limit or the interval")
     spark, root = files.sparkSession, f"{run.checkpoint}-replay/{name}"
     staged = Folder(spark, f"{root}/ranges")
 

@@ -120,7 +120,8 @@ def test_the_country_lookup_loads_from_csv(spark, drop):
 
 @pytest.mark.parametrize("schema", [SCHEMA, None])
 def test_names_that_spark_hides_are_loaded_under_their_own_names(lake, drop, schema):
-    folder = drop({"_a.csv": "id,name,price\n1,pan,2", ".b.JSON": '{"id": 2}', ".csv": "id,name,price\n3", "_SUCCESS": ""})
+    header = "id,name,price\n"
+    folder = drop({"_a.csv": f"{header}1,pan,2", ".b.JSON": '{"id": 2}', ".csv": f"{header}3", "_SUCCESS": ""})
     assert ingest_files(lake, folder, "feeds", schema) == 3
     assert ingest_files(lake, f"{folder}/_a.csv", "feeds", schema) == 1
     loaded = lake.table("bronze/feeds").read().select("source_file", "id")

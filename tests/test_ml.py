@@ -157,7 +157,8 @@ def test_the_forecast_behind_stock_cover_beats_repeating_recent_sales(spark, med
 
 def test_days_of_cover_for_missing_stock_and_missing_demand(spark):
     products = few_rows(spark, [(1, 10), (2, None), (3, -4), (4, 5)], "product_id bigint, stock_qty int")
-    forecast = few_rows(spark, [(1, 9, 14.0), (2, 1, 1.0)], "product_id bigint, recent_units bigint, forecast_units double")
+    schema = "product_id bigint, recent_units bigint, forecast_units double"
+    forecast = few_rows(spark, [(1, 9, 14.0), (2, 1, 1.0)], schema)
     items = [{"product_id": 1, "quantity": 2}, {"product_id": 1, "quantity": -1}]
     later = clean_orders(landed_orders(spark, *[{"items": items, "created_at": at(days=day)} for day in (-1, 0, 6, 7)]))
     assert_rows(

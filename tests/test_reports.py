@@ -1,5 +1,6 @@
 """Reports, analyses, audits and suites on rows whose results were worked out by hand."""
 
+import json
 from datetime import date
 from decimal import Decimal
 
@@ -90,7 +91,7 @@ def test_tier_means_count_customers_without_orders(buyers):
 
 
 def test_revenue_by_status_merges_spellings_and_keeps_the_null_status(orders):
-    placed = orders({"status": " Shipped", "total_amt": 10.01}, {"status": "shipped"}, {"status": None, "total_amt": 30.0})
+    placed = orders({"status": " Shipped", "total_amt": 10.01}, {"status": "shipped"}, {"status": None, "total_amt": 30})
     expected = [(None, 1, 30, 30), ("shipped", 2, Decimal("20.01"), Decimal("10.01"))]
     assert_rows(reports.revenue_by_status(placed), expected, ordered=True)
 
@@ -192,7 +193,7 @@ def test_a_return_counts_without_its_delivery_and_despite_later_statuses(spark):
 
 def test_an_order_counts_in_the_country_of_its_last_message(spark):
     shipped = [("a", "BB", 1), ("a", " aa", 2), ("b", "ZZ", 4), ("c", "", 8)]
-    texts = [f'{{"order_id": "{o}", "total_amt": {n}, "shipping_address": {{"country": "{c}"}}}}' for o, c, n in shipped]
+    texts = [json.dumps({"order_id": o, "total_amt": n, "shipping_address": {"country": c}}) for o, c, n in shipped]
     messages = few_rows(spark, [(0, n, at(), text) for n, text in enumerate(texts)], f"{ENVELOPE}, msg_value string")
     countries = few_rows(spark, [("AA", "Aland", "North"), ("BB", "Beland", "South")], COUNTRY_LOOKUP)
     assert_rows(
@@ -214,7 +215,7 @@ def test_reconciliation_names_each_orders_first_issue(spark, orders):
 
 
 def test_each_amount_check_fails_alone_and_nulls_raise_none(orders):
-    sound = {"items": [item(1, 0.1), item(2, 0.2)], "item_count": 2, "subtotal": 0.3, "shipping_cost": 9, "tax_amt": 0.7}
+    sound = dict(items=[item(1, 0.1), item(2, 0.2)], item_count=2, subtotal=0.3, shipping_cost=9, tax_amt=0.7)
     faults = [
         {},
         {"item_count": 3},

@@ -55,7 +55,8 @@ def test_a_stopped_erasure_is_finished_by_a_rerun_and_leaves_no_copy(spark, tmp_
         {"user_id": None, "event_id": "before sign-in", "arrived_at": at(days=1)},
         {"user_id": 2, "event_id": "before sign-in", "session_id": "damaged", "arrived_at": at(days=2)},
     ]
-    kept = [{"user_id": 2, "event_id": "shares the session"}, *[{"user_id": None, "event_id": None, "session_id": None}] * 2]
+    blank = dict.fromkeys(["user_id", "event_id", "session_id"])
+    kept = [{"user_id": 2, "event_id": "shares the session"}, blank, blank]
     land(lake, erased + kept, [{"order_id": "theirs"}, {"order_id": "theirs", "user_id": 2}, {"user_id": 2}])
     silver.run_silver(lake, incremental=True)
     gold.run_gold(lake)
