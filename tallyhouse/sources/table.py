@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.frames import no_rows
 from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +59,7 @@ class Layout:
 
 
 class Table:
-    """A table in any of Spark's file formats. Once written, it keeps the layout of its first write.
+    """A table in any of Spark's file formats. Once written, it keeps its format and its buckets.
 
     It has one writer at a time, and a read is good only until its partitions are next replaced. The writing
     methods return the number of rows written. They gather each partition's rows into few files and split
@@ -110,9 +111,13 @@ class Table:
         return rows.selectExpr(*[f"`{name}`" for name in schema.names])
 
     def overwrite(self, rows: DataFrame, arranged: bool = False) -> int:
-        """Replace all rows, and the schema with them."""
-        layout = self._layout_for_writing()
-        count = self._replace(rows, layout, None, arranged)
+        """Replace all rows and the schema. Only a change of partition columns removes the old rows beforehand."""
+        layout = self.layout()
+        if self._asks_for_other_partitions(layout):
+            layout = self._first_layout
+            count, _ = self._write(materialize(rows), layout, "overwrite", arranged, "static")
+        else:
+            count = self._replace(rows, layout, None, arranged)
         self._publish(layout, rows.schema)
         return count
 
@@ -132,10 +137,13 @@ class Table:
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
+    def _asks_for_other_partitions(self, stored: Layout) -> bool:
+        return self._first_layout.partition_by not in ([], stored.partition_by)
+
     def _layout_for_writing(self) -> Layout:
-        layout, asked = self.layout(), self._first_layout.partition_by
-        if asked and asked != layout.partition_by:
-            raise ValueError(f"{self.path} is partitioned by {layout.partition_by}, not by {asked}")
+        layout = self.layout()
+        if self._asks_for_other_partitions(layout):
+            raise ValueError(f"{self.path} is partitioned by {layout.partition_by}; only overwriting changes that")
         return layout
 
     def _publish(self, layout: Layout, schema: StructType) -> None:
@@ -157,7 +165,9 @@ class Table:
             nothing.write.save(before[partition], layout.format, "overwrite")
         return count
 
-    def _write(self, rows: DataFrame, layout: Layout, mode: str, arranged: bool) -> tuple[int, set[Partition]]:
+    def _write(
+        self, rows: DataFrame, layout: Layout, mode: str, arranged: bool, overwriting: str = "dynamic"
+    ) -> tuple[int, set[Partition]]:
         folders = layout.folder_columns()
         if BUCKET in folders:
             rows = rows.select("*", folders[BUCKET].alias(BUCKET))
@@ -166,7 +176,7 @@ class Table:
         as_text = "array<struct<" + ", ".join(f"`{name}`: string" for name in folders) + ">>"
         figures = F.count("*").alias("rows"), F.collect_set(F.struct(*folders)).cast(as_text).alias("partitions")
         written = Observation()
-        writer = rows.observe(written, *figures).write.options(partitionOverwriteMode="dynamic", compression="zstd")
+        writer = rows.observe(written, *figures).write.options(partitionOverwriteMode=overwriting, compression="zstd")
         # An attempt number of its own keeps a write from committing the task files that a killed job left behind.
         writer = writer.option("mapreduce.job.application.attempt.id", random.SystemRandom().randrange(1, 2**31))
         writer.save(self.path, layout.format, mode, list(folders))

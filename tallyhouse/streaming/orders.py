@@ -45,7 +45,7 @@ def track_daily_revenue(landed: DataFrame, revenue: Table, completed: Table, run
         days = {day for day, *_ in touched}
         totals = daily_revenue(completed.read(days))
         is_replaced = F.coalesce(F.col("order_date").cast("string").isin(days - {None}), F.lit(None in days))
-        revenue.overwrite(stack([revenue.read(if_absent=totals.schema).where(~is_replaced), totals]), batch)
+        revenue.overwrite(stack([revenue.read(if_absent=totals.schema).where(~is_replaced), totals]))
 
     run.consume(orders, write, output_mode="update")
 

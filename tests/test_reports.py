@@ -91,7 +91,8 @@ def test_tier_means_count_customers_without_orders(buyers):
 
 
 def test_revenue_by_status_merges_spellings_and_keeps_the_null_status(orders):
-    placed = orders({"status": " Shipped", "total_amt": 10.01}, {"status": "shipped"}, {"status": None, "total_amt": 30})
+    totals = {" Shipped": 10.01, "shipped": 10.0, None: 30.0}
+    placed = orders(*[{"status": status, "total_amt": total} for status, total in totals.items()])
     expected = [(None, 1, 30, 30), ("shipped", 2, Decimal("20.01"), Decimal("10.01"))]
     assert_rows(reports.revenue_by_status(placed), expected, ordered=True)
 
