@@ -18,10 +18,11 @@ def exact_sum(amount: ColumnOrName) -> Column:
 
     A floating-point sum depends on the order of its rows, and over billions of them drifts by whole cents.
     So amounts are added as decimals, and only what those can't hold is added as doubles: amounts from 1e16
-    on, and digits beyond the eighth place.
+    on, and digits beyond the eighth place. Amounts that are not finite are skipped.
     """
     held = column(amount).try_cast("decimal(24,8)")
-    return F.zeroifnull(F.sum(held)).cast("double") + F.sum(column(amount) - F.zeroifnull(held).cast("double"))
+    rest = F.when(F.abs(amount) < float("inf"), column(amount) - F.zeroifnull(held).cast("double"))
+    return F.zeroifnull(F.sum(held)).cast("double") + F.sum(rest)
 
 
 def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int = 2, precision: int = 18) -> Column:

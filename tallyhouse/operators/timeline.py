@@ -14,7 +14,9 @@ from tallyhouse.functions.times import micros_between, time_slice
 
 # Timelines are cut at randomly drawn rows: one in ROWS_PER_RANGE, and fewer than 2 ** CUT_BITS in all.
 ROWS_PER_RANGE = 4096
-CUT_BITS = 14
+CUT_BITS = 15
+# A long chain of projections is slow to plan, so each step of the search among the cuts settles several bits.
+BITS_PER_STEP = 3
 
 
 def with_previous(
@@ -61,15 +63,18 @@ def in_ranges(rows: DataFrame, key: str, order: Sequence[str], range_rows: int =
     drawn = rows.where(F.pmod(lot, F.lit(range_rows)) == 0).orderBy(lot).limit(2**CUT_BITS - 1)
     cuts = drawn.groupBy(key).agg(F.sort_array(F.collect_set(position)).alias("_cuts"))
 
-    # A binary search for the number of cuts before the row. Each step builds on the one before it.
-    search = [
-        f"_step{bit + 1} + if(get(_cuts, _step{bit + 1} + {2**bit - 1}) < _position, {2**bit}, 0) AS _step{bit}"
-        for bit in reversed(range(CUT_BITS))
-    ]
-    at_start = {"_position": position, f"_step{CUT_BITS}": F.lit(0)}
-    located = rows.join(F.broadcast(cuts), key, "left").withColumns(at_start)
-    found = [F.col("_step0").alias("_range"), F.col("_cuts").isNotNull().alias("_is_cut")]
-    return located.selectExpr("*", *search).select(*rows.columns, *found)
+    located = rows.join(F.broadcast(cuts), key, "left").withColumns({"_position": position, "_range": F.lit(0)})
+    for top_bit in range(CUT_BITS - 1, -1, -BITS_PER_STEP):
+        located = located.withColumn("_range", F.expr(f"_range + {_cuts_passed(0, 1 << top_bit, BITS_PER_STEP)}"))
+    return located.select(*rows.columns, "_range", F.col("_cuts").isNotNull().alias("_is_cut"))
+
+
+def _cuts_passed(so_far: int, stride: int, halvings: int) -> str:
+    """SQL for some halvings of a binary search for the number of cuts, from ``_range`` on, that precede a row."""
+    if not halvings:
+        return str(so_far)
+    beyond, within = (_cuts_passed(start, stride // 2, halvings - 1) for start in (so_far + stride, so_far))
+    return f"if(get(_cuts, _range + {so_far + stride - 1}) < _position, {beyond}, {within})"
 
 
 def activity_spans(rows: DataFrame, key: str, time: str, gap: timedelta, counts: Mapping[str, Column]) -> DataFrame:

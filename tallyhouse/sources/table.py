@@ -59,7 +59,7 @@ class Layout:
 
 
 class Table:
-    """A table in any of Spark's file formats. Once written, it keeps its format and its buckets.
+    """A table in a format such as Parquet or ORC. Once written, it keeps its format and its buckets.
 
     It has one writer at a time, and a read is good only until its partitions are next replaced. The writing
     methods return the number of rows written. They gather each partition's rows into few files and split
@@ -176,10 +176,14 @@ class Table:
         as_text = "array<struct<" + ", ".join(f"`{name}`: string" for name in folders) + ">>"
         figures = F.count("*").alias("rows"), F.collect_set(F.struct(*folders)).cast(as_text).alias("partitions")
         written = Observation()
-        writer = rows.observe(written, *figures).write.options(partitionOverwriteMode=overwriting, compression="zstd")
-        # An attempt number of its own keeps a write from committing the task files that a killed job left behind.
-        writer = writer.option("mapreduce.job.application.attempt.id", random.SystemRandom().randrange(1, 2**31))
-        writer.save(self.path, layout.format, mode, list(folders))
+        options = {
+            "partitionOverwriteMode": overwriting,
+            "compression": "zstd",
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+            # An attempt number of its own keeps a write from committing the task files that a killed job left.
+            "mapreduce.job.application.attempt.id": random.SystemRandom().randrange(1, 2**31),
+        }
+        rows.observe(written, *figures).write.save(self.path, layout.format, mode, list(folders), **options)
         outcome = written.get
         log.info("wrote %d rows to %s", outcome["rows"], self.path)
         return outcome["rows"], {_as_partition(tuple(values)) for values in outcome["partitions"]}
