@@ -82,15 +82,8 @@ class RepeatSearch:
 def with_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     """``doc_id``, ``text`` and ``repeats`` for every row: ranges of units, which may overlap, or null for none."""
     docs = keyed(docs)
-    stretches, distinct = _spread(_candidate_stretches(docs, search), search)
-
-    shards = shard_count(distinct.agg(F.sum("bytes")).first()[0], search.shard_bytes)
-    sharded = distinct.withColumn("shard", F.pmod("anchor", F.lit(shards)))
-    found = per_shard(sharded, partial(_search, search=search), "anchor long, digest long, first long, end long")
-
-    in_text = F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("end")).alias("end"))
-    located = stretches.join(stored(found), ["anchor", "digest"])
-    repeats = stored(located.groupBy(*KEY).agg(F.collect_set(in_text).alias("repeats")))
+    located = _locate(_candidate_stretches(docs, search), search, search.grams()[1:])
+    repeats = stored(located.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("repeats")))
     return docs.join(repeats, list(KEY), "left").select("doc_id", "text", "repeats")
 
 
@@ -131,20 +124,28 @@ def _candidate_stretches(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     return per_block(texts, partial(_cut_wanted, search=search), _STRETCHES, search.units.block_bytes)
 
 
-def _spread(stretches: DataFrame, search: RepeatSearch) -> tuple[DataFrame, DataFrame]:
-    """The stretches, cut anew until no anchor's different ones overfill a shard, and the distinct among them."""
-    longer_grams = iter(search.grams()[1:])
-    while True:
-        stretches = stored(stretches.withColumn("digest", F.xxhash64("text")))
-        counted = stretches.groupBy("anchor", "digest", "text").agg(F.count("*").alias("copies"))
-        distinct = stored(counted.withColumn("bytes", F.length("text")))
-        overfull = (F.sum("bytes") > search.shard_bytes) & (F.count("*") > 1)
-        crowded = stored(distinct.groupBy("anchor").agg(overfull.alias("overfull")).where("overfull"))
-        if crowded.isEmpty() or (gram := next(longer_grams, None)) is None:
-            return stretches, distinct
-        recut = partial(_cut_all, search=search, gram=gram)
-        finer = per_block(stretches.join(crowded, "anchor", "left_semi"), recut, _STRETCHES, MEGABYTE // 8)
-        stretches = stretches.join(crowded, "anchor", "left_anti").drop("digest").unionByName(finer)
+def _locate(stretches: DataFrame, search: RepeatSearch, longer_grams: list[int]) -> DataFrame:
+    """The key, ``start`` and ``end`` of what repeats in each stretch.
+
+    Anchors whose different stretches would overfill a shard are set aside, cut anew and searched in turn.
+    """
+    stretches = stored(stretches.withColumn("digest", F.xxhash64("text")))
+    counted = stretches.groupBy("anchor", "digest", "text").agg(F.count("*").alias("copies"))
+    distinct = stored(counted.withColumn("bytes", F.length("text")))
+    overfull = (F.sum("bytes") > search.shard_bytes) & (F.count("*") > 1) & F.lit(bool(longer_grams))
+    crowded = stored(distinct.groupBy("anchor").agg(overfull.alias("overfull")).where("overfull"))
+
+    shards = shard_count(distinct.agg(F.sum("bytes")).first()[0], search.shard_bytes)
+    sharded = distinct.join(crowded, "anchor", "left_anti").withColumn("shard", F.pmod("anchor", F.lit(shards)))
+    found = per_shard(sharded, partial(_search, search=search), "anchor long, digest long, first long, end long")
+    located = stretches.join(stored(found), ["anchor", "digest"]).select(
+        *KEY, (F.col("start") + F.col("end")).alias("end"), (F.col("start") + F.col("first")).alias("start")
+    )
+    if crowded.isEmpty():
+        return located
+    recut = partial(_cut_all, search=search, gram=longer_grams[0])
+    finer = per_block(stretches.join(crowded, "anchor", "left_semi"), recut, _STRETCHES, MEGABYTE // 8)
+    return located.unionByName(_locate(finer, search, longer_grams[1:]))
 
 
 def _anchored(units: ByteUnits | WordUnits, window: int, gram: int) -> dict[str, np.ndarray]:

@@ -103,7 +103,7 @@ def test_a_passage_in_most_documents_is_spread_over_small_shards(spark, monkeypa
 
     monkeypatch.setattr(stretches, "per_shard", measuring)
     assert plain(remove(documents(spark, rows), shard_bytes=20_000)) == unordered(expected(rows, window))
-    assert largest[0] <= 20_000
+    assert len(largest) > 1 and max(largest) <= 20_000
 
 
 @pytest.mark.parametrize("remove, expected, window", [(*OPERATORS[0][:2], 9), (*OPERATORS[1][:2], 3)])
@@ -119,7 +119,7 @@ def test_an_empty_table_gives_no_rows(spark, remove, expected, window):
 
 
 def test_the_queries_digest_what_remains(spark, tiny_dir):
-    rows = [tuple(row) for row in spark.read.parquet(f"{tiny_dir}/documents.parquet").select("doc_id", "text").collect()]
+    rows = spark.read.parquet(f"{tiny_dir}/documents.parquet").select("doc_id", "text").collect()
     assert unordered(queries.repeated_bytes(spark, tiny_dir).collect()) == unordered(
         (doc_id, size, size - len(kept), len(ranges), hashlib.sha256(kept).hexdigest())
         for doc_id, size, ranges, kept in expected_bytes(rows, 400)
