@@ -26,7 +26,7 @@ def exact_sum(amount: ColumnOrName) -> Column:
 
 
 def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int = 2, precision: int = 18) -> Column:
-    """The ratio of two whole numbers or cent amounts, rounded half away from zero; null if the divisor is 0.
+    """The ratio of two whole numbers or cent amounts, rounded half away from zero; null if there is none that fits.
 
     Decimal division rounds on its own before ``round`` would, so the quotient is taken in integers instead.
     """
@@ -34,7 +34,8 @@ def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: in
     bottom = F.nullif(column(denominator).cast("decimal(30,2)"), F.lit(0))
     units = F.call_function("div", F.abs(top) * (2 * 10**places) + F.abs(bottom), F.abs(bottom) * 2)
     sign = F.when((top < 0) != (bottom < 0), -1).otherwise(1)
-    return (units * sign * F.lit(Decimal(1).scaleb(-places))).cast(f"decimal({precision},{places})")
+    fits = F.abs(top.cast("double") / bottom.cast("double")) < 10.0 ** (precision - places)
+    return F.when(fits, units * sign * F.lit(Decimal(1).scaleb(-places))).try_cast(f"decimal({precision},{places})")
 
 
 def percentage(part: ColumnOrName, whole: ColumnOrName, precision: int = 18) -> Column:

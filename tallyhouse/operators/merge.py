@@ -42,7 +42,8 @@ def merge(
     Known keys get the ``update`` columns, even nulls, if ``update_if`` holds. New keys get the ``insert``
     columns and null elsewhere. Both default to all of the source's columns; the keys themselves are always
     inserted and never updated. Other target rows stay, and a null key matches nothing. Expressions name the
-    two sides ``source`` and ``target``. ``on`` is any condition by which to match rows in place of equal keys.
+    two sides ``source`` and ``target``. ``on`` is any condition by which to match rows in place of equal keys;
+    it should include an equality, or Spark has to compare every pair of rows.
 
     A full join would always shuffle the whole target. With a left join and an anti join, Spark broadcasts a
     source that is small enough, and then only the target's keys are shuffled.

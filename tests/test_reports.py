@@ -69,6 +69,8 @@ def test_amounts_of_any_size_are_summed_and_tiered(orders, buyers):
         [(5.0, "bronze"), (1e20, "platinum"), (2e16, "platinum"), (99.995, "silver")],
     )
     assert_rows(reports.top_customers(spenders, 2).select("user_id"), [(2,), (3,)], ordered=True)
+    assert_rows(reports.tier_summary(buyers([2e16], [1000.0], [1000.0], [1000.0])), [("platinum", 4, 5 * 10**15 + 750)])
+    assert_rows(reports.tier_summary(buyers([1e20], [1000.0])), [("platinum", 2, None)])
 
 
 def test_the_funnel_report_includes_its_first_day_and_rounds_half_up(funnel):
