@@ -7,13 +7,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Ragged, changes, repeated, run_offsets, scramble, tied, window_hashes
 from tallyhouse.llm.jobs import KEY, MEGABYTE, per_block, per_shard, per_text, shard_count, stored, struct_of
 from tallyhouse.llm.words import split_words
 
-_PACKED = {"shingle": np.uint64, "key_id": np.int64, "key_text": np.int32, "known_shared": np.bool_}
+# The arrays that one packed row holds, each as the bytes of this type.
+_USES = {"shingle": np.uint64, "key_id": np.int64, "key_text": np.int32}
+_FLAGGED_USES = _USES | {"known_shared": np.bool_}
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:
@@ -23,7 +24,8 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     """
     words = split_words(pc.ascii_lower(texts)).hashes()
     missing = np.where(words.lengths > 0, np.maximum(width - words.lengths, 0), 0)
-    words = Ragged.of_lengths(np.insert(words.values, np.repeat(words.offsets[1:], missing), 1), words.lengths + missing)
+    padded = np.insert(words.values, np.repeat(words.offsets[1:], missing), 1)
+    words = Ragged.of_lengths(padded, words.lengths + missing)
     windows = words.window_starts(width)
     shingles = windows.holding(scramble(window_hashes(words.values, width))[windows.values])
     for row in range(len(shingles)):
@@ -50,10 +52,12 @@ def shared_shingles(docs: DataFrame, width: int, total: int, shingles_per_shard:
     shuffled as packed arrays. A block sends only one holder of a shingle to that shingle's shard; further
     holders are already known to share it and are spread over the shards, so no common shingle crowds one.
     """
-    deal = partial(_deal, width=width, shards=shard_count(total, shingles_per_shard))
-    packed = per_block(docs, deal, "shard long, " + ", ".join(f"{name} binary" for name in _PACKED), 4 * MEGABYTE)
-    parts = stored(per_shard(packed, _keep_shared, "key_id long, key_text int, shingles array<long>"))
-    return parts.groupBy(*KEY).agg(F.array_distinct(F.flatten(F.collect_set("shingles"))).alias("shingles"))
+    shards = shard_count(total, shingles_per_shard)
+    by_shingle = per_block(docs, partial(_deal, width=width, shards=shards), _schema(_FLAGGED_USES), 4 * MEGABYTE)
+    # Shards are large, so they are dealt to the tasks in turn; a hash would give some tasks several and some none.
+    dealt = by_shingle.repartitionById(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "shard")
+    by_key = per_shard(dealt, partial(_keep_shared, shards=shards), _schema(_USES))
+    return per_shard(stored(by_key), _list_by_key, "key_id long, key_text int, shingles array<long>")
 
 
 def _deal(block: pa.RecordBatch, width: int, shards: int) -> dict:
@@ -64,16 +68,41 @@ def _deal(block: pa.RecordBatch, width: int, shards: int) -> dict:
     first_holder[order], entries["known_shared"][order] = changes(sets.values[order]), tied(sets.values[order])
 
     anywhere = entries["key_id"].view(np.uint64) + sets.values.sum()
-    shard = (np.where(first_holder, sets.values, anywhere) % np.uint64(shards)).astype(np.min_scalar_type(shards))
+    return _pack(entries, np.where(first_holder, sets.values, anywhere), shards)
+
+
+def _keep_shared(shard: pa.RecordBatch, shards: int) -> dict:
+    entries = _unpack(shard, _FLAGGED_USES)
+    is_shared = entries["known_shared"] | repeated(entries["shingle"])
+    shared = _distinct_by_key({name: entries[name][is_shared] for name in _USES})
+    return _pack(shared, scramble((shared["key_id"] + shared["key_text"]).view(np.uint64)), shards)
+
+
+def _list_by_key(shard: pa.RecordBatch) -> dict:
+    uses = _distinct_by_key(_unpack(shard, _USES))
+    lists = Ragged(uses["shingle"].view(np.int64), run_offsets(*(uses[name] for name in KEY)))
+    return {name: uses[name][lists.starts] for name in KEY} | {"shingles": lists.as_lists()}
+
+
+def _distinct_by_key(uses: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """The uses in order of key, without the repeats that repeated rows bring."""
+    order = np.lexsort([uses["shingle"], *(uses[name] for name in KEY)])
+    order = order[changes(*(values[order] for values in uses.values()))]
+    return {name: values[order] for name, values in uses.items()}
+
+
+def _pack(entries: dict[str, np.ndarray], hashes: np.ndarray, shards: int) -> dict:
+    """One row for each shard, holding the entries whose hash falls in it."""
+    shard = (hashes % np.uint64(shards)).astype(np.min_scalar_type(shards))
     order = np.argsort(shard, kind="stable")
     offsets = run_offsets(shard[order])
-    packed = {name: Ragged(entries[name][order], offsets).as_binary() for name in _PACKED}
-    return {"shard": shard[order[offsets[:-1]]].astype(np.int64)} | packed
+    packed = {name: Ragged(values[order], offsets).as_binary() for name, values in entries.items()}
+    return {"shard": shard[order[offsets[:-1]]].astype(np.int32)} | packed
+
+
+def _unpack(shard: pa.RecordBatch, arrays: dict[str, type]) -> dict[str, np.ndarray]:
+    return {name: Ragged.of_bytes(shard[name]).values.view(kind) for name, kind in arrays.items()}
 
 
-def _keep_shared(shard: pa.RecordBatch) -> dict:
-    entries = {name: Ragged.of_bytes(shard[name]).values.view(kind) for name, kind in _PACKED.items()}
-    shared = np.flatnonzero(entries["known_shared"] | repeated(entries["shingle"]))
-    shared = shared[np.lexsort([entries[name][shared] for name in KEY])]
-    lists = Ragged(entries["shingle"][shared].view(np.int64), run_offsets(*(entries[name][shared] for name in KEY)))
-    return {name: entries[name][shared[lists.starts]] for name in KEY} | {"shingles": lists.as_lists()}
+def _schema(arrays: dict[str, type]) -> str:
+    return ", ".join(["shard int", *(f"{name} binary" for name in arrays)])
