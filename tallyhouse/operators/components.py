@@ -4,23 +4,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.groups import with_group_figures
-from tallyhouse.sources.scratch import materialize, materialize_with
+from tallyhouse.sources.scratch import materialize
 
 
 def component_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """``(node, root)`` for every node that is connected to a smaller one; the root is its component's smallest.
 
     It alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
-    and Beyond" (2014), until no edge moves. Neither step adds edges, and a chain of n nodes takes about
-    log n passes, where passing labels along would take n. Every pass is written to shared storage.
+    and Beyond" (2014), until only stars remain. Neither step adds edges, and a chain of n nodes takes
+    about log n passes, where passing labels along would take n. Every pass is written to shared storage.
     """
     ordered = edges.select(F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low"))
-    links, moved = materialize(ordered.where(F.col("high") != F.col("low")).distinct()), True
-    while moved:
-        links, moved = materialize_with(_small_star(_large_star(links)), F.bool_or("moved"))
+    links = materialize(ordered.where(F.col("high") != F.col("low")).distinct())
+    while not _are_stars(links):
+        links = materialize(_small_star(_large_star(links)))
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that is linked to a smaller one has no other link."""
+    ends = links.select(F.stack(F.lit(2), "high", F.lit(True), "low", F.lit(False)).alias("node", "is_high"))
+    return ends.groupBy("node").agg((F.bool_or("is_high") & (F.count("*") > 1)).alias("more")).where("more").isEmpty()
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node of its neighbourhood."""
     both_ways = links.select(F.stack(F.lit(2), "high", "low", "low", "high").alias("node", "neighbour"))
@@ -29,7 +35,6 @@ def _large_star(links: DataFrame) -> DataFrame:
         F.col("neighbour").alias("high"),
         F.col("smallest").alias("low"),
         F.col("node").alias("via"),
-        (F.col("smallest") != F.col("node")).alias("moved"),
     )
 
 
@@ -40,6 +45,5 @@ def _small_star(links: DataFrame) -> DataFrame:
     relinked = known.select(
         F.when(stays, F.col("high")).otherwise(F.col("low")).alias("high"),
         F.col("smallest").alias("low"),
-        (F.col("moved") | ~stays).alias("moved"),
     )
-    return relinked.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+    return relinked.distinct()
