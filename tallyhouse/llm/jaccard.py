@@ -12,19 +12,25 @@ looks only at pairs that those links left in different groups, so no group is ev
 
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.jobs import KEY, keyed, stored
+from tallyhouse.llm.jobs import KEY, STEP_SETTINGS, keyed, stored
 from tallyhouse.llm.shingles import set_profiles, shared_shingles
 from tallyhouse.operators.components import component_roots
+from tallyhouse.session import temporarily
 
 MAX_LEVEL = 8
 # Verifying a pair costs about as much as handling one matching prefix entry for every so many shingles.
 SHINGLES_PER_ENTRY = 10
 # The holders of a prefix shingle are joined in this many separate parts.
 TILES = 64
+# Each set has a bitmap of this many 64-bit words, in which every shingle flips one bit.
+BITMAP_WORDS = 8
+
+_PARTNER = ("node", "size", "level", "reach", "shared", "bitmap")
 
 
 @dataclass(frozen=True)
@@ -33,6 +39,12 @@ class Threshold:
 
     similarity: Fraction
 
+    @classmethod
+    def of(cls, similarity: float) -> Self:
+        if not 0 < similarity <= 1:
+            raise ValueError("similarity must be above 0 and at most 1")
+        return cls(Fraction(similarity).limit_denominator(10_000))
+
     def least_overlap(self, size: Column) -> Column:
         """The shingles that a set shares with any partner, however small."""
         return _ceiling(size * self.similarity.numerator, self.similarity.denominator)
@@ -74,22 +86,43 @@ def drop_near_duplicates(
     return single.join(keepers, list(KEY), "left_semi").select("row.*")
 
 
-def _members(docs: DataFrame, similarity: float, shingle_words: int, shingles_per_shard: int) -> DataFrame:
-    """For every row: ``doc_id``, its key, its set's ``size`` and a ``group`` that linked rows share."""
-    if not 0 < similarity <= 1:
-        raise ValueError("similarity must be above 0 and at most 1")
-    threshold, docs = Threshold(Fraction(similarity).limit_denominator(10_000)), keyed(docs)
-    profiles = stored(set_profiles(docs, shingle_words))
-    total = profiles.agg(F.sum("size")).first()[0]
-
-    # Equal sets are one node. A set that shares too little with the whole corpus can have no partner.
-    one_per_set = profiles.groupBy("digest", "size").agg(F.min(F.struct(*KEY)).alias("key"))
-    nodes = stored(
-        shared_shingles(docs, shingle_words, total, shingles_per_shard)
-        .join(one_per_set.select("digest", "size", "key.*"), list(KEY))
+def similar_pairs(
+    docs: DataFrame, similarity: float = 0.75, shingle_words: int = 5, shingles_per_shard: int = 2_000_000
+) -> DataFrame:
+    """Every link between two different shingle sets, once: ``doc_id``, the larger ``other_id`` and ``jaccard``.
+
+    The least id stands for all documents with one set. Many near copies have quadratically many links, so
+    prefer ``near_duplicate_groups``, which treats odd rows alike, unless the links themselves are wanted.
+    """
+    threshold = Threshold.of(similarity)
+    _, nodes = _distinct_sets(docs, threshold, shingle_words, shingles_per_shard)
+    sets = ordered_sets(nodes, threshold)
+    entries = _prefix_entries(sets.withColumn("root", F.col("node")), threshold)
+    links, ids = _verified(_matches_across_groups(entries, threshold), sets, threshold), nodes.select("node", "doc_id")
+    named = links.join(ids, "node").join(ids.toDF("other", "other_id"), "other")
+    pair = F.sort_array(F.array("doc_id", "other_id"))
+    return named.select(pair[0].alias("doc_id"), pair[1].alias("other_id"), "jaccard")
+
+
+def _distinct_sets(docs: DataFrame, threshold: Threshold, width: int, per_shard: int) -> tuple[DataFrame, DataFrame]:
+    """Every row's profile, and one node for each set that shares enough with the corpus to have a partner."""
+    docs = keyed(docs)
+    profiles = stored(set_profiles(docs, width))
+    one_per_set = profiles.groupBy("digest", "size").agg(
+        F.min("doc_id").alias("doc_id"), F.min(F.struct(*KEY)).alias("key")
+    )
+    return profiles, stored(
+        shared_shingles(docs, width, profiles.agg(F.sum("size")).first()[0], per_shard)
+        .join(one_per_set.select("digest", "size", "doc_id", "key.*"), list(KEY))
         .where(F.size("shingles") >= threshold.least_overlap(F.col("size")))
-        .select(F.monotonically_increasing_id().alias("node"), "digest", "size", "shingles")
+        .select(F.monotonically_increasing_id().alias("node"), "digest", "size", "doc_id", "shingles")
     )
+
+
+def _members(docs: DataFrame, similarity: float, shingle_words: int, shingles_per_shard: int) -> DataFrame:
+    """For every row: ``doc_id``, its key, its set's ``size`` and a ``group`` that linked rows share."""
+    threshold = Threshold.of(similarity)
+    profiles, nodes = _distinct_sets(docs, threshold, shingle_words, shingles_per_shard)
     roots = stored(_connect(ordered_sets(nodes, threshold), threshold).join(nodes, "node").select("digest", "root"))
 
     # A group is named by its root, or else by its one set; a text without words is a group of its own.
@@ -106,12 +139,15 @@ def ordered_sets(nodes: DataFrame, threshold: Threshold) -> DataFrame:
     uses = nodes.select("node", "size", F.explode("shingles").alias("shingle"))
     counted = stored(uses.groupBy("shingle").agg((F.count("*") - 1).alias("others")).where(F.col("others") > 0))
     ordered = F.sort_array(F.collect_list(F.struct("others", "shingle"))).alias("ordered")
-    sets = uses.join(counted, "shingle").groupBy("node", "size").agg(ordered)
+    word, bit = F.pmod(F.shiftright("shingle", 6), F.lit(BITMAP_WORDS)), F.expr("shiftleft(1L, int(shingle & 63))")
+    bitmap = F.array(*[F.bit_xor(F.when(word == number, bit).otherwise(0)) for number in range(BITMAP_WORDS)])
+    sets = uses.join(counted, "shingle").groupBy("node", "size").agg(ordered, bitmap.alias("bitmap"))
     size, others = F.col("size"), F.col("ordered.others")
     return stored(
         sets.where(F.size("ordered") >= threshold.least_overlap(size)).select(
             "node",
             "size",
+            "bitmap",
             F.col("ordered.shingle").alias("shingles"),
             _cheapest_level(size, others, threshold).alias("level"),
             (_total(others) / size).alias("typicality"),
@@ -138,12 +174,17 @@ def _cheapest_level(size: Column, others: Column, threshold: Threshold) -> Colum
 def _connect(sets: DataFrame, threshold: Threshold) -> DataFrame:
     """Every node with the ``root`` of its component."""
     entries = _prefix_entries(sets, threshold)
-    hub_roots = component_roots(stored(_verified(_matches_with_hubs(entries), sets, threshold)), "node", "other")
+    hub_roots = _roots(_verified(_matches_with_hubs(entries), sets, threshold), "node", "other")
     entries = stored(_prefix_entries(_with_root(sets, hub_roots), threshold))
-    bridges = stored(_verified(_matches_across_groups(entries, threshold), sets, threshold))
+    bridges = _verified(_matches_across_groups(entries, threshold), sets, threshold)
     groups = _with_root(sets.select("node"), hub_roots).toDF("member", "node")
     between = bridges.join(groups.toDF("node", "one"), "node").join(groups.toDF("other", "another"), "other")
-    return _with_root(groups, component_roots(between, "one", "another")).select(F.col("member").alias("node"), "root")
+    return _with_root(groups, _roots(between, "one", "another")).select(F.col("member").alias("node"), "root")
+
+
+def _roots(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
+    with temporarily(links.sparkSession, STEP_SETTINGS):
+        return component_roots(links, one_end, other_end)
 
 
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -156,12 +197,12 @@ def _prefix_entries(sets: DataFrame, threshold: Threshold) -> DataFrame:
     prefix = F.slice("shingles", 1, shared - threshold.least_overlap(F.col("size")) + level)
     entries = sets.withColumn("shared", F.size("shingles")).select("*", F.posexplode(prefix).alias("place", "shingle"))
     reach = F.least(shared, shared - F.col("place") + level - 1)
-    return entries.withColumn("reach", reach).drop("shingles", "shared", "place")
+    return entries.withColumn("reach", reach).drop("shingles", "place")
 
 
 def _matches_with_hubs(entries: DataFrame) -> DataFrame:
     """Each entry with the most typical holder of its shingle as ``other``."""
-    hub = F.max(F.struct("typicality", "node", "size", "level", "reach")).alias("other")
+    hub = F.max(F.struct("typicality", *_PARTNER)).alias("other")
     return entries.join(stored(entries.groupBy("shingle").agg(hub)), "shingle").where("node != other.node")
 
 
@@ -177,7 +218,7 @@ def _matches_across_groups(entries: DataFrame, threshold: Threshold) -> DataFram
         size.alias("cell_size"),
         F.col("root").alias("cell_root"),
         F.pmod(F.hash("node"), F.lit(TILES)).alias("tile"),
-        F.struct("node", "size", "level", "reach").alias("other"),
+        F.struct(*_PARTNER).alias("other"),
     )
     cell = ["shingle", "cell_size", "cell_root"]
     cells = holders.groupBy(*cell).agg(F.max("other.reach").alias("cell_reach"), F.collect_set("tile").alias("tiles"))
@@ -191,22 +232,29 @@ def _matches_across_groups(entries: DataFrame, threshold: Threshold) -> DataFram
 
 
 def _verified(matches: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """``(node, other)`` for the pairs that match on enough prefix shingles and prove similar enough."""
+    """``(node, other, jaccard)`` for the pairs that match on enough prefix shingles and prove similar enough.
+
+    Every bit in which two bitmaps differ is a shingle that only one set has (Sandes, Teodoro and Melo, "Bitmap
+    Filter", 2017). That bounds the overlap, and rules most unlinked variants of one text out inside the join.
+    """
+    differing = sum(F.bit_count(F.col("bitmap")[n].bitwiseXOR(F.col("other.bitmap")[n])) for n in range(BITMAP_WORDS))
+    most_overlap = (F.col("shared") + F.col("other.shared") - differing) / 2
     pairs = matches.select(
         "node",
         F.col("other.node").alias("other"),
+        (F.col("size") + F.col("other.size")).alias("sizes"),
         threshold.overlap(F.col("size"), F.col("other.size")).alias("overlap"),
         F.least("level", "other.level").alias("level"),
-        F.least("reach", "other.reach").alias("reach"),
+        F.least("reach", "other.reach", most_overlap).alias("reach"),
     )
-    counted = pairs.where("reach >= overlap").groupBy("node", "other", "overlap", "level").count()
-    shingles = sets.select("node", "shingles")
+    counted = pairs.where("reach >= overlap").groupBy("node", "other", "sizes", "overlap", "level").count()
+    shingles, in_both = sets.select("node", "shingles"), F.size(F.array_intersect("shingles", "other_shingles"))
     return (
         counted.where(F.col("count") >= F.col("level"))
         .join(shingles, "node")
         .join(shingles.toDF("other", "other_shingles"), "other")
-        .where(F.size(F.array_intersect("shingles", "other_shingles")) >= F.col("overlap"))
-        .select("node", "other")
+        .where(in_both >= F.col("overlap"))
+        .select("node", "other", (in_both / (F.col("sizes") - in_both)).alias("jaccard"))
     )
 
 

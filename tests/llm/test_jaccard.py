@@ -3,13 +3,12 @@
 import random
 import re
 from collections import defaultdict
-from fractions import Fraction
 from itertools import combinations
 
 import pytest
 
 from tallyhouse.llm import jaccard, queries
-from tallyhouse.llm.jaccard import Threshold, drop_near_duplicates, near_duplicate_groups, ordered_sets
+from tallyhouse.llm.jaccard import Threshold, drop_near_duplicates, near_duplicate_groups, ordered_sets, similar_pairs
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, unordered, words_of
 
 
@@ -68,6 +67,14 @@ def test_groups_around_the_threshold_that_have_no_central_document(spark, percen
     assert unordered(found) == unordered(expected)
 
 
+def test_every_link_between_different_sets_is_listed_once(spark):
+    rows = [(n, edited(prose(100 + 50 * (n % 2), n % 2), n % 5, n)) for n in range(150)] + ODD_ROWS[:3]
+    least_id = {frozenset(shingles(text, 5)): doc_id for doc_id, text in reversed(rows)}
+    pairs = [(*sorted([least_id[a], least_id[b]]), len(a & b) / len(a | b)) for a, b in combinations(least_id, 2)]
+    expected = [pair for pair in pairs if pair[2] >= 0.75]
+    assert len(expected) > 500 and unordered(similar_pairs(documents(spark, rows)).collect()) == unordered(expected)
+
+
 def test_a_large_group_of_near_copies_is_connected_without_comparing_its_pairs(spark, monkeypatch):
     template, matches, verified = prose(300, 0), [], jaccard._verified
     rows = [(n, edited(template, 2, n)) for n in range(1500)]
@@ -87,7 +94,7 @@ def test_a_prefix_is_lengthened_only_while_that_is_cheap(spark):
     # Eleven rare shingles fill the shortest prefix, and any longer one would reach the common ones.
     nodes += [(0, 70, [*range(11), *common[:59]]), (1, 70, [*range(10, 21), *common[:59]])]
     frame = spark.createDataFrame(nodes, "node long, size long, shingles array<long>")
-    sets = ordered_sets(frame, Threshold(Fraction(3, 4)))
+    sets = ordered_sets(frame, Threshold.of(0.75))
     levels = {row.node: row.level for row in sets.collect()}
     assert levels[0] == 1 and levels[2] > 1
 
