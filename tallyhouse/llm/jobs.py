@@ -93,13 +93,21 @@ def shard_count(total: int | None, per_shard_limit: int) -> int:
     return max(1, -(-(total or 0) // per_shard_limit))
 
 
-def repeat(rows: DataFrame, times: str, at_once: int = 1 << 16) -> DataFrame:
-    """Each row as often as its column says, numbered from 0 in ``copy``. Very many copies are spread over tasks."""
-    count, tasks = F.col(times), rows.sparkSession.sparkContext.defaultParallelism
+def repeat(rows: DataFrame, times: str, most: int | None, at_once: int = 1 << 16) -> DataFrame:
+    """Each row as often as its column says, numbered from 0 in ``copy``.
+
+    ``most`` is the column's largest value. If one task shouldn't make so many copies, runs of them are shuffled.
+    """
+    count = F.col(times)
     runs = rows.where(count > 0).withColumn("first", F.explode(F.sequence(F.lit(0), count - 1, F.lit(at_once))))
-    spread = runs.where(count <= at_once).union(runs.where(count > at_once).repartition(tasks, "first"))
+    if (most or 0) > at_once:
+        runs = runs.repartition(shuffle_partitions(rows))
     copies = F.sequence(F.col("first"), F.least(count, F.col("first") + at_once) - 1)
-    return spread.withColumn("copy", F.explode(copies)).drop("first")
+    return runs.withColumn("copy", F.explode(copies)).drop("first")
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def struct_of(**fields) -> pa.StructArray:

@@ -51,7 +51,8 @@ def plan_mix(docs: DataFrame, weigh: Weighing, epochs: float, max_epochs: int, s
     A null text has size 0, null is a source like any other, and a null ``doc_id`` is mixed like any other.
     Repeated rows each count and are drawn one by one. Other columns are ignored, and an empty table gives no rows.
     """
-    plan = repeat(_plan(docs.select(*_measured(), F.lit(0).alias("variant")), weigh, epochs, max_epochs, seed), "rows")
+    plan = _plan(docs.select(*_measured(), F.lit(0).alias("variant")), weigh, epochs, max_epochs, seed)
+    plan = repeat(plan, "rows", most=plan.agg(F.max("rows")).first()[0])
     copies = F.col("whole") + (F.col("copy") < F.col("drawn")).cast("long")
     taken = {"copies": copies, "taken": copies * F.col("size")}
     return plan.withColumns(taken).select("doc_id", "source", "size", "source_size", "target", *taken)
@@ -64,7 +65,7 @@ def mix(docs: DataFrame, weigh: Weighing, epochs: float, max_epochs: int, seed:
     plan = _plan(rows, weigh, epochs, max_epochs, seed)
     times = plan.select(identity.alias("identity"), (F.col("whole") * F.col("rows") + F.col("drawn")).alias("times"))
     distinct = keep_first(rows.select("identity", "row"), ["identity"], ["identity"])
-    return repeat(distinct.join(times, "identity"), "times").select("row.*")
+    return repeat(distinct.join(times, "identity"), "times", most=times.agg(F.max("times")).first()[0]).select("row.*")
 
 
 def source_targets(sources: DataFrame, epochs: float, max_epochs: float) -> DataFrame:

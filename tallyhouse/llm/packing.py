@@ -90,9 +90,10 @@ def pack(pieces: DataFrame, sequence_length: int, pieces_per_shard: int = 50_000
     """
     pieces = pieces.drop("sequence_id", "offset")
     distinct = stored(pieces.select(F.struct("*").alias("piece")).groupBy("piece").count())
-    shards = shard_count(distinct.agg(F.sum("count")).first()[0], pieces_per_shard)
+    total, most = distinct.agg(F.sum("count"), F.max("count")).first()
     lot = F.xxhash64("piece", "copy")
-    rows = repeat(distinct, "count").select(F.pmod(lot, F.lit(shards)).alias("shard"), lot.alias("lot"), "piece")
+    shard = F.pmod(lot, F.lit(shard_count(total, pieces_per_shard)))
+    rows = repeat(distinct, "count", most).select(shard.alias("shard"), lot.alias("lot"), "piece")
     longest_first = rows.repartition("shard").sortWithinPartitions("shard", F.desc("piece.length"), "lot")
     placed = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")]).toNullable()
     return longest_first.mapInArrow(partial(_place, sequence_length=sequence_length), placed)
