@@ -1,5 +1,7 @@
 """How the operators meet Spark: block-wise text functions, stored intermediate results, keys and samples."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -23,6 +25,8 @@ STEP_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A task that is rerun may get its rows in another order and form other blocks; its readers then start over.
     "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+    # Both sides hold several copies of a batch on its way to Python, and no block is larger than this anyway.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * MEGABYTE),
 }
 
 KEY = ("key_id", "key_text")
@@ -62,6 +66,7 @@ def per_text(
         for texts in batches:
             for rows in block_slices(texts, block_bytes):
                 yield compute(texts[rows])
+        release_memory()
 
     return in_blocks(whole_text(text))
 
@@ -75,6 +80,7 @@ def per_block(
         for batch in batches:
             for block in block_slices(batch["text"], block_bytes):
                 yield pa.record_batch(compute(batch[block]))
+        release_memory()
 
     return rows.mapInArrow(in_blocks, schema)
 
@@ -88,6 +94,13 @@ def per_shard(rows: DataFrame, compute: Callable[[pa.RecordBatch], dict], schema
     return rows.groupBy("shard").applyInArrow(in_one_batch, schema)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and each allocator would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def shard_count(total: int | None, per_shard_limit: int) -> int:
     """How many shards hold ``total`` units at no more than the limit each on average."""
     return max(1, -(-(total or 0) // per_shard_limit))

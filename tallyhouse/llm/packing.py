@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.arrays import Ragged
-from tallyhouse.llm.jobs import MEGABYTE, block_slices, repeat, shard_count, stored, whole_text
+from tallyhouse.llm.jobs import MEGABYTE, block_slices, release_memory, repeat, shard_count, stored, whole_text
 from tallyhouse.llm.tokens import Encoder
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -76,6 +76,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: Path, sequence_length: int, en
         for batch in batches:
             for rows in block_slices(batch["text"], 4 * MEGABYTE):
                 yield pa.record_batch(_cut(batch[rows], encoder, sequence_length, end_id))
+            release_memory()
 
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(in_pieces, PIECES)
 
