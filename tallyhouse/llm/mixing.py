@@ -60,12 +60,13 @@ def plan_mix(docs: DataFrame, weigh: Weighing, epochs: float, max_epochs: int, s
 
 def mix(docs: DataFrame, weigh: Weighing, epochs: float, max_epochs: int, seed: int = 0) -> DataFrame:
     """The mix itself: every row, with all its columns, as many times as ``plan_mix`` takes it."""
-    variant, identity = F.xxhash64(F.to_json(F.struct("*"))).alias("variant"), F.struct("doc_id", "variant")
-    rows = docs.select(*_measured(), variant, F.struct("*").alias("row")).withColumn("identity", identity)
-    plan = _plan(rows, weigh, epochs, max_epochs, seed)
-    times = plan.select(identity.alias("identity"), (F.col("whole") * F.col("rows") + F.col("drawn")).alias("times"))
-    distinct = keep_first(rows.select("identity", "row"), ["identity"], ["identity"])
-    return repeat(distinct.join(times, "identity"), "times", most=times.agg(F.max("times")).first()[0]).select("row.*")
+    variant, identity = F.xxhash64(F.to_json(F.struct("*"))).alias("variant"), ["id_hash", "variant"]
+    rows = docs.select(*_measured(), variant, F.struct("*").alias("row"))
+    plan, id_hash = _plan(rows, weigh, epochs, max_epochs, seed), F.xxhash64("doc_id").alias("id_hash")
+    times = plan.select(id_hash, "variant", (F.col("whole") * F.col("rows") + F.col("drawn")).alias("times"))
+    # The join reuses this shuffle, which it would not do for a struct as the key.
+    distinct = keep_first(rows.select(id_hash, "variant", "row"), identity, identity)
+    return repeat(distinct.join(times, identity), "times", most=times.agg(F.max("times")).first()[0]).select("row.*")
 
 
 def source_targets(sources: DataFrame, epochs: float, max_epochs: float) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.mixing import mix, plan_mix, weights_by_name, weights_in_turn
+from tallyhouse.session import temporarily
 from tests.llm.corpus import ODD_ROWS, documents, unordered, words_of
 
 IN_TURN = weights_in_turn([3, 1, 2])
@@ -67,6 +68,12 @@ def test_the_mix_repeats_whole_rows_as_planned_without_python(spark, corpus):
     assert "Python" not in mixed._jdf.queryExecution().executedPlan().toString()
 
 
+def test_texts_are_shuffled_once_when_the_plan_is_too_large_to_broadcast(spark, tiny_dir):
+    with temporarily(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        mixed = mix(spark.read.parquet(f"{tiny_dir}/documents.parquet"), IN_TURN, 1.5, 2)
+        assert mixed._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+
+
 def test_a_mass_of_equal_rows_is_drawn_one_by_one(spark):
     docs = spark.range(100_000).selectExpr("7L AS doc_id", "'w' AS text", "'a' AS source", "map(1, 2) AS extra")
     assert dict(plan_mix(docs, IN_TURN, 1.25, 2).groupBy("copies").count().collect()) == {1: 75_000, 2: 25_000}
