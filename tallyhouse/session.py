@@ -60,6 +60,8 @@ def tuning(cores: int, single_process: bool) -> dict[str, str]:
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # List date folders with one task per core, not one per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(8, cores)),
+        # An executor and its Python worker each hold several copies of a batch that passes between them.
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
     }
     if single_process:
         return everywhere | {
