@@ -25,8 +25,6 @@ STEP_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A task that is rerun may get its rows in another order and form other blocks; its readers then start over.
     "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
-    # Both sides hold several copies of a batch on its way to Python, and no block is larger than this anyway.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * MEGABYTE),
 }
 
 KEY = ("key_id", "key_text")
