@@ -17,11 +17,13 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.jobs import KEY, STEP_SETTINGS, keyed, stored
-from tallyhouse.llm.shingles import set_profiles, shared_shingles
+from tallyhouse.llm.jobs import KEY, MEGABYTE, STEP_SETTINGS, keyed, stored
+from tallyhouse.llm.shingles import shingle_corpus
 from tallyhouse.operators.components import component_roots
 from tallyhouse.session import temporarily
 
+# A task looks for shared shingles among those of about this much text at a time.
+SHARD_BYTES = 8 * MEGABYTE
 MAX_LEVEL = 8
 # Verifying a pair costs about as much as handling one matching prefix entry for every so many shingles.
 SHINGLES_PER_ENTRY = 10
@@ -55,7 +57,7 @@ class Threshold:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, similarity: float = 0.75, shingle_words: int = 5, shingles_per_shard: int = 2_000_000
+    docs: DataFrame, similarity: float = 0.75, shingle_words: int = 5, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links reach.
 
@@ -64,19 +66,19 @@ def near_duplicate_groups(
     with each other. A row with a null id links like any other, and has a null ``component_id`` only if its
     whole group lacks ids. Other columns are ignored, and an empty table gives no rows.
     """
-    members = _members(docs, similarity, shingle_words, shingles_per_shard)
+    members = _members(docs, similarity, shingle_words, shard_bytes)
     least_ids = stored(members.groupBy("group").agg(F.min("doc_id").alias("component_id")))
     return members.join(least_ids, "group").select("doc_id", F.col("size").alias("n_shingles"), "component_id")
 
 
 def drop_near_duplicates(
-    docs: DataFrame, similarity: float = 0.75, shingle_words: int = 5, shingles_per_shard: int = 2_000_000
+    docs: DataFrame, similarity: float = 0.75, shingle_words: int = 5, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
     """One row of each group of ``near_duplicate_groups``, with all its columns: that with the least id.
 
     Null ids come last. Of rows equal in id and text, even without words, one stays, chosen by its other values.
     """
-    members = _members(docs, similarity, shingle_words, shingles_per_shard)
+    members = _members(docs, similarity, shingle_words, shard_bytes)
     first = F.min(F.struct(F.col("doc_id").isNull(), *KEY)).alias("first")
     keepers = stored(members.groupBy("group").agg(first).select(*[f"first.{name}" for name in KEY]))
     rows = keyed(docs, F.struct("*").alias("row")).select(*KEY, "row")
@@ -87,7 +89,7 @@ def drop_near_duplicates(
 
 
 def similar_pairs(
-    docs: DataFrame, similarity: float = 0.75, shingle_words: int = 5, shingles_per_shard: int = 2_000_000
+    docs: DataFrame, similarity: float = 0.75, shingle_words: int = 5, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
     """Every link between two different shingle sets, once: ``doc_id``, the larger ``other_id`` and ``jaccard``.
 
@@ -95,7 +97,7 @@ def similar_pairs(
     prefer ``near_duplicate_groups``, which treats odd rows alike, unless the links themselves are wanted.
     """
     threshold = Threshold.of(similarity)
-    _, nodes = _distinct_sets(docs, threshold, shingle_words, shingles_per_shard)
+    _, nodes = _distinct_sets(docs, threshold, shingle_words, shard_bytes)
     sets = ordered_sets(nodes, threshold)
     entries = _prefix_entries(sets.withColumn("root", F.col("node")), threshold)
     links, ids = _verified(_matches_across_groups(entries, threshold), sets, threshold), nodes.select("node", "doc_id")
@@ -104,25 +106,18 @@ def similar_pairs(
     return named.select(pair[0].alias("doc_id"), pair[1].alias("other_id"), "jaccard")
 
 
-def _distinct_sets(docs: DataFrame, threshold: Threshold, width: int, per_shard: int) -> tuple[DataFrame, DataFrame]:
+def _distinct_sets(docs: DataFrame, threshold: Threshold, width: int, shard_bytes: int) -> tuple[DataFrame, DataFrame]:
     """Every row's profile, and one node for each set that shares enough with the corpus to have a partner."""
-    docs = keyed(docs)
-    profiles = stored(set_profiles(docs, width))
-    one_per_set = profiles.groupBy("digest", "size").agg(
-        F.min("doc_id").alias("doc_id"), F.min(F.struct(*KEY)).alias("key")
-    )
-    return profiles, stored(
-        shared_shingles(docs, width, profiles.agg(F.sum("size")).first()[0], per_shard)
-        .join(one_per_set.select("digest", "size", "doc_id", "key.*"), list(KEY))
-        .where(F.size("shingles") >= threshold.least_overlap(F.col("size")))
-        .select(F.monotonically_increasing_id().alias("node"), "digest", "size", "doc_id", "shingles")
-    )
+    profiles, shared = shingle_corpus(docs, width, shard_bytes)
+    one_per_set = profiles.groupBy("digest", "size").agg(F.min("doc_id").alias("doc_id"), F.min("row").alias("node"))
+    nodes = shared.withColumnRenamed("row", "node").join(one_per_set, "node")
+    return profiles, stored(nodes.where(F.size("shingles") >= threshold.least_overlap(F.col("size"))))
 
 
-def _members(docs: DataFrame, similarity: float, shingle_words: int, shingles_per_shard: int) -> DataFrame:
+def _members(docs: DataFrame, similarity: float, shingle_words: int, shard_bytes: int) -> DataFrame:
     """For every row: ``doc_id``, its key, its set's ``size`` and a ``group`` that linked rows share."""
     threshold = Threshold.of(similarity)
-    profiles, nodes = _distinct_sets(docs, threshold, shingle_words, shingles_per_shard)
+    profiles, nodes = _distinct_sets(docs, threshold, shingle_words, shard_bytes)
     roots = stored(_connect(ordered_sets(nodes, threshold), threshold).join(nodes, "node").select("digest", "root"))
 
     # A group is named by its root, or else by its one set; a text without words is a group of its own.

@@ -7,14 +7,29 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Ragged, changes, repeated, run_offsets, scramble, tied, window_hashes
-from tallyhouse.llm.jobs import KEY, MEGABYTE, per_block, per_shard, per_text, shard_count, stored, struct_of
+from tallyhouse.llm.jobs import (
+    KEY,
+    ROW_BYTES,
+    keyed,
+    per_block,
+    per_shard,
+    shard_count,
+    shuffle_partitions,
+    stored,
+    struct_of,
+)
 from tallyhouse.llm.words import split_words
 
-# The arrays that one packed row holds, each as the bytes of this type.
-_USES = {"shingle": np.uint64, "key_id": np.int64, "key_text": np.int32}
-_FLAGGED_USES = _USES | {"known_shared": np.bool_}
+# Small enough for a row's place in its block to fit 16 bits, however short the texts are.
+BLOCK_BYTES = ROW_BYTES << 15
+
+# A shuffled row holds either one document's profile, or many entries as the bytes of parallel arrays.
+_PROFILE = "profile struct<row: long, doc_id: long, key_id: long, key_text: int, size: long, digest: binary>"
+_BY_SHINGLE = f"shard int, shingle binary, place binary, known_shared binary, first_row long, {_PROFILE}"
+_BY_ROW = f"shard int, shingle binary, row binary, {_PROFILE}"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:
@@ -34,75 +49,88 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     return Ragged.of_lengths(shingles.values[first], shingles.holding(first).sums())
 
 
-def set_profiles(docs: DataFrame, width: int) -> DataFrame:
-    """For keyed documents: ``doc_id``, the key, and the ``size`` and 128-bit ``digest`` of the shingle set."""
-
-    def summarise(texts: pa.Array) -> pa.StructArray:
-        sets = shingle_sets(texts, width)
-        return struct_of(size=sets.lengths, digest=[xxhash.xxh3_128_digest(sets[row]) for row in range(len(sets))])
-
-    summary = per_text(summarise, "text", "size long, digest binary")
-    return docs.select("doc_id", *KEY, summary.alias("summary")).select("doc_id", *KEY, "summary.*")
-
+def shingle_corpus(docs: DataFrame, width: int, shard_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The rows' profiles and their shared shingles, from one shingling of the texts.
 
-def shared_shingles(docs: DataFrame, width: int, total: int, shingles_per_shard: int) -> DataFrame:
-    """For each key with any: the ``shingles`` that some other row has too, of ``total`` in the corpus.
+    A profile is a ``row`` number, ``doc_id``, the key, and the ``size`` and 128-bit ``digest`` of the shingle set.
+    The second table has, for the first ``row`` of each set, ``shingles`` that include all it shares with other sets.
 
     Most shingles occur once, and a row for each would be several times the size of the text. They are therefore
-    shuffled as packed arrays. A block sends only one holder of a shingle to that shingle's shard; further
-    holders are already known to share it and are spread over the shards, so no common shingle crowds one.
+    shuffled as packed arrays, in shards that stand for ``shard_bytes`` of text, and name their holder by its place
+    in its block. A block sends only one holder of a shingle to that shingle's shard; further holders are already
+    known to share it and are spread over the shards, so no common shingle crowds one.
     """
-    shards = shard_count(total, shingles_per_shard)
-    by_shingle = per_block(docs, partial(_deal, width=width, shards=shards), _schema(_FLAGGED_USES), 4 * MEGABYTE)
+    (total,) = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES)).first()
+    shards = shard_count(total, shard_bytes)
+    numbered = keyed(docs, F.monotonically_increasing_id().alias("row"))
+    by_shingle = per_block(numbered, partial(_deal, width=width, shards=shards), _BY_SHINGLE, BLOCK_BYTES)
     # Shards are large, so they are dealt to the tasks in turn; a hash would give some tasks several and some none.
-    dealt = by_shingle.repartitionById(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "shard")
-    by_key = per_shard(dealt, partial(_keep_shared, shards=shards), _schema(_USES))
-    return per_shard(stored(by_key), _list_by_key, "key_id long, key_text int, shingles array<long>")
+    dealt = by_shingle.repartitionById(shuffle_partitions(docs), "shard")
+    by_row = stored(per_shard(dealt, partial(_keep_shared, shards=shards), _BY_ROW))
+    is_profile = F.col("shard").isNull()
+    shared = per_shard(by_row.where(~is_profile).drop("profile"), _list_by_row, "row long, shingles array<long>")
+    return by_row.where(is_profile).select("profile.*"), shared
 
 
 def _deal(block: pa.RecordBatch, width: int, shards: int) -> dict:
+    """Every row's profile, and the shingles of the block's first row of each set."""
     sets = shingle_sets(block["text"], width)
-    entries = {"shingle": sets.values} | {name: np.repeat(block[name].to_numpy(), sets.lengths) for name in KEY}
-    order = np.argsort(sets.values)
-    first_holder, entries["known_shared"] = np.empty((2, len(order)), bool)
-    first_holder[order], entries["known_shared"][order] = changes(sets.values[order]), tied(sets.values[order])
+    digests = pa.array([xxhash.xxh3_128_digest(sets[row]) for row in range(len(sets))])
+    profiles = struct_of(**{name: block[name] for name in ("row", "doc_id", *KEY)}, size=sets.lengths, digest=digests)
+    _, firsts = np.unique(digests.dictionary_encode().indices, return_index=True)
+    shingles, places = sets.take(firsts).values, np.repeat(firsts.astype(np.uint16), sets.lengths[firsts])
 
-    anywhere = entries["key_id"].view(np.uint64) + sets.values.sum()
-    return _pack(entries, np.where(first_holder, sets.values, anywhere), shards)
+    order = np.argsort(shingles)
+    first_holder, known_shared = np.empty((2, len(order)), bool)
+    first_holder[order], known_shared[order] = changes(shingles[order]), tied(shingles[order])
+
+    rows = block["row"].to_numpy()
+    home = _home_shard(rows, shards)
+    shard = np.where(first_holder, _shard(shingles, shards), home[places])
+    packs = _pack(shard, shingle=shingles, place=places, known_shared=known_shared)
+    packs["first_row"] = np.full(len(packs["shard"]), rows[0])
+    return _stacked(packs, {"shard": home.astype(np.int32), "profile": profiles})
 
 
 def _keep_shared(shard: pa.RecordBatch, shards: int) -> dict:
-    entries = _unpack(shard, _FLAGGED_USES)
-    is_shared = entries["known_shared"] | repeated(entries["shingle"])
-    shared = _distinct_by_key({name: entries[name][is_shared] for name in _USES})
-    return _pack(shared, scramble((shared["key_id"] + shared["key_text"]).view(np.uint64)), shards)
+    """The shard's shared shingles, addressed to their holders, and the profiles that came with it."""
+    shingles, known_shared = _unpack(shard["shingle"], np.uint64), Ragged.of_bytes(shard["known_shared"])
+    shared = np.flatnonzero(known_shared.values | repeated(shingles))
+    first_rows = shard["first_row"].take(known_shared.row_at(shared)).to_numpy()
+    rows = first_rows + _unpack(shard["place"], np.uint16)[shared]
+    packs = _pack(_home_shard(rows, shards), shingle=shingles[shared], row=rows)
+    return _stacked(packs, {"profile": shard["profile"].drop_null()})
+
+
+def _list_by_row(shard: pa.RecordBatch) -> dict:
+    rows = _unpack(shard["row"], np.int64)
+    order = np.argsort(rows, kind="stable")
+    lists = Ragged(_unpack(shard["shingle"], np.int64)[order], run_offsets(rows[order]))
+    return {"row": rows[order[lists.starts]], "shingles": lists.as_lists()}
 
 
-def _list_by_key(shard: pa.RecordBatch) -> dict:
-    uses = _distinct_by_key(_unpack(shard, _USES))
-    lists = Ragged(uses["shingle"].view(np.int64), run_offsets(*(uses[name] for name in KEY)))
-    return {name: uses[name][lists.starts] for name in KEY} | {"shingles": lists.as_lists()}
+def _shard(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each hash, in the narrowest type, which sorts fastest."""
+    return (hashes % np.uint64(shards)).astype(np.min_scalar_type(shards))
 
 
-def _distinct_by_key(uses: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    """The uses in order of key, without the repeats that repeated rows bring."""
-    order = np.lexsort([uses["shingle"], *(uses[name] for name in KEY)])
-    order = order[changes(*(values[order] for values in uses.values()))]
-    return {name: values[order] for name, values in uses.items()}
+def _home_shard(rows: np.ndarray, shards: int) -> np.ndarray:
+    return _shard(scramble(rows.view(np.uint64)), shards)
 
 
-def _pack(entries: dict[str, np.ndarray], hashes: np.ndarray, shards: int) -> dict:
-    """One row for each shard, holding the entries whose hash falls in it."""
-    shard = (hashes % np.uint64(shards)).astype(np.min_scalar_type(shards))
+def _pack(shard: np.ndarray, **entries: np.ndarray) -> dict:
+    """One row for each shard, holding its entries."""
     order = np.argsort(shard, kind="stable")
     offsets = run_offsets(shard[order])
     packed = {name: Ragged(values[order], offsets).as_binary() for name, values in entries.items()}
     return {"shard": shard[order[offsets[:-1]]].astype(np.int32)} | packed
 
 
-def _unpack(shard: pa.RecordBatch, arrays: dict[str, type]) -> dict[str, np.ndarray]:
-    return {name: Ragged.of_bytes(shard[name]).values.view(kind) for name, kind in arrays.items()}
+def _unpack(packed: pa.Array, kind: type) -> np.ndarray:
+    return Ragged.of_bytes(packed).values.view(kind)
 
 
-def _schema(arrays: dict[str, type]) -> str:
-    return ", ".join(["shard int", *(f"{name} binary" for name in arrays)])
+def _stacked(*parts: dict) -> dict:
+    """The rows of all parts, with null where a part lacks a column."""
+    table = pa.concat_tables(map(pa.table, parts), promote_options="default")
+    return {name: table[name].combine_chunks() for name in table.column_names}

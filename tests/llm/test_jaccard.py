@@ -49,7 +49,7 @@ def test_ties_chains_short_long_and_odd_texts(spark):
         edited(long_text, 500, 0),
     ]
     rows = [*zip(range(len(texts), 0, -1), texts), *ODD_ROWS, (None, texts[0]), (9005, texts[2])]
-    found = near_duplicate_groups(documents(spark, rows), shingles_per_shard=20_000).collect()
+    found = near_duplicate_groups(documents(spark, rows), shard_bytes=100_000).collect()
     assert unordered(found) == unordered(brute_force(rows))
     by_id = {row.doc_id: row.component_id for row in found}
     assert by_id[len(texts)] == len(texts) - 1, "30 of 40 shingles is exactly the threshold"
