@@ -98,14 +98,42 @@ def similar_pairs(
     """
     threshold = Threshold.of(similarity)
     _, nodes = _distinct_sets(docs, threshold, shingle_words, shard_bytes)
-    sets = ordered_sets(nodes, threshold)
-    entries = _prefix_entries(sets.withColumn("root", F.col("node")), threshold)
-    links, ids = _verified(_matches_across_groups(entries, threshold), sets, threshold), nodes.select("node", "doc_id")
+    links, ids = _all_links(nodes, threshold), nodes.select("node", "doc_id")
     named = links.join(ids, "node").join(ids.toDF("other", "other_id"), "other")
     pair = F.sort_array(F.array("doc_id", "other_id"))
     return named.select(pair[0].alias("doc_id"), pair[1].alias("other_id"), "jaccard")
 
 
+def link_counts(
+    docs: DataFrame, similarity: float = 0.75, shingle_words: int = 5, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
+    """One row per input row: ``doc_id``, its ``representative_id`` in ``similar_pairs``, and ``n_links``.
+
+    ``n_links`` is the number of other rows that it links with. Copies are counted, not paired, but the links
+    between different sets cost what they do in ``similar_pairs``. A text without words stands for itself and
+    has no links. Other odd rows are treated as in ``near_duplicate_groups``.
+    """
+    threshold = Threshold.of(similarity)
+    profiles, nodes = _distinct_sets(docs, threshold, shingle_words, shard_bytes)
+    figures = F.min("row").alias("node"), F.min("doc_id").alias("least_id"), F.count("*").alias("copies")
+    sets = stored(profiles.where(F.col("size") > 0).groupBy("digest").agg(*figures))
+    both_ways = F.stack(F.lit(2), "node", "other", "other", "node").alias("end", "node")
+    partners = _all_links(nodes, threshold).select(both_ways).join(sets, "node").groupBy("end").agg(F.sum("copies"))
+    counted = stored(sets.join(partners.toDF("node", "partners"), "node", "left").fillna({"partners": 0}))
+    return profiles.join(counted, "digest", "left").select(
+        "doc_id",
+        F.coalesce("least_id", "doc_id").alias("representative_id"),
+        F.coalesce(F.col("copies") - 1 + F.col("partners"), F.lit(0)).alias("n_links"),
+    )
+
+
+def _all_links(nodes: DataFrame, threshold: Threshold) -> DataFrame:
+    """``(node, other, jaccard)`` for every link, once: the join with each node as a group of its own."""
+    sets = ordered_sets(nodes, threshold)
+    entries = _prefix_entries(sets.withColumn("root", F.col("node")), threshold)
+    return _verified(_matches_across_groups(entries, threshold), sets, threshold)
+
+
 def _distinct_sets(docs: DataFrame, threshold: Threshold, width: int, shard_bytes: int) -> tuple[DataFrame, DataFrame]:
     """Every row's profile, and one node for each set that shares enough with the corpus to have a partner."""
     profiles, shared = shingle_corpus(docs, width, shard_bytes)

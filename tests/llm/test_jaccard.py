@@ -75,6 +75,21 @@ def test_every_link_between_different_sets_is_listed_once(spark):
     assert len(expected) > 500 and unordered(similar_pairs(documents(spark, rows)).collect()) == unordered(expected)
 
 
+def test_links_are_counted_for_every_row_with_copies_included(spark):
+    rows = [(n, edited(prose(100, n % 2), n % 5, n % 30)) for n in range(90)] + ODD_ROWS + [(None, prose(100, 0))]
+    sets = [(doc_id, shingles(text, 5)) for doc_id, text in rows]
+
+    def expected(doc_id, own):
+        if not own:
+            return doc_id, doc_id, 0
+        least_id = min((other_id for other_id, other in sets if other == own and other_id is not None), default=None)
+        return doc_id, least_id, sum(4 * len(own & other) >= 3 * len(own | other) for _, other in sets) - 1
+
+    found = jaccard.link_counts(documents(spark, rows), shard_bytes=5_000).collect()
+    assert unordered(found) == unordered([expected(*row) for row in sets])
+    assert jaccard.link_counts(documents(spark, [])).collect() == []
+
+
 def test_a_large_group_of_near_copies_is_connected_without_comparing_its_pairs(spark, monkeypatch):
     template, matches, verified = prose(300, 0), [], jaccard._verified
     rows = [(n, edited(template, 2, n)) for n in range(1500)]
