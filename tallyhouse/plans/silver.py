@@ -23,7 +23,7 @@ LAST_MESSAGE = "struct<arrived_at: timestamp, msg_offset: bigint, msg_partition:
 
 def write_events(lake: Lake) -> int:
     """Replace the silver events."""
-    return lake.events.overwrite(cleaning.clean_events(lake.landed_events()))
+    return lake.events.overwrite(cleaning.clean_events(lake.landed_events(), few_copies=True))
 
 
 def write_orders(lake: Lake) -> int:

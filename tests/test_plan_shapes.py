@@ -8,15 +8,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics import queries as analytics
+from tallyhouse.frames import few_rows
 from tallyhouse.models import lines, marts
 from tallyhouse.models import queries as models
 from tallyhouse.models.cleaning import EVENTS
 from tallyhouse.models.views import Views
+from tallyhouse.plans import erasure, silver
 from tallyhouse.plans.backfill import events_around
+from tallyhouse.plans.lake import Lake
 from tallyhouse.quality import queries as quality
 from tallyhouse.quality.audits import rejected_messages
 from tallyhouse.session import prepare
 from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.table import Table
+from tests.compare import assert_rows, rows_of
+from tests.rows import at, land
 
 
 def final_plan(frame) -> str:
@@ -54,6 +60,50 @@ def settings(spark):
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def shuffled(monkeypatch):
+    """By table path, the rows that its last write shuffled in order to compute them and to lay them out."""
+    counts, write = {}, Table._write
+
+    def counting(table, rows, layout, mode, arranged):
+        counts[table.path] = largest_shuffle(rows) + (0 if arranged else rows.count())
+        return write(table, rows, layout, mode, arranged)
+
+    monkeypatch.setattr(Table, "_write", counting)
+    return counts
+
+
+@pytest.fixture
+def lake(spark, tmp_path):
+    """300 made-up events of 50 users over three days, and later copies of two: one on another day, one damaged."""
+    landed = Lake(spark, str(tmp_path / "lake"))
+    events = [{"user_id": n % 50, "session_id": f"s{n % 50}", "timestamp": at(days=n % 3)} for n in range(300)]
+    copies = [{"event_id": "e003", "user_id": 3, "timestamp": at(days=1)}, {"event_id": "e001", "timestamp": None}]
+    land(landed, events + copies, [{}])
+    return landed
+
+
+def test_storing_events_shuffles_them_once_and_erasing_shuffles_few(spark, lake, settings, shuffled):
+    assert silver.write_events(lake) == 300
+    assert_rows(lake.events.read(), rows_of(EVENTS.kept(lake.landed_events())))
+    assert shuffled[lake.events.path] < 330
+
+    erasure.erase_users(lake, few_rows(spark, [(1,)], "user_id bigint"))
+    assert (lake.bronze_events.read().count(), lake.events.read().count()) == (295, 294)
+    assert shuffled[lake.bronze_events.path] < 30 and shuffled[lake.events.path] < 30
+
+
+def test_erasing_keeps_the_rows_that_a_full_filter_suspects(spark, lake, monkeypatch):
+    monkeypatch.setattr("tallyhouse.operators.matching.FILTER_WORDS", 1)
+    monkeypatch.setattr("tallyhouse.operators.matching.BITS_PER_KEY", 1)
+    silver.write_events(lake)
+    others = lake.landed_events().where("user_id >= 20")
+    landed, clean = rows_of(others), rows_of(EVENTS.kept(others))
+    erasure.erase_users(lake, spark.range(20).toDF("user_id"))
+    assert_rows(lake.bronze_events.read(), landed)
+    assert_rows(lake.events.read(), clean)
+
+
 def test_deduplication_drops_copies_before_the_shuffle_and_parses_times_once(spark, tiny_dir):
     plan = final_plan(Views(spark, tiny_dir).events)
     assert re.search(r"Exchange hashpartitioning\(event_id.*\n.*WindowGroupLimit.*Partial", plan)
