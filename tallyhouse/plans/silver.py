@@ -45,7 +45,7 @@ def write_sessions(lake: Lake) -> int:
 def catch_up_events(lake: Lake) -> int:
     """Give the silver events the rows that replacing them would, cleaning only what has landed since last time."""
     progress = lake.table("progress/clickstream")
-    return _catch_up(lake.events, lake.bronze_events, progress, cleaning.EVENTS, lake.landed_events)
+    return _catch_up(lake.events, lake.bronze_events, progress, cleaning.EVENTS, lake.landed_events, few_copies=True)
 
 
 def catch_up_orders(lake: Lake) -> int:
@@ -106,15 +106,20 @@ def silver_summary(lake: Lake) -> DataFrame:
 
 
 def _catch_up(
-    silver: Table, bronze: Table, progress: Table, admission: cleaning.Admission, all_landed: Callable[[], DataFrame]
+    silver: Table,
+    bronze: Table,
+    progress: Table,
+    admission: cleaning.Admission,
+    all_landed: Callable[[], DataFrame],
+    few_copies: bool = False,
 ) -> int:
     """Clean bronze from its first landing that ``progress`` lacks. Merging a message twice changes nothing."""
     landed = bronze.read(if_absent=StructType.fromDDL("ingested_at timestamp"))
     landings = materialize(landed.groupBy("ingested_at").count())
     if not progress.exists():
-        written = silver.overwrite(admission.kept(all_landed()))
+        written = silver.overwrite(admission.kept(all_landed(), few_copies))
     elif since := landings.exceptAll(progress.read()).agg(F.min("ingested_at").cast("string")).first()[0]:
-        fresh = admission.kept(landed.where(F.col("ingested_at") >= since))
+        fresh = admission.kept(landed.where(F.col("ingested_at") >= since), few_copies)
         written = merge_latest(silver, fresh, [admission.key], admission.order)
     else:
         return 0

@@ -22,7 +22,7 @@ from tallyhouse.session import prepare
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.table import Table
 from tests.compare import assert_rows, rows_of
-from tests.rows import at, land
+from tests.rows import at, by_arrival, land, landed_events
 
 
 def final_plan(frame) -> str:
@@ -104,6 +104,18 @@ def test_erasing_keeps_the_rows_that_a_full_filter_suspects(spark, lake, monkeyp
     assert_rows(lake.events.read(), clean)
 
 
+def test_catching_up_shuffles_the_rewritten_events_once(spark, lake, settings, shuffled):
+    assert silver.catch_up_events(lake) == 300
+    assert shuffled[lake.events.path] < 330
+
+    moved = {"event_id": "e000", "timestamp": at(days=1), "arrived_at": at(days=5)}
+    stale = {"event_id": "e002", "arrived_at": at(days=-5)}
+    lake.bronze_events.append(by_arrival(landed_events(spark, moved, stale, {"event_id": "new"})))
+    assert silver.catch_up_events(lake) == 301
+    assert_rows(lake.events.read(), rows_of(EVENTS.kept(lake.landed_events())))
+    assert shuffled[lake.events.path] < 330
+
+
 def test_deduplication_drops_copies_before_the_shuffle_and_parses_times_once(spark, tiny_dir):
     plan = final_plan(Views(spark, tiny_dir).events)
     assert re.search(r"Exchange hashpartitioning\(event_id.*\n.*WindowGroupLimit.*Partial", plan)
